@@ -15,6 +15,7 @@ from pixelloom.errors import InvalidModelError, MissingInputError
 from pixelloom.sources.folders import hadoop_path, join_path
 
 MAX_SHARED_BYTES = 256 << 20
+MAX_CONCURRENT_ACTIONS = 16
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -54,7 +55,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 

@@ -38,8 +38,8 @@ def nested_shape(image: Column) -> Column:
 
 
 def flatten_image(image: Column) -> Column:
-    """The values of a nested image row by row; null unless it is a rectangle."""
-    return F.when(is_rectangle(image), F.flatten(image))
+    """The values of a nested image row by row. A null row has none."""
+    return F.flatten(F.array_compact(image))
 
 
 def nesting_status(image: Column) -> Column:
@@ -58,23 +58,7 @@ def image_status(shape: Column, pixels: Column, spec: ImageSpec = DEFAULT_SPEC)
         F.when(pixels.isNull(), "no_image")
         .when(~shape.eqNullSafe(F.lit([spec.height, spec.width])), "bad_shape")
         .when(F.array_size(pixels) != spec.n_pixels, "bad_length")
-        .otherwise(_value_status(pixels))
-    )
-
-
-def nested_image_status(image: Column, spec: ImageSpec = DEFAULT_SPEC) -> Column:
-    """The first reason why a nested image does not fit the model's input, or ``ok``."""
-    rows_fit = F.forall(image, lambda row: F.array_size(row).eqNullSafe(spec.width))
-    return (
-        F.when(image.isNull(), "no_image")
-        .when((F.array_size(image) != spec.height) | ~rows_fit, "bad_shape")
-        .otherwise(_value_status(F.flatten(image)))
-    )
-
-
-def _value_status(pixels: Column) -> Column:
-    return (
-        F.when(has_null(pixels), "null_pixel")
+        .when(has_null(pixels), "null_pixel")
         .when((F.array_min(pixels) < 0) | (F.array_max(pixels) > MAX_PIXEL), "bad_pixel")
         .otherwise(OK)
     )

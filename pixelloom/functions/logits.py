@@ -55,5 +55,5 @@ def label_rank(logits: Column, label: Column) -> Column:
 
 
 def format_prediction(predicted_name: Column, percent: Column, actual_name: Column) -> Column:
-    """The report line. ``rint`` sends halves to the even neighbor; the formatter alone would not."""
+    """The report line. ``rint`` sends halves to the even neighbor, unlike the formatter."""
     return F.format_string(REPORT_LINE, predicted_name, F.rint(percent), actual_name)

@@ -2,7 +2,7 @@
 
 Stored examples may occur more than once. The filters here leave the repeats in, so that a caller
 can first reduce each image to the few values it needs and shuffle only those through
-``distinct_examples``.
+``distinct_examples``. Work that needs each image itself once starts from ``clean_examples``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pixelloom.functions.images import image_status, is_known_label, label_status, scale_pixels
 from pixelloom.operators.joins import broadcast_if_small
+from pixelloom.operators.repeats import without_repeats
 from pixelloom.schemas import DEFAULT_SPEC, EXAMPLE_KEY, OK, ImageSpec
 
 PAIRED = "paired"
@@ -24,33 +25,47 @@ def distinct_examples(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(EXAMPLE_KEY)
 
 
-def has_usable_image(spec: ImageSpec = DEFAULT_SPEC) -> Column:
-    return image_status(F.col("shape"), F.col("pixels"), spec) == OK
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, but Spark cannot copy ``value`` into each later filter that uses it.
 
+    Filters on other columns still reach the scan.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
 
-def is_usable(spec: ImageSpec = DEFAULT_SPEC) -> Column:
-    """Whether an example can be learned from: the image fits and the label is a class."""
-    return is_known_label(F.col("label"), spec) & has_usable_image(spec)
 
+def check_images(examples: DataFrame, spec: ImageSpec = DEFAULT_SPEC) -> DataFrame:
+    """Add ``status``: the first fault of the image, or ``ok``.
 
-def usable_examples(
-    examples: DataFrame, split: str | None = None, spec: ImageSpec = DEFAULT_SPEC
-) -> DataFrame:
-    """The usable examples of one split, or of both."""
-    return (examples if split is None else select_split(examples, split)).where(is_usable(spec))
+    The Parquet reader decodes a value anew on every access. Copying each image out of it first,
+    which the slice does, makes the checks practically free.
+    """
+    decoded = computed_once(examples, "pixels", F.slice("pixels", 1, F.array_size("pixels")))
+    return decoded.withColumn("status", image_status(F.col("shape"), F.col("pixels"), spec))
 
 
-def with_status(examples: DataFrame, spec: ImageSpec = DEFAULT_SPEC) -> DataFrame:
+def check_examples(examples: DataFrame, spec: ImageSpec = DEFAULT_SPEC) -> DataFrame:
     """Add ``status``: the first fault of the image, else that of the label, else ``ok``."""
-    checked = examples.withColumn("status", image_status(F.col("shape"), F.col("pixels"), spec))
     of_label = F.when(F.col("status") == OK, label_status(F.col("label"), spec))
-    return checked.withColumn("status", F.coalesce(of_label, "status"))
+    return check_images(examples, spec).withColumn("status", F.coalesce(of_label, "status"))
+
+
+def scorable_examples(examples: DataFrame, spec: ImageSpec = DEFAULT_SPEC) -> DataFrame:
+    """The examples whose image fits the model, whatever their label."""
+    return check_images(examples, spec).where(F.col("status") == OK).drop("status")
+
+
+def usable_examples(
+    examples: DataFrame, split: str | None = None, spec: ImageSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """The examples of one split, or of both, whose image fits and whose label is a class."""
+    chosen = examples if split is None else select_split(examples, split)
+    return scorable_examples(chosen.where(is_known_label(F.col("label"), spec)), spec)
 
 
-def count_copies(examples: DataFrame) -> DataFrame:
-    """One row per example, with ``n_copies`` telling how often it is stored."""
-    values = [F.first(name).alias(name) for name in examples.columns if name not in EXAMPLE_KEY]
-    return examples.groupBy(EXAMPLE_KEY).agg(*values, F.count("*").alias("n_copies"))
+def clean_examples(examples: DataFrame, split: str, spec: ImageSpec = DEFAULT_SPEC) -> DataFrame:
+    """The usable examples of a split, each once and with its image."""
+    once = without_repeats(select_split(examples, split), EXAMPLE_KEY)
+    return usable_examples(once, spec=spec)
 
 
 def scale_examples(examples: DataFrame) -> DataFrame:
@@ -60,9 +75,10 @@ def scale_examples(examples: DataFrame) -> DataFrame:
 
 def separate_labels(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
     """An image table and a label table that ``attach_labels`` can pair again."""
-    images = examples.where(F.col("pixels").isNotNull()).select(*EXAMPLE_KEY, "shape", "pixels")
-    labels = examples.where(F.col("label").isNotNull()).select(*EXAMPLE_KEY, "label")
-    return distinct_examples(images), distinct_examples(labels)
+    once = without_repeats(examples, EXAMPLE_KEY)
+    images = once.where(F.col("pixels").isNotNull()).select(*EXAMPLE_KEY, "shape", "pixels")
+    labels = once.where(F.col("label").isNotNull()).select(*EXAMPLE_KEY, "label")
+    return images, labels
 
 
 def attach_labels(images: DataFrame, labels: DataFrame, strict: bool = False) -> DataFrame:

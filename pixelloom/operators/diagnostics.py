@@ -1,4 +1,7 @@
-"""Looking inside and beside a model: gradients, idle units and the nearest-mean baseline."""
+"""Looking inside and beside a model: gradients, idle units and the nearest-mean baseline.
+
+A parameter named ``clean`` takes usable examples without repeats, as ``clean_examples`` gives them.
+"""
 
 from collections.abc import Iterator, Mapping
 
@@ -10,9 +13,18 @@ from pyspark.sql import functions as F
 from pixelloom.cluster import Shared
 from pixelloom.functions.matrices import matrix_function, pieces, scaled, to_matrix
 from pixelloom.network import RELU, Network
-from pixelloom.operators.dataset import distinct_examples
+from pixelloom.operators.dataset import clean_examples, distinct_examples, usable_examples
 from pixelloom.operators.profile import class_mean_images
-from pixelloom.schemas import DEFAULT_SPEC, EXAMPLE_KEY, MAX_PIXEL, RAW_PIXELS, UNITS, ImageSpec
+from pixelloom.schemas import (
+    DEFAULT_SPEC,
+    EXAMPLE_KEY,
+    MAX_PIXEL,
+    RAW_PIXELS,
+    TEST,
+    TRAIN,
+    UNITS,
+    ImageSpec,
+)
 from pixelloom.sources.models import parameter_rows, unit_batches
 
 _ACTIVITY = (
@@ -20,11 +32,6 @@ _ACTIVITY = (
 )
 
 
-def _labeled_images(usable: DataFrame) -> DataFrame:
-    once = distinct_examples(usable.select(*EXAMPLE_KEY, "label", "pixels"))
-    return once.select("label", "pixels")
-
-
 def _scaled_pieces(
     batches: Iterator[pa.RecordBatch], n_pixels: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -34,12 +41,12 @@ def _scaled_pieces(
             yield scaled(images[rows], MAX_PIXEL), labels[rows]
 
 
-def loss_gradient(usable: DataFrame, network: Network) -> DataFrame:
+def loss_gradient(clean: DataFrame, network: Network) -> DataFrame:
     """The derivative of the mean loss by every weight and bias, one row per parameter.
 
     Each task gives one summed gradient, and the sums are added up parameter by parameter.
     """
-    shared = Shared(usable.sparkSession, network)
+    shared = Shared(clean.sparkSession, network)
 
     def sum_gradients(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, n_rows = shared.get(), 0
@@ -52,7 +59,7 @@ def loss_gradient(usable: DataFrame, network: Network) -> DataFrame:
             for units in unit_batches(model.with_parameters(total)):
                 yield units.append_column("n", pa.repeat(n_rows, units.num_rows))
 
-    sums = _labeled_images(usable).mapInArrow(sum_gradients, f"{UNITS}, n BIGINT")
+    sums = clean.select("label", "pixels").mapInArrow(sum_gradients, f"{UNITS}, n BIGINT")
     return (
         parameter_rows(sums, "total")
         .groupBy("layer", "unit", "input_index")
@@ -61,10 +68,10 @@ def loss_gradient(usable: DataFrame, network: Network) -> DataFrame:
 
 
 def hidden_unit_activity(
-    usable: DataFrame, networks: Mapping[str, Network], spec: ImageSpec = DEFAULT_SPEC
+    clean: DataFrame, networks: Mapping[str, Network], spec: ImageSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """How often and how strongly every ReLU unit of the models fires, from one pass."""
-    shared, n_pixels = Shared(usable.sparkSession, dict(networks)), spec.n_pixels
+    shared, n_pixels = Shared(clean.sparkSession, dict(networks)), spec.n_pixels
 
     def watch_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         models, n_rows, seen = shared.get(), 0, {}
@@ -93,7 +100,7 @@ def hidden_unit_activity(
             )
 
     return (
-        _labeled_images(usable)
+        clean.select("label", "pixels")
         .mapInArrow(watch_units, _ACTIVITY)
         .groupBy("model_file", "layer", "unit")
         .agg(
@@ -105,18 +112,16 @@ def hidden_unit_activity(
     )
 
 
-def nearest_mean_baseline(
-    usable_train: DataFrame, usable_test: DataFrame, spec: ImageSpec = DEFAULT_SPEC
-) -> DataFrame:
+def nearest_mean_baseline(examples: DataFrame, spec: ImageSpec = DEFAULT_SPEC) -> DataFrame:
     """Give each test example the label of the closest mean training image, and the distance.
 
     The means are one value per class and pixel, whatever the size of the data set.
     """
-    cells = class_mean_images(usable_train, spec).toArrow()
+    cells = class_mean_images(clean_examples(examples, TRAIN, spec), spec).toArrow()
     cells = cells.sort_by([(name, "ascending") for name in ("label", "pixel_row", "pixel_col")])
     labels = cells["label"].unique().to_pylist()
     means = cells["mean_intensity"].to_numpy().reshape(len(labels), spec.n_pixels)
-    shared = Shared(usable_test.sparkSession, means)
+    shared = Shared(examples.sparkSession, means)
 
     def prepare():
         centers = shared.get()
@@ -127,7 +132,7 @@ def nearest_mean_baseline(
 
         return distances
 
-    candidates = usable_test if labels else usable_test.limit(0)
+    candidates = usable_examples(examples if labels else examples.limit(0), TEST, spec)
     measured = candidates.withColumn("all", matrix_function(RAW_PIXELS, spec.n_pixels, prepare))
     nearest = F.array_position("all", F.array_min("all")).cast("int")
     return distinct_examples(

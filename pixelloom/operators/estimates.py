@@ -9,7 +9,7 @@ from pixelloom.cluster import materialize
 from pixelloom.functions.logits import accuracy
 from pixelloom.functions.times import utc_date
 from pixelloom.network import Network
-from pixelloom.operators.dataset import distinct_examples, is_usable
+from pixelloom.operators.dataset import distinct_examples, usable_examples
 from pixelloom.operators.scoring import score
 from pixelloom.schemas import DEFAULT_SPEC, EXAMPLE_KEY, RAW_PIXELS, ImageSpec
 
@@ -83,7 +83,7 @@ def sampled_accuracy(
     The shortlist is sized from the keys alone; if too few of it are usable, it is drawn again.
     """
     lot = F.shiftrightunsigned(F.xxhash64(*EXAMPLE_KEY, F.lit(seed)), 11) / float(1 << 53)
-    usable = examples.where(is_usable(spec)).withColumn("lot", lot)
+    usable = usable_examples(examples, spec=spec).withColumn("lot", lot)
     sizes = dict(examples.groupBy("split").agg(F.approx_count_distinct("pos")).collect())
     wanted = SHORTLIST_FACTOR * sample_size
     while True:

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from pixelloom.functions.images import (
     flatten_image,
+    image_status,
     is_known_label,
     label_status,
-    nested_image_status,
     nested_shape,
     nesting_status,
 )
+from pixelloom.operators.dataset import computed_once
+from pixelloom.operators.repeats import without_repeats
 from pixelloom.schemas import DEFAULT_SPEC, EXAMPLE_KEY, OK, ImageSpec
 
 VERSION_TYPE = "STRUCT<sent_at: TIMESTAMP, message_id: BIGINT>"
@@ -27,9 +29,10 @@ def is_newer(offered: str, held: str) -> Column:
 
 
 def check_images(image_feed: DataFrame, spec: ImageSpec = DEFAULT_SPEC) -> DataFrame:
-    """Add ``status``, and flat ``pixels`` where it is ``ok``."""
-    checked = image_feed.withColumn("status", nested_image_status(F.col("image"), spec))
-    return checked.withColumn("pixels", F.when(F.col("status") == OK, F.flatten("image")))
+    """Add the image's flat ``pixels``, and a ``status`` as for a stored example."""
+    flat = computed_once(image_feed, "pixels", flatten_image(F.col("image")))
+    status = image_status(nested_shape(F.col("image")), F.col("pixels"), spec)
+    return flat.withColumn("status", status)
 
 
 def check_labels(label_feed: DataFrame, spec: ImageSpec = DEFAULT_SPEC) -> DataFrame:
@@ -38,8 +41,7 @@ def check_labels(label_feed: DataFrame, spec: ImageSpec = DEFAULT_SPEC) -> DataF
 
 def usable_images(image_feed: DataFrame, spec: ImageSpec = DEFAULT_SPEC) -> DataFrame:
     """The messages whose image fits the model, with flat ``pixels`` in place of ``image``."""
-    usable = image_feed.where(nested_image_status(F.col("image"), spec) == OK)
-    return usable.withColumn("pixels", F.flatten("image")).drop("image")
+    return check_images(image_feed, spec).where(F.col("status") == OK).drop("image", "status")
 
 
 def usable_labels(label_feed: DataFrame, spec: ImageSpec = DEFAULT_SPEC) -> DataFrame:
@@ -64,7 +66,7 @@ def latest_labels(label_feed: DataFrame, spec: ImageSpec = DEFAULT_SPEC) -> Data
 
 
 def _distinct_images(image_feed: DataFrame) -> DataFrame:
-    return image_feed.select("message_id", "image").dropDuplicates(["message_id"])
+    return without_repeats(image_feed.select("message_id", "image"), ["message_id"])
 
 
 def flatten_images(image_feed: DataFrame) -> DataFrame:

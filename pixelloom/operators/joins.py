@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 250_000
+from pixelloom.cluster import materialize
+
+MAX_BROADCAST_ROWS = 500_000
 SALTS = 1024
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether a table of narrow rows may be broadcast. Stops reading as soon as it knows."""
-    return table.select().offset(MAX_BROADCAST_ROWS).isEmpty()
+    """Whether a table of narrow rows may be broadcast. It should be cheap to read again."""
+    return table.count() <= MAX_BROADCAST_ROWS
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -24,11 +26,13 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str
 
     A small table is broadcast. Otherwise each key's rows are spread over up to ``SALTS`` tasks by
     the ``spread_by`` column, and a table row is copied only to the salts that ask for it, so rare
-    keys cost nothing extra. Both inputs are read twice and should be cheap to read.
+    keys cost nothing extra and a few rows do not make a large table shuffle. Both inputs are read
+    twice and should be cheap to read.
     """
     key = list(key)
     if is_small(table):
         return rows.join(F.broadcast(table), key, "left")
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), SALTS))
-    copies = salted.select(*key, "_salt").distinct().join(table, key)
+    asked = materialize(salted.select(*key, "_salt").distinct())
+    copies = table.join(broadcast_if_small(asked), key)
     return salted.join(copies, [*key, "_salt"], "left").drop("_salt")

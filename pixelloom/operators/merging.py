@@ -4,13 +4,14 @@ Merged rows remember the version of the message that set them, and only a newer
 them. So a feed can be applied twice, or in overlapping parts, without harm.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelloom.cluster import materialize
 from pixelloom.operators.dataset import distinct_examples
 from pixelloom.operators.feeds import VERSION_TYPE, is_newer
 from pixelloom.operators.joins import broadcast_if_small
+from pixelloom.operators.repeats import without_repeats
 from pixelloom.schemas import DEFAULT_SPEC, EXAMPLE_KEY, EXAMPLES, ImageSpec
 
 # ``image_change`` compares with the first load: kept, replaced or inserted.
@@ -22,7 +23,7 @@ TRACKED_EXAMPLES = (
 def start_tracking(examples: DataFrame) -> DataFrame:
     """The distinct examples, as yet untouched by any message."""
     no_version = F.lit(None).cast(VERSION_TYPE)
-    return distinct_examples(examples).withColumns(
+    return without_repeats(examples, EXAMPLE_KEY).withColumns(
         {"image_change": F.lit("kept"), "image_version": no_version, "label_version": no_version}
     )
 
@@ -40,7 +41,7 @@ def _plan_changes(tracked: DataFrame, images: DataFrame, labels: DataFrame) -> D
     change = F.col("image_change")
     new_change = F.when(change.isin("kept", "replaced"), "replaced").otherwise("inserted")
 
-    def after_labeling(offered: str, current: str):
+    def after_labeling(offered: str, current: str) -> Column:
         return F.when(relabeled, F.col(offered)).otherwise(F.col(current))
 
     return (

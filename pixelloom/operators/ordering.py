@@ -76,23 +76,32 @@ def example_at(examples: DataFrame, image_number: int | str) -> DataFrame:
     return examples.where(F.col("pos") == found[0].pos)
 
 
-def first_examples(examples: DataFrame, count: int, keep: Column | None = None) -> DataFrame:
-    """The ``count`` distinct rows of lowest ``pos`` that satisfy ``keep``, with ``place`` from 0.
-
-    ``keep`` usually has to read the images, so it is tried on the lowest few positions first and
-    on the whole table only if those do not suffice.
+def _lowest_positions(rows: DataFrame, count: int) -> list[int]:
+    """The lowest distinct positions, by top-k scans that need no shuffle; usually one suffices."""
+    found: list[int] = []
+    while len(found) < count:
+        rest = rows.where(F.col("pos") > found[-1]) if found else rows
+        lowest = rest.select("pos").orderBy("pos").take(2 * count)
+        found += sorted({row.pos for row in lowest})
+        if len(lowest) < 2 * count:
+            break
+    return found[:count]
+
+
+def first_examples(examples: DataFrame, count: int, among: DataFrame | None = None) -> DataFrame:
+    """The ``count`` distinct rows of lowest ``pos``, with their ``place`` from 0.
+
+    ``among`` narrows the choice to a filtered view of ``examples``. Such a filter usually has to
+    read the images, so it is tried on the lowest few positions first and on the whole table only
+    if those do not suffice.
     """
-
-    def lowest(rows: DataFrame, n: int) -> list[int]:
-        return [row.pos for row in rows.select("pos").distinct().orderBy("pos").take(n)]
-
-    if keep is None:
-        positions = lowest(examples, count)
+    if among is None:
+        positions = _lowest_positions(examples, count)
     else:
-        nearby = F.col("pos").isin(lowest(examples, 4 * count))
-        positions = lowest(examples.where(nearby & keep), count)
+        nearby = F.col("pos").isin(_lowest_positions(examples, 4 * count))
+        positions = _lowest_positions(among.where(nearby), count)
         if len(positions) < count:
-            positions = lowest(examples.where(keep), count)
+            positions = _lowest_positions(among, count)
     place = F.array_position(F.lit(positions).cast("array<bigint>"), F.col("pos")) - 1
     chosen = examples.where(F.col("pos").isin(positions)).dropDuplicates(["pos"])
     return chosen.withColumn("place", place.cast("int"))

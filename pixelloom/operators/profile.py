@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pixelloom.cluster import materialize
 from pixelloom.functions.images import fills_shape, image_size, scale_pixel
 from pixelloom.functions.matrices import pieces, to_arrays, to_matrix
-from pixelloom.operators.dataset import decode_labels, distinct_examples, is_usable
+from pixelloom.operators.dataset import decode_labels, distinct_examples, usable_examples
 from pixelloom.operators.ordering import first_examples, number_rows
+from pixelloom.operators.repeats import without_repeats
 from pixelloom.schemas import DEFAULT_SPEC, EXAMPLE_KEY, MAX_PIXEL, ImageSpec
 
 
@@ -108,7 +109,7 @@ def preview_examples(
     spec: ImageSpec = DEFAULT_SPEC,
 ) -> DataFrame:
     """The first usable images of a split, scaled and captioned, pixel by pixel in a square grid."""
-    first = first_examples(one_split, grid_side * grid_side, is_usable(spec))
+    first = first_examples(one_split, grid_side * grid_side, usable_examples(one_split, spec=spec))
     cells = decode_labels(first, class_names, class_name="label").select(
         "pos", "place", "class_name", F.posexplode("pixels").alias("index", "pixel")
     )
@@ -167,7 +168,7 @@ def pixel_histogram(examples: DataFrame) -> DataFrame:
     sees at most the 65,536 values that a pixel column can hold.
     """
     counts = (
-        _describe(examples, pixels=F.col("pixels"))
+        without_repeats(examples, EXAMPLE_KEY)
         .select("split", "pixels")
         .mapInArrow(_count_values, "split STRING, pixel SMALLINT, n BIGINT")
         .groupBy("split", F.col("pixel").cast("int").alias("pixel"))
@@ -178,8 +179,8 @@ def pixel_histogram(examples: DataFrame) -> DataFrame:
     return counts.withColumn("cumulative_share", share)
 
 
-def class_mean_images(usable: DataFrame, spec: ImageSpec = DEFAULT_SPEC) -> DataFrame:
-    """Mean and population standard deviation of every scaled pixel, per label.
+def class_mean_images(clean: DataFrame, spec: ImageSpec = DEFAULT_SPEC) -> DataFrame:
+    """Mean and population standard deviation of every scaled pixel of clean examples, per label.
 
     Tasks add up raw values and their squares as integers, so the result does not depend on how
     the rows are divided, and equal values give a deviation of exactly 0.
@@ -205,8 +206,7 @@ def class_mean_images(usable: DataFrame, spec: ImageSpec = DEFAULT_SPEC) -> Data
         )
 
     totals = (
-        _describe(usable, label=F.col("label"), pixels=F.col("pixels"))
-        .select("label", "pixels")
+        clean.select("label", "pixels")
         .mapInArrow(add_up, "label INT, n BIGINT, sums ARRAY<BIGINT>, squares ARRAY<BIGINT>")
         .select("label", "n", F.posexplode(F.arrays_zip("sums", "squares")).alias("index", "pixel"))
         .groupBy("label", "index")

@@ -5,7 +5,7 @@ same thing. So folders are numbered range by range, each distinct question is an
 the answers go back to the requests through a hot-key-proof lookup.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from pixelloom.cluster import materialize, run_together
 from pixelloom.functions.image_numbers import image_index, is_integer
+from pixelloom.functions.logits import argmax, confidence, softmax
 from pixelloom.network import Network
 from pixelloom.operators.joins import broadcast_if_small, lookup
 from pixelloom.operators.ordering import number_rows
-from pixelloom.operators.scoring import score_with_named
+from pixelloom.operators.scoring import score_with_named, with_logits_of_each
 from pixelloom.schemas import OK, SCALED_FEATURES
 
 ARGUMENTS = ["data_path", "model_file", "image_number"]
@@ -41,8 +42,11 @@ class SavedFolders:
         )
         return cls(saved_examples, sizes, positions)
 
-    def resolve(self, runs: DataFrame) -> DataFrame:
-        """Add ``image_index`` and ``status``: no_data, bad_number, out_of_range or ok."""
+    def resolve(self, runs: DataFrame, model_files: Iterable[str] | None = None) -> DataFrame:
+        """Add ``image_index`` and ``status``: no_model, no_data, bad_number, out_of_range or ok.
+
+        The model is checked only if ``model_files`` is given.
+        """
         number, size = F.col("image_number"), F.col("folder_size")
         status = (
             F.when(size.isNull(), "no_data")
@@ -50,6 +54,9 @@ class SavedFolders:
             .when(is_integer(number), "out_of_range")
             .otherwise("bad_number")
         )
+        if model_files is not None:
+            has_model = F.col("model_file").isin(list(model_files))
+            status = F.when(has_model, status).otherwise("no_model")
         return (
             lookup(runs, self.sizes, ["data_path"], spread_by="run_id")
             .withColumn("image_index", image_index(number, size))
@@ -66,6 +73,19 @@ class SavedFolders:
         located = materialize(asked.join(self.positions, _IMAGE))
         return self.examples.join(broadcast_if_small(located), ["data_path", "pos"])
 
+    def answers_in_advance(self, networks: Mapping[str, Network]) -> DataFrame:
+        """One narrow row per saved image, whose ``answers`` hold each model's verdict in order."""
+        verdicts = F.transform(
+            "models",
+            lambda model: F.struct(
+                argmax(model["logits"]).alias("prediction"),
+                confidence(softmax(model["logits"])).alias("confidence"),
+            ),
+        )
+        scored = with_logits_of_each(self.examples, networks, SCALED_FEATURES)
+        answers = scored.select("data_path", "pos", "label", verdicts.alias("answers"))
+        return answers.join(self.positions, ["data_path", "pos"])
+
 
 def distinct_runs(requests: DataFrame, *columns: str) -> DataFrame:
     """Each run once, with its arguments and any further columns."""
@@ -83,19 +103,31 @@ def fetch_examples(runs: DataFrame, folders: SavedFolders, **values: Column) ->
 def answer_requests(
     runs: DataFrame, folders: SavedFolders, networks: Mapping[str, Network]
 ) -> DataFrame:
-    """Add ``status``, and for ``ok`` runs ``pos``, ``label``, ``prediction`` and ``confidence``.
-
-    A run that names none of ``networks`` has the status ``no_model``, whatever else it asks.
-    """
-    has_model = F.col("model_file").isin(list(networks))
-    status = F.when(has_model, F.col("status")).otherwise("no_model")
-    resolved = materialize(folders.resolve(runs).withColumn("status", status))
+    """Add ``status``, and for ``ok`` runs ``pos``, ``label``, ``prediction`` and ``confidence``."""
+    resolved = materialize(folders.resolve(runs, networks))
     question = [*_IMAGE, "model_file"]
     scored = score_with_named(folders.fetch(resolved, "model_file"), networks, SCALED_FEATURES)
     answers = materialize(scored.select(*question, "pos", "label", "prediction", "confidence"))
     return lookup(resolved, answers, question, spread_by="run_id")
 
 
+def look_up_answers(
+    runs: DataFrame, folders: SavedFolders, model_files: Sequence[str], prepared: DataFrame
+) -> DataFrame:
+    """The same as ``answer_requests``, from ``answers_in_advance`` and without reading an image."""
+    found = lookup(folders.resolve(runs, model_files), prepared, _IMAGE, spread_by="run_id")
+    place = F.array_position(F.lit(list(model_files)), F.col("model_file")).cast("int") - 1
+    answer = F.get("answers", place)
+    results = {
+        "pos": F.col("pos"),
+        "label": F.col("label"),
+        "prediction": answer["prediction"],
+        "confidence": answer["confidence"],
+    }
+    if_ok = {name: F.when(F.col("status") == OK, value) for name, value in results.items()}
+    return found.withColumns(if_ok).drop("answers")
+
+
 def experiment_results(answered: DataFrame) -> DataFrame:
     """Per experiment, as written: how many runs there were, got an answer and were right."""
     return answered.groupBy("experiment").agg(

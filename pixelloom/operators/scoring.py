@@ -19,7 +19,7 @@ from pixelloom.functions.logits import argmax, confidence, cross_entropy, format
 from pixelloom.functions.matrices import map_pieces, matrix_function, to_arrays, to_matrix
 from pixelloom.network import LINEAR, RELU, Layer, Network
 from pixelloom.operators.dataset import decode_labels, distinct_examples
-from pixelloom.schemas import RAW_PIXELS, ModelInput
+from pixelloom.schemas import OK, RAW_PIXELS, ModelInput
 
 
 def with_predictions(rows: DataFrame) -> DataFrame:
@@ -47,6 +47,12 @@ def score(rows: DataFrame, network: Network, source: ModelInput) -> DataFrame:
     return with_predictions(with_logits(rows, network, source))
 
 
+def score_checked(checked: DataFrame, network: Network) -> DataFrame:
+    """Score the raw images whose ``status`` is ``ok``; the other rows stay, with null scores."""
+    masked = checked.withColumn("pixels", F.when(F.col("status") == OK, F.col("pixels")))
+    return score(masked, network, RAW_PIXELS).drop("pixels")
+
+
 def score_examples(usable: DataFrame, network: Network) -> DataFrame:
     """Score usable stored examples, with their ``loss``, each once.
 

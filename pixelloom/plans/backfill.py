@@ -1,68 +1,69 @@
 """Scoring all saved test data with all models, in parts that a restart does not repeat."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from itertools import batched, product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from pixelloom.errors import MissingInputError
+from pixelloom.errors import InvalidModelError
 from pixelloom.network import Network
 from pixelloom.operators.scoring import score_with_each
-from pixelloom.schemas import SAVED_EXAMPLES, SCALED_FEATURES
-from pixelloom.sources.folders import join_path, path_of_uri
-from pixelloom.sources.tables import AppendTable, SnapshotTable, read_table, small_table
+from pixelloom.schemas import SCALED_FEATURES
+from pixelloom.sources.folders import join_path
+from pixelloom.sources.tables import AppendTable, SnapshotTable, small_table
 
-_PLAN = "part INT, base_path STRING, input_files ARRAY<STRING>, model_files ARRAY<STRING>"
-_PREDICTIONS = (
+PREDICTIONS = (
     "model_file STRING, data_path STRING, pos BIGINT, label INT, prediction INT, confidence DOUBLE"
 )
+_PLAN = "number INT, first_file STRING, last_file STRING, model_files ARRAY<STRING>"
+_FILE = "_metadata.file_path"
 
 
 class Backfill:
-    """A backfill into ``output/predictions``.
+    """A backfill of saved examples, read from files, into ``output/predictions``.
 
-    The work is divided once, into parts of some input files and some models, and that plan is
-    saved. Part ``n`` is commit ``n`` of the predictions table, so the finished commits are the
-    record of finished work, and what a stopped run left half written is never read.
+    The first run divides the work into parts, each a range of input files and some models, and
+    saves that plan. Part ``n`` is commit ``n`` of the predictions table, so the finished commits
+    are the record of finished work, and what a stopped run left half written is never read.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
-        self._spark = spark
-        self._plan = SnapshotTable(spark, join_path(output, "plan"), _PLAN)
-        self._predictions = AppendTable(spark, join_path(output, "predictions"), _PREDICTIONS)
-
-    def plan(
+    def __init__(
         self,
-        saved_examples: str,
-        model_files: Sequence[str],
+        saved_examples: DataFrame,
+        networks: Mapping[str, Network],
+        output: str,
         files_per_part: int = 5000,
         models_per_part: int = 5,
-    ) -> None:
-        """Divide the work on the table at ``saved_examples``, unless an earlier run has done so."""
-        if self._plan.exists():
-            return
-        uris = read_table(self._spark, saved_examples, SAVED_EXAMPLES).inputFiles()
-        files = sorted(map(path_of_uri, uris))
-        parts = product(batched(files, files_per_part), batched(model_files, models_per_part))
-        rows = [(number, str(saved_examples), *part) for number, part in enumerate(parts)]
-        self._plan.commit(small_table(self._spark, rows, _PLAN).coalesce(1))
+    ):
+        self._saved, self._networks = saved_examples, networks
+        self._files_per_part, self._models_per_part = files_per_part, models_per_part
+        spark = saved_examples.sparkSession
+        self._plan = SnapshotTable(spark, join_path(output, "plan"), _PLAN)
+        self.predictions = AppendTable(spark, join_path(output, "predictions"), PREDICTIONS)
 
-    def run(self, networks: Mapping[str, Network], max_parts: int | None = None) -> int:
+    def run(self, max_parts: int | None = None) -> int:
         """Do the unfinished parts, or the first ``max_parts`` of them; tell how many remain."""
-        parts = sorted(self._plan.read().collect())
-        waiting = [part for part in parts if not self._predictions.has(part.part)]
+        waiting = [part for part in self._parts() if not self.predictions.has(part.number)]
         chosen = waiting[:max_parts]
-        for number, base_path, input_files, model_files in chosen:
-            if missing := set(model_files) - set(networks):
-                raise MissingInputError(f"the backfill was planned with {sorted(missing)}")
-            reader = self._spark.read.schema(SAVED_EXAMPLES)
-            if not str(base_path).endswith(input_files[0].rpartition("/")[2]):
-                reader = reader.option("basePath", base_path)
-            models = {name: networks[name] for name in model_files}
-            scored = score_with_each(reader.parquet(*input_files), models, SCALED_FEATURES)
-            self._predictions.commit(scored, number)
+        for part in chosen:
+            saved = self._saved.where(F.col(_FILE).between(part.first_file, part.last_file))
+            networks = {name: self._networks[name] for name in part.model_files}
+            self.predictions.commit(score_with_each(saved, networks, SCALED_FEATURES), part.number)
         return len(waiting) - len(chosen)
 
-    def predictions(self) -> DataFrame:
-        """One row per model, folder and position, as far as the backfill has come."""
-        return self._predictions.read()
+    def _parts(self) -> list[Row]:
+        if not self._plan.exists():
+            self._plan.commit(self._divide_work())
+        parts = sorted(self._plan.read().collect())
+        planned = {name for part in parts for name in part.model_files}
+        if parts and planned != set(self._networks):
+            raise InvalidModelError(f"this backfill was started with the models {sorted(planned)}")
+        return parts
+
+    def _divide_work(self) -> DataFrame:
+        files = sorted(row[0] for row in self._saved.select(_FILE).distinct().collect())
+        ranges = [(group[0], group[-1]) for group in batched(files, self._files_per_part)]
+        parts = product(ranges, batched(self._networks, self._models_per_part))
+        rows = [(number, *ends, models) for number, (ends, models) in enumerate(parts)]
+        return small_table(self._saved.sparkSession, rows, _PLAN).coalesce(1)

@@ -38,7 +38,7 @@ from pixelloom.training.estimator import DenseClassifier
 EVERY_FIFTH = Fold(remainder=0, n_folds=5)
 PLATEAU_SETTINGS = TrainingSettings(epochs=30)
 # A single layer needs larger steps than the full network to get as close to its own optimum.
-LINEAR_SETTINGS = TrainingSettings(hidden_units=(), learning_rate=0.005)
+LINEAR_SETTINGS = TrainingSettings(hidden_units=(), learning_rate=0.01)
 MAX_CLASSES = 10_000
 
 _HOLDOUT = "n_fit BIGINT, n_holdout BIGINT, holdout_loss DOUBLE, holdout_accuracy DOUBLE"

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from pixelloom.cluster import materialize, run_together
 from pixelloom.network import Network
 from pixelloom.operators import feeds, merging
-from pixelloom.operators.dataset import decode_labels, distinct_examples, has_usable_image
+from pixelloom.operators.dataset import decode_labels, distinct_examples, scorable_examples
+from pixelloom.operators.repeats import without_repeats
 from pixelloom.operators.scoring import score
 from pixelloom.schemas import DEFAULT_SPEC, EXAMPLE_KEY, EXAMPLES, OK, RAW_PIXELS, ImageSpec
 from pixelloom.sources.folders import join_path
@@ -44,7 +45,8 @@ def upsert_examples(
     images, labels = feeds.latest_images(image_feed, spec), feeds.latest_labels(label_feed, spec)
 
     def merge() -> DataFrame:
-        table.commit(merging.start_tracking(examples), 0)
+        if not table.exists():
+            table.commit(merging.start_tracking(examples))
         merged = merging.merge_feeds(table.read(), images, labels, spec)
         return table.read() if merged is None else table.commit(merged)
 
@@ -73,16 +75,15 @@ def apply_label_corrections(
     table = SnapshotTable(spark, join_path(output, "examples"), EXAMPLES, ["split"])
     log = AppendTable(spark, join_path(output, "label_changes"), LABEL_CHANGES)
 
-    def current() -> DataFrame:
-        return table.read() if table.exists() else distinct_examples(examples)
-
     def apply_logged() -> None:
         number = table.next_number()
         if log.has(number):
-            table.commit(merging.apply_label_changes(current(), log.read([number])), number)
+            before = table.read() if number else without_repeats(examples, EXAMPLE_KEY)
+            table.commit(merging.apply_label_changes(before, log.read([number])), number)
 
     apply_logged()
-    changes = merging.label_changes(current(), feeds.latest_labels(label_feed, spec))
+    current = table.read() if table.exists() else examples
+    changes = merging.label_changes(current, feeds.latest_labels(label_feed, spec))
     if not table.exists() or not changes.isEmpty():
         log.commit(decode_labels(changes, class_names, old_name="old_label", new_name="new_label"))
         apply_logged()
@@ -105,7 +106,7 @@ def refresh_predictions(
         examples.sparkSession, join_path(output, "predictions"), PREDICTIONS, EXAMPLE_KEY
     )
     if not table.exists():
-        stored = score(examples.where(has_usable_image(spec)), network, RAW_PIXELS)
+        stored = score(scorable_examples(examples, spec), network, RAW_PIXELS)
         no_version = F.lit(None).cast(feeds.VERSION_TYPE)
         table.commit(distinct_examples(stored).withColumn("image_version", no_version))
     fresh = merging.unscored_images(table.read(), feeds.latest_images(image_feed, spec))

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from pixelloom.cluster import materialize
 from pixelloom.errors import JobFailedError, MissingInputError
-from pixelloom.functions.images import image_status
 from pixelloom.network import Network
 from pixelloom.operators import requests
-from pixelloom.operators.dataset import distinct_examples
+from pixelloom.operators.dataset import check_images, distinct_examples
 from pixelloom.operators.ordering import example_at
-from pixelloom.operators.scoring import score, with_report_line
-from pixelloom.schemas import DEFAULT_SPEC, OK, RAW_PIXELS, SCALED_FEATURES, ImageSpec
+from pixelloom.operators.scoring import score, score_checked, with_report_line
+from pixelloom.schemas import DEFAULT_SPEC, OK, SCALED_FEATURES, ImageSpec
 from pixelloom.sources.catalog import Catalog
 from pixelloom.sources.examples import read_examples
 from pixelloom.sources.folders import join_path
@@ -93,11 +92,8 @@ def score_images(
     examples: DataFrame, network: Network, output: str, spec: ImageSpec = DEFAULT_SPEC
 ) -> tuple[DataFrame, DataFrame]:
     """Score every stored image, labeled or not; write the scored and the unusable ones apart."""
-    checked = examples.withColumn("status", image_status(F.col("shape"), F.col("pixels"), spec))
-    is_ok = F.col("status") == OK
-    masked = checked.withColumn("pixels", F.when(is_ok, F.col("pixels")))
-    once = distinct_examples(score(masked, network, RAW_PIXELS).drop("shape", "pixels"))
-    return save_apart(once, join_path(output, "scores"), is_ok)
+    once = distinct_examples(score_checked(check_images(examples, spec), network).drop("shape"))
+    return save_apart(once, join_path(output, "scores"), F.col("status") == OK)
 
 
 def predict_requests(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pixelloom.cluster import run_together
 from pixelloom.operators import dataset, feeds, profile
+from pixelloom.operators.repeats import count_copies
 from pixelloom.schemas import DEFAULT_SPEC, EXAMPLE_KEY, OK, TEST, TRAIN, ImageSpec
 from pixelloom.sources.examples import write_examples
 from pixelloom.sources.folders import join_path
@@ -33,7 +34,7 @@ def validate_examples(
     examples: DataFrame, output: str, spec: ImageSpec = DEFAULT_SPEC
 ) -> tuple[DataFrame, DataFrame]:
     """Write each example once, whole and with its status, to a clean or a quarantine table."""
-    checked = dataset.with_status(dataset.count_copies(examples), spec)
+    checked = dataset.check_examples(count_copies(examples, EXAMPLE_KEY), spec)
     return save_apart(checked, join_path(output, "examples"), F.col("status") == OK)
 
 
@@ -41,16 +42,15 @@ def quarantine_examples(
     examples: DataFrame, output: str, spec: ImageSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Write only the examples that training skips, with the reason in ``status``."""
-    skipped = examples.where(~dataset.is_usable(spec).eqNullSafe(True))
-    checked = dataset.with_status(dataset.count_copies(skipped), spec)
-    return save_table(checked, join_path(output, "quarantined_examples"))
+    skipped = dataset.check_examples(examples, spec).where(F.col("status") != OK)
+    return save_table(dataset.distinct_examples(skipped), join_path(output, "quarantined_examples"))
 
 
 def save_test_data(
     examples: DataFrame, data_path: str, spec: ImageSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Save the usable test examples, scaled, where the prediction job looks for them."""
-    test = dataset.distinct_examples(dataset.usable_examples(examples, TEST, spec))
+    test = dataset.clean_examples(examples, TEST, spec)
     return write_examples(dataset.scale_examples(test), data_path)
 
 

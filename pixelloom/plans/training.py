@@ -16,7 +16,7 @@ from pixelloom.plans.ingest import ingest_images
 from pixelloom.plans.preparation import quarantine_examples, save_test_data
 from pixelloom.schemas import DEFAULT_SPEC, SCALED_FEATURES, TEST, TRAIN, ImageSpec
 from pixelloom.sources.folders import join_path
-from pixelloom.sources.models import MAX_PARAMETERS, model_folder, save_model
+from pixelloom.sources.models import MAX_PARAMETERS, model_folder, model_version, save_model
 from pixelloom.sources.tables import SnapshotTable, save_table, small_table
 from pixelloom.training import full_batch
 from pixelloom.training.blocks import training_images, write_training_images
@@ -55,9 +55,11 @@ def _summaries(spark: SparkSession, data_path: str, model_file: str) -> Snapshot
 
 
 def read_summary(spark: SparkSession, data_path: str, model_file: str) -> Summary | None:
-    """The summary of the last training job that ran to its end, if there was one."""
+    """The summary of the training job that saved the present model, if that job ran to its end."""
     table = _summaries(spark, data_path, model_file)
-    return Summary(*table.read().first()) if table.exists() else None
+    if not table.exists() or table.last_number() != model_version(spark, data_path, model_file):
+        return None
+    return Summary(*table.read().first())
 
 
 def fit_classifier(
@@ -103,7 +105,9 @@ def train_job(
     )
     test = evaluate(predictions).first()
     summary = Summary(history[-1].n, test.n_examples, test.loss, test.accuracy, repr(settings))
-    _summaries(spark, data_path, model_file).commit(small_table(spark, [summary], _SUMMARY))
+    _summaries(spark, data_path, model_file).commit(
+        small_table(spark, [summary], _SUMMARY), model_version(spark, data_path, model_file)
+    )
     return TrainingResult(summary, predictions)
 
 

@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pixelloom.operators import diagnostics, estimates, metrics
-from pixelloom.operators.dataset import decode_labels, has_usable_image, usable_examples
+from pixelloom.operators.dataset import (
+    clean_examples,
+    decode_labels,
+    scorable_examples,
+    usable_examples,
+)
 from pixelloom.operators.scoring import score, score_examples, with_loss
 from pixelloom.queries import SERVING_MODEL
 from pixelloom.schemas import DEFAULT_SPEC, EXAMPLE_KEY, SCALED_FEATURES, TEST, TRAIN
@@ -95,8 +100,7 @@ def accuracy_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_confidence_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of the confidence in each predicted class, over all stored images."""
     catalog = Catalog(spark, data_dir)
-    images = catalog.examples.where(has_usable_image())
-    scored = score_examples(images, catalog.model(SERVING_MODEL))
+    scored = score_examples(scorable_examples(catalog.examples), catalog.model(SERVING_MODEL))
     return estimates.approx_quantiles(scored, ["prediction"], "confidence", [5, 25, 50, 75, 95])
 
 
@@ -109,19 +113,17 @@ def sampled_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def hidden_unit_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the train images use each hidden unit of every image model, to find dead ones."""
     catalog = Catalog(spark, data_dir)
-    train = usable_examples(catalog.examples, TRAIN)
+    train = clean_examples(catalog.examples, TRAIN)
     return diagnostics.hidden_unit_activity(train, catalog.image_models())
 
 
 def loss_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gradient of the mean train loss for every parameter of the serving model."""
     catalog = Catalog(spark, data_dir)
-    train = usable_examples(catalog.examples, TRAIN)
+    train = clean_examples(catalog.examples, TRAIN)
     return diagnostics.loss_gradient(train, catalog.model(SERVING_MODEL))
 
 
 def nearest_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test images classified by the closest mean train image: what any model should beat."""
-    examples = Catalog(spark, data_dir).examples
-    train, test = usable_examples(examples, TRAIN), usable_examples(examples, TEST)
-    return diagnostics.nearest_mean_baseline(train, test).drop("split")
+    return diagnostics.nearest_mean_baseline(Catalog(spark, data_dir).examples).drop("split")

@@ -43,7 +43,7 @@ def decode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scale_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and range of every image that fits the model, as the model will see it."""
-    usable = Catalog(spark, data_dir).examples.where(dataset.has_usable_image())
+    usable = dataset.scorable_examples(Catalog(spark, data_dir).examples)
     described = dataset.scale_examples(usable).select(
         *EXAMPLE_KEY,
         F.array_size("features").alias("n_features"),
@@ -86,7 +86,7 @@ def preview_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_mean_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each class's average train image and its spread, pixel by pixel."""
-    train = dataset.usable_examples(Catalog(spark, data_dir).examples, TRAIN)
+    train = dataset.clean_examples(Catalog(spark, data_dir).examples, TRAIN)
     return profile.class_mean_images(train)
 
 

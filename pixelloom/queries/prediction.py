@@ -113,10 +113,9 @@ def backfill_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog, output = Catalog(spark, data_dir), scratch_folder(spark, "backfill-predictions")
     networks = catalog.image_models()
     for max_parts in (1, None):
-        backfill = Backfill(spark, output)
-        backfill.plan(catalog.path("saved_examples"), list(networks))
-        backfill.run(networks, max_parts)
-    return summarize_predictions(backfill.predictions(), "model_file", "data_path")
+        backfill = Backfill(catalog.saved_examples, networks, output)
+        backfill.run(max_parts)
+    return summarize_predictions(backfill.predictions.read(), "model_file", "data_path")
 
 
 def predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,10 @@ from pixelloom.queries import SERVING_MODEL
 from pixelloom.schemas import IMAGE_FEED, LABEL_FEED, RUN_REQUESTS, SCALED_FEATURES
 from pixelloom.sources.catalog import Catalog
 from pixelloom.streaming.ingest import ShardIngest
-from pixelloom.streaming.labels import LabelPairing, LatestLabels, OverdueLabels
+from pixelloom.streaming.labels import LatestLabels, OverdueLabels
 from pixelloom.streaming.learning import OnlineTraining
 from pixelloom.streaming.monitoring import DailyAccuracy, DatasetProfile, PredictionMix
+from pixelloom.streaming.pairing import LabelPairing, find_floods
 from pixelloom.streaming.replay import Replay
 from pixelloom.streaming.scoring import ImageScoring, RequestAnswering
 
@@ -26,7 +27,7 @@ def _images_and_labels(replay: Replay, catalog: Catalog) -> tuple[DataFrame, Dat
 
 def stream_ingest_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The images of every sound shard, loaded when the second of its files appeared."""
-    replay = Replay(spark)
+    replay = Replay(spark, n_deliveries=3)
     files = replay.shard_files(Catalog(spark, data_dir).shard_files)
     job = ShardIngest(files, scratch_folder(spark, "stream-ingest-shards"))
     replay.play(job)
@@ -80,17 +81,26 @@ def stream_latest_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every image and label of one example that came on time and were sent within a day."""
-    replay, output = Replay(spark), scratch_folder(spark, "stream-attach-labels")
-    images, labels = _images_and_labels(replay, Catalog(spark, data_dir))
-    job = LabelPairing(images, labels, output, replay.punctuality())
+    catalog, replay = Catalog(spark, data_dir), Replay(spark)
+    job = LabelPairing(
+        *_images_and_labels(replay, catalog),
+        scratch_folder(spark, "stream-attach-labels"),
+        replay.punctuality(),
+        image_floods=find_floods(catalog.image_feed),
+        label_floods=find_floods(catalog.label_feed),
+    )
     replay.play(job)
     return job.pairs.read().withColumn("weighted_sum", pixel_checksum("pixels")).drop("pixels")
 
 
 def stream_overdue_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each image that still had no label a day after it arrived."""
-    replay, output = Replay(spark), scratch_folder(spark, "stream-overdue-labels")
-    job = OverdueLabels(*_images_and_labels(replay, Catalog(spark, data_dir)), output)
+    catalog, replay = Catalog(spark, data_dir), Replay(spark)
+    job = OverdueLabels(
+        replay.messages(catalog.image_feed.drop("image"), IMAGE_FEED),
+        replay.messages(catalog.label_feed, LABEL_FEED),
+        scratch_folder(spark, "stream-overdue-labels"),
+    )
     replay.play(job)
     job.flush()
     return job.alerts.read()

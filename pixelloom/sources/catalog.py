@@ -8,6 +8,7 @@ from pixelloom import schemas
 from pixelloom.network import Network
 from pixelloom.sources.folders import join_path
 from pixelloom.sources.models import all_models, named_models
+from pixelloom.sources.tables import read_table
 
 
 @dataclass(frozen=True)
@@ -17,11 +18,8 @@ class Catalog:
     spark: SparkSession
     folder: str
 
-    def path(self, name: str) -> str:
-        return join_path(self.folder, f"{name}.parquet")
-
     def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        return read_table(self.spark, join_path(self.folder, f"{name}.parquet"), schema)
 
     @property
     def examples(self) -> DataFrame:

@@ -1,10 +1,14 @@
 """Folder operations on any file system that the Spark session can reach."""
 
 from typing import Any
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
+# Reader options for a watched folder. Spark would silently skip a file whose modification time is
+# a week older than the newest one's, as it can be when a file is moved in from elsewhere.
+WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
@@ -18,11 +22,6 @@ def safe_name(name: str) -> str:
     return f"%{ord(escaped[0]):02X}{escaped[1:]}" if escaped[0] in "._" else escaped
 
 
-def path_of_uri(uri: str) -> str:
-    """Spark lists files as escaped URIs but takes paths unescaped."""
-    return unquote(uri)
-
-
 def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds ``location``, and the location as its path object."""
     path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
@@ -39,14 +38,30 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, path = hadoop_path(spark, folder)
     if not file_system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
-
-
-def folder_size(spark: SparkSession, folder: str) -> tuple[int, int]:
-    """How many files lie below ``folder``, and their bytes."""
-    file_system, path = hadoop_path(spark, folder)
-    summary = file_system.getContentSummary(path)
-    return summary.getFileCount(), summary.getLength()
+    # One call fetches all names; a call per entry would take seconds in a long-lived table.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return sorted(entry.rpartition("/")[2] for entry in listing.splitlines())
+
+
+def small_files_session(spark: SparkSession) -> SparkSession:
+    """A session like ``spark`` for reading very many small files.
+
+    By default Spark lists each path in a task of its own and counts 4 MB for opening a file, so
+    that thousands of small files make thousands of tasks with next to nothing to do.
+    """
+    defaults = {
+        "spark.sql.files.openCostInBytes": str(256 << 10),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
+            max(8, spark.sparkContext.defaultParallelism)
+        ),
+    }
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in (defaults | spark.conf.getAll).items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session
 
 
 def make_folder(spark: SparkSession, folder: str) -> str:

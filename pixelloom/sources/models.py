@@ -126,6 +126,11 @@ def save_model(spark: SparkSession, network: Network, data_path: str, model_file
     _weights_table(spark, data_path, model_file).commit(units.coalesce(1))
 
 
+def model_version(spark: SparkSession, data_path: str, model_file: str) -> int | None:
+    """A number that grows with every save of the model; None if it was never saved."""
+    return _weights_table(spark, data_path, model_file).last_number()
+
+
 def load_model(spark: SparkSession, data_path: str, model_file: str) -> Network:
     """Restore a saved model exactly, or fail if it is missing or incomplete."""
     table = _weights_table(spark, data_path, model_file)

@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelloom.sources.folders import join_path
+from pixelloom.sources.folders import join_path, small_files_session
 from pixelloom.sources.tables import SnapshotTable
 
+# A folder's lines are dealt to tasks in ranges of 2 ** _RANGE_BITS positions.
+_RANGE_BITS = 14
+
 
 def _result(spark: SparkSession, data_path: str) -> SnapshotTable:
     return SnapshotTable(spark, join_path(data_path, "result"), "line STRING", file_format="text")
@@ -29,10 +32,10 @@ def report_name(folder: Column) -> Column:
 def write_folder_reports(report: DataFrame, path: str) -> DataFrame:
     """Write one report per ``data_path``, replacing all earlier ones; gives report and line.
 
-    Rebalancing keeps a small folder's lines in one file and spreads a large one over many tasks.
+    A small folder's lines end up in one file, while a large folder is written by many tasks.
     """
-    lines = report.select(report_name(F.col("data_path")).alias("report"), "line")
-    table = SnapshotTable(
-        report.sparkSession, path, "line STRING, report STRING", ["report"], file_format="text"
-    )
-    return table.commit(lines.hint("rebalance", "report"))
+    spark = small_files_session(report.sparkSession)
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    named = report.select(report_name(F.col("data_path")).alias("report"), "line", "pos")
+    table = SnapshotTable(spark, path, "line STRING, report STRING", ["report"], file_format="text")
+    return table.commit(named.repartition(n_tasks, "report", F.shiftright("pos", _RANGE_BITS)))

@@ -4,7 +4,6 @@ A delivery service may put the arrival time in front of a name, as microseconds
 underscore. Without that stamp, a file's modification time counts as its arrival.
 """
 
-import math
 import posixpath
 import uuid
 from collections.abc import Iterator
@@ -15,16 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelloom.errors import MissingInputError
-from pixelloom.sources.folders import exists, folder_size, make_folder
+from pixelloom.sources.folders import WATCH_OPTIONS, exists, make_folder, small_files_session
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _STAMP = r"^(-?\d+)_"
 _NAME = r"^([a-z]+)-(-?\d+)-(images|labels)\.idx(?:\.gz)?$"
 
-# Spark charges 4 MB for opening a file, which turns thousands of tiny shards into needless tasks.
-_OPEN_COST_BYTES = 256 << 10
-_TASK_BYTES = 64 << 20
-
 
 def _describe(files: DataFrame) -> DataFrame:
     """Split, shard and kind are null for a name that does not follow the pattern."""
@@ -46,16 +41,14 @@ def read_shard_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file below ``folder``, in the layout of the ``shard_files`` table."""
     if not exists(spark, folder):
         raise MissingInputError(f"there is no folder {folder}")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
-    n_files, n_bytes = folder_size(spark, folder)
-    n_tasks = math.ceil((n_bytes + n_files * _OPEN_COST_BYTES) / _TASK_BYTES)
-    return _describe(files).coalesce(max(n_tasks, spark.sparkContext.defaultParallelism))
+    reader = small_files_session(spark).read.format("binaryFile")
+    return _describe(reader.option("recursiveFileLookup", True).load(str(folder)))
 
 
 def stream_shard_files(spark: SparkSession, folder: str) -> DataFrame:
     """The same rows as a stream of the files that appear below ``folder``."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    return _describe(reader.option("recursiveFileLookup", True).load(str(folder)))
+    reader = small_files_session(spark).readStream.format("binaryFile").schema(_BINARY_FILE)
+    return _describe(reader.options(**WATCH_OPTIONS).load(str(folder)))
 
 
 def shard_file_name(stamped: bool = False) -> Column:

@@ -1,4 +1,4 @@
-"""Following labels as they arrive: the current one, its image, and the ones that never come."""
+"""Following labels as they arrive: each example's current one, and the ones that never come."""
 
 from datetime import timedelta
 
@@ -6,23 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelloom.functions.images import is_known_label
-from pixelloom.functions.times import later_by, micros, micros_between
-from pixelloom.operators.feeds import message_version, usable_images, usable_labels
+from pixelloom.functions.times import later_by
+from pixelloom.operators.feeds import message_version, usable_labels
 from pixelloom.operators.joins import lookup
-from pixelloom.schemas import DEFAULT_SPEC, EXAMPLE_KEY, IMAGE_FEED, ImageSpec
+from pixelloom.schemas import DEFAULT_SPEC, EXAMPLE_KEY, ImageSpec
 from pixelloom.sources.tables import AppendTable, SnapshotTable, UpsertTable
 from pixelloom.streaming.job import StreamJob
-from pixelloom.streaming.messages import DEFAULT_PUNCTUALITY, Punctuality, first_deliveries
+from pixelloom.streaming.messages import first_deliveries
 
 LATEST_LABELS = (
     "split STRING, pos BIGINT, label INT, message_id BIGINT, sent_at TIMESTAMP, n_messages BIGINT,"
     " n_distinct_labels INT"
 )
-PAIRS = (
-    "image_message_id BIGINT, label_message_id BIGINT, split STRING, pos BIGINT, label INT,"
-    " delay_micros BIGINT, pixels ARRAY<SMALLINT>"
-)
-OFF_TIME_MESSAGES = f"feed STRING, {IMAGE_FEED}, label INT, reason STRING"
 ALERTS = "message_id BIGINT, split STRING, pos BIGINT, source_id BIGINT, due_at TIMESTAMP"
 
 
@@ -58,71 +53,6 @@ class LatestLabels(StreamJob):
         self.labels.commit(batch.select("*", "latest.*"), number)
 
 
-class LabelPairing(StreamJob):
-    """Appends to ``pairs`` every image and label of one example that were sent within ``reach``.
-
-    Messages leave the join's state once no partner can come any more. Those that are not on time
-    go to ``set_aside``. Images of one example are spread over ``n_salts`` state partitions, to each
-    of which the far smaller labels are copied.
-    """
-
-    def __init__(
-        self,
-        images: DataFrame,
-        labels: DataFrame,
-        output: str,
-        punctuality: Punctuality = DEFAULT_PUNCTUALITY,
-        reach: timedelta = timedelta(hours=24),
-        n_salts: int = 4,
-        spec: ImageSpec = DEFAULT_SPEC,
-    ):
-        super().__init__(images.sparkSession, output)
-        self._images, self._labels, self._punctuality = images, labels, punctuality
-        self._reach, self._n_salts, self._spec = reach, n_salts, spec
-        self.pairs = AppendTable(self.spark, self.path("pairs"), PAIRS)
-        self.set_aside = AppendTable(self.spark, self.path("set_aside"), OFF_TIME_MESSAGES)
-
-    def rows(self) -> DataFrame:
-        messages = self._images.withColumn("feed", F.lit("images")).unionByName(
-            self._labels.withColumn("feed", F.lit("labels")), allowMissingColumns=True
-        )
-        off_time = self._punctuality.off_time(messages).dropDuplicates(["feed", "message_id"])
-        return self._pairs().unionByName(off_time, allowMissingColumns=True)
-
-    def _pairs(self) -> DataFrame:
-        rules = self._punctuality
-        images = rules.first_deliveries(usable_images(rules.on_time(self._images), self._spec))
-        labels = rules.first_deliveries(usable_labels(rules.on_time(self._labels), self._spec))
-        own_salt = F.pmod(F.hash("message_id"), self._n_salts)
-        every_salt = F.explode(F.sequence(F.lit(0), F.lit(self._n_salts - 1)))
-        image = images.withColumn("salt", own_salt).alias("image")
-        label = labels.withColumn("salt", every_salt).alias("label")
-        image_sent, label_sent = F.col("image.sent_at"), F.col("label.sent_at")
-        delay = micros_between(image_sent, label_sent)
-        # Spark derives the expiry of state from the interval, but adds its days in the session's
-        # time zone. So the interval has room for a clock change, and microseconds decide.
-        roughly = F.lit(self._reach + timedelta(hours=2))
-        matches = [
-            *(F.col(f"image.{name}") == F.col(f"label.{name}") for name in [*EXAMPLE_KEY, "salt"]),
-            label_sent >= image_sent - roughly,
-            label_sent <= image_sent + roughly,
-            F.abs(delay) <= micros(self._reach),
-        ]
-        return image.join(label, matches).select(
-            F.col("image.message_id").alias("image_message_id"),
-            F.col("label.message_id").alias("label_message_id"),
-            "image.split",
-            "image.pos",
-            "label.label",
-            delay.alias("delay_micros"),
-            "image.pixels",
-        )
-
-    def process(self, batch: DataFrame, number: int) -> None:
-        paired = F.col("reason").isNull()
-        self.commit(number, {self.pairs: batch.where(paired), self.set_aside: batch.where(~paired)})
-
-
 class OverdueLabels(StreamJob):
     """Appends to ``alerts`` each image whose example has no label ``patience`` after its arrival.
 

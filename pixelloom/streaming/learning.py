@@ -17,7 +17,8 @@ from pixelloom.training.epochs import Learner, Metrics, TrainingSettings, train_
 from pixelloom.training.state import TrainingLog
 
 WAITING_IMAGES = f"pos BIGINT, version {VERSION_TYPE}, pixels ARRAY<SMALLINT>"
-ONLINE_SETTINGS = TrainingSettings(epochs=2)
+# A batch is small and the model is already good, so the steps are gentler than from scratch.
+ONLINE_SETTINGS = TrainingSettings(epochs=2, batch_size=32, learning_rate=0.001)
 
 
 class OnlineTraining(StreamJob):

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from pixelloom.functions.times import micros, micros_between
 from pixelloom.schemas import OK
+from pixelloom.sources.folders import WATCH_OPTIONS
 
 
 def read_feed(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The Parquet files that appear anywhere below ``folder``, as a stream of a declared schema."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(str(folder))
+    return spark.readStream.schema(schema).options(**WATCH_OPTIONS).parquet(str(folder))
 
 
 def _interval(duration: timedelta) -> str:

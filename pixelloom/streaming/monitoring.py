@@ -5,10 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelloom.functions.images import nested_image_status
 from pixelloom.functions.times import utc_date
 from pixelloom.network import Network
-from pixelloom.operators.feeds import message_version, usable_images, usable_labels
+from pixelloom.operators.feeds import check_images, message_version, usable_images, usable_labels
 from pixelloom.operators.joins import broadcast_if_small
 from pixelloom.operators.scoring import score
 from pixelloom.schemas import DEFAULT_SPEC, EXAMPLE_KEY, IMAGE_FEED, OK, RAW_PIXELS, ImageSpec
@@ -42,15 +41,15 @@ class DatasetProfile(StreamJob):
         self.profile = UpsertTable(self.spark, self.path("profile"), PROFILE, ["split", "sent_day"])
 
     def rows(self) -> DataFrame:
-        described = self._images.withColumn("values", F.flatten(F.array_compact("image"))).select(
+        described = check_images(self._images, self._spec).select(
             "message_id",
             "arrived_at",
             "split",
             utc_date("sent_at").alias("sent_day"),
             F.col("image").isNotNull().alias("has_image"),
-            (nested_image_status(F.col("image"), self._spec) == OK).alias("usable"),
-            F.array_min("values").cast("int").alias("min_pixel"),
-            F.array_max("values").cast("int").alias("max_pixel"),
+            (F.col("status") == OK).alias("usable"),
+            F.array_min("pixels").cast("int").alias("min_pixel"),
+            F.array_max("pixels").cast("int").alias("max_pixel"),
         )
         return (
             first_deliveries(described, horizon=self._horizon)

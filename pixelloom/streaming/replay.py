@@ -41,7 +41,7 @@ class Replay:
     were run every few hours.
     """
 
-    def __init__(self, spark: SparkSession, n_deliveries: int = 3):
+    def __init__(self, spark: SparkSession, n_deliveries: int = 2):
         self._spark = spark
         self._folder = scratch_folder(spark, "replay")
         self._n_deliveries = n_deliveries

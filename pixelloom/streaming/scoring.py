@@ -6,12 +6,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pixelloom.cluster import materialize
 from pixelloom.network import Network
 from pixelloom.operators.dataset import decode_labels
 from pixelloom.operators.feeds import check_images
-from pixelloom.operators.requests import ARGUMENTS, SavedFolders, answer_requests
-from pixelloom.operators.scoring import score
-from pixelloom.schemas import DEFAULT_SPEC, IMAGE_FEED, OK, RAW_PIXELS, ImageSpec
+from pixelloom.operators.requests import ARGUMENTS, SavedFolders, look_up_answers
+from pixelloom.operators.scoring import score_checked
+from pixelloom.schemas import DEFAULT_SPEC, IMAGE_FEED, OK, ImageSpec
 from pixelloom.sources.tables import AppendTable
 from pixelloom.streaming.job import StreamJob
 from pixelloom.streaming.messages import first_deliveries
@@ -51,9 +52,9 @@ class ImageScoring(StreamJob):
 
     def rows(self) -> DataFrame:
         scored = (
-            score(check_images(self._images, self._spec), self._network, RAW_PIXELS)
+            score_checked(check_images(self._images, self._spec), self._network)
             .withColumn("image", F.when(F.col("status") != OK, F.col("image")))
-            .drop("pixels", "logits", "probability")
+            .drop("logits", "probability")
         )
         return first_deliveries(scored, horizon=self._horizon)
 
@@ -66,7 +67,8 @@ class ImageScoring(StreamJob):
 class RequestAnswering(StreamJob):
     """Appends each run's result to ``answers``, or the reason for none to ``unanswered``.
 
-    The saved examples are indexed once, not for every batch.
+    Fetching the requested images would mean a scan of the saved data for every batch. Instead all
+    models classify all saved images once, at the start, and a batch only looks its answers up.
     """
 
     def __init__(
@@ -81,7 +83,8 @@ class RequestAnswering(StreamJob):
         super().__init__(requests.sparkSession, output)
         self._requests, self._horizon = requests, horizon
         self._folders = SavedFolders.index(saved_examples)
-        self._networks, self._class_names = networks, class_names
+        self._prepared = materialize(self._folders.answers_in_advance(networks))
+        self._model_files, self._class_names = list(networks), class_names
         self.answers = AppendTable(self.spark, self.path("answers"), ANSWERS)
         self.unanswered = AppendTable(self.spark, self.path("unanswered"), UNANSWERED)
 
@@ -90,7 +93,8 @@ class RequestAnswering(StreamJob):
         return first_deliveries(runs, "run_id", self._horizon)
 
     def process(self, batch: DataFrame, number: int) -> None:
-        runs, is_ok = answer_requests(batch, self._folders, self._networks), F.col("status") == OK
+        runs = look_up_answers(batch, self._folders, self._model_files, self._prepared)
+        is_ok = F.col("status") == OK
         named = decode_labels(
             runs.where(is_ok), self._class_names, predicted_name="prediction", actual_name="label"
         )

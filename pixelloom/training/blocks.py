@@ -16,19 +16,21 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelloom.cluster import MAX_SHARED_BYTES, Shared, temporary_folder
+from pixelloom.cluster import Shared, temporary_folder
 from pixelloom.errors import NoTrainingDataError
 from pixelloom.functions.matrices import pieces, scaled, to_arrays, to_matrix
-from pixelloom.operators.dataset import is_usable, select_split
+from pixelloom.operators.dataset import select_split, usable_examples
 from pixelloom.schemas import DEFAULT_SPEC, MAX_PIXEL, RAW_PIXELS, TRAIN, ImageSpec, ModelInput
 from pixelloom.sources.tables import SnapshotTable
 
 MAX_BLOCK_ROWS = 32_768
 MAX_BLOCK_BYTES = 32 << 20
-MAX_FAN_IN = 16
+# No task adds up more partial results than this, nor more than about this many bytes of them.
+MAX_FAN_IN = 32
+MAX_FAN_IN_BYTES = 64 << 20
 
 _ROWS = "key BIGINT, label INT, inputs BINARY"
 _BLOCKS = "shard INT, keys ARRAY<BIGINT>, labels ARRAY<INT>, inputs BINARY, leg INT"
@@ -131,19 +133,19 @@ class TrainingSet:
         folder: str,
         encoding: Encoding,
         key: str = "pos",
-        keep: Column | None = None,
+        sized_like: DataFrame | None = None,
         n_shards: int | None = None,
     ) -> "TrainingSet":
-        """Lay out the rows that satisfy ``keep``, each key once; blocks already there are reused.
+        """Lay out the rows in ``folder``, each key once; blocks already there are reused.
 
-        The grid is sized from the keys alone, before ``keep``, so the inputs are read only once.
+        If counting ``rows`` would mean reading their inputs, ``sized_like`` can name a table with
+        roughly the same keys, such as the rows before they were filtered.
         """
-        n_keys = rows.agg(F.approx_count_distinct(key)).first()[0]
+        n_keys = (sized_like or rows).agg(F.approx_count_distinct(key)).first()[0]
         layout = Layout.plan(n_keys, encoding.row_bytes, n_shards)
         place = F.pmod(F.xxhash64("key"), layout.n_shards * layout.n_legs)
         blocks = (
-            (rows if keep is None else rows.where(keep))
-            .select(
+            rows.select(
                 F.col(key).cast("bigint").alias("key"),
                 F.col("label").cast("int"),
                 F.col(encoding.source.column).alias("inputs"),
@@ -187,7 +189,7 @@ class TrainingSet:
         numbered = blocks.selectExpr(f"leg * {n_shards}L + shard", "keys", "labels", "inputs")
         partials = numbered.mapInArrow(compute_blocks, _PARTIALS)
         n_partials = n_shards * (n_legs if leg is None else 1)
-        fan_in = max(2, min(MAX_FAN_IN, MAX_SHARED_BYTES // shared.n_bytes))
+        fan_in = max(2, min(MAX_FAN_IN, MAX_FAN_IN_BYTES // shared.n_bytes))
         while n_partials > fan_in:
             branches = partials.withColumn("branch", F.floor(F.col("origin") / fan_in))
             partials = branches.groupBy("slot", "branch").applyInArrow(_add_branch, _PARTIALS)
@@ -245,10 +247,9 @@ def write_training_images(
     examples: DataFrame, folder: str, spec: ImageSpec = DEFAULT_SPEC, n_shards: int | None = None
 ) -> TrainingSet:
     """Lay out the usable examples of the train split in ``folder``."""
-    train = select_split(examples, TRAIN)
-    return TrainingSet.write(
-        train, folder, Encoding.of_images(spec), keep=is_usable(spec), n_shards=n_shards
-    )
+    train, encoding = select_split(examples, TRAIN), Encoding.of_images(spec)
+    usable = usable_examples(train, spec=spec)
+    return TrainingSet.write(usable, folder, encoding, sized_like=train, n_shards=n_shards)
 
 
 @contextmanager

@@ -21,12 +21,16 @@ from pixelloom.training.blocks import Block, TrainingSet
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """``n_shards`` is chosen from the size of the data when it is None."""
+    """How to train. ``n_shards`` is chosen from the size of the data when it is None.
+
+    Averaging over shards takes noise out of the updates, so the default steps are larger than the
+    customary 0.001 on batches of 32, which suits ``n_shards=1``.
+    """
 
     hidden_units: tuple[int, ...] = (128,)
     epochs: int = 10
-    batch_size: int = 32
-    learning_rate: float = 0.001
+    batch_size: int = 64
+    learning_rate: float = 0.004
     seed: int = 0
     n_shards: int | None = None
 
