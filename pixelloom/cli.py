@@ -19,7 +19,6 @@ from pixelloom.sources.catalog import Catalog
 from pixelloom.sources.classes import default_class_names
 from pixelloom.sources.models import load_model
 from pixelloom.sources.reports import read_report
-from pixelloom.sources.shard_files import stream_shard_files
 from pixelloom.sources.tables import read_table, save_table
 from pixelloom.streaming.ingest import ShardIngest
 from pixelloom.streaming.job import StreamJob
@@ -243,7 +242,7 @@ def _backfill(given: Arguments) -> None:
 
 
 _STREAMS: dict[str, Callable[[Arguments], StreamJob]] = {
-    "ingest": lambda a: ShardIngest(stream_shard_files(a.spark, a.need("shards")), a.output),
+    "ingest": lambda a: ShardIngest(a.spark, a.need("shards"), a.output),
     "score": lambda a: ImageScoring(a.images, a.model, a.class_names, a.output, spec=a.spec),
     "answer": lambda a: RequestAnswering(
         read_feed(a.spark, a.need("requests"), schemas.RUN_REQUESTS),

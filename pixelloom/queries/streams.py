@@ -28,8 +28,8 @@ def _images_and_labels(replay: Replay, catalog: Catalog) -> tuple[DataFrame, Dat
 def stream_ingest_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The images of every sound shard, loaded when the second of its files appeared."""
     replay = Replay(spark, n_deliveries=3)
-    files = replay.shard_files(Catalog(spark, data_dir).shard_files)
-    job = ShardIngest(files, scratch_folder(spark, "stream-ingest-shards"))
+    inbox = replay.shard_folder(Catalog(spark, data_dir).shard_files)
+    job = ShardIngest(spark, inbox, scratch_folder(spark, "stream-ingest-shards"))
     replay.play(job)
     return job.examples.read().select(
         "split",
@@ -131,7 +131,7 @@ def stream_daily_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_folder(spark, "stream-daily-accuracy")
     job = DailyAccuracy(*_images_and_labels(replay, catalog), catalog.model(SERVING_MODEL), output)
     replay.play(job)
-    return job.days.read()
+    return job.days.read_before()
 
 
 def stream_training(spark: SparkSession, data_dir: str) -> DataFrame:

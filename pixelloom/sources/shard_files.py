@@ -14,16 +14,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelloom.errors import MissingInputError
+from pixelloom.schemas import SHARD_FILES
 from pixelloom.sources.folders import WATCH_OPTIONS, exists, make_folder, small_files_session
+from pixelloom.sources.tables import small_table
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _STAMP = r"^(-?\d+)_"
 _NAME = r"^([a-z]+)-(-?\d+)-(images|labels)\.idx(?:\.gz)?$"
 
 
-def _describe(files: DataFrame) -> DataFrame:
+def _describe(files: DataFrame, stored_name: str = "_metadata.file_name") -> DataFrame:
     """Split, shard and kind are null for a name that does not follow the pattern."""
-    stored_name = F.col("_metadata.file_name")
     name = F.regexp_replace(stored_name, _STAMP, "")
     split, shard, kind = (F.nullif(F.regexp_extract(name, _NAME, i), F.lit("")) for i in (1, 2, 3))
     stamp = F.timestamp_micros(F.regexp_extract(stored_name, _STAMP, 1).try_cast("bigint"))
@@ -37,16 +38,32 @@ def _describe(files: DataFrame) -> DataFrame:
     )
 
 
-def read_shard_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file below ``folder``, in the layout of the ``shard_files`` table."""
-    if not exists(spark, folder):
-        raise MissingInputError(f"there is no folder {folder}")
-    reader = small_files_session(spark).read.format("binaryFile")
-    return _describe(reader.option("recursiveFileLookup", True).load(str(folder)))
+class ShardFolder:
+    """The files that lie below a folder right now, as rows of the ``shard_files`` table."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        if not exists(spark, folder):
+            raise MissingInputError(f"there is no folder {folder}")
+        reader = small_files_session(spark).read.format("binaryFile")
+        self._files = reader.option("recursiveFileLookup", True).load(str(folder))
+
+    def files(self) -> DataFrame:
+        """The files that have content. Spark's file sources leave out all others unannounced."""
+        return _describe(self._files)
+
+    def empty_files(self) -> DataFrame:
+        """The files without a single byte, with null content: listed by Spark, but not read."""
+        spark, listed = self._files.sparkSession, self._files.inputFiles()
+        if len(listed) == self._files.count():
+            return small_table(spark, [], SHARD_FILES)
+        names = [(posixpath.basename(uri), None, None) for uri in listed]
+        every = small_table(spark, names, "name STRING, content BINARY, modificationTime TIMESTAMP")
+        read = self._files.select(F.col("_metadata.file_name").alias("name"))
+        return _describe(every.join(read, "name", "left_anti"), "name")
 
 
 def stream_shard_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The same rows as a stream of the files that appear below ``folder``."""
+    """The files with content that appear below ``folder``, as a stream."""
     reader = small_files_session(spark).readStream.format("binaryFile").schema(_BINARY_FILE)
     return _describe(reader.options(**WATCH_OPTIONS).load(str(folder)))
 

@@ -1,6 +1,6 @@
 """Loading shard files as they appear."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelloom.operators.joins import broadcast_if_small
@@ -12,6 +12,7 @@ from pixelloom.operators.shards import (
     pair_files,
 )
 from pixelloom.schemas import OK, SHARD_FILES
+from pixelloom.sources.shard_files import ShardFolder, stream_shard_files
 from pixelloom.sources.tables import AppendTable, SnapshotTable
 from pixelloom.streaming.job import StreamJob
 
@@ -29,9 +30,9 @@ class ShardIngest(StreamJob):
     Damaged files, and sound ones whose partner fails them, are named in ``quarantine``.
     """
 
-    def __init__(self, files: DataFrame, output: str):
-        super().__init__(files.sparkSession, output)
-        self._files = files
+    def __init__(self, spark: SparkSession, folder: str, output: str):
+        super().__init__(spark, output)
+        self._folder = folder
         self.examples = AppendTable(self.spark, self.path("examples"), STREAMED_EXAMPLES)
         self.quarantine = AppendTable(
             self.spark, self.path("quarantine"), "file_name STRING, reason STRING"
@@ -40,18 +41,26 @@ class ShardIngest(StreamJob):
             self.spark, self.path("waiting"), f"{INSPECTED_FILES}, batch BIGINT"
         )
         self.parked = AppendTable(self.spark, self.path("parked"), SHARD_FILES)
+        self.empty_files = AppendTable(self.spark, self.path("empty_files"), SHARD_FILES)
 
     def rows(self) -> DataFrame:
-        return self._files
+        return stream_shard_files(self.spark, self._folder)
 
     def process(self, batch: DataFrame, number: int) -> None:
-        arrived = inspect_files(batch).withColumn("batch", F.lit(number).cast("bigint"))
+        files = batch.unionByName(self._new_empty_files(number))
+        arrived = inspect_files(files).withColumn("batch", F.lit(number).cast("bigint"))
         known = pair_files(self.waiting.read_before(number).unionByName(arrived)).persist()
         try:
             self._settle(batch, known, number)
         finally:
             known.unpersist()
 
+    def _new_empty_files(self, number: int) -> DataFrame:
+        """The stream skips empty files. Noting them gives a repeated batch the same ones again."""
+        empty = ShardFolder(self.spark, self._folder).empty_files()
+        new = empty.join(self.empty_files.read(), "file_name", "left_anti")
+        return self.empty_files.commit(new, number)
+
     def _settle(self, batch: DataFrame, known: DataFrame, number: int) -> None:
         is_new, is_sound = F.col("batch") == number, F.col("fault").isNull()
         has_partner, is_ok = F.col("has_partner"), F.col("status") == OK

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pixelloom.cluster import run_together, scratch_folder
 from pixelloom.functions.times import micros_between
 from pixelloom.sources.folders import exists, join_path, make_folder, move
-from pixelloom.sources.shard_files import shard_file_name, stream_shard_files, write_shard_files
+from pixelloom.sources.shard_files import shard_file_name, write_shard_files
 from pixelloom.streaming.job import StreamJob
 from pixelloom.streaming.messages import Punctuality, read_feed
 
@@ -51,9 +51,9 @@ class Replay:
         """A stream on which the archive's messages will arrive."""
         return read_feed(self._spark, self._add(archive, _stage_messages), schema)
 
-    def shard_files(self, archive: DataFrame) -> DataFrame:
-        """A stream of real files, one for each row of a ``shard_files`` table."""
-        return stream_shard_files(self._spark, self._add(archive, _stage_shard_files))
+    def shard_folder(self, archive: DataFrame) -> str:
+        """A folder in which each row of a ``shard_files`` table will appear as a real file."""
+        return self._add(archive, _stage_shard_files)
 
     def punctuality(self) -> Punctuality:
         """The usual lateness bound, and a clock lead wide enough for every archived message."""

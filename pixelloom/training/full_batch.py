@@ -106,13 +106,16 @@ def refit_output_layer(
     if len(start) > MAX_REFIT_PARAMETERS:
         raise InvalidModelError(f"at most {MAX_REFIT_PARAMETERS} parameters can be refitted")
     best, fraction = _try_output_layer(data, network, start, penalty), 1.0
+    if best.objective > np.log(network.n_classes):
+        # All zeros do better than this, and saturated logits would show no curvature to follow.
+        best = _try_output_layer(data, network, np.zeros_like(start), penalty)
     for _ in range(MAX_REFIT_PASSES):
         if np.abs(best.gradient).max() <= tolerance:
             return best
         step = fraction * np.linalg.solve(best.hessian, best.gradient)
         trial = _try_output_layer(data, network, best.coefficients - step, penalty)
         if trial.objective <= best.objective - _SUFFICIENT_DECREASE * (step @ best.gradient):
-            best, fraction = trial, 1.0
+            best, fraction = trial, min(1.0, 2 * fraction)
         else:
             fraction /= 2
     raise JobFailedError(f"the refit did not converge within {MAX_REFIT_PASSES} passes")
