@@ -45,6 +45,7 @@ _OPTIONS = {
     "model-file": {"default": "classifier", "help": "name of the model (default: %(default)s)"},
     "image-number": {"help": "index of a test image from 0, or negative from the end"},
     "every": {"help": "keep running with a batch this often, such as '1 minute'"},
+    "batch-bytes": {"type": int, "help": "how much input a micro-batch takes at most"},
     "retrain": {"action": "store_true", "help": "train even if an earlier run finished"},
     "height": {"type": int, "default": DEFAULT_SPEC.height},
     "width": {"type": int, "default": DEFAULT_SPEC.width},
@@ -57,6 +58,7 @@ _OPTIONS = {
     "n-shards": {"type": int, "help": "models trained side by side (default: by data size)"},
 }
 _SPEC = "height width classes"
+_ARRIVALS = "shards images labels requests every batch-bytes"
 _TRAINING = (
     f"data-path model-file hidden-units epochs batch-size learning-rate seed n-shards {_SPEC}"
 )
@@ -102,13 +104,16 @@ class Arguments:
             return self.catalog.model(self.options.model_file)
         return load_model(self.spark, *self.model_location)
 
+    def feed(self, name: str, schema: str) -> DataFrame:
+        return read_feed(self.spark, self.need(name), schema, self.options.batch_bytes)
+
     @property
     def images(self) -> DataFrame:
-        return read_feed(self.spark, self.need("images"), schemas.IMAGE_FEED)
+        return self.feed("images", schemas.IMAGE_FEED)
 
     @property
     def labels(self) -> DataFrame:
-        return read_feed(self.spark, self.need("labels"), schemas.LABEL_FEED)
+        return self.feed("labels", schemas.LABEL_FEED)
 
     @property
     def output(self) -> str:
@@ -242,10 +247,10 @@ def _backfill(given: Arguments) -> None:
 
 
 _STREAMS: dict[str, Callable[[Arguments], StreamJob]] = {
-    "ingest": lambda a: ShardIngest(a.spark, a.need("shards"), a.output),
+    "ingest": lambda a: ShardIngest(a.spark, a.need("shards"), a.output, a.options.batch_bytes),
     "score": lambda a: ImageScoring(a.images, a.model, a.class_names, a.output, spec=a.spec),
     "answer": lambda a: RequestAnswering(
-        read_feed(a.spark, a.need("requests"), schemas.RUN_REQUESTS),
+        a.feed("requests", schemas.RUN_REQUESTS),
         a.catalog.saved_examples,
         a.catalog.image_models(a.spec),
         a.class_names,
@@ -285,10 +290,7 @@ _COMMANDS = {
     "correct": (_correct, f"data examples class-names output {_SPEC}"),
     "refresh": (_refresh, f"data examples data-path model-file output {_SPEC}"),
     "backfill": (_backfill, f"data output {_SPEC}"),
-    "stream": (
-        _stream,
-        f"shards images labels requests data data-path model-file class-names output every {_SPEC}",
-    ),
+    "stream": (_stream, f"{_ARRIVALS} data data-path model-file class-names output {_SPEC}"),
     "query": (_query, "data output"),
 }
 

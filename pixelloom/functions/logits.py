@@ -32,9 +32,9 @@ def argmax(values: Column) -> Column:
     return (F.array_position(values, F.array_max(values)) - 1).cast("int")
 
 
-def confidence(probabilities: Column) -> Column:
+def confidence(logits: Column) -> Column:
     """The row's highest probability as a percentage."""
-    return 100 * F.array_max(probabilities)
+    return 100 / _total(_odds(logits))
 
 
 def cross_entropy(logits: Column, label: Column) -> Column:

@@ -1,11 +1,11 @@
 """Prediction requests in bulk: each names a folder of saved examples, a model and an image.
 
 Both sides are skewed: one folder can hold much of the saved data, and many requests ask for the
-same thing. So folders are numbered range by range, each distinct question is answered once, and
-the answers go back to the requests through a hot-key-proof lookup.
+same thing. So folders are numbered range by range, each image is looked at once and where it is
+stored, and the narrow results go back to the requests through a lookup that withstands hot keys.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from pixelloom.cluster import materialize, run_together
 from pixelloom.functions.image_numbers import image_index, is_integer
-from pixelloom.functions.logits import argmax, confidence, softmax
+from pixelloom.functions.logits import argmax, confidence
 from pixelloom.network import Network
-from pixelloom.operators.joins import broadcast_if_small, lookup
+from pixelloom.operators.joins import is_small, lookup
 from pixelloom.operators.ordering import number_rows
-from pixelloom.operators.scoring import score_with_named, with_logits_of_each
-from pixelloom.schemas import OK, SCALED_FEATURES
+from pixelloom.operators.scoring import with_logits_of_each
+from pixelloom.schemas import OK, SAVED_KEY, SCALED_FEATURES
 
 ARGUMENTS = ["data_path", "model_file", "image_number"]
 _IMAGE = ["data_path", "image_index"]
@@ -34,7 +34,7 @@ class SavedFolders:
 
     @classmethod
     def index(cls, saved_examples: DataFrame) -> "SavedFolders":
-        keys = saved_examples.select("data_path", "pos")
+        keys = saved_examples.select(SAVED_KEY)
         sizes, positions = run_together(
             keys.sparkSession,
             lambda: materialize(keys.groupBy("data_path").agg(F.count("*").alias("folder_size"))),
@@ -42,11 +42,8 @@ class SavedFolders:
         )
         return cls(saved_examples, sizes, positions)
 
-    def resolve(self, runs: DataFrame, model_files: Iterable[str] | None = None) -> DataFrame:
-        """Add ``image_index`` and ``status``: no_model, no_data, bad_number, out_of_range or ok.
-
-        The model is checked only if ``model_files`` is given.
-        """
+    def resolve(self, runs: DataFrame) -> DataFrame:
+        """Add ``image_index`` and ``status``: no_data, bad_number, out_of_range or ok."""
         number, size = F.col("image_number"), F.col("folder_size")
         status = (
             F.when(size.isNull(), "no_data")
@@ -54,9 +51,6 @@ class SavedFolders:
             .when(is_integer(number), "out_of_range")
             .otherwise("bad_number")
         )
-        if model_files is not None:
-            has_model = F.col("model_file").isin(list(model_files))
-            status = F.when(has_model, status).otherwise("no_model")
         return (
             lookup(runs, self.sizes, ["data_path"], spread_by="run_id")
             .withColumn("image_index", image_index(number, size))
@@ -64,27 +58,34 @@ class SavedFolders:
             .drop("folder_size")
         )
 
-    def fetch(self, resolved: DataFrame, *more_keys: str) -> DataFrame:
-        """The saved row behind each distinct image that an ``ok`` run asks for.
+    def needed_by(self, resolved: DataFrame) -> DataFrame:
+        """Saved examples that include all those that the runs point to.
 
-        When few are asked for, their keys are broadcast and the saved images are not shuffled.
+        A few are picked by a broadcast. If there are many, taking every example costs less than
+        shuffling the images in order to pick.
         """
-        asked = resolved.where(F.col("status") == OK).select(*_IMAGE, *more_keys).distinct()
-        located = materialize(asked.join(self.positions, _IMAGE))
-        return self.examples.join(broadcast_if_small(located), ["data_path", "pos"])
-
-    def answers_in_advance(self, networks: Mapping[str, Network]) -> DataFrame:
-        """One narrow row per saved image, whose ``answers`` hold each model's verdict in order."""
-        verdicts = F.transform(
+        asked = resolved.select(_IMAGE).distinct().join(self.positions, _IMAGE)
+        keys = materialize(asked.select(SAVED_KEY))
+        if is_small(keys):
+            return self.examples.join(F.broadcast(keys), SAVED_KEY, "left_semi")
+        return self.examples
+
+    def facts(self, examples: DataFrame, **values: Column) -> DataFrame:
+        """``pos``, ``label`` and small ``values`` of the examples, by folder and image index."""
+        named = [value.alias(name) for name, value in values.items()]
+        narrow = examples.select(*SAVED_KEY, "label", *named)
+        return materialize(narrow.join(self.positions, SAVED_KEY))
+
+    def verdicts(self, examples: DataFrame, networks: Mapping[str, Network]) -> DataFrame:
+        """The ``facts`` that answer any run: each model's prediction and confidence, in order."""
+        each = F.transform(
             "models",
             lambda model: F.struct(
                 argmax(model["logits"]).alias("prediction"),
-                confidence(softmax(model["logits"])).alias("confidence"),
+                confidence(model["logits"]).alias("confidence"),
             ),
         )
-        scored = with_logits_of_each(self.examples, networks, SCALED_FEATURES)
-        answers = scored.select("data_path", "pos", "label", verdicts.alias("answers"))
-        return answers.join(self.positions, ["data_path", "pos"])
+        return self.facts(with_logits_of_each(examples, networks, SCALED_FEATURES), verdicts=each)
 
 
 def distinct_runs(requests: DataFrame, *columns: str) -> DataFrame:
@@ -92,40 +93,42 @@ def distinct_runs(requests: DataFrame, *columns: str) -> DataFrame:
     return requests.select("run_id", *ARGUMENTS, *columns).dropDuplicates(["run_id"])
 
 
-def fetch_examples(runs: DataFrame, folders: SavedFolders, **values: Column) -> DataFrame:
+def fetch_examples(runs: DataFrame, saved_examples: DataFrame, **values: Column) -> DataFrame:
     """Add ``status``, and for ``ok`` runs the saved row's ``pos``, ``label`` and ``values``."""
+    folders = SavedFolders.index(saved_examples)
     resolved = materialize(folders.resolve(runs))
-    named = [value.alias(name) for name, value in values.items()]
-    found = materialize(folders.fetch(resolved).select(*_IMAGE, "pos", "label", *named))
-    return lookup(resolved, found, _IMAGE, spread_by="run_id")
+    facts = folders.facts(folders.needed_by(resolved), **values)
+    return lookup(resolved, facts, _IMAGE, spread_by="run_id")
 
 
 def answer_requests(
-    runs: DataFrame, folders: SavedFolders, networks: Mapping[str, Network]
+    runs: DataFrame, saved_examples: DataFrame, networks: Mapping[str, Network]
 ) -> DataFrame:
     """Add ``status``, and for ``ok`` runs ``pos``, ``label``, ``prediction`` and ``confidence``."""
-    resolved = materialize(folders.resolve(runs, networks))
-    question = [*_IMAGE, "model_file"]
-    scored = score_with_named(folders.fetch(resolved, "model_file"), networks, SCALED_FEATURES)
-    answers = materialize(scored.select(*question, "pos", "label", "prediction", "confidence"))
-    return lookup(resolved, answers, question, spread_by="run_id")
+    folders = SavedFolders.index(saved_examples)
+    resolved = materialize(folders.resolve(runs))
+    verdicts = folders.verdicts(folders.needed_by(resolved), networks)
+    return look_up_answers(resolved, verdicts, list(networks))
 
 
 def look_up_answers(
-    runs: DataFrame, folders: SavedFolders, model_files: Sequence[str], prepared: DataFrame
+    resolved: DataFrame, verdicts: DataFrame, model_files: Sequence[str]
 ) -> DataFrame:
-    """The same as ``answer_requests``, from ``answers_in_advance`` and without reading an image."""
-    found = lookup(folders.resolve(runs, model_files), prepared, _IMAGE, spread_by="run_id")
+    """Give each run its own model's verdict. Naming no such model outranks any other fault."""
     place = F.array_position(F.lit(list(model_files)), F.col("model_file")).cast("int") - 1
-    answer = F.get("answers", place)
-    results = {
+    verdict = F.get("verdicts", place)
+    answer = {
         "pos": F.col("pos"),
         "label": F.col("label"),
-        "prediction": answer["prediction"],
-        "confidence": answer["confidence"],
+        "prediction": verdict["prediction"],
+        "confidence": verdict["confidence"],
     }
-    if_ok = {name: F.when(F.col("status") == OK, value) for name, value in results.items()}
-    return found.withColumns(if_ok).drop("answers")
+    return (
+        lookup(resolved, verdicts, _IMAGE, spread_by="run_id")
+        .withColumn("status", F.when(place >= 0, F.col("status")).otherwise("no_model"))
+        .withColumns({name: F.when(F.col("status") == OK, part) for name, part in answer.items()})
+        .drop("verdicts")
+    )
 
 
 def experiment_results(answered: DataFrame) -> DataFrame:

@@ -25,8 +25,13 @@ from pixelloom.schemas import OK, RAW_PIXELS, ModelInput
 def with_predictions(rows: DataFrame) -> DataFrame:
     """From ``logits``, add ``probability``, ``prediction`` and ``confidence``."""
     logits = F.col("logits")
-    decided = rows.withColumns({"probability": softmax(logits), "prediction": argmax(logits)})
-    return decided.withColumn("confidence", confidence(F.col("probability")))
+    return rows.withColumns(
+        {
+            "probability": softmax(logits),
+            "prediction": argmax(logits),
+            "confidence": confidence(logits),
+        }
+    )
 
 
 def with_loss(scored: DataFrame) -> DataFrame:
@@ -125,11 +130,11 @@ def score_ensemble(
     total = F.col("members")[0]
     for place in range(1, len(networks)):
         total = F.zip_with(total, F.col("members")[place], lambda a, b: a + b)
-    probability = F.col("probability")
     agreeing = F.filter("members", lambda member: argmax(member) == F.col("prediction"))
     return (
         members.withColumn("probability", F.transform(total, lambda p: p / len(networks)))
-        .withColumns({"prediction": argmax(probability), "confidence": confidence(probability)})
+        .withColumn("prediction", argmax(F.col("probability")))
+        .withColumn("confidence", 100 * F.array_max("probability"))
         .withColumn("n_agreeing", F.array_size(agreeing))
         .drop("models", "members")
     )

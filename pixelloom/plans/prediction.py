@@ -59,7 +59,7 @@ def predict_from_catalog(
     """The same job where the models and test data of many runs are kept in shared tables."""
     network = catalog.model(model_file)
     saved = catalog.saved_examples.where(F.col("data_path") == data_path)
-    if saved.isEmpty():
+    if not saved.select("pos").take(1):
         raise MissingInputError(f"there is no saved test data under {data_path}")
     return _report_on(saved, network, image_number, catalog.class_names, output)
 
@@ -104,8 +104,8 @@ def predict_requests(
     output: str,
 ) -> DataFrame:
     """Write one result per run to ``output/results``: its answer, or why it has none."""
-    folders = requests.SavedFolders.index(saved_examples)
-    answered = requests.answer_requests(requests.distinct_runs(run_requests), folders, networks)
+    runs = requests.distinct_runs(run_requests)
+    answered = requests.answer_requests(runs, saved_examples, networks)
     results = with_report_line(answered, class_names).select(
         "run_id",
         "status",
@@ -124,7 +124,6 @@ def fetch_requested_examples(
 
     ``values`` are small facts to take from the saved row, besides ``pos`` and ``label``.
     """
-    folders = requests.SavedFolders.index(saved_examples)
     runs = requests.distinct_runs(run_requests).drop("model_file")
-    fetched = requests.fetch_examples(runs, folders, **values)
+    fetched = requests.fetch_examples(runs, saved_examples, **values)
     return save_apart(fetched, join_path(output, "requested_examples"), F.col("status") == OK)

@@ -10,13 +10,11 @@ from pixelloom.operators.metrics import summarize_predictions
 from pixelloom.plans import maintenance, prediction
 from pixelloom.plans.backfill import Backfill
 from pixelloom.queries import MAIN_FOLDER, SERVING_MODEL
-from pixelloom.schemas import EXAMPLE_KEY, SCALED_FEATURES
+from pixelloom.schemas import EXAMPLE_KEY, SAVED_KEY, SCALED_FEATURES
 from pixelloom.sources import reports
 from pixelloom.sources.catalog import Catalog
 from pixelloom.training.estimator import DenseClassifierModel
 
-SAVED_KEY = ["data_path", "pos"]
-
 
 def predict_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving model's verdict on the main folder's first image, with the line as written."""
@@ -143,11 +141,8 @@ def example_at(spark: SparkSession, data_dir: str) -> DataFrame:
 def experiment_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many runs of each experiment could be answered, and how many were right."""
     catalog = Catalog(spark, data_dir)
-    answered = requests.answer_requests(
-        requests.distinct_runs(catalog.run_requests, "experiment"),
-        requests.SavedFolders.index(catalog.saved_examples),
-        catalog.image_models(),
-    )
+    runs = requests.distinct_runs(catalog.run_requests, "experiment")
+    answered = requests.answer_requests(runs, catalog.saved_examples, catalog.image_models())
     return requests.experiment_results(answered)
 
 

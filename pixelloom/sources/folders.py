@@ -5,10 +5,6 @@ from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
-# Reader options for a watched folder. Spark would silently skip a file whose modification time is
-# a week older than the newest one's, as it can be when a file is moved in from elsewhere.
-WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
-
 
 def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
@@ -44,6 +40,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.rpartition("/")[2] for entry in listing.splitlines())
 
 
+def watch_options(batch_bytes: int | None) -> dict[str, str]:
+    """Reader options for a watched folder whose micro-batches hold about ``batch_bytes`` at most.
+
+    By default Spark silently skips a file whose modification time is a week older than the newest
+    one's, as it can be when a file is moved in from elsewhere.
+    """
+    options = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+    return options if batch_bytes is None else options | {"maxBytesPerTrigger": str(batch_bytes)}
+
+
 def small_files_session(spark: SparkSession) -> SparkSession:
     """A session like ``spark`` for reading very many small files.
 

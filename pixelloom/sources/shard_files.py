@@ -15,18 +15,22 @@ from pyspark.sql import functions as F
 
 from pixelloom.errors import MissingInputError
 from pixelloom.schemas import SHARD_FILES
-from pixelloom.sources.folders import WATCH_OPTIONS, exists, make_folder, small_files_session
+from pixelloom.sources.folders import exists, make_folder, small_files_session, watch_options
 from pixelloom.sources.tables import small_table
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _STAMP = r"^(-?\d+)_"
 _NAME = r"^([a-z]+)-(-?\d+)-(images|labels)\.idx(?:\.gz)?$"
+# Unsharded IDX data sets are customarily published as four files, where "t10k" is the test split.
+_UNSHARDED_NAME = r"^(train|t10k)-(images|labels)[-.]idx[13]-ubyte"
 
 
 def _describe(files: DataFrame, stored_name: str = "_metadata.file_name") -> DataFrame:
     """Split, shard and kind are null for a name that does not follow the pattern."""
     name = F.regexp_replace(stored_name, _STAMP, "")
-    split, shard, kind = (F.nullif(F.regexp_extract(name, _NAME, i), F.lit("")) for i in (1, 2, 3))
+    sharded = F.regexp_replace(name, _UNSHARDED_NAME, "$1-0-$2.idx")
+    usual = F.regexp_replace(sharded, "^t10k-", "test-")
+    split, shard, kind = (F.nullif(F.regexp_extract(usual, _NAME, i), F.lit("")) for i in (1, 2, 3))
     stamp = F.timestamp_micros(F.regexp_extract(stored_name, _STAMP, 1).try_cast("bigint"))
     return files.select(
         name.alias("file_name"),
@@ -44,6 +48,7 @@ class ShardFolder:
     def __init__(self, spark: SparkSession, folder: str):
         if not exists(spark, folder):
             raise MissingInputError(f"there is no folder {folder}")
+        self._spark = spark
         reader = small_files_session(spark).read.format("binaryFile")
         self._files = reader.option("recursiveFileLookup", True).load(str(folder))
 
@@ -53,7 +58,7 @@ class ShardFolder:
 
     def empty_files(self) -> DataFrame:
         """The files without a single byte, with null content: listed by Spark, but not read."""
-        spark, listed = self._files.sparkSession, self._files.inputFiles()
+        spark, listed = self._spark, self._files.inputFiles()
         if len(listed) == self._files.count():
             return small_table(spark, [], SHARD_FILES)
         names = [(posixpath.basename(uri), None, None) for uri in listed]
@@ -62,10 +67,19 @@ class ShardFolder:
         return _describe(every.join(read, "name", "left_anti"), "name")
 
 
-def stream_shard_files(spark: SparkSession, folder: str) -> DataFrame:
+def stream_shard_files(
+    spark: SparkSession, folder: str, batch_bytes: int | None = None
+) -> DataFrame:
     """The files with content that appear below ``folder``, as a stream."""
     reader = small_files_session(spark).readStream.format("binaryFile").schema(_BINARY_FILE)
-    return _describe(reader.options(**WATCH_OPTIONS).load(str(folder)))
+    files = _describe(reader.options(**watch_options(batch_bytes)).load(str(folder)))
+    # The view hands the source back to the caller's session, whose listeners should see the query.
+    view = f"shard_files_{uuid.uuid4().hex}"
+    files.createGlobalTempView(view)
+    try:
+        return spark.readStream.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def shard_file_name(stamped: bool = False) -> Column:

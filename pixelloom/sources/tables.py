@@ -1,15 +1,15 @@
 """Job outputs that survive a stop at any moment.
 
-Every write is an ordinary Spark write into a new folder, ``commit=<number>-<token>``, and counts
-once Spark has put its ``_SUCCESS`` marker there. So half-written output is never read, an earlier
-result stays readable while the next is produced, and writing a number again does nothing, which
-is what makes restarts safe. Nothing is deleted; superseded commits are left to the storage's
-retention rules.
+A commit is an ordinary Spark write into a new folder, such as ``version=<number>-<token>``, and
+counts once Spark has put its ``_SUCCESS`` marker there. So half-written output is never read, an
+earlier result stays readable while the next is produced, and writing a number again does nothing,
+which is what makes restarts safe. A table has one writer at a time. Nothing is ever deleted.
 """
 
 import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
+from typing import ClassVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,12 +23,15 @@ from pixelloom.sources.folders import exists, join_path, list_names
 CLEAN = "clean"
 QUARANTINE = "quarantine"
 
-_COMMIT_FOLDER = re.compile(r"commit=(\d+)-[0-9a-f]+")
+_COMMIT = re.compile(r"=(\d{10})-[0-9a-f]{12}$")
 
 
 class Table:
     """A folder of numbered commits. Subclasses say how the commits make up the content."""
 
+    # What a commit is called in its folder's name, which tells readers the kind of table.
+    unit: ClassVar[str]
+
     def __init__(
         self,
         spark: SparkSession,
@@ -63,7 +66,7 @@ class Table:
         number = self.next_number() if number is None else number
         found, folder = next(self._finished(before=number + 1), (None, None))
         if found != number:
-            folder = join_path(self.path, f"commit={number:010d}-{uuid.uuid4().hex[:12]}")
+            folder = join_path(self.path, f"{self.unit}={number:010d}-{uuid.uuid4().hex[:12]}")
             (
                 rows.select(*self.schema.names)
                 .write.format(self._file_format)
@@ -75,7 +78,7 @@ class Table:
     def _finished(self, before: int | None = None) -> Iterator[tuple[int, str]]:
         """Number and folder of each finished commit below ``before``, newest first."""
         for name in reversed(list_names(self.spark, self.path)):
-            match = _COMMIT_FOLDER.fullmatch(name)
+            match = _COMMIT.fullmatch(name.removeprefix(self.unit))
             if match is None or (before is not None and int(match[1]) >= before):
                 continue
             folder = join_path(self.path, name)
@@ -84,7 +87,7 @@ class Table:
                 yield before, folder
 
     def _load(self, folders: Sequence[str], with_commit: bool = False) -> DataFrame:
-        stored = StructType([*self.schema.fields, StructField("commit", StringType())])
+        stored = StructType([*self.schema.fields, StructField(self.unit, StringType())])
         if folders:
             reader = self.spark.read.format(self._file_format).schema(stored)
             rows = reader.option("basePath", self.path).load(list(folders))
@@ -97,6 +100,8 @@ class Table:
 class SnapshotTable(Table):
     """Each commit replaces the content as a whole."""
 
+    unit = "version"
+
     def read(self) -> DataFrame:
         newest = next(self._finished(), None)
         if newest is None:
@@ -112,6 +117,8 @@ class SnapshotTable(Table):
 class AppendTable(Table):
     """Each commit adds rows."""
 
+    unit = "part"
+
     def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
         """All rows, or those of the given commits."""
         folders = dict(self._finished())
@@ -124,6 +131,7 @@ class UpsertTable(Table):
     Every ``fold_every``-th commit holds the whole content, which bounds what a reader must merge.
     """
 
+    unit = "delta"
     fold_every = 32
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
@@ -151,11 +159,11 @@ class UpsertTable(Table):
             older, newer = (rows.join(keys, self.key, "left_semi") for rows in (older, newer))
         if len(changes) > 1:
             newer = self._newest_per_key(newer)
-        return self._overlay(older, newer.drop("commit")) if changes else older
+        return self._overlay(older, newer.drop(self.unit)) if changes else older
 
     def _newest_per_key(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in self.schema.names if name not in self.key))
-        newest = rows.groupBy(self.key).agg(F.max_by(values, "commit").alias("newest"))
+        newest = rows.groupBy(self.key).agg(F.max_by(values, self.unit).alias("newest"))
         return newest.select(*self.key, "newest.*")
 
     def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
@@ -189,10 +197,16 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
-def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a table that ``save_table`` wrote, or plain Parquet, with a declared schema."""
+def read_table(spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()) -> DataFrame:
+    """Read any job's table, or plain Parquet, with a declared schema. Upserts need their key."""
     if not exists(spark, path):
         raise MissingInputError(f"no table at {path}")
-    if any(_COMMIT_FOLDER.fullmatch(name) for name in list_names(spark, path)):
-        return SnapshotTable(spark, path, schema).read()
+    units = {name.partition("=")[0] for name in list_names(spark, path) if _COMMIT.search(name)}
+    if UpsertTable.unit in units:
+        if not key:
+            raise ValueError(f"{path} is kept by upserts; name its key")
+        return UpsertTable(spark, path, schema, key).read()
+    for kind in (SnapshotTable, AppendTable):
+        if kind.unit in units:
+            return kind(spark, path, schema).read()
     return spark.read.schema(schema).parquet(str(path))

@@ -30,9 +30,11 @@ class ShardIngest(StreamJob):
     Damaged files, and sound ones whose partner fails them, are named in ``quarantine``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, output: str):
+    def __init__(
+        self, spark: SparkSession, folder: str, output: str, batch_bytes: int | None = None
+    ):
         super().__init__(spark, output)
-        self._folder = folder
+        self._folder, self._batch_bytes = folder, batch_bytes
         self.examples = AppendTable(self.spark, self.path("examples"), STREAMED_EXAMPLES)
         self.quarantine = AppendTable(
             self.spark, self.path("quarantine"), "file_name STRING, reason STRING"
@@ -44,7 +46,7 @@ class ShardIngest(StreamJob):
         self.empty_files = AppendTable(self.spark, self.path("empty_files"), SHARD_FILES)
 
     def rows(self) -> DataFrame:
-        return stream_shard_files(self.spark, self._folder)
+        return stream_shard_files(self.spark, self._folder, self._batch_bytes)
 
     def process(self, batch: DataFrame, number: int) -> None:
         files = batch.unionByName(self._new_empty_files(number))

@@ -43,10 +43,9 @@ class OnlineTraining(StreamJob):
         spec: ImageSpec = DEFAULT_SPEC,
     ):
         super().__init__(images.sparkSession, output)
-        self._images = usable_images(select_split(images, TRAIN), spec)
+        self._images, self._spec = select_split(images, TRAIN), spec
         self._labels = usable_labels(select_split(labels, TRAIN), spec)
         self._first, self._model_file = Learner.start_from(start, settings), model_file
-        self._encoding = Encoding.of_images(spec)
         self.log = TrainingLog(self.spark, self.path("batches"))
         self.waiting = SnapshotTable(self.spark, self.path("waiting"), WAITING_IMAGES)
         self.learned = AppendTable(self.spark, self.path("learned"), "pos BIGINT, label INT")
@@ -63,7 +62,7 @@ class OnlineTraining(StreamJob):
             .groupBy("pos")
             .agg(F.max_by("label", "version").alias("label"))
         )
-        images = self._images.select("pos", version, "pixels")
+        images = usable_images(self._images, self._spec).select("pos", version, "pixels")
         return images.unionByName(latest_labels, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, number: int) -> None:
@@ -93,10 +92,10 @@ class OnlineTraining(StreamJob):
         save_model(self.spark, learner.model, self.output, self._model_file)
 
     def _train(self, learner: Learner, ready: DataFrame) -> tuple[Learner, Metrics]:
-        settings = learner.settings
+        settings, encoding = learner.settings, Encoding.of_images(self._spec)
         with temporary_folder(self.spark, "training-blocks") as folder:
             try:
-                data = TrainingSet.write(ready, folder, self._encoding, n_shards=settings.n_shards)
+                data = TrainingSet.write(ready, folder, encoding, n_shards=settings.n_shards)
             except NoTrainingDataError:
                 return learner, Metrics(0, None, None)
             [learner], [history] = train_together(data, [learner], settings.epochs)

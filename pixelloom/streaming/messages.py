@@ -11,12 +11,18 @@ from pyspark.sql import functions as F
 
 from pixelloom.functions.times import micros, micros_between
 from pixelloom.schemas import OK
-from pixelloom.sources.folders import WATCH_OPTIONS
+from pixelloom.sources.folders import watch_options
 
 
-def read_feed(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """The Parquet files that appear anywhere below ``folder``, as a stream of a declared schema."""
-    return spark.readStream.schema(schema).options(**WATCH_OPTIONS).parquet(str(folder))
+def read_feed(
+    spark: SparkSession, folder: str, schema: str, batch_bytes: int | None = None
+) -> DataFrame:
+    """The Parquet files that appear anywhere below ``folder``, as a stream of a declared schema.
+
+    With ``batch_bytes``, a backlog is worked off in batches of about that size, oldest files first.
+    """
+    reader = spark.readStream.schema(schema).options(**watch_options(batch_bytes))
+    return reader.parquet(str(folder))
 
 
 def _interval(duration: timedelta) -> str:

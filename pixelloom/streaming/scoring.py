@@ -6,7 +6,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelloom.cluster import materialize
 from pixelloom.network import Network
 from pixelloom.operators.dataset import decode_labels
 from pixelloom.operators.feeds import check_images
@@ -83,7 +82,7 @@ class RequestAnswering(StreamJob):
         super().__init__(requests.sparkSession, output)
         self._requests, self._horizon = requests, horizon
         self._folders = SavedFolders.index(saved_examples)
-        self._prepared = materialize(self._folders.answers_in_advance(networks))
+        self._verdicts = self._folders.verdicts(saved_examples, networks)
         self._model_files, self._class_names = list(networks), class_names
         self.answers = AppendTable(self.spark, self.path("answers"), ANSWERS)
         self.unanswered = AppendTable(self.spark, self.path("unanswered"), UNANSWERED)
@@ -93,7 +92,7 @@ class RequestAnswering(StreamJob):
         return first_deliveries(runs, "run_id", self._horizon)
 
     def process(self, batch: DataFrame, number: int) -> None:
-        runs = look_up_answers(batch, self._folders, self._model_files, self._prepared)
+        runs = look_up_answers(self._folders.resolve(batch), self._verdicts, self._model_files)
         is_ok = F.col("status") == OK
         named = decode_labels(
             runs.where(is_ok), self._class_names, predicted_name="prediction", actual_name="label"

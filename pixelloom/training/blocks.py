@@ -49,7 +49,7 @@ class Layout(NamedTuple):
         parallel work and more successive updates.
         """
         if n_shards is None:
-            n_shards = 2 ** max(1, n_rows.bit_length() // 2 - 4)
+            n_shards = 2 ** int(math.log2(max(2, math.sqrt(n_rows) / 16)))
         block_rows = max(1, min(MAX_BLOCK_ROWS, MAX_BLOCK_BYTES // row_bytes))
         return cls(n_shards, max(1, math.ceil(n_rows / (n_shards * block_rows))))
 
@@ -162,7 +162,7 @@ class TrainingSet:
             rows.sparkSession, folder, _BLOCKS, partition_by=["leg"], maxRecordsPerFile=1
         )
         stored = table.commit(blocks, 0)
-        if stored.select("leg").isEmpty():
+        if not stored.select("leg").take(1):
             raise NoTrainingDataError("there is no usable example to train on")
         return cls(stored, layout, encoding)
 

@@ -23,7 +23,7 @@ def stop_while_writing(monkeypatch, is_victim) -> list[str]:
         stopped.append(table.path)
         rows.select(table.schema.names).write.option(
             "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
-        ).parquet(f"{table.path}/commit={number:010d}-ffffffffffff")
+        ).parquet(f"{table.path}/{table.unit}={number:010d}-ffffffffffff")
         raise Stopped(table.path)
 
     monkeypatch.setattr(Table, "commit", unlucky_commit)

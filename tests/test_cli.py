@@ -26,10 +26,10 @@ def run(capsys):
 def test_from_shard_files_to_a_prediction_with_another_image_size(run, tmp_path):
     shards, data_path = tmp_path / "shards", tmp_path / "run"
     shards.mkdir()
-    for split, labels in (("train", [0, 1, 2] * 40), ("test", [2, 0, 1])):
+    for split, labels in (("train", [0, 1, 2] * 40), ("t10k", [2, 0, 1])):
         images = [[255 * (place // 2 == label) for place in range(6)] for label in labels]
-        (shards / f"{split}-0-images.idx").write_bytes(images_file(images, 3, 2))
-        (shards / f"{split}-0-labels.idx").write_bytes(labels_file(labels))
+        (shards / f"{split}-images-idx3-ubyte").write_bytes(images_file(images, 3, 2))
+        (shards / f"{split}-labels-idx1-ubyte").write_bytes(labels_file(labels))
     how = {"height": 3, "width": 2, "classes": 3, "epochs": 2, "batch_size": 4}
 
     assert "|train|  120|" in run("ingest", shards=shards, output=tmp_path / "data")

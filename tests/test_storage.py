@@ -46,7 +46,7 @@ def test_writing_a_commit_again_changes_nothing(spark, tmp_path):
     assert ids(table.read()) == []
     for number, start in [(0, 0), (1, 10), (1, 20)]:
         table.commit(spark.range(start, start + 2), number)
-    assert ids(table.read()) == [0, 1, 10, 11]
+    assert ids(read_table(spark, tmp_path, "id BIGINT")) == [0, 1, 10, 11]
 
 
 def test_upserts_keep_the_newest_row_of_each_key_across_folds(spark, tmp_path):
@@ -59,6 +59,9 @@ def test_upserts_keep_the_newest_row_of_each_key_across_folds(spark, tmp_path):
         expected |= changes
         assert sorted(table.read().collect()) == sorted(expected.items())
     assert ids(table.read(keys=spark.range(4, 9))) == [4, 5]
+    assert dict(read_table(spark, tmp_path, "id BIGINT, v INT", ["id"]).collect()) == expected
+    with pytest.raises(ValueError, match="name its key"):
+        read_table(spark, tmp_path, "id BIGINT, v INT")
 
 
 def test_clean_and_quarantined_rows_can_be_read_alone(spark, tmp_path):

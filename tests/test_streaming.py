@@ -203,7 +203,20 @@ def test_flooded_examples_are_found_and_salting_changes_no_pair(spark, odd_dir,
     assert_matches_sql(spark, odd_dir, "stream_attach_labels")
 
 
-def test_a_job_leaves_the_session_settings_alone(spark, labels, tmp_path):
+def test_a_backlog_can_be_worked_off_in_bounded_batches(spark, odd_dir, tmp_path):
+    backlog = read_feed(spark, f"{odd_dir}/label_feed.parquet", LABEL_FEED, batch_bytes=1)
+    job = LatestLabels(backlog, tmp_path)
+    job.catch_up()
+    assert job.labels.next_number() == 3
+    assert_same_rows(job.labels.read(), run_sql(odd_dir, streams_sql.STREAM_LATEST_LABELS))
+
+
+def test_a_job_runs_in_the_callers_session_and_leaves_its_settings_alone(spark, tmp_path):
+    (tmp_path / "in").mkdir()
     before = spark.conf.getAll
-    LatestLabels(labels.stream, tmp_path / "out").catch_up()
-    assert spark.conf.getAll == before
+    query = ShardIngest(spark, tmp_path / "in", tmp_path / "out").start(every="1 second")
+    try:
+        assert [active.id for active in spark.streams.active] == [query.id]
+        assert spark.conf.getAll == before
+    finally:
+        query.stop()
