@@ -12,6 +12,7 @@ def scale_pixel(pixel: Column) -> Column:
 
 
 def scale_pixels(pixels: Column) -> Column:
+    """A raw image as doubles from 0 to 1."""
     return F.transform(pixels, scale_pixel)
 
 

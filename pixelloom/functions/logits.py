@@ -23,6 +23,7 @@ def _odds(logits: Column) -> Column:
 
 
 def softmax(logits: Column) -> Column:
+    """Probabilities that sum to 1, unchanged by adding any constant to all logits."""
     odds = _odds(logits)
     return F.zip_with(odds, _repeated(_total(odds), logits), lambda one, total: one / total)
 

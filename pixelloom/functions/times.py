@@ -19,6 +19,7 @@ def later_by(instant: Column | str, duration: timedelta) -> Column:
 
 
 def utc_date(instant: Column | str) -> Column:
+    """The calendar day in UTC; a cast would take the session's zone."""
     day = micros(timedelta(days=1))
     since_epoch = F.unix_micros(instant)
     return F.date_from_unix_date(((since_epoch - F.pmod(since_epoch, day)) / day).cast("int"))

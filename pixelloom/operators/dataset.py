@@ -17,6 +17,7 @@ PAIRED = "paired"
 
 
 def select_split(examples: DataFrame, split: str) -> DataFrame:
+    """The train or the test part, as the source divided them."""
     return examples.where(F.col("split") == split)
 
 

@@ -36,6 +36,7 @@ def check_images(image_feed: DataFrame, spec: ImageSpec = DEFAULT_SPEC) -> DataF
 
 
 def check_labels(label_feed: DataFrame, spec: ImageSpec = DEFAULT_SPEC) -> DataFrame:
+    """Add ``status``: why the message's label is no class, or ``ok``."""
     return label_feed.withColumn("status", label_status(F.col("label"), spec))
 
 
@@ -45,6 +46,7 @@ def usable_images(image_feed: DataFrame, spec: ImageSpec = DEFAULT_SPEC) -> Data
 
 
 def usable_labels(label_feed: DataFrame, spec: ImageSpec = DEFAULT_SPEC) -> DataFrame:
+    """The messages whose label is a class."""
     return label_feed.where(is_known_label(F.col("label"), spec))
 
 

@@ -101,6 +101,7 @@ def label_changes(examples: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def apply_label_changes(examples: DataFrame, changes: DataFrame) -> DataFrame:
+    """The examples with each change's ``new_label``, and everything else as it was."""
     new_labels = broadcast_if_small(changes.select(*EXAMPLE_KEY, "new_label"))
     joined = examples.join(new_labels, EXAMPLE_KEY, "left")
     return joined.withColumn("label", F.coalesce("new_label", "label")).select(examples.columns)

@@ -45,11 +45,13 @@ def _cell(place: str, width: int, prefix: str) -> list[Column]:
 
 
 def count_images(examples: DataFrame) -> DataFrame:
+    """How many distinct examples of each split have pixels."""
     described = _describe(examples, has_image=F.col("pixels").isNotNull())
     return described.groupBy("split").agg(F.count_if("has_image").alias("n_images"))
 
 
 def count_labels(examples: DataFrame) -> DataFrame:
+    """How many distinct examples of each split have a label."""
     described = _describe(examples, label=F.col("label"))
     return described.groupBy("split").agg(F.count("label").alias("n_labels"))
 

@@ -35,6 +35,7 @@ def with_predictions(rows: DataFrame) -> DataFrame:
 
 
 def with_loss(scored: DataFrame) -> DataFrame:
+    """From ``logits`` and ``label``, add each row's ``loss``."""
     return scored.withColumn("loss", cross_entropy(F.col("logits"), F.col("label")))
 
 

@@ -69,7 +69,8 @@ def apply_label_corrections(
     """Correct the labels in ``output/examples``, a copy of ``examples``; return the change log.
 
     The changes are logged first and applied from the log under the same commit number. A run
-    that stopped in between is completed before anything new is looked at.
+    that stopped in between is completed before anything new is looked at. ``label_feed`` is the
+    whole feed so far, since its latest message about an example decides.
     """
     spark = examples.sparkSession
     table = SnapshotTable(spark, join_path(output, "examples"), EXAMPLES, ["split"])
@@ -100,7 +101,8 @@ def refresh_predictions(
     """Keep ``output/predictions`` current and return it.
 
     The first run scores the stored examples. After that only fed images that are newer than what
-    their example was scored on go through the model, and only their rows are written.
+    their example was scored on go through the model, and only their rows are written. So a new
+    model needs a new ``output``.
     """
     table = UpsertTable(
         examples.sparkSession, join_path(output, "predictions"), PREDICTIONS, EXAMPLE_KEY

@@ -46,6 +46,8 @@ class Summary(NamedTuple):
 
 
 class TrainingResult(NamedTuple):
+    """A run's summary, and one row per usable test example."""
+
     summary: Summary
     test_predictions: DataFrame
 

@@ -13,6 +13,8 @@ from pixelloom.training.epochs import DEFAULT_SETTINGS, TrainingSettings
 
 
 class WorkflowResult(NamedTuple):
+    """The training summary, the prediction's row, and its line as read back from storage."""
+
     summary: Summary
     report: DataFrame
     line: str

@@ -39,6 +39,7 @@ def unit_batches(network: Network) -> list[pa.RecordBatch]:
 
 
 def units_table(spark: SparkSession, network: Network) -> DataFrame:
+    """A network as a table with one row per unit."""
     return spark.createDataFrame(pa.Table.from_batches(unit_batches(network)))
 
 

@@ -20,6 +20,7 @@ def write_report(report: DataFrame, data_path: str) -> None:
 
 
 def read_report(spark: SparkSession, data_path: str) -> DataFrame:
+    """The lines of the result under ``data_path``."""
     return _result(spark, data_path).read()
 
 

@@ -1,14 +1,15 @@
 """Job outputs that survive a stop at any moment.
 
-A commit is an ordinary Spark write into a new folder, such as ``version=<number>-<token>``, and
+A commit is an ordinary Spark write into a new folder, such as ``snapshot=<number>-<token>``, and
 counts once Spark has put its ``_SUCCESS`` marker there. So half-written output is never read, an
 earlier result stays readable while the next is produced, and writing a number again does nothing,
 which is what makes restarts safe. A table has one writer at a time. Nothing is ever deleted.
 """
 
+import math
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Container, Iterable, Iterator, Sequence
 from typing import ClassVar
 
 import pyarrow as pa
@@ -44,12 +45,14 @@ class Table:
         self.spark = spark
         self.path = str(path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        if self.unit in self.schema.names:
+            raise ValueError(f"the column name {self.unit!r} is taken by the table's folders")
         self._partition_by = list(partition_by)
         self._file_format = file_format
         self._write_options = write_options
 
     def has(self, number: int) -> bool:
-        return self.last_number(before=number + 1) == number
+        return any(self._finished(among={number}))
 
     def last_number(self, before: int | None = None) -> int | None:
         return next((number for number, _ in self._finished(before)), None)
@@ -64,8 +67,8 @@ class Table:
     def commit(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Write ``rows`` as the next or the given commit, unless it is there, and read it back."""
         number = self.next_number() if number is None else number
-        found, folder = next(self._finished(before=number + 1), (None, None))
-        if found != number:
+        folder = dict(self._finished(among={number})).get(number)
+        if folder is None:
             folder = join_path(self.path, f"{self.unit}={number:010d}-{uuid.uuid4().hex[:12]}")
             (
                 rows.select(*self.schema.names)
@@ -75,16 +78,20 @@ class Table:
             )
         return self._load([folder])
 
-    def _finished(self, before: int | None = None) -> Iterator[tuple[int, str]]:
-        """Number and folder of each finished commit below ``before``, newest first."""
+    def _finished(
+        self, before: int | None = None, among: Container[int] | None = None
+    ) -> Iterator[tuple[int, str]]:
+        """Number and folder of each finished commit that is asked for, newest first."""
+        below = math.inf if before is None else before
         for name in reversed(list_names(self.spark, self.path)):
             match = _COMMIT.fullmatch(name.removeprefix(self.unit))
-            if match is None or (before is not None and int(match[1]) >= before):
+            if match is None:
                 continue
-            folder = join_path(self.path, name)
-            if exists(self.spark, join_path(folder, "_SUCCESS")):
-                before = int(match[1])
-                yield before, folder
+            number, folder = int(match[1]), join_path(self.path, name)
+            wanted = number < below and (among is None or number in among)
+            if wanted and exists(self.spark, join_path(folder, "_SUCCESS")):
+                below = number
+                yield number, folder
 
     def _load(self, folders: Sequence[str], with_commit: bool = False) -> DataFrame:
         stored = StructType([*self.schema.fields, StructField(self.unit, StringType())])
@@ -100,7 +107,7 @@ class Table:
 class SnapshotTable(Table):
     """Each commit replaces the content as a whole."""
 
-    unit = "version"
+    unit = "snapshot"
 
     def read(self) -> DataFrame:
         newest = next(self._finished(), None)
@@ -117,12 +124,15 @@ class SnapshotTable(Table):
 class AppendTable(Table):
     """Each commit adds rows."""
 
-    unit = "part"
+    unit = "append"
 
     def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
         """All rows, or those of the given commits."""
-        folders = dict(self._finished())
-        return self._load([folders[number] for number in (folders if numbers is None else numbers)])
+        wanted = None if numbers is None else set(numbers)
+        folders = dict(self._finished(among=wanted))
+        if wanted and wanted != set(folders):
+            raise MissingInputError(f"{self.path} lacks commits {sorted(wanted - set(folders))}")
+        return self._load(list(folders.values()))
 
 
 class UpsertTable(Table):
@@ -131,7 +141,7 @@ class UpsertTable(Table):
     Every ``fold_every``-th commit holds the whole content, which bounds what a reader must merge.
     """
 
-    unit = "delta"
+    unit = "upsert"
     fold_every = 32
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):

@@ -43,7 +43,7 @@ class ShardIngest(StreamJob):
             self.spark, self.path("waiting"), f"{INSPECTED_FILES}, batch BIGINT"
         )
         self.parked = AppendTable(self.spark, self.path("parked"), SHARD_FILES)
-        self.empty_files = AppendTable(self.spark, self.path("empty_files"), SHARD_FILES)
+        self.empty_files = SnapshotTable(self.spark, self.path("empty_files"), SHARD_FILES)
 
     def rows(self) -> DataFrame:
         return stream_shard_files(self.spark, self._folder, self._batch_bytes)
@@ -59,9 +59,8 @@ class ShardIngest(StreamJob):
 
     def _new_empty_files(self, number: int) -> DataFrame:
         """The stream skips empty files. Noting them gives a repeated batch the same ones again."""
-        empty = ShardFolder(self.spark, self._folder).empty_files()
-        new = empty.join(self.empty_files.read(), "file_name", "left_anti")
-        return self.empty_files.commit(new, number)
+        noted = self.empty_files.commit(ShardFolder(self.spark, self._folder).empty_files(), number)
+        return noted.join(self.empty_files.read_before(number), "file_name", "left_anti")
 
     def _settle(self, batch: DataFrame, known: DataFrame, number: int) -> None:
         is_new, is_sound = F.col("batch") == number, F.col("fault").isNull()

@@ -24,20 +24,22 @@ _STREAM_DEFAULTS = {
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+def _stream_settings(spark: SparkSession, state_partitions: int | None) -> Iterator[None]:
     """Fill in what the session leaves open, for as long as a query takes to copy its settings."""
-    defaults = dict(_STREAM_DEFAULTS)
-    if spark.sparkContext.master.startswith("local"):
-        # State partitions cannot be merged at run time, and 200 are too many for one machine.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+    before = spark.conf.getAll
+    settings = {name: value for name, value in _STREAM_DEFAULTS.items() if name not in before}
+    if state_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name in settings:
+            if name in before:
+                spark.conf.set(name, before[name])
+            else:
+                spark.conf.unset(name)
 
 
 class StreamJob(ABC):
@@ -65,8 +67,13 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, number: int) -> None:
         """Bring the tables up to date with one micro-batch. Must be safe to repeat."""
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Start from the checkpoint: a batch ``every`` so long, or until the input is used up."""
+    def start(
+        self, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start from the checkpoint: a batch ``every`` so long, or until the input is used up.
+
+        The first start fixes ``state_partitions``, by default the session's shuffle partitions.
+        """
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         writer = (
             self.rows()
@@ -75,12 +82,12 @@ class StreamJob(ABC):
             .foreachBatch(self._on_batch)
             .trigger(**trigger)
         )
-        with _stream_defaults(self.spark):
+        with _stream_settings(self.spark, state_partitions):
             return writer.start()
 
-    def catch_up(self) -> None:
+    def catch_up(self, state_partitions: int | None = None) -> None:
         """Process everything that has arrived, then stop."""
-        self.start().awaitTermination()
+        self.start(state_partitions=state_partitions).awaitTermination()
 
     def commit(self, number: int, outputs: dict[Table, DataFrame]) -> None:
         """Write a batch's independent outputs side by side."""

@@ -15,6 +15,11 @@ from pixelloom.sources.shard_files import shard_file_name, write_shard_files
 from pixelloom.streaming.job import StreamJob
 from pixelloom.streaming.messages import Punctuality, read_feed
 
+# A state partition is worth its fixed cost from the first number of messages on, and should not
+# have to hold more than the second.
+MIN_MESSAGES_PER_PARTITION = 5_000
+MAX_MESSAGES_PER_PARTITION = 5_000_000
+
 _Stage = Callable[[DataFrame, Column, str], None]
 
 
@@ -63,7 +68,7 @@ class Replay:
 
     def play(self, job: StreamJob) -> None:
         """Deliver everything, letting the job catch up after each delivery."""
-        delivery = self._delivery_number()
+        delivery, n_messages = self._divide_time_line()
         writes = [partial(feed.stage, feed.archive, delivery, feed.staging) for feed in self._feeds]
         run_together(self._spark, *writes)
         for number in range(self._n_deliveries):
@@ -71,7 +76,7 @@ class Replay:
                 staged = join_path(feed.staging, f"delivery={number}")
                 if exists(self._spark, staged):
                     move(self._spark, staged, join_path(feed.inbox, str(number)))
-            job.catch_up()
+            job.catch_up(self._state_partitions(n_messages))
 
     def _add(self, archive: DataFrame, stage: _Stage) -> str:
         folder = join_path(self._folder, f"feed-{len(self._feeds)}")
@@ -84,9 +89,15 @@ class Replay:
         values = [feed.archive.select(value.alias("value")) for feed in self._feeds]
         return reduce(DataFrame.union, values)
 
-    def _delivery_number(self) -> Column:
-        """Cuts the time line so that the deliveries are about equally large."""
+    def _divide_time_line(self) -> tuple[Column, int]:
+        """Each message's delivery, such that all are about equally large, and the message count."""
         arrival = F.unix_micros("arrived_at")
         shares = [(place + 1) / self._n_deliveries for place in range(self._n_deliveries)]
-        ends = self._of_all_feeds(arrival).agg(F.percentile_approx("value", shares)).first()[0]
-        return sum(((arrival > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
+        arrivals = self._of_all_feeds(arrival)
+        ends, count = arrivals.agg(F.percentile_approx("value", shares), F.count("*")).first()
+        return sum(((arrival > end).cast("int") for end in (ends or [])[:-1]), F.lit(0)), count
+
+    def _state_partitions(self, n_messages: int) -> int:
+        n_cores = self._spark.sparkContext.defaultParallelism
+        worthwhile = min(n_cores, n_messages // MIN_MESSAGES_PER_PARTITION)
+        return max(2, worthwhile, n_messages // MAX_MESSAGES_PER_PARTITION)

@@ -38,6 +38,8 @@ _PARTIALS = "slot INT, origin BIGINT, dtype STRING, vector BINARY"
 
 
 class Layout(NamedTuple):
+    """The grid of blocks: how many train side by side, and how many times per epoch."""
+
     n_shards: int
     n_legs: int
 

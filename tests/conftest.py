@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 from pixelloom.sources.catalog import Catalog
 from tests.support.odd_data import write_odd_tables
 
+# Tests run many tiny jobs, on which the JVM's optimizing compiler never pays off.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -16,6 +19,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "3")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_START)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

@@ -41,6 +41,11 @@ def test_a_stopped_write_leaves_the_earlier_content(spark, tmp_path, monkeypatch
     assert ids(table.read_before(1)) == [0, 1]
 
 
+def test_a_column_cannot_be_named_like_the_commit_folders(spark, tmp_path):
+    with pytest.raises(ValueError, match="'snapshot' is taken"):
+        save_table(spark.range(1).toDF("snapshot"), tmp_path)
+
+
 def test_writing_a_commit_again_changes_nothing(spark, tmp_path):
     table = AppendTable(spark, tmp_path, "id BIGINT")
     assert ids(table.read()) == []

@@ -40,13 +40,13 @@ def stop_twice(monkeypatch) -> list[str]:
         if len(stops) == 1:
             raise Stopped("before the checkpoint")
 
-    def restarting(job):
+    def restarting(job, *arguments):
         try:
-            catch_up(job)
+            catch_up(job, *arguments)
         except StreamingQueryException as error:
             assert "Stopped" in str(error)
             stops.append(str(error))
-            restarting(job)
+            restarting(job, *arguments)
 
     monkeypatch.setattr(StreamJob, "_on_batch", unlucky_batch)
     monkeypatch.setattr(StreamJob, "catch_up", restarting)
@@ -214,7 +214,7 @@ def test_a_backlog_can_be_worked_off_in_bounded_batches(spark, odd_dir, tmp_path
 def test_a_job_runs_in_the_callers_session_and_leaves_its_settings_alone(spark, tmp_path):
     (tmp_path / "in").mkdir()
     before = spark.conf.getAll
-    query = ShardIngest(spark, tmp_path / "in", tmp_path / "out").start(every="1 second")
+    query = ShardIngest(spark, tmp_path / "in", tmp_path / "out").start("1 second", 5)
     try:
         assert [active.id for active in spark.streams.active] == [query.id]
         assert spark.conf.getAll == before
