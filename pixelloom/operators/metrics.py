@@ -44,6 +44,19 @@ def summarize_predictions(scored: DataFrame, *by: Column | str) -> DataFrame:
     )
 
 
+def expected_class_sizes(scored: DataFrame, *by: str) -> DataFrame:
+    """Per group and class: the summed probabilities, beside the number of rows with that label."""
+    classes = F.posexplode_outer("probability").alias("class_index", "probability")
+    return (
+        scored.select(*by, "label", classes)
+        .groupBy(*by, "class_index")
+        .agg(
+            F.sum("probability").alias("n_expected"),
+            F.count_if(F.col("label") == F.col("class_index")).alias("n_actual"),
+        )
+    )
+
+
 def confusion_matrix(scored: DataFrame, n_classes: int) -> DataFrame:
     """Every pair of label and prediction, empty ones too, with its share of the label."""
     classes = F.sequence(F.lit(0), F.lit(n_classes - 1))
@@ -222,8 +235,8 @@ def accuracy_by_source(scored: DataFrame) -> DataFrame:
     )
 
 
-def compare_models(usable: DataFrame, networks: Mapping[str, Network]) -> DataFrame:
-    """Evaluate and rank several models in one pass over usable stored examples."""
+def evaluate_each(usable: DataFrame, networks: Mapping[str, Network], *by: str) -> DataFrame:
+    """``evaluate`` per ``model_file``, from one pass over usable stored examples."""
     results = F.transform(
         "models",
         lambda model: F.struct(
@@ -231,13 +244,21 @@ def compare_models(usable: DataFrame, networks: Mapping[str, Network]) -> DataFr
             cross_entropy(model["logits"], F.col("label")).alias("loss"),
         ),
     )
-    scored = with_logits_of_each(usable, networks, RAW_PIXELS)
-    once = distinct_examples(scored.select(*EXAMPLE_KEY, "label", results.alias("results")))
-    each = once.select("label", F.posexplode("results").alias("model", "result"))
+    scored = with_logits_of_each(usable, networks, RAW_PIXELS).withColumn("results", results)
+    each = distinct_examples(scored).select(
+        *by, "label", F.posexplode("results").alias("model", "result")
+    )
+    model_file = F.get(F.lit(list(networks)), "model").alias("model_file")
+    return evaluate(each.select(model_file, *by, "label", "result.*"), "model_file", *by)
+
+
+def compare_models(usable: DataFrame, networks: Mapping[str, Network]) -> DataFrame:
+    """Each model's size and results on usable stored examples, and its ``place`` among them."""
     sizes = F.lit([len(network.parameters) for network in networks.values()])
-    return evaluate(each.select("label", "model", "result.*"), "model").select(
-        F.get(F.lit(list(networks)), "model").alias("model_file"),
-        F.get(sizes, "model").cast("bigint").alias("n_parameters"),
+    size_of = F.map_from_arrays(F.lit(list(networks)), sizes)
+    return evaluate_each(usable, networks).select(
+        "model_file",
+        size_of[F.col("model_file")].cast("bigint").alias("n_parameters"),
         "n_examples",
         "n_correct",
         "accuracy",

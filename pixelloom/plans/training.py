@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pixelloom.cluster import run_together
 from pixelloom.network import Network
 from pixelloom.operators.dataset import select_split, usable_examples
-from pixelloom.operators.metrics import compare_models, evaluate
+from pixelloom.operators.metrics import evaluate, evaluate_each
 from pixelloom.operators.scoring import score, with_loss
 from pixelloom.plans.ingest import ingest_images
 from pixelloom.plans.preparation import quarantine_examples, save_test_data
@@ -178,7 +178,7 @@ def full_batch_adam(
         for steps in batched(updates, at_once):
             networks = {str(n): network for n, (network, _) in steps}
             on_train = [(n, TRAIN, metrics.loss, metrics.accuracy) for n, (_, metrics) in steps]
-            on_test = compare_models(test, networks).select(
+            on_test = evaluate_each(test, networks).select(
                 F.col("model_file").cast("int"), F.lit(TEST), "loss", "accuracy"
             )
             curves += [small_table(spark, on_train, _CURVE), on_test]

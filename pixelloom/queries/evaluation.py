@@ -1,6 +1,7 @@
 """How well saved models do on the stored examples, and where they fail."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pixelloom.operators import diagnostics, estimates, metrics
 from pixelloom.operators.dataset import (
@@ -9,7 +10,7 @@ from pixelloom.operators.dataset import (
     scorable_examples,
     usable_examples,
 )
-from pixelloom.operators.scoring import score, score_examples, with_loss
+from pixelloom.operators.scoring import score, score_examples, score_with_each, with_loss
 from pixelloom.queries import SERVING_MODEL
 from pixelloom.schemas import DEFAULT_SPEC, EXAMPLE_KEY, SCALED_FEATURES, TEST, TRAIN
 from pixelloom.sources.catalog import Catalog
@@ -20,6 +21,10 @@ def _scored(catalog: Catalog, split: str | None = None) -> DataFrame:
     return score_examples(usable_examples(catalog.examples, split), catalog.model(SERVING_MODEL))
 
 
+def _saved_under_every_model(catalog: Catalog) -> DataFrame:
+    return score_with_each(catalog.saved_examples, catalog.image_models(), SCALED_FEATURES)
+
+
 def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving model's loss and accuracy on the test split, beside the train split."""
     return metrics.evaluate(_scored(Catalog(spark, data_dir)), "split")
@@ -37,6 +42,37 @@ def cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scored(Catalog(spark, data_dir)).select(*EXAMPLE_KEY, "label", "loss")
 
 
+def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every image model's accuracy on both splits; a wide gap between them means overfitting."""
+    catalog = Catalog(spark, data_dir)
+    usable, networks = usable_examples(catalog.examples), catalog.image_models()
+    results = metrics.evaluate_each(usable, networks, "split")
+    return results.select("model_file", "split", "accuracy")
+
+
+def softmax(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many images of each class the serving model expects in each folder, and the truth."""
+    catalog = Catalog(spark, data_dir)
+    scored = score(catalog.saved_examples, catalog.model(SERVING_MODEL), SCALED_FEATURES)
+    return metrics.expected_class_sizes(scored, "data_path")
+
+
+def argmax(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often every image model picks each class; a collapsed model picks only one."""
+    scored = _saved_under_every_model(Catalog(spark, data_dir))
+    return scored.groupBy("model_file", "prediction").agg(F.count("*").alias("n_images"))
+
+
+def confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The range of every image model's confidence; a diverged model is sure of everything."""
+    scored = _saved_under_every_model(Catalog(spark, data_dir))
+    return scored.groupBy("model_file").agg(
+        F.min("confidence").alias("min_confidence"),
+        F.avg("confidence").alias("mean_confidence"),
+        F.max("confidence").alias("max_confidence"),
+    )
+
+
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """All saved image models, of any depth, ranked by their results on the test split."""
     catalog = Catalog(spark, data_dir)

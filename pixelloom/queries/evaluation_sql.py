@@ -21,6 +21,28 @@ EVALUATE = f"{score_saved()} SELECT data_path, {_METRICS} FROM scored GROUP BY d
 
 CROSS_ENTROPY = f"{score_pixels(USABLE)} SELECT split, pos, label, loss FROM scored"
 
+ACCURACY = f"""{score_pixels(USABLE, IMAGE_MODELS)}
+SELECT model_file, split, avg((prediction = label)::INT) AS accuracy FROM scored GROUP BY ALL
+"""
+
+SOFTMAX = f"""{score_saved()}
+SELECT data_path, k::INT AS class_index, sum(probability[k + 1]) AS n_expected,
+       count(*) FILTER (label = k) AS n_actual
+FROM scored, range(10) AS classes(k)
+GROUP BY data_path, k
+"""
+
+ARGMAX = f"""{score_saved(IMAGE_MODELS)}
+SELECT model_file, prediction, count(*) AS n_images FROM scored GROUP BY ALL
+"""
+
+CONFIDENCE = f"""{score_saved(IMAGE_MODELS)}
+SELECT model_file, min(confidence) AS min_confidence, avg(confidence) AS mean_confidence,
+       max(confidence) AS max_confidence
+FROM scored
+GROUP BY model_file
+"""
+
 COMPARE_MODELS = f"""{score_pixels(USABLE_TEST, IMAGE_MODELS)}
 SELECT model_file,
        (SELECT sum(len(weights) + 1)::BIGINT FROM model_weights w

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelloom.cluster import scratch_folder
-from pixelloom.functions.matrices import pixel_sum
+from pixelloom.functions.matrices import pixel_checksum, pixel_sum
 from pixelloom.operators import dataset, estimates, feeds, profile
 from pixelloom.plans import preparation
 from pixelloom.schemas import EXAMPLE_KEY, TEST, TRAIN
@@ -104,6 +104,13 @@ def approx_brightness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def flatten_image(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fed image that fits the model, flattened row by row into the model's input."""
+    flat = feeds.usable_images(Catalog(spark, data_dir).image_feed)
+    checksum = pixel_checksum("pixels").alias("weighted_sum")
+    return flat.select("message_id", *EXAMPLE_KEY, checksum).dropDuplicates(["message_id"])
+
+
 def flatten_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fed image as comma-separated values row by row, or why it is no whole rectangle."""
     return feeds.flatten_images(Catalog(spark, data_dir).image_feed).select(

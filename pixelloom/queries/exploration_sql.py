@@ -2,9 +2,11 @@
 
 from pixelloom.queries.shared_sql import (
     DISTINCT_EXAMPLES,
+    FED_IMAGES,
     SCALED,
     USABLE_IMAGES,
     USABLE_TRAIN,
+    checksum,
 )
 
 _SIZED = f"""(
@@ -96,6 +98,10 @@ WHERE pixel IS NOT NULL
 GROUP BY split, pixel
 """
 
+FLATTEN_IMAGE = f"""
+SELECT message_id, split, pos, {checksum("pixels")} AS weighted_sum FROM {FED_IMAGES}
+"""
+
 FLATTEN_IMAGES = """
 SELECT message_id,
        CASE WHEN coalesce(len(image), 0) = 0 THEN 'missing'

@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pixelloom.cluster import scratch_folder
 from pixelloom.functions.matrices import vector_checksum
 from pixelloom.operators import requests, scoring
-from pixelloom.operators.dataset import decode_labels
+from pixelloom.operators.dataset import decode_labels, usable_examples
 from pixelloom.operators.metrics import summarize_predictions
 from pixelloom.plans import maintenance, prediction
 from pixelloom.plans.backfill import Backfill
 from pixelloom.queries import MAIN_FOLDER, SERVING_MODEL
-from pixelloom.schemas import EXAMPLE_KEY, SAVED_KEY, SCALED_FEATURES
+from pixelloom.schemas import EXAMPLE_KEY, SAVED_KEY, SCALED_FEATURES, TEST
 from pixelloom.sources import reports
 from pixelloom.sources.catalog import Catalog
 from pixelloom.training.estimator import DenseClassifierModel
@@ -31,6 +31,14 @@ def predict_all_saved(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def format_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report line for every usable example of the test split, straight from the raw images."""
+    catalog = Catalog(spark, data_dir)
+    test = usable_examples(catalog.examples, TEST)
+    scored = scoring.score_examples(test, catalog.model(SERVING_MODEL))
+    return scoring.with_report_line(scored, catalog.class_names).select("pos", "line")
+
+
 def read_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The different lines of one written report on all saved images, and how often each occurs."""
     catalog, output = Catalog(spark, data_dir), scratch_folder(spark, "report")

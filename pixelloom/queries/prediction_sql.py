@@ -9,6 +9,7 @@ from pixelloom.queries.shared_sql import (
     RESOLVED_RUNS,
     SCORED_RUNS,
     USABLE_IMAGES,
+    USABLE_TEST,
     checksum,
     forward_pass,
     latest,
@@ -27,6 +28,8 @@ PREDICT_JOB = f"{forward_pass(_FIRST_MAIN_IMAGE)} SELECT {_REPORT} FROM scored"
 
 PREDICT_ALL_SAVED = f"{score_saved()} SELECT data_path, {_REPORT} FROM scored"
 
+FORMAT_PREDICTION = f"{score_pixels(USABLE_TEST)} SELECT pos, {REPORT_LINE} AS line FROM scored"
+
 READ_REPORT = f"SELECT line, count(*) AS n_lines FROM ({PREDICT_ALL_SAVED}) GROUP BY line"
 
 SCORE = f"{score_saved()} SELECT data_path, pos, prediction, confidence FROM scored"

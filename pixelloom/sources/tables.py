@@ -27,6 +27,11 @@ QUARANTINE = "quarantine"
 _COMMIT = re.compile(r"=(\d{10})-[0-9a-f]{12}$")
 
 
+def _select(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Like ``select``, which costs a dozen calls into the JVM per column in every micro-batch."""
+    return rows.selectExpr([f"`{name}`" for name in names])
+
+
 class Table:
     """A folder of numbered commits. Subclasses say how the commits make up the content."""
 
@@ -71,7 +76,7 @@ class Table:
         if folder is None:
             folder = join_path(self.path, f"{self.unit}={number:010d}-{uuid.uuid4().hex[:12]}")
             (
-                rows.select(*self.schema.names)
+                _select(rows, self.schema.names)
                 .write.format(self._file_format)
                 .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
                 .save(folder, partitionBy=self._partition_by or None, **self._write_options)
@@ -99,9 +104,9 @@ class Table:
             reader = self.spark.read.format(self._file_format).schema(stored)
             rows = reader.option("basePath", self.path).load(list(folders))
         else:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in stored]
-            rows = self.spark.range(0).select(nulls).limit(0)
-        return rows.select(stored.names if with_commit else self.schema.names)
+            nulls = [f"CAST(NULL AS {field.dataType.simpleString()})" for field in stored]
+            rows = self.spark.range(0).selectExpr(nulls).toDF(*stored.names).limit(0)
+        return _select(rows, stored.names if with_commit else self.schema.names)
 
 
 class SnapshotTable(Table):

@@ -51,7 +51,7 @@ class ShardIngest(StreamJob):
     def process(self, batch: DataFrame, number: int) -> None:
         files = batch.unionByName(self._new_empty_files(number))
         arrived = inspect_files(files).withColumn("batch", F.lit(number).cast("bigint"))
-        known = pair_files(self.waiting.read_before(number).unionByName(arrived)).persist()
+        known = pair_files(arrived.unionByName(self.waiting.read_before(number))).persist()
         try:
             self._settle(batch, known, number)
         finally:

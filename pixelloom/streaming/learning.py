@@ -67,8 +67,9 @@ class OnlineTraining(StreamJob):
 
     def process(self, batch: DataFrame, number: int) -> None:
         examples = (
-            self.waiting.read_before(number)
-            .unionByName(batch.where(F.col("version").isNotNull()).drop("label"))
+            batch.where(F.col("version").isNotNull())
+            .drop("label")
+            .unionByName(self.waiting.read_before(number))
             .groupBy("pos")
             .agg(F.max("version").alias("version"), F.max_by("pixels", "version").alias("pixels"))
             .join(batch.where(F.col("label").isNotNull()).select("pos", "label"), "pos", "left")

@@ -1,6 +1,7 @@
 """Playing archived feeds to a streaming job, to rebuild its tables or to try out a change."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from datetime import timedelta
 from functools import partial, reduce
 from typing import NamedTuple
@@ -8,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelloom.cluster import run_together, scratch_folder
+from pixelloom.cluster import run_together, temporary_folder
 from pixelloom.functions.times import micros_between
 from pixelloom.sources.folders import exists, join_path, make_folder, move
 from pixelloom.sources.shard_files import shard_file_name, write_shard_files
@@ -48,7 +49,8 @@ class Replay:
 
     def __init__(self, spark: SparkSession, n_deliveries: int = 2):
         self._spark = spark
-        self._folder = scratch_folder(spark, "replay")
+        self._scratch = ExitStack()
+        self._folder = self._scratch.enter_context(temporary_folder(spark, "replay"))
         self._n_deliveries = n_deliveries
         self._feeds: list[_Feed] = []
 
@@ -67,7 +69,11 @@ class Replay:
         return Punctuality(max_clock_lead=timedelta(microseconds=max(lead, 0)))
 
     def play(self, job: StreamJob) -> None:
-        """Deliver everything, letting the job catch up after each delivery."""
+        """Deliver everything, letting the job catch up each time; then clear the inboxes away."""
+        with self._scratch:
+            self._deliver_to(job)
+
+    def _deliver_to(self, job: StreamJob) -> None:
         delivery, n_messages = self._divide_time_line()
         writes = [partial(feed.stage, feed.archive, delivery, feed.staging) for feed in self._feeds]
         run_together(self._spark, *writes)
