@@ -46,6 +46,7 @@ _OPTIONS = {
     "image-number": {"help": "index of a test image from 0, or negative from the end"},
     "every": {"help": "keep running with a batch this often, such as '1 minute'"},
     "batch-bytes": {"type": int, "help": "how much input a micro-batch takes at most"},
+    "state-partitions": {"type": int, "help": "fixed by a stream's first start"},
     "retrain": {"action": "store_true", "help": "train even if an earlier run finished"},
     "height": {"type": int, "default": DEFAULT_SPEC.height},
     "width": {"type": int, "default": DEFAULT_SPEC.width},
@@ -58,7 +59,7 @@ _OPTIONS = {
     "n-shards": {"type": int, "help": "models trained side by side (default: by data size)"},
 }
 _SPEC = "height width classes"
-_ARRIVALS = "shards images labels requests every batch-bytes"
+_ARRIVALS = "shards images labels requests every batch-bytes state-partitions"
 _TRAINING = (
     f"data-path model-file hidden-units epochs batch-size learning-rate seed n-shards {_SPEC}"
 )
@@ -268,7 +269,8 @@ _STREAMS: dict[str, Callable[[Arguments], StreamJob]] = {
 
 def _stream(given: Arguments) -> None:
     """Run a streaming job from its checkpoint, once or continuously."""
-    _STREAMS[given.options.name](given).start(given.options.every).awaitTermination()
+    job = _STREAMS[given.options.name](given)
+    job.start(given.options.every, given.options.state_partitions).awaitTermination()
 
 
 def _query(given: Arguments) -> None:

@@ -5,6 +5,10 @@ class PixelloomError(Exception):
     """Base class of all errors raised on purpose."""
 
 
+class InvalidSettingError(PixelloomError, ValueError):
+    """A name or a training setting that the user gave cannot be used."""
+
+
 class MissingInputError(PixelloomError):
     """A folder, table or model that a job needs does not exist or was never finished."""
 

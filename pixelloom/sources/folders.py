@@ -5,6 +5,8 @@ from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
+from pixelloom.errors import InvalidSettingError
+
 
 def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
@@ -13,7 +15,7 @@ def join_path(folder: str, *names: str) -> str:
 def safe_name(name: str) -> str:
     """Escape a user-given name so that it is one visible folder name and nothing more."""
     if not name:
-        raise ValueError("a name must not be empty")
+        raise InvalidSettingError("a name must not be empty")
     escaped = quote(name, safe="")
     return f"%{ord(escaped[0]):02X}{escaped[1:]}" if escaped[0] in "._" else escaped
 

@@ -13,7 +13,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-from pixelloom.errors import InvalidModelError, JobFailedError, NoTrainingDataError
+from pixelloom.errors import (
+    InvalidModelError,
+    InvalidSettingError,
+    JobFailedError,
+    NoTrainingDataError,
+)
 from pixelloom.network import Network, tally
 from pixelloom.training.adam import adam_update
 from pixelloom.training.blocks import Block, TrainingSet
@@ -37,7 +42,9 @@ class TrainingSettings:
     def __post_init__(self):
         shards = 1 if self.n_shards is None else self.n_shards
         if min(self.epochs, self.batch_size, self.learning_rate, shards, *self.hidden_units) <= 0:
-            raise ValueError(f"sizes, counts and the learning rate must be positive: {self}")
+            raise InvalidSettingError(f"sizes, counts and the rate must be positive: {self}")
+        if self.seed < 0:
+            raise InvalidSettingError("the seed must not be negative")
 
 
 DEFAULT_SETTINGS = TrainingSettings()

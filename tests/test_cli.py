@@ -71,7 +71,7 @@ def test_streaming_commands_catch_up_and_stop(run, odd_dir, tmp_path, name):
     feeds = {"images": "image_feed", "labels": "label_feed", "requests": "run_requests"}
     inputs = {option: f"{odd_dir}/{table}.parquet" for option, table in feeds.items()}
     inputs |= {"shards": tmp_path / "shards", "data": odd_dir, "model_file": "current"}
-    run(f"stream {name}", output=tmp_path / "out", **inputs)
+    run(f"stream {name}", output=tmp_path / "out", state_partitions=2, **inputs)
     assert finished_commits(tmp_path / "out")
 
 
@@ -80,3 +80,10 @@ def test_a_known_failure_is_one_line_and_an_exit_code(capsys, tmp_path):
     assert capsys.readouterr().err.startswith("pixelloom: there is no model named 'classifier'")
     assert main(["ingest"]) == 1
     assert capsys.readouterr().err == "pixelloom: this needs --shards\n"
+
+
+@pytest.mark.parametrize("option", ["--epochs=0", "--seed=-1"])
+def test_bad_settings_are_refused_before_any_work(capsys, odd_dir, tmp_path, option):
+    assert main(["train", "--data", odd_dir, "--data-path", str(tmp_path), option]) == 1
+    assert "must" in capsys.readouterr().err
+    assert list(tmp_path.iterdir()) == []
