@@ -23,14 +23,21 @@ def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise MissingInputError("set spark.checkpoint.dir to a folder that executors share")
         root = tempfile.mkdtemp(prefix="pixelloom-")
+        remove_at_exit(spark, root)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root
 
 
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a scratch folder that this application has just made removed when it ends."""
+    file_system, path = hadoop_path(spark, own_folder)
+    file_system.deleteOnExit(path)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique location below ``spark.checkpoint.dir``."""
     return join_path(_shared_root(spark), f"{purpose}-{uuid.uuid4().hex}")
@@ -53,6 +60,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet: columns can be read alone and the true size is known.
+
+    The table lasts as long as the application.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, purpose)
+    rows.write.parquet(folder)
+    remove_at_exit(spark, folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
@@ -70,11 +89,18 @@ class Shared:
             raise InvalidModelError(
                 f"parameters take {self.n_bytes} bytes; at most {MAX_SHARED_BYTES} can be shared"
             )
-        self._broadcast = spark.sparkContext.broadcast(payload)
+        self._broadcast = spark.sparkContext.broadcast({"payload": payload})
 
     def get(self) -> Any:
         """A private copy of the value."""
-        return pickle.loads(self._broadcast.value)
+        return pickle.loads(self._broadcast.value["payload"])
+
+    def cached(self) -> Any:
+        """The one copy that all batches and tasks of this Python worker have in common."""
+        held = self._broadcast.value
+        if "value" not in held:
+            held["value"] = self.get()
+        return held["value"]
 
     def release(self) -> None:
         self._broadcast.destroy()
