@@ -71,7 +71,7 @@ def _replace_pairs(sequence: np.ndarray, n_symbols: int) -> tuple[np.ndarray, np
 
 
 class Grammar(NamedTuple):
-    """Symbols below ``len(alphabet)`` are token ids, and each later one is a rule of two symbols."""
+    """Symbols below ``len(alphabet)`` are token ids; each later one is a rule of two symbols."""
 
     alphabet: np.ndarray
     rules: np.ndarray
