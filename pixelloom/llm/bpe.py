@@ -19,7 +19,7 @@ from pixelloom.cluster import Shared
 from pixelloom.errors import InvalidSettingError
 from pixelloom.llm.documents import as_strings, ids_and_texts, in_slices
 from pixelloom.llm.merge_tree import GONE, MergeRules
-from pixelloom.llm.pieces import PieceEncoder, binary_array, pre_tokenizer, split_ids
+from pixelloom.llm.pieces import ID_TYPE, PieceEncoder, binary_array, pre_tokenizer
 
 _SLICE_BYTES = 2 << 20
 _UNSUPPORTED = (
@@ -67,7 +67,7 @@ class BytePairCodec(PieceEncoder):
         self._byte_level = spec["decoder"] is not None
         self._tokens = _token_bytes(vocabulary | self._added, self._byte_level)
 
-    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+    def encode_pieces(self, pieces: list[str]) -> pa.Array:
         """Added tokens stand alone, and characters outside the vocabulary are left out."""
         split, words, added, word_counts = pre_tokenizer(self.tokenizer), [], {}, [0]
         for piece in pieces:
@@ -85,7 +85,7 @@ class BytePairCodec(PieceEncoder):
         symbols[bounds[list(added)]] = list(added.values())
         symbols, bounds = _keep(symbols != GONE, symbols, bounds)
         self._rules.merge_words(symbols, bounds)
-        return split_ids(*_keep(symbols != GONE, symbols, bounds[word_counts]))
+        return binary_array(*_keep(symbols != GONE, symbols.astype(ID_TYPE), bounds[word_counts]))
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """Without a decoder in the file, tokens are joined by spaces. Unknown ids are skipped."""

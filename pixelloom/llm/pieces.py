@@ -1,26 +1,35 @@
 """Tokenizing each distinct word once.
 
-Most tokenizers never join text across a space that a letter follows. Texts are cut there, each
-distinct piece is encoded once and remembered, and the ids are put together again by Arrow.
+Most tokenizers never join text across a space that a letter follows, or between a letter and a
+punctuation mark. Texts are cut there, each distinct piece is encoded once and remembered, and the
+ids are put together again by Arrow.
 """
 
 import os
 from collections.abc import Callable
-from itertools import pairwise, product
+from functools import cached_property
+from itertools import batched, product
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from xxhash import xxh32_intdigest
 
 from pixelloom.errors import MissingInputError
 
 # Ids are handed around as the bytes of this type.
 ID_TYPE = np.dtype("<u4")
 
-MAX_REMEMBERED_PIECES = 400_000
+# A full memory takes about 150 MB in each Python worker.
+MAX_REMEMBERED_PIECES = 2_000_000
 MAX_REMEMBERED_BYTES = 48
 
+# The library is called for many pieces at once, which an added token keeps apart.
+_PIECES_PER_CALL = 256
+_SEPARATOR = "\uffff"
+
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
     """The JSON of a tokenizer file, given by its path or by its name in ``$TOKENIZER_DIR``."""
@@ -42,23 +51,31 @@ def pre_tokenizer(tokenizer: Tokenizer) -> Callable[[str], list[str]]:
     return words
 
 
-def _piece_openers(tokenizer: Tokenizer) -> np.ndarray:
-    """For each byte, whether a text may be cut at a space that this byte follows.
+def _safe_cuts(tokenizer: Tokenizer) -> np.ndarray:
+    """For each two bytes: 1 if a text may be cut before them, 2 if between them, else 0.
 
-    These are digits and the first bytes of letters, as long as no white space or added token starts
-    with them. A tokenizer that treats such cut texts differently gets its texts whole.
+    No cut touches white space of several bytes or an added token. A tokenizer that treats cut probe
+    texts differently from whole ones gets no such cuts.
     """
-    openers = np.array([bytes([byte]).isalnum() or byte >= 0xC3 for byte in range(256)])
-    openers[[0xE1, 0xE2, 0xE3]] = False
     words = pre_tokenizer(tokenizer)
-    probes = product(
-        ["a", "A 1", "a.", "a'", "a ", "a  ", "a\n", ".\n\n", "\t"], [" s", " 12", " É"]
-    )
-    can_cut = all(words(left + right) == words(left) + words(right) for left, right in probes)
-    for token in tokenizer.get_added_tokens_decoder().values():
-        can_cut &= not (" " in token.content or token.lstrip or token.rstrip or token.normalized)
-        openers[token.content.encode()[0]] = False
-    return openers & can_cut
+    added = tokenizer.get_added_tokens_decoder().values()
+    cuts = np.zeros((256, 256), np.uint8)
+
+    def is_harmless(lefts: list[str], rights: list[str]) -> bool:
+        return all(words(a + b) == words(a) + words(b) for a, b in product(lefts, rights))
+
+    if any(" " in one.content or one.lstrip or one.rstrip or one.normalized for one in added):
+        return cuts
+    letters = [byte for byte in range(128) if chr(byte).isalpha()]
+    openers = {*letters, *b"0123456789", *range(0xC3, 0xE1), *range(0xE4, 0x100)}
+    openers -= {one.content.encode()[0] for one in added}
+    marks = set('!"#$%&()*+,-./:;?[]\n').difference(*(one.content for one in added))
+    endings = ["a", "A 1", "a.", "a'", "a ", "a  ", "a\n", ".\n\n", "\t"]
+    if is_harmless(endings, [" s", " 12", " É"]):
+        cuts[ord(" "), list(openers)] = 1
+    if is_harmless(["a", " B", "a's"], [mark + rest for mark in marks for rest in ("", "s", " ")]):
+        cuts[np.ix_(letters, [ord(mark) for mark in marks])] = 2
+    return cuts
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -76,9 +93,56 @@ def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
-def split_ids(ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
-    packed = ids.astype(ID_TYPE).tobytes()
-    return [packed[start:stop] for start, stop in pairwise((bounds * ID_TYPE.itemsize).tolist())]
+class _GrowingArray:
+    """Binary values in buffers of a fixed size. The first value is empty."""
+
+    def __init__(self, max_values: int, max_bytes: int):
+        self._bounds, self._data = np.zeros(max_values + 1, np.int32), np.empty(max_bytes, np.uint8)
+        self.size = 1
+
+    def has_room(self, values: pa.Array) -> bool:
+        n_bytes = int(self._bounds[self.size]) + len(flat_bytes(values)[0])
+        return self.size + len(values) < len(self._bounds) and n_bytes <= len(self._data)
+
+    def extend(self, values: pa.Array) -> None:
+        (data, bounds), used = flat_bytes(values), self._bounds[self.size]
+        self._data[used : used + len(data)] = data
+        self._bounds[self.size : self.size + len(bounds)] = used + bounds
+        self.size += len(values)
+
+    def take(self, numbers: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), self.size, buffers).take(numbers)
+
+
+class _Memory:
+    """The ids of pieces in flat arrays, several times smaller than a dict. It empties when full."""
+
+    def __init__(self, max_pieces: int):
+        self._entries = np.zeros(4 * max_pieces, np.int32)
+        self._pieces = _GrowingArray(max_pieces, 20 * max_pieces)
+        self._ids = _GrowingArray(max_pieces, 32 * max_pieces)
+
+    def recall(self, pieces: pa.Array, encode: Callable[[list[str]], pa.Array]) -> pa.Array:
+        """The ids of each piece; ``encode`` is called for the unknown ones."""
+        each = pieces.to_numpy(zero_copy_only=False)
+        slots = np.fromiter(map(xxh32_intdigest, each), np.int64, len(each)) % len(self._entries)
+        entries = self._entries[slots]
+        is_new = pc.not_equal(self._pieces.take(entries), pieces).to_numpy(zero_copy_only=False)
+        new_ids = encode([piece.decode(errors="replace") for piece in each[is_new]])
+        order = np.where(is_new, len(each) - 1 + np.cumsum(is_new), np.arange(len(each)))
+        ids = pa.concat_arrays([self._ids.take(entries), new_ids]).take(order)
+        fits = (entries == 0) & (pc.binary_length(pieces).to_numpy() <= MAX_REMEMBERED_BYTES)
+        self._learn(slots[fits], pieces.filter(fits), ids.filter(fits))
+        return ids
+
+    def _learn(self, slots: np.ndarray, pieces: pa.Array, ids: pa.Array) -> None:
+        if self._pieces.has_room(pieces) and self._ids.has_room(ids):
+            self._entries[slots] = self._pieces.size + np.arange(len(slots))
+            self._pieces.extend(pieces)
+            self._ids.extend(ids)
+        else:
+            self._entries[:], self._pieces.size, self._ids.size = 0, 1, 1
 
 
 class PieceEncoder:
@@ -88,40 +152,40 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._openers = _piece_openers(self.tokenizer)
-        self._remembered: dict[bytes, bytes] = {}
-
-    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        encodings = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        ids = pa.array([encoding.ids for encoding in encodings], pa.large_list(pa.uint32()))
-        return split_ids(ids.values.to_numpy(), ids.offsets.to_numpy())
+        self._cuts = _safe_cuts(self.tokenizer).ravel()
+
+    @cached_property
+    def _memory(self) -> _Memory:
+        return _Memory(MAX_REMEMBERED_PIECES)
+
+    @cached_property
+    def _separating(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self.tokenizer.to_str())
+        tokenizer.add_special_tokens([_SEPARATOR])
+        return tokenizer
+
+    def encode_pieces(self, pieces: list[str]) -> pa.Array:
+        """The bytes of each piece's ids."""
+        if not pieces or _SEPARATOR in "".join(pieces):
+            each = (self.tokenizer.encode(piece, add_special_tokens=False).ids for piece in pieces)
+            return pa.array([np.array(ids, ID_TYPE).tobytes() for ids in each], pa.binary())
+        calls = ([_SEPARATOR.join([*some, ""])] for some in batched(pieces, _PIECES_PER_CALL))
+        found = (self._separating.encode_batch_fast(one, add_special_tokens=False) for one in calls)
+        ids = np.concatenate([np.array(encoding.ids, ID_TYPE) for [encoding] in found])
+        is_end = ids == self._separating.token_to_id(_SEPARATOR)
+        ends = np.flatnonzero(is_end) - np.arange(len(pieces))
+        return binary_array(ids[~is_end], np.append(0, ends))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts that are not null, and the bounds of each text within them."""
         data, bounds = flat_bytes(texts)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        allowed = self._cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces] = self._openers.take(data[1:].take(spaces))
+        is_cut[:-2] = allowed == 1
+        is_cut[1:-1] |= allowed == 2
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = binary_array(data, cuts).dictionary_encode()
-        known = self._recall(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_bounds = flat_bytes(pa.array(known, pa.large_binary()).take(pieces.indices))
+        known = self._memory.recall(pieces.dictionary, self.encode_pieces)
+        ids, id_bounds = flat_bytes(known.take(pieces.indices))
         return ids.view(ID_TYPE), id_bounds[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
-
-    def _recall(self, pieces: list[bytes]) -> list[bytes]:
-        """Common pieces turn up early, so a full memory forgets the quarter it learned last."""
-        remembered = self._remembered
-        known = list(map(remembered.get, pieces))
-        missing = [number for number, ids in enumerate(known) if ids is None]
-        if len(remembered) > MAX_REMEMBERED_PIECES:
-            for _ in range(len(remembered) - MAX_REMEMBERED_PIECES * 3 // 4):
-                remembered.popitem()
-        encoded = self.encode_pieces(
-            [pieces[number].decode(errors="replace") for number in missing]
-        )
-        for number, ids in zip(missing, encoded, strict=True):
-            known[number] = ids
-            if len(pieces[number]) <= MAX_REMEMBERED_BYTES:
-                remembered[pieces[number]] = ids
-        return known

@@ -19,23 +19,7 @@ from pixelloom.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from pixelloom.sources.tables import small_table
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
 
-TRICKY = [
-    " ",
-    "  ",
-    "\n",
-    "\u00a0",
-    "\u3000",
-    "\u0301",
-    "'s",
-    "'LL",
-    "Σ",
-    "İ",
-    "a",
-    "é",
-    "12",
-    "<",
-    "<|endoftext|>",
-]
+TRICKY = [*" \n\u00a0\u3000\u0301\uffffΣİaé.,-<", "  ", "'s", "'LL", "12", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(TRICKY) | st.text(max_size=6)).map("".join), min_size=1)
 
 
@@ -65,10 +49,10 @@ def test_any_text_is_treated_as_by_the_library(name, texts):
 
 
 def test_long_words_and_a_full_memory(monkeypatch):
-    monkeypatch.setattr(pieces, "MAX_REMEMBERED_PIECES", 50)
+    monkeypatch.setattr(pieces, "MAX_REMEMBERED_PIECES", 4000)
     codec = loaded(BytePairCodec, WORD_TOKENIZER)
     long_words = ["a" * 20_001, prose(1, 3000).replace(" ", "")]
-    for texts in (long_words, [prose(2, 5000)], [prose(3, 5000)]):
+    for texts in (long_words, *([prose(seed, 5000)] for seed in (2, 3, 4, 2, 2))):
         assert own_ids(codec, texts) == library_ids(codec.tokenizer, texts)
 
 
