@@ -22,7 +22,7 @@ def safe_name(name: str) -> str:
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds ``location``, and the location as its path object."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 

@@ -1,15 +1,19 @@
 """Job outputs that survive a stop at any moment.
 
-A commit is an ordinary Spark write into a new folder, such as ``snapshot=<number>-<token>``, and
-counts once Spark has put its ``_SUCCESS`` marker there. So half-written output is never read, an
-earlier result stays readable while the next is produced, and writing a number again does nothing,
-which is what makes restarts safe. A table has one writer at a time. Nothing is ever deleted.
+A commit is an ordinary Spark write into a hidden folder, which gets its visible name once it is
+complete. So no reader meets half-written output, an earlier result stays readable while the next is
+produced, and writing a number again does nothing, which is what makes restarts safe. A table has
+one writer at a time.
+
+A commit that is no longer needed is deleted if this application wrote it. One from an earlier run
+is kept in the hidden folder ``_superseded``, for its owner to look at or clear. Other files in a
+table's folder are never touched.
 """
 
 import math
 import re
 import uuid
-from collections.abc import Container, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import ClassVar
 
 import pyarrow as pa
@@ -19,12 +23,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
 from pixelloom.errors import MissingInputError
-from pixelloom.sources.folders import exists, join_path, list_names
+from pixelloom.sources.folders import exists, hadoop_path, join_path, list_names, make_folder, move
 
 CLEAN = "clean"
 QUARANTINE = "quarantine"
 
-_COMMIT = re.compile(r"=(\d{10})-[0-9a-f]{12}$")
+_ARCHIVE = "_superseded"
+# A hidden folder in each commit; its one empty file is named after the number and the writer.
+_STAMP = "_commit"
+_THIS_RUN = uuid.uuid4().hex
 
 
 def _select(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -57,7 +64,7 @@ class Table:
         self._write_options = write_options
 
     def has(self, number: int) -> bool:
-        return any(self._finished(among={number}))
+        return exists(self.spark, join_path(self._folder(number), "_SUCCESS"))
 
     def last_number(self, before: int | None = None) -> int | None:
         return next((number for number, _ in self._finished(before)), None)
@@ -72,48 +79,68 @@ class Table:
     def commit(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Write ``rows`` as the next or the given commit, unless it is there, and read it back."""
         number = self.next_number() if number is None else number
-        folder = dict(self._finished(among={number})).get(number)
-        if folder is None:
-            folder = join_path(self.path, f"{self.unit}={number:010d}-{uuid.uuid4().hex[:12]}")
+        if not self.has(number):
+            staged = join_path(self.path, f"_unfinished-{uuid.uuid4().hex}")
             (
                 _select(rows, self.schema.names)
                 .write.format(self._file_format)
                 .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-                .save(folder, partitionBy=self._partition_by or None, **self._write_options)
+                .save(staged, partitionBy=self._partition_by or None, **self._write_options)
             )
-        return self._load([folder])
+            stamp = join_path(staged, _STAMP, f"{number}-{_THIS_RUN}")
+            file_system, path = hadoop_path(self.spark, stamp)
+            file_system.createNewFile(path)
+            self._publish(staged, number)
+        return self._load([self._folder(number)])
+
+    def _folder(self, number: int) -> str:
+        return join_path(self.path, f"{self.unit}={number:010d}")
+
+    def _publish(self, staged: str, number: int) -> None:
+        # Where renaming means copying, a stop can leave a part of the folder behind.
+        self._retire(self._folder(number))
+        move(self.spark, staged, self._folder(number))
+
+    def _retire(self, folder: str) -> None:
+        """Take a commit, if it is there, out of sight. Only what this run wrote is deleted."""
+        file_system, path = hadoop_path(self.spark, folder)
+        if not file_system.exists(path):
+            return
+        stamps = list_names(self.spark, join_path(folder, _STAMP))
+        if any(stamp.endswith(_THIS_RUN) for stamp in stamps):
+            file_system.delete(path, True)
+        else:
+            make_folder(self.spark, join_path(self.path, _ARCHIVE))
+            move(self.spark, folder, join_path(self.path, _ARCHIVE, uuid.uuid4().hex))
+
+    def retire(self, numbers: Iterable[int]) -> None:
+        """Give up commits that neither a reader nor a restart needs any more."""
+        for number in numbers:
+            self._retire(self._folder(number))
 
-    def _finished(
-        self, before: int | None = None, among: Container[int] | None = None
-    ) -> Iterator[tuple[int, str]]:
-        """Number and folder of each finished commit that is asked for, newest first."""
+    def _finished(self, before: int | None = None) -> Iterator[tuple[int, str]]:
+        """Number and folder of each finished commit, or of those before one, newest first."""
         below = math.inf if before is None else before
         for name in reversed(list_names(self.spark, self.path)):
-            match = _COMMIT.fullmatch(name.removeprefix(self.unit))
-            if match is None:
-                continue
-            number, folder = int(match[1]), join_path(self.path, name)
-            wanted = number < below and (among is None or number in among)
-            if wanted and exists(self.spark, join_path(folder, "_SUCCESS")):
-                below = number
-                yield number, folder
+            match = re.fullmatch(rf"{self.unit}=(\d{{10}})", name)
+            if match and int(match[1]) < below and self.has(int(match[1])):
+                yield int(match[1]), join_path(self.path, name)
 
     def _load(self, folders: Sequence[str], with_commit: bool = False) -> DataFrame:
         stored = StructType([*self.schema.fields, StructField(self.unit, StringType())])
         if folders:
             reader = self.spark.read.format(self._file_format).schema(stored)
-            rows = reader.option("basePath", self.path).load(list(folders))
+            base = self.path if with_commit or len(folders) > 1 else folders[0]
+            rows = reader.option("basePath", base).load(list(folders))
         else:
             nulls = [f"CAST(NULL AS {field.dataType.simpleString()})" for field in stored]
             rows = self.spark.range(0).selectExpr(nulls).toDF(*stored.names).limit(0)
         return _select(rows, stored.names if with_commit else self.schema.names)
 
 
-class SnapshotTable(Table):
+class _ReplacingTable(Table):
     """Each commit replaces the content as a whole."""
 
-    unit = "snapshot"
-
     def read(self) -> DataFrame:
         newest = next(self._finished(), None)
         if newest is None:
@@ -126,6 +153,55 @@ class SnapshotTable(Table):
         return self._load([newest[1]] if newest else [])
 
 
+class SnapshotTable(_ReplacingTable):
+    """A result whose content always lies in the folder ``snapshot=current``, for any tool to read.
+
+    While the folders are swapped, and after a stop at that moment, ``read`` gives the old content.
+    """
+
+    unit = "snapshot"
+
+    def has(self, number: int) -> bool:
+        return self._number_in(self._folder(number)) == number
+
+    def _folder(self, number: int | None = None) -> str:
+        return join_path(self.path, f"{self.unit}=current")
+
+    @property
+    def _outgoing(self) -> str:
+        return join_path(self.path, _ARCHIVE, "outgoing")
+
+    def _number_in(self, folder: str) -> int | None:
+        stamps = list_names(self.spark, join_path(folder, _STAMP))
+        is_finished = stamps and exists(self.spark, join_path(folder, "_SUCCESS"))
+        return int(stamps[0].partition("-")[0]) if is_finished else None
+
+    def _finished(self, before: int | None = None) -> Iterator[tuple[int, str]]:
+        for folder in (self._folder(), self._outgoing):
+            number = self._number_in(folder)
+            if number is not None and (before is None or number < before):
+                yield number, folder
+
+    def _publish(self, staged: str, number: int) -> None:
+        current, outgoing = self._folder(), self._outgoing
+        if self._number_in(current) is not None:
+            self._retire(outgoing)
+            make_folder(self.spark, join_path(self.path, _ARCHIVE))
+            move(self.spark, current, outgoing)
+        super()._publish(staged, number)
+        self._retire(outgoing)
+
+
+class StateTable(_ReplacingTable):
+    """What a stream carries from batch to batch. The last commit but one stays, for a restart."""
+
+    unit = "state"
+
+    def _publish(self, staged: str, number: int) -> None:
+        super()._publish(staged, number)
+        self.retire([older for older, _ in self._finished(before=number)][1:])
+
+
 class AppendTable(Table):
     """Each commit adds rows."""
 
@@ -133,11 +209,12 @@ class AppendTable(Table):
 
     def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
         """All rows, or those of the given commits."""
-        wanted = None if numbers is None else set(numbers)
-        folders = dict(self._finished(among=wanted))
-        if wanted and wanted != set(folders):
-            raise MissingInputError(f"{self.path} lacks commits {sorted(wanted - set(folders))}")
-        return self._load(list(folders.values()))
+        if numbers is None:
+            return self._load([folder for _, folder in self._finished()])
+        wanted = sorted(set(numbers))
+        if missing := [number for number in wanted if not self.has(number)]:
+            raise MissingInputError(f"{self.path} lacks commits {missing}")
+        return self._load([self._folder(number) for number in wanted])
 
 
 class UpsertTable(Table):
@@ -176,6 +253,11 @@ class UpsertTable(Table):
             newer = self._newest_per_key(newer)
         return self._overlay(older, newer.drop(self.unit)) if changes else older
 
+    def _publish(self, staged: str, number: int) -> None:
+        super()._publish(staged, number)
+        if number % self.fold_every == 1:
+            self.retire([older for older, _ in self._finished(before=number - 1)])
+
     def _newest_per_key(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in self.schema.names if name not in self.key))
         newest = rows.groupBy(self.key).agg(F.max_by(values, self.unit).alias("newest"))
@@ -216,12 +298,15 @@ def read_table(spark: SparkSession, path: str, schema: str, key: Sequence[str] =
     """Read any job's table, or plain Parquet, with a declared schema. Upserts need their key."""
     if not exists(spark, path):
         raise MissingInputError(f"no table at {path}")
-    units = {name.partition("=")[0] for name in list_names(spark, path) if _COMMIT.search(name)}
+    names = list_names(spark, path)
+    units = {name.partition("=")[0] for name in names if "=" in name}
+    if not units and _ARCHIVE in names:
+        units = {SnapshotTable.unit}
     if UpsertTable.unit in units:
         if not key:
             raise ValueError(f"{path} is kept by upserts; name its key")
         return UpsertTable(spark, path, schema, key).read()
-    for kind in (SnapshotTable, AppendTable):
+    for kind in (SnapshotTable, StateTable, AppendTable):
         if kind.unit in units:
             return kind(spark, path, schema).read()
     return spark.read.schema(schema).parquet(str(path))

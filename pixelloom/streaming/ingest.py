@@ -13,7 +13,7 @@ from pixelloom.operators.shards import (
 )
 from pixelloom.schemas import OK, SHARD_FILES
 from pixelloom.sources.shard_files import ShardFolder, stream_shard_files
-from pixelloom.sources.tables import AppendTable, SnapshotTable
+from pixelloom.sources.tables import AppendTable, StateTable
 from pixelloom.streaming.job import StreamJob
 
 STREAMED_EXAMPLES = (
@@ -39,11 +39,11 @@ class ShardIngest(StreamJob):
         self.quarantine = AppendTable(
             self.spark, self.path("quarantine"), "file_name STRING, reason STRING"
         )
-        self.waiting = SnapshotTable(
+        self.waiting = StateTable(
             self.spark, self.path("waiting"), f"{INSPECTED_FILES}, batch BIGINT"
         )
         self.parked = AppendTable(self.spark, self.path("parked"), SHARD_FILES)
-        self.empty_files = SnapshotTable(self.spark, self.path("empty_files"), SHARD_FILES)
+        self.empty_files = StateTable(self.spark, self.path("empty_files"), SHARD_FILES)
 
     def rows(self) -> DataFrame:
         return stream_shard_files(self.spark, self._folder, self._batch_bytes)

@@ -10,7 +10,7 @@ from pixelloom.functions.times import later_by
 from pixelloom.operators.feeds import message_version, usable_labels
 from pixelloom.operators.joins import lookup
 from pixelloom.schemas import DEFAULT_SPEC, EXAMPLE_KEY, ImageSpec
-from pixelloom.sources.tables import AppendTable, SnapshotTable, UpsertTable
+from pixelloom.sources.tables import AppendTable, StateTable, UpsertTable
 from pixelloom.streaming.job import StreamJob
 from pixelloom.streaming.messages import first_deliveries
 
@@ -76,7 +76,7 @@ class OverdueLabels(StreamJob):
         self._images, self._labels = images.drop("image"), labels
         self._patience, self._horizon, self._spec = patience, horizon, spec
         self.alerts = AppendTable(self.spark, self.path("alerts"), ALERTS)
-        self.waiting = SnapshotTable(self.spark, self.path("waiting"), ALERTS)
+        self.waiting = StateTable(self.spark, self.path("waiting"), ALERTS)
 
     def rows(self) -> DataFrame:
         usable_at = F.when(is_known_label(F.col("label"), self._spec), F.col("arrived_at"))

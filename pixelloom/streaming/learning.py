@@ -10,7 +10,7 @@ from pixelloom.operators.dataset import select_split
 from pixelloom.operators.feeds import VERSION_TYPE, message_version, usable_images, usable_labels
 from pixelloom.schemas import DEFAULT_SPEC, TRAIN, ImageSpec
 from pixelloom.sources.models import save_model
-from pixelloom.sources.tables import AppendTable, SnapshotTable
+from pixelloom.sources.tables import AppendTable, StateTable
 from pixelloom.streaming.job import StreamJob
 from pixelloom.training.blocks import Encoding, TrainingSet
 from pixelloom.training.epochs import Learner, Metrics, TrainingSettings, train_together
@@ -47,7 +47,7 @@ class OnlineTraining(StreamJob):
         self._labels = usable_labels(select_split(labels, TRAIN), spec)
         self._first, self._model_file = Learner.start_from(start, settings), model_file
         self.log = TrainingLog(self.spark, self.path("batches"))
-        self.waiting = SnapshotTable(self.spark, self.path("waiting"), WAITING_IMAGES)
+        self.waiting = StateTable(self.spark, self.path("waiting"), WAITING_IMAGES)
         self.learned = AppendTable(self.spark, self.path("learned"), "pos BIGINT, label INT")
 
     def model(self) -> Network:

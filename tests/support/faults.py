@@ -2,7 +2,7 @@
 
 from pathlib import Path
 
-from pixelloom.sources.tables import Table
+from pixelloom.sources.tables import SnapshotTable, Table
 
 
 class Stopped(Exception):
@@ -10,25 +10,26 @@ class Stopped(Exception):
 
 
 def stop_while_writing(monkeypatch, is_victim) -> list[str]:
-    """Stop the first commit for which ``is_victim(path, number)`` holds, just short of its marker.
+    """Stop the first commit for which ``is_victim(path, number)`` holds, once its rows are written.
 
     Gives a list that will hold the path of the stopped table.
     """
-    commit, stopped = Table.commit, []
-
-    def unlucky_commit(table, rows, number=None):
-        number = table.next_number() if number is None else number
-        if stopped or not is_victim(table.path, number):
-            return commit(table, rows, number)
-        stopped.append(table.path)
-        rows.select(table.schema.names).write.option(
-            "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
-        ).parquet(f"{table.path}/{table.unit}={number:010d}-ffffffffffff")
-        raise Stopped(table.path)
-
-    monkeypatch.setattr(Table, "commit", unlucky_commit)
+    stopped = []
+
+    def unlucky(publish):
+        def publish_or_stop(table, staged, number):
+            if stopped or not is_victim(table.path, number):
+                return publish(table, staged, number)
+            stopped.append(table.path)
+            raise Stopped(table.path)
+
+        return publish_or_stop
+
+    for kind in (Table, SnapshotTable):
+        monkeypatch.setattr(kind, "_publish", unlucky(kind._publish))
     return stopped
 
 
 def finished_commits(folder) -> list[Path]:
-    return sorted(marker.parent for marker in Path(folder).rglob("_SUCCESS"))
+    written = (marker.parent for marker in Path(folder).rglob("_SUCCESS"))
+    return sorted(commit for commit in written if not commit.name.startswith("_unfinished"))

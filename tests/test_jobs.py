@@ -21,7 +21,7 @@ from pixelloom.schemas import EXAMPLE_KEY, EXAMPLES
 from pixelloom.sources.examples import read_examples
 from pixelloom.sources.models import load_model, model_version, save_model
 from pixelloom.sources.reports import read_report
-from pixelloom.sources.tables import read_table
+from pixelloom.sources.tables import SnapshotTable, read_table
 from pixelloom.training.epochs import TrainingSettings
 from tests.support import plain
 from tests.support.faults import Stopped, finished_commits, stop_while_writing
@@ -149,7 +149,7 @@ def test_answering_again_doubles_no_result(spark, odd, tmp_path):
     inputs = odd.run_requests, odd.saved_examples, odd.image_models(), odd.class_names
     for _ in range(2):
         prediction.predict_requests(*inputs, tmp_path)
-    results = read_table(spark, tmp_path / "results", "run_id BIGINT, status STRING")
+    results = spark.read.parquet(str(tmp_path / "results"))
     assert results.count() == odd.run_requests.distinct().count()
     assert results.select("status").distinct().count() == 5
 
@@ -167,7 +167,7 @@ def test_a_stopped_backfill_repeats_nothing_and_loses_nothing(odd, odd_dir, tmp_
     assert backfill(networks).run(max_parts=1) == 1
     assert backfill(networks).run() == 0
     assert len(finished_commits(tmp_path / "predictions")) == 4
-    predictions = backfill(networks).predictions.read()
+    predictions = odd.spark.read.parquet(str(tmp_path / "predictions"))
     summary = summarize_predictions(predictions, "model_file", "data_path")
     assert_same_rows(summary, run_sql(odd_dir, prediction_sql.BACKFILL_PREDICTIONS))
 
@@ -181,7 +181,7 @@ def test_a_stopped_merge_keeps_the_table_and_a_second_changes_nothing(odd, tmp_p
     assert ordered(stored) == ordered(odd.examples.distinct())
     merged = ordered(maintenance.upsert_examples(*inputs))
     assert ordered(maintenance.upsert_examples(*inputs)) == merged
-    assert len(finished_commits(tmp_path / "examples")) == 2
+    assert SnapshotTable(odd.spark, tmp_path / "examples", EXAMPLES).last_number() == 1
     bad_labels = read_table(odd.spark, tmp_path / "bad_labels", "status STRING").collect()
     assert sorted(row.status for row in bad_labels) == ["bad_label", "bad_label", "no_label"]
 

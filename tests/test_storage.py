@@ -3,13 +3,14 @@
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from pixelloom import cluster
 from pixelloom.errors import InvalidModelError, MissingInputError
 from pixelloom.network import Network
-from pixelloom.sources import models
+from pixelloom.sources import models, tables
 from pixelloom.sources.folders import exists
 from pixelloom.sources.tables import (
     AppendTable,
@@ -35,10 +36,44 @@ def test_a_stopped_write_leaves_the_earlier_content(spark, tmp_path, monkeypatch
     stop_while_writing(monkeypatch, lambda path, number: True)
     with pytest.raises(Stopped):
         table.commit(spark.range(5))
-    assert ids(table.read()) == [0, 1]
+    assert ids(table.read()) == ids(spark.read.parquet(str(tmp_path))) == [0, 1]
     table.commit(spark.range(7, 9))
     assert ids(read_table(spark, tmp_path, "id BIGINT")) == [7, 8]
-    assert ids(table.read_before(1)) == [0, 1]
+    assert ids(spark.read.parquet(str(tmp_path))) == [7, 8]
+    assert sorted(pq.read_table(tmp_path / "snapshot=current")["id"].to_pylist()) == [7, 8]
+
+
+def test_a_stop_while_the_folders_are_swapped_loses_nothing(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise Stopped("between the two renames")
+
+    save_table(spark.range(2), tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(tables.Table, "_publish", stop)
+        save_table(spark.range(5), tmp_path)
+    assert ids(read_table(spark, tmp_path, "id BIGINT")) == [0, 1]
+    assert ids(save_table(spark.range(7, 9), tmp_path)) == [7, 8]
+    assert SnapshotTable(spark, tmp_path, "id BIGINT").last_number() == 1
+
+
+def test_only_what_this_run_wrote_is_deleted(spark, tmp_path, monkeypatch):
+    (tmp_path / "_notes.txt").write_text("somebody else's")
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "_THIS_RUN", "earlier")
+        save_table(spark.range(2), tmp_path)
+    for start in (10, 20):
+        save_table(spark.range(start, start + 1), tmp_path)
+    archived, current = (ids(spark.read.parquet(str(path))) for path in finished_commits(tmp_path))
+    assert (archived, current, ids(spark.read.parquet(str(tmp_path)))) == ([0, 1], [20], [20])
+    assert (tmp_path / "_notes.txt").read_text() == "somebody else's"
+
+
+def test_stream_state_keeps_what_a_repeated_batch_needs_and_no_more(spark, tmp_path):
+    table = tables.StateTable(spark, tmp_path, "id BIGINT")
+    for number in range(4):
+        table.commit(spark.range(number, number + 1))
+    assert (ids(table.read()), ids(table.read_before(3))) == ([3], [2])
+    assert len(finished_commits(tmp_path)) == 2
 
 
 def test_a_column_cannot_be_named_like_the_commit_folders(spark, tmp_path):
