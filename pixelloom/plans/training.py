@@ -19,7 +19,7 @@ from pixelloom.sources.folders import join_path
 from pixelloom.sources.models import MAX_PARAMETERS, model_folder, model_version, save_model
 from pixelloom.sources.tables import SnapshotTable, save_table, small_table
 from pixelloom.training import full_batch
-from pixelloom.training.blocks import training_images, write_training_images
+from pixelloom.training.blocks import kept_training_images, training_images
 from pixelloom.training.epochs import (
     DEFAULT_SETTINGS,
     Metrics,
@@ -139,11 +139,11 @@ def resume_training(
     """Train with the whole state saved after each epoch, going on from the last finished one.
 
     The laid-out examples are kept beside the state, so every attempt sees the same data and only
-    the first pays for the shuffle. ``stop_after`` ends this attempt after that epoch; the model is
+    the first reads ``examples``. ``stop_after`` ends this attempt after that epoch; the model is
     saved when the last epoch is done. Gives each finished epoch with the metrics after it.
     """
     spark, folder = examples.sparkSession, model_folder(data_path, model_file)
-    data = write_training_images(examples, join_path(folder, "blocks"), spec, settings.n_shards)
+    data = kept_training_images(examples, folder, spec, settings.n_shards)
     log = TrainingLog(spark, join_path(folder, "epochs"))
     finished = log.last_number(before=settings.epochs + 1)
     learner, attempts = log.restore(finished, random_learner(data, settings))

@@ -16,15 +16,16 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelloom.cluster import Shared, temporary_folder
-from pixelloom.errors import NoTrainingDataError
+from pixelloom.errors import InvalidSettingError, NoTrainingDataError
 from pixelloom.functions.matrices import pieces, scaled, to_arrays, to_matrix
 from pixelloom.operators.dataset import select_split, usable_examples
 from pixelloom.schemas import DEFAULT_SPEC, MAX_PIXEL, RAW_PIXELS, TRAIN, ImageSpec, ModelInput
-from pixelloom.sources.tables import SnapshotTable
+from pixelloom.sources.folders import join_path
+from pixelloom.sources.tables import SnapshotTable, small_table
 
 MAX_BLOCK_ROWS = 32_768
 MAX_BLOCK_BYTES = 32 << 20
@@ -34,6 +35,7 @@ MAX_FAN_IN_BYTES = 64 << 20
 
 _ROWS = "key BIGINT, label INT, inputs BINARY"
 _BLOCKS = "shard INT, keys ARRAY<BIGINT>, labels ARRAY<INT>, inputs BINARY, leg INT"
+_LAYOUT = "n_shards INT, n_legs INT, n_rows BIGINT, spec STRING"
 _PARTIALS = "slot INT, origin BIGINT, dtype STRING, vector BINARY"
 
 
@@ -127,6 +129,7 @@ class TrainingSet:
     blocks: DataFrame
     layout: Layout
     encoding: Encoding
+    n_rows: int
 
     @classmethod
     def write(
@@ -138,7 +141,7 @@ class TrainingSet:
         sized_like: DataFrame | None = None,
         n_shards: int | None = None,
     ) -> "TrainingSet":
-        """Lay out the rows in ``folder``, each key once; blocks already there are reused.
+        """Lay out the rows in ``folder``, each key once.
 
         If counting ``rows`` would mean reading their inputs, ``sized_like`` can name a table with
         roughly the same keys, such as the rows before they were filtered.
@@ -160,13 +163,11 @@ class TrainingSet:
             .groupBy("shard", "leg")
             .applyInArrow(_pack_block, _BLOCKS)
         )
-        table = SnapshotTable(
-            rows.sparkSession, folder, _BLOCKS, partition_by=["leg"], maxRecordsPerFile=1
-        )
-        stored = table.commit(blocks, 0)
-        if not stored.select("leg").take(1):
+        stored = _block_table(rows.sparkSession, folder).commit(blocks)
+        n_rows = stored.agg(F.sum(F.array_size("labels"))).first()[0]
+        if not n_rows:
             raise NoTrainingDataError("there is no usable example to train on")
-        return cls(stored, layout, encoding)
+        return cls(stored, layout, encoding, n_rows)
 
     def add_up(
         self,
@@ -203,6 +204,10 @@ class TrainingSet:
         return [_add(rest, slot) for slot in range(pc.count_distinct(rest["slot"]).as_py())]
 
 
+def _block_table(spark: SparkSession, folder: str) -> SnapshotTable:
+    return SnapshotTable(spark, folder, _BLOCKS, partition_by=["leg"], maxRecordsPerFile=1)
+
+
 def _pack_block(rows: pa.Table) -> pa.Table:
     rows = rows.sort_by("key")
     return pa.table(
@@ -254,6 +259,23 @@ def write_training_images(
     return TrainingSet.write(usable, folder, encoding, sized_like=train, n_shards=n_shards)
 
 
+def kept_training_images(
+    examples: DataFrame, folder: str, spec: ImageSpec = DEFAULT_SPEC, n_shards: int | None = None
+) -> TrainingSet:
+    """The same, saved with its layout and row count. Only the first call reads ``examples``."""
+    spark, blocks = examples.sparkSession, join_path(folder, "blocks")
+    layouts = SnapshotTable(spark, join_path(folder, "layout"), _LAYOUT)
+    if not layouts.exists():
+        data = write_training_images(examples, blocks, spec, n_shards)
+        layouts.commit(small_table(spark, [(*data.layout, data.n_rows, repr(spec))], _LAYOUT))
+        return data
+    saved = layouts.read().first()
+    if saved.spec != repr(spec):
+        raise InvalidSettingError(f"the examples in {folder} were laid out for {saved.spec}")
+    layout, encoding = Layout(saved.n_shards, saved.n_legs), Encoding.of_images(spec)
+    return TrainingSet(_block_table(spark, blocks).read(), layout, encoding, saved.n_rows)
+
+
 @contextmanager
 def training_images(
     examples: DataFrame, spec: ImageSpec = DEFAULT_SPEC, n_shards: int | None = None

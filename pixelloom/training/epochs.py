@@ -115,9 +115,9 @@ def random_learner(
 
 
 def _train_on_block(block: Block, task: tuple[Sequence[Learner], int]) -> list[np.ndarray]:
-    """Per learner: its new state and step count, both weighted by its rows, and its tally."""
+    """The block's size, then per learner its tally and its state and steps weighted by its rows."""
     learners, epoch = task
-    results = []
+    results = [np.array([len(block.keys)])]
     for learner in learners:
         network, moments, steps, settings, holdout = learner
         shuffler = np.random.default_rng([settings.seed, epoch, block.number])
@@ -143,16 +143,19 @@ def train_epoch(
     shape = (data.encoding.n_inputs, data.encoding.n_classes)
     if any((each.network.n_inputs, each.network.n_classes) != shape for each in learners):
         raise InvalidModelError(f"the data has {shape[0]} inputs and {shape[1]} classes")
-    learners, tallies = list(learners), np.zeros((len(learners), 3))
+    learners, tallies, n_seen = list(learners), np.zeros((len(learners), 3)), 0
     for leg in range(data.layout.n_legs):
         sums = data.add_up(_train_on_block, (learners, epoch), leg)
-        for place, (state, totals) in enumerate(zip(sums[0::2], sums[1::2])):
+        n_seen += int(sums[0][0]) if sums else 0
+        for place, (state, totals) in enumerate(zip(sums[1::2], sums[2::2])):
             n_rows, steps = totals[0], totals[-1]
             if not np.isfinite(state).all():
                 raise JobFailedError(f"training diverged in epoch {epoch}")
             if n_rows:
                 learners[place] = learners[place].with_state(state / n_rows, int(steps / n_rows))
                 tallies[place] += totals[:-1]
+    if n_seen != data.n_rows:
+        raise JobFailedError(f"epoch {epoch} saw {n_seen} of the {data.n_rows} stored examples")
     if not tallies[:, 0].all():
         raise NoTrainingDataError("every usable example is held out")
     return learners, [Metrics.from_tally(totals) for totals in tallies]

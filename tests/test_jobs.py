@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pixelloom.errors import (
     ImageNumberError,
@@ -22,6 +23,7 @@ from pixelloom.sources.examples import read_examples
 from pixelloom.sources.models import load_model, model_version, save_model
 from pixelloom.sources.reports import read_report
 from pixelloom.sources.tables import SnapshotTable, read_table
+from pixelloom.training import blocks
 from pixelloom.training.epochs import TrainingSettings
 from tests.support import plain
 from tests.support.faults import Stopped, finished_commits, stop_while_writing
@@ -107,6 +109,25 @@ def test_a_half_written_epoch_is_trained_again(spark, odd, tmp_path, monkeypatch
     assert np.array_equal(resumed, whole)
 
 
+def test_a_restart_uses_every_stored_example_whatever_became_of_the_table(
+    spark, sample, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 150)
+    settings, first = replace(QUICK, epochs=2), sample.examples.where("pos % 5 > 0")
+    assert blocks.Layout.plan(950, 784) == (2, 4) and blocks.Layout.plan(4100, 784)[0] == 4
+    training.resume_training(first, tmp_path, "whole", settings)
+    training.resume_training(first, tmp_path, "m", settings, stop_after=1)
+    grown = sample.examples.withColumn("pos", F.explode(F.expr("sequence(9 * pos, 9 * pos + 8)")))
+    unreadable = grown.where(F.raise_error("the table was read again").isNull())
+    training.resume_training(unreadable, tmp_path, "m", settings)
+    resumed, whole = (load_model(spark, tmp_path, name).parameters for name in ("m", "whole"))
+    assert np.array_equal(resumed, whole)
+
+    next((tmp_path / "models" / "m" / "blocks").rglob("*.parquet")).unlink()
+    with pytest.raises(JobFailedError, match="epoch 3 saw"):
+        training.resume_training(first, tmp_path, "m", replace(settings, epochs=3))
+
+
 @pytest.mark.parametrize("search", ["plateau", "tuning"])
 def test_the_saved_model_is_the_best_one(spark, sample, sample_dir, tmp_path, search):
     if search == "plateau":
