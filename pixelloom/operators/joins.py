@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelloom.cluster import materialize
 
 MAX_BROADCAST_ROWS = 500_000
 SALTS = 1024
+# A key filter has at most this many rows of two integers, some 100 MB as a broadcast.
+FILTER_WORDS = 1 << 22
 
 
 def is_small(table: DataFrame) -> bool:
@@ -36,3 +38,48 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str
     asked = materialize(salted.select(*key, "_salt").distinct())
     copies = table.join(broadcast_if_small(asked), key)
     return salted.join(copies, [*key, "_salt"], "left").drop("_salt")
+
+
+class KeyFilter:
+    """A Bloom filter over a table of keys, which divides heavy rows where they lie.
+
+    Each key sets three bits in one 64-bit word, and the words in use are broadcast. So the plan is
+    the same and its size is bounded however many keys there are. More keys only let more other rows
+    match by chance: about 1 in 100 at 20 million keys, and 1 in 3 at 100 million.
+    """
+
+    def __init__(self, keys: DataFrame):
+        hashed = F.xxhash64(*keys.columns)
+        word = F.pmod(hashed, F.lit(FILTER_WORDS))
+        bits = self._bit(hashed, 40).bitwiseOR(self._bit(hashed, 46)).bitwiseOR(
+            self._bit(hashed, 52)
+        )
+        words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        self._words = F.broadcast(materialize(words))
+        self._matches = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+
+    @staticmethod
+    def _bit(hashed: Column, shift: int) -> Column:
+        place = F.shiftrightunsigned(hashed, shift).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """All rows with one of the keys, and a few others."""
+        return rows.join(self._words, self._matches, "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The remaining rows, none of which has one of the keys."""
+        return rows.join(self._words, self._matches, "left_anti")
+
+
+def join_sparse(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """An inner or left join of heavy rows with a narrow table that concerns only some of them.
+
+    Only rows that may match take part in the join. ``table`` is read twice, and its key has the
+    same types as that of ``rows``.
+    """
+    sieve = KeyFilter(table.select(*key))
+    joined = sieve.matching(rows).join(table, list(key), how)
+    if how == "left":
+        return joined.unionByName(sieve.others(rows), allowMissingColumns=True)
+    return joined

@@ -1,7 +1,8 @@
 """Bringing stored examples and predictions up to date with what the feeds delivered.
 
 Merged rows remember the version of the message that set them, and only a newer message changes
-them. So a feed can be applied twice, or in overlapping parts, without harm.
+them. So the feeds can be applied again, whole, whenever they have grown. A label whose example is
+not yet stored takes effect in the first merge that is given both it and the image.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 
 from pixelloom.cluster import materialize
 from pixelloom.operators.dataset import distinct_examples
-from pixelloom.operators.feeds import VERSION_TYPE, is_newer
-from pixelloom.operators.joins import broadcast_if_small
+from pixelloom.operators.feeds import VERSION_TYPE, is_newer, message_version, usable_images
+from pixelloom.operators.joins import join_sparse
 from pixelloom.operators.repeats import without_repeats
 from pixelloom.schemas import DEFAULT_SPEC, EXAMPLE_KEY, EXAMPLES, ImageSpec
 
@@ -61,16 +62,15 @@ def merge_feeds(
 ) -> DataFrame | None:
     """Tracked examples after each one's latest image and label; None if nothing would change.
 
-    An image replaces or inserts its example. A label alone inserts nothing. While the changes are
-    few, the stored images pass through without a shuffle.
+    An image replaces or inserts its example. A label alone inserts nothing. Stored images that
+    do not change pass through without a shuffle.
     """
     images = materialize(images)
     changes = materialize(_plan_changes(tracked, images, labels))
     if changes.isEmpty():
         return None
-    changes = broadcast_if_small(changes)
     staying = (
-        tracked.join(changes, EXAMPLE_KEY, "left")
+        join_sparse(tracked, changes, EXAMPLE_KEY, "left")
         .where(F.col("new_change").isNull())
         .withColumn("label", F.coalesce("new_label", "label"))
         .withColumn("label_version", F.coalesce("new_label_version", "label_version"))
@@ -102,15 +102,20 @@ def label_changes(examples: DataFrame, labels: DataFrame) -> DataFrame:
 
 def apply_label_changes(examples: DataFrame, changes: DataFrame) -> DataFrame:
     """The examples with each change's ``new_label``, and everything else as it was."""
-    new_labels = broadcast_if_small(changes.select(*EXAMPLE_KEY, "new_label"))
-    joined = examples.join(new_labels, EXAMPLE_KEY, "left")
+    joined = join_sparse(examples, changes.select(*EXAMPLE_KEY, "new_label"), EXAMPLE_KEY, "left")
     return joined.withColumn("label", F.coalesce("new_label", "label")).select(examples.columns)
 
 
-def unscored_images(predictions: DataFrame, images: DataFrame) -> DataFrame:
-    """The latest fed images that are newer than what their example was last scored on."""
-    scored = predictions.where(F.col("image_version").isNotNull()).select(
-        *EXAMPLE_KEY, F.col("image_version").alias("scored_version")
-    )
-    joined = images.join(scored, EXAMPLE_KEY, "left")
-    return joined.where(is_newer("image_version", "scored_version")).drop("scored_version")
+def unscored_images(
+    predictions: DataFrame, image_feed: DataFrame, spec: ImageSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """The latest fed images that are newer than what their example was last scored on.
+
+    They are chosen by keys and versions before any image moves. A repeated message stays repeated.
+    """
+    images = usable_images(image_feed, spec).withColumn("image_version", message_version())
+    latest = images.groupBy(EXAMPLE_KEY).agg(F.max("image_version").alias("offered"))
+    scored = predictions.where("image_version IS NOT NULL").select(*EXAMPLE_KEY, "image_version")
+    fresh = latest.join(scored, EXAMPLE_KEY, "left").where(is_newer("offered", "image_version"))
+    chosen = materialize(fresh.select("offered.message_id"))
+    return join_sparse(images, chosen, ["message_id"], "inner")

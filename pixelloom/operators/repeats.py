@@ -2,44 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelloom.cluster import materialize
-from pixelloom.operators.joins import is_small
-
-
-def _with_address(rows: DataFrame) -> DataFrame | None:
-    """Add ``_address``, which tells copies apart; None unless the rows come from Parquet files."""
-    try:
-        origin = rows.metadataColumn("_metadata")
-        address = F.xxhash64(origin["file_path"]).bitwiseXOR(origin["row_index"])
-        return rows.withColumn("_address", address)
-    except AnalysisException:
-        return None
+from pixelloom.operators.joins import KeyFilter
 
 
 def count_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key, with ``n_copies`` telling how many equal rows there were.
 
-    A pass over the keys alone finds the repeated ones and elects one copy of each. While that list
-    is small it is broadcast, and the images stay where they are read. Otherwise the rows are
-    grouped, which still collapses copies within each task before the shuffle.
+    A pass over the keys alone finds the repeated ones. Only rows that may have such a key are
+    grouped, which collapses copies within each task first; all others stay where they are read.
     """
     key, n_copies = list(key), F.count("*").alias("n_copies")
-    addressed = _with_address(rows)
-    if addressed is not None:
-        copies = addressed.groupBy(key).agg(F.min("_address").alias("_elected"), n_copies)
-        repeated = materialize(copies.where(F.col("n_copies") > 1))
-        if is_small(repeated):
-            return (
-                addressed.join(F.broadcast(repeated), key, "left")
-                .where(F.col("_elected").isNull() | (F.col("_elected") == F.col("_address")))
-                .select(*rows.columns, F.coalesce("n_copies", F.lit(1)).alias("n_copies"))
-            )
+    repeated = KeyFilter(rows.groupBy(key).agg(n_copies).where("n_copies > 1").select(key))
     values = [F.first(name).alias(name) for name in rows.columns if name not in key]
-    return rows.groupBy(key).agg(*values, n_copies).select(*rows.columns, "n_copies")
+    grouped = repeated.matching(rows).groupBy(key).agg(*values, n_copies)
+    single = repeated.others(rows).withColumn("n_copies", F.lit(1).cast("bigint"))
+    return single.unionByName(grouped)
 
 
 def without_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -111,8 +111,8 @@ def refresh_predictions(
         stored = score(scorable_examples(examples, spec), network, RAW_PIXELS)
         no_version = F.lit(None).cast(feeds.VERSION_TYPE)
         table.commit(distinct_examples(stored).withColumn("image_version", no_version))
-    fresh = merging.unscored_images(table.read(), feeds.latest_images(image_feed, spec))
-    scored = materialize(score(fresh, network, RAW_PIXELS).select(table.schema.names))
+    fresh = score(merging.unscored_images(table.read(), image_feed, spec), network, RAW_PIXELS)
+    scored = materialize(distinct_examples(fresh.select(table.schema.names)))
     if not scored.isEmpty():
         table.commit(scored)
     return table.read()

@@ -52,6 +52,15 @@ def test_lookup_keeps_every_row_however_it_joins(spark, monkeypatch, limit):
     assert [row.v for row in found] == [14] * 200 + [None, 2, 4, None]
 
 
+def test_a_key_filter_matches_all_its_keys_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 200)
+    rows = spark.range(100_000)
+    sieve = joins.KeyFilter(rows.where("id % 100 = 0"))
+    assert sieve.others(rows).where("id % 100 = 0").isEmpty()
+    n_matching = sieve.matching(rows).count()
+    assert 1000 < n_matching < 3000 and n_matching + sieve.others(rows).count() == 100_000
+
+
 def test_copies_are_counted_alike_in_files_and_in_memory(spark, odd):
     in_memory = spark.createDataFrame(odd.examples.toArrow())
     from_files, from_memory = (

@@ -33,10 +33,6 @@ def details(steps: list[tuple[str, str]], name: str) -> list[str]:
         "confident_mistakes",
         "class_roc_auc",
         "approx_brightness_quantiles",
-        "class_mean_images",
-        "pixel_histogram",
-        "hidden_unit_activity",
-        "loss_gradient",
     ],
 )
 def test_images_are_read_once_meet_python_once_and_never_move(spark, sample_dir, steps, name):
@@ -49,6 +45,24 @@ def test_images_are_read_once_meet_python_once_and_never_move(spark, sample_dir,
         assert not details(plan, slow)
 
 
+@pytest.mark.parametrize(
+    "name", ["class_mean_images", "pixel_histogram", "hidden_unit_activity", "loss_gradient"]
+)
+def test_only_images_that_may_be_repeated_move(spark, sample_dir, steps, name):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = steps(QUERIES[name](session, sample_dir))
+    [moving] = [
+        i for i, step in enumerate(plan) if re.match(r"(?s)Exchange.*first#", "".join(step))
+    ]
+    joins = details(plan[:moving], "BroadcastHashJoin")
+    assert "LeftSemi" in joins[-1] and "_bits" in joins[-1]
+    assert not any(re.search(r"\bpixels#", shuffle) for shuffle in details(plan, "Exchange"))
+    assert len(details(plan, "ArrowEvalPython") + details(plan, "MapInArrow")) == 1
+    for slow in ("BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert not details(plan, slow)
+
+
 @pytest.mark.parametrize(
     "name", ["class_probabilities", "dense_layer", "ensemble_predictions", "score_vectors"]
 )

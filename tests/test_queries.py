@@ -39,6 +39,7 @@ def test_on_empty_tables(spark, empty_dir, name):
 )
 def test_when_nothing_is_small_enough_to_broadcast(spark, odd_dir, monkeypatch, name):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", -1)
+    monkeypatch.setattr(joins, "FILTER_WORDS", 1)
     assert_matches_sql(spark, odd_dir, name)
 
 
