@@ -1,6 +1,7 @@
 """A dense network and the matrix arithmetic that tasks apply to one batch of rows."""
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -9,6 +10,9 @@ import numpy as np
 RELU = "relu"
 LINEAR = "linear"
 
+# As many parameters as fit one broadcast, with room to spare for names and shapes.
+MAX_PARAMETERS = 30_000_000
+
 
 class Layer(NamedTuple):
     """``weights`` has one row per unit and one column per input."""
@@ -64,6 +68,12 @@ class Network(NamedTuple):
             layers.append(Layer(weights, self.parameters[middle:start], activation))
         return layers
 
+    @property
+    def digest(self) -> str:
+        """Changes whenever the network would compute anything else."""
+        shape = repr((self.sizes, self.activations)).encode()
+        return hashlib.sha256(shape + self.parameters.tobytes()).hexdigest()
+
     def with_parameters(self, parameters: np.ndarray) -> "Network":
         return self._replace(parameters=parameters)
 
@@ -98,6 +108,18 @@ class Network(NamedTuple):
         return logits
 
 
+def fitting_groups(sized: Iterable[tuple]) -> Iterator[list]:
+    """Deal pairs of something and its number of parameters into groups that fit a broadcast."""
+    group, total = [], 0
+    for member, size in sized:
+        if group and total + size > MAX_PARAMETERS:
+            yield group
+            group, total = [], 0
+        group.append(member)
+        total += size
+    yield group
+
+
 def log_probabilities(logits: np.ndarray) -> np.ndarray:
     """The logarithm of each row's softmax, finite however large the logits are."""
     shifted = logits - logits.max(axis=1, keepdims=True)

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelloom.functions.images import image_status, is_known_label, label_status, scale_pixels
-from pixelloom.operators.joins import broadcast_if_small
 from pixelloom.operators.repeats import without_repeats
 from pixelloom.schemas import DEFAULT_SPEC, EXAMPLE_KEY, OK, ImageSpec
 
@@ -101,11 +100,11 @@ def attach_labels(images: DataFrame, labels: DataFrame, strict: bool = False) ->
 def decode_labels(rows: DataFrame, class_names: DataFrame, **label_columns: str) -> DataFrame:
     """Add class names, as in ``decode_labels(rows, classes, predicted_name="prediction")``.
 
-    A label that is null or not in the dictionary gets a null name.
+    A label that is null or not in the dictionary gets a null name. Spark broadcasts the dictionary
+    once it has found it small.
     """
-    dictionary = broadcast_if_small(class_names)
     columns = [*rows.columns, *label_columns]
     for name, label in label_columns.items():
-        names = dictionary.select(F.col("label").alias(label), F.col("class_name").alias(name))
+        names = class_names.select(F.col("label").alias(label), F.col("class_name").alias(name))
         rows = rows.join(names, label, "left")
     return rows.select(columns)

@@ -15,6 +15,7 @@ from pixelloom.functions.matrices import matrix_function, pieces, scaled, to_mat
 from pixelloom.network import RELU, Network
 from pixelloom.operators.dataset import clean_examples, distinct_examples, usable_examples
 from pixelloom.operators.profile import class_mean_images
+from pixelloom.operators.scoring import by_model_groups
 from pixelloom.schemas import (
     DEFAULT_SPEC,
     EXAMPLE_KEY,
@@ -70,8 +71,12 @@ def loss_gradient(clean: DataFrame, network: Network) -> DataFrame:
 def hidden_unit_activity(
     clean: DataFrame, networks: Mapping[str, Network], spec: ImageSpec = DEFAULT_SPEC
 ) -> DataFrame:
-    """How often and how strongly every ReLU unit of the models fires, from one pass."""
-    shared, n_pixels = Shared(clean.sparkSession, dict(networks)), spec.n_pixels
+    """How often and how strongly every ReLU unit of the models fires."""
+    return by_model_groups(networks, lambda group: _unit_activity(clean, group, spec.n_pixels))
+
+
+def _unit_activity(clean: DataFrame, networks: dict[str, Network], n_pixels: int) -> DataFrame:
+    shared = Shared(clean.sparkSession, networks)
 
     def watch_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         models, n_rows, seen = shared.get(), 0, {}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pixelloom.functions.logits import accuracy, argmax, cross_entropy, label_rank
 from pixelloom.network import Network
 from pixelloom.operators.dataset import decode_labels, distinct_examples
-from pixelloom.operators.scoring import with_logits_of_each
+from pixelloom.operators.scoring import by_model_groups, with_logits_of_each
 from pixelloom.schemas import EXAMPLE_KEY, RAW_PIXELS
 
 # Scores that agree to this many decimals count as equal wherever they are ranked.
@@ -236,7 +236,11 @@ def accuracy_by_source(scored: DataFrame) -> DataFrame:
 
 
 def evaluate_each(usable: DataFrame, networks: Mapping[str, Network], *by: str) -> DataFrame:
-    """``evaluate`` per ``model_file``, from one pass over usable stored examples."""
+    """``evaluate`` per ``model_file``, from one pass over usable examples per group of models."""
+    return by_model_groups(networks, lambda group: _evaluate_group(usable, group, *by))
+
+
+def _evaluate_group(usable: DataFrame, networks: Mapping[str, Network], *by: str) -> DataFrame:
     results = F.transform(
         "models",
         lambda model: F.struct(

@@ -5,7 +5,8 @@ ordinary column arithmetic, so Spark drops whatever a query does not use. Scorin
 and it works unchanged on streams.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import reduce
 from itertools import accumulate
 
 import numpy as np
@@ -17,7 +18,7 @@ from pixelloom.cluster import Shared
 from pixelloom.errors import InvalidModelError, MissingInputError
 from pixelloom.functions.logits import argmax, confidence, cross_entropy, format_prediction, softmax
 from pixelloom.functions.matrices import map_pieces, matrix_function, to_arrays, to_matrix
-from pixelloom.network import LINEAR, RELU, Layer, Network
+from pixelloom.network import LINEAR, RELU, Layer, Network, fitting_groups
 from pixelloom.operators.dataset import decode_labels, distinct_examples
 from pixelloom.schemas import OK, RAW_PIXELS, ModelInput
 
@@ -44,7 +45,7 @@ def with_logits(
 ) -> DataFrame:
     """Add the network's output. A null input gives null; a malformed one fails the query."""
     shared = Shared(rows.sparkSession, network)
-    logits = matrix_function(source, network.n_inputs, lambda: shared.get().logits)
+    logits = matrix_function(source, network.n_inputs, lambda: shared.cached().logits)
     return rows.withColumn(name, logits)
 
 
@@ -67,6 +68,14 @@ def score_examples(usable: DataFrame, network: Network) -> DataFrame:
     return distinct_examples(with_loss(score(usable, network, RAW_PIXELS)).drop("shape", "pixels"))
 
 
+def by_model_groups(
+    networks: Mapping[str, Network], job: Callable[[dict[str, Network]], DataFrame]
+) -> DataFrame:
+    """The rows that ``job`` gives for each group of models that fits a broadcast; usually one."""
+    sized = (((name, network), len(network.parameters)) for name, network in networks.items())
+    return reduce(DataFrame.union, (job(dict(group)) for group in fitting_groups(sized)))
+
+
 def with_logits_of_each(
     rows: DataFrame, networks: Mapping[str, Network], source: ModelInput
 ) -> DataFrame:
@@ -79,7 +88,7 @@ def with_logits_of_each(
     shared = Shared(rows.sparkSession, list(networks.values()))
 
     def prepare():
-        members = shared.get()
+        members = shared.cached()
         return lambda inputs: np.hstack([network.logits(inputs) for network in members])
 
     counts = [network.n_classes for network in networks.values()]
@@ -96,7 +105,7 @@ def score_with_each(
 ) -> DataFrame:
     """One scored row per input row and model, told apart by ``model_file``."""
     others = [name for name in rows.columns if name != source.column]
-    scored = with_logits_of_each(rows, networks, source)
+    scored = by_model_groups(networks, lambda group: with_logits_of_each(rows, group, source))
     return with_predictions(scored.select(*others, F.inline_outer("models")))
 
 
@@ -108,7 +117,7 @@ def score_with_named(
 
     @F.arrow_udf("array<double>")
     def named_logits(names: pa.Array, inputs: pa.Array) -> pa.Array:
-        by_name, encoded = shared.get(), names.dictionary_encode()
+        by_name, encoded = shared.cached(), names.dictionary_encode()
         places, results = [], []
         for code, name in enumerate(encoded.dictionary.to_pylist()):
             places.append(np.flatnonzero(encoded.indices.to_numpy() == code))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelloom.cluster import run_together
-from pixelloom.network import Network
+from pixelloom.network import MAX_PARAMETERS, Network
 from pixelloom.operators.dataset import select_split, usable_examples
 from pixelloom.operators.metrics import evaluate, evaluate_each
 from pixelloom.operators.scoring import score, with_loss
@@ -16,7 +16,7 @@ from pixelloom.plans.ingest import ingest_images
 from pixelloom.plans.preparation import quarantine_examples, save_test_data
 from pixelloom.schemas import DEFAULT_SPEC, SCALED_FEATURES, TEST, TRAIN, ImageSpec
 from pixelloom.sources.folders import join_path
-from pixelloom.sources.models import MAX_PARAMETERS, model_folder, model_version, save_model
+from pixelloom.sources.models import model_folder, model_version, save_model
 from pixelloom.sources.tables import SnapshotTable, save_table, small_table
 from pixelloom.training import full_batch
 from pixelloom.training.blocks import kept_training_images, training_images

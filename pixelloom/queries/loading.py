@@ -12,7 +12,7 @@ from pixelloom.plans import ingest, maintenance, preparation
 from pixelloom.schemas import EXAMPLE_KEY
 from pixelloom.sources.catalog import Catalog
 from pixelloom.sources.examples import read_examples
-from pixelloom.sources.models import all_models, load_model, save_model, units_table
+from pixelloom.sources.models import load_units, save_units
 from pixelloom.sources.shard_files import write_shard_files
 
 
@@ -61,15 +61,15 @@ def save_test_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def save_and_load_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unit of every model, after each was saved under its own name and restored."""
     data_path = scratch_folder(spark, "save-and-load-models")
-    networks = all_models(Catalog(spark, data_dir).model_weights)
+    catalog = Catalog(spark, data_dir).model_weights
 
     def restored(name: str) -> DataFrame:
-        save_model(spark, networks[name], data_path, name)
-        units = units_table(spark, load_model(spark, data_path, name))
-        return units.withColumn("model_file", F.lit(name))
+        save_units(catalog.where(F.col("model_file") == name), data_path, name)
+        return load_units(spark, data_path, name).withColumn("model_file", F.lit(name))
 
-    tables = run_together(spark, *(partial(restored, name) for name in networks))
-    return reduce(DataFrame.union, tables).select(
+    names = catalog.select("model_file").distinct().collect()
+    tables = run_together(spark, *(partial(restored, name) for [name] in names))
+    return reduce(DataFrame.unionByName, tables, catalog.limit(0)).select(
         "model_file",
         "layer",
         "unit",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pixelloom import schemas
 from pixelloom.network import Network
 from pixelloom.sources.folders import join_path
-from pixelloom.sources.models import all_models, named_models
+from pixelloom.sources.models import ModelShelf, named_models
 from pixelloom.sources.tables import read_table
 
 
@@ -63,6 +63,6 @@ class Catalog:
     def models(self, *names: str) -> dict[str, Network]:
         return named_models(self.model_weights, names)
 
-    def image_models(self, spec: schemas.ImageSpec = schemas.DEFAULT_SPEC) -> dict[str, Network]:
+    def image_models(self, spec: schemas.ImageSpec = schemas.DEFAULT_SPEC) -> ModelShelf:
         """Every saved model that takes images of the given size."""
-        return all_models(self.model_weights, spec.n_pixels)
+        return ModelShelf(self.model_weights, spec.n_pixels)

@@ -1,6 +1,6 @@
 """Models as tables with one row per unit: layer, unit, activation, weights and bias."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -8,16 +8,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelloom.cluster import MAX_SHARED_BYTES
 from pixelloom.errors import InvalidModelError, MissingInputError
 from pixelloom.functions.matrices import to_arrays, to_matrix
-from pixelloom.network import LINEAR, RELU, Layer, Network
+from pixelloom.network import LINEAR, MAX_PARAMETERS, RELU, Layer, Network, fitting_groups
 from pixelloom.schemas import UNITS
 from pixelloom.sources.folders import join_path, safe_name
 from pixelloom.sources.tables import SnapshotTable
 
-MAX_PARAMETERS = MAX_SHARED_BYTES // 8
-
 # Each saved row repeats the layer sizes, so that a missing unit or layer cannot go unnoticed.
 SAVED_UNITS = f"{UNITS}, layer_sizes ARRAY<INT>"
 
@@ -105,10 +102,32 @@ def named_models(model_weights: DataFrame, names: Sequence[str]) -> dict[str, Ne
     return {name: found[name] for name in names}
 
 
-def all_models(model_weights: DataFrame, n_inputs: int | None = None) -> dict[str, Network]:
-    """Every model of such a table by name, or only those of one input width."""
-    found = _assemble_each(model_weights)
-    return {name: model for name, model in found.items() if n_inputs in (None, model.n_inputs)}
+class ModelShelf(Mapping[str, Network]):
+    """The models of such a table that have one input width, by name.
+
+    They are chosen and measured in Spark, and loaded on demand in groups that fit a broadcast. One
+    group is held at a time, so the table may be of any size.
+    """
+
+    def __init__(self, model_weights: DataFrame, n_inputs: int):
+        width = F.max(F.when(F.col("layer") == 1, F.array_size("weights")))
+        measured = model_weights.groupBy("model_file").agg(
+            F.sum(F.array_size("weights") + 1).alias("size"), width.alias("width")
+        )
+        sizes = sorted(measured.where(F.col("width") == n_inputs).drop("width").collect())
+        self._group_of = {name: names for names in fitting_groups(sizes) for name in names}
+        self._model_weights, self._held = model_weights, {}
+
+    def __getitem__(self, name: str) -> Network:
+        if name not in self._held:
+            self._held = named_models(self._model_weights, self._group_of[name])
+        return self._held[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._group_of)
+
+    def __len__(self) -> int:
+        return len(self._group_of)
 
 
 def model_folder(data_path: str, model_file: str) -> str:
@@ -127,6 +146,49 @@ def save_model(spark: SparkSession, network: Network, data_path: str, model_file
     _weights_table(spark, data_path, model_file).commit(units.coalesce(1))
 
 
+def save_units(units: DataFrame, data_path: str, model_file: str) -> None:
+    """``save_model`` for a table of units, whose weights never leave the executors."""
+    sizes = F.lit(_layer_sizes(units, model_file))
+    table = _weights_table(units.sparkSession, data_path, model_file)
+    table.commit(units.withColumn("layer_sizes", sizes))
+
+
+def load_units(spark: SparkSession, data_path: str, model_file: str) -> DataFrame:
+    """A saved model as a table of units, checked in Spark; fails if missing or incomplete."""
+    units = _saved_units(spark, data_path, model_file)
+    sizes = _layer_sizes(units, model_file)
+    _check_sizes(sizes, units.select("layer_sizes").first()[0], model_file)
+    return units.drop("layer_sizes")
+
+
+def _layer_sizes(units: DataFrame, name: str) -> list[int]:
+    """The input width and each layer's size, from one row of counts per layer."""
+    count = F.count("*").cast("int")
+    is_whole = F.array_sort(F.collect_list("unit")) == F.sequence(F.lit(0), count - 1)
+    lengths = F.collect_set(F.coalesce(F.array_size("weights"), F.lit(-1)))
+    layers = sorted(units.groupBy("layer").agg(count, is_whole, lengths).collect())
+    if not layers:
+        raise InvalidModelError(f"model {name!r} is incomplete: it has no layer")
+    sizes = layers[0][-1][:1]
+    for number, n_units, has_each_unit_once, widths in layers:
+        if number != len(sizes) or not has_each_unit_once or widths != sizes[-1:]:
+            raise InvalidModelError(f"model {name!r} is incomplete at layer {len(sizes)}")
+        sizes.append(n_units)
+    return sizes
+
+
+def _saved_units(spark: SparkSession, data_path: str, model_file: str) -> DataFrame:
+    table = _weights_table(spark, data_path, model_file)
+    if not table.exists():
+        raise MissingInputError(f"there is no model named {model_file!r} under {data_path}")
+    return table.read()
+
+
+def _check_sizes(found: Sequence[int], declared: Sequence[int] | None, name: str) -> None:
+    if list(found) != list(declared or ()):
+        raise InvalidModelError(f"model {name!r} is incomplete: saved as {declared}, found {found}")
+
+
 def model_version(spark: SparkSession, data_path: str, model_file: str) -> int | None:
     """A number that grows with every save of the model; None if it was never saved."""
     return _weights_table(spark, data_path, model_file).last_number()
@@ -134,14 +196,7 @@ def model_version(spark: SparkSession, data_path: str, model_file: str) -> int |
 
 def load_model(spark: SparkSession, data_path: str, model_file: str) -> Network:
     """Restore a saved model exactly, or fail if it is missing or incomplete."""
-    table = _weights_table(spark, data_path, model_file)
-    if not table.exists():
-        raise MissingInputError(f"there is no model named {model_file!r} under {data_path}")
-    units = _fetch_units(table.read())
+    units = _fetch_units(_saved_units(spark, data_path, model_file))
     network = _assemble(units, model_file)
-    declared = tuple(units["layer_sizes"][0].as_py() or ())
-    if network.sizes != declared:
-        raise InvalidModelError(
-            f"model {model_file!r} is incomplete: saved as {declared}, found {network.sizes}"
-        )
+    _check_sizes(network.sizes, units["layer_sizes"][0].as_py(), model_file)
     return network

@@ -1,20 +1,22 @@
 """Optimizers whose every step sees all examples, without randomness."""
 
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from pixelloom.errors import InvalidModelError, JobFailedError
+from pixelloom.errors import JobFailedError
 from pixelloom.network import LINEAR, Layer, Network, log_probabilities, tally
 from pixelloom.training.adam import adam_update
 from pixelloom.training.blocks import Block, TrainingSet
 from pixelloom.training.epochs import Metrics
 
-# The Hessian has the square of this many entries.
-MAX_REFIT_PARAMETERS = 4096
-MAX_REFIT_PASSES = 200
-# A Newton step must bring at least this share of the decrease that its slope promises.
+# The Hessian has the square of this many entries; larger layers are refitted without one.
+MAX_NEWTON_PARAMETERS = 4096
+MAX_REFIT_PASSES = 2000
+_REMEMBERED_STEPS = 50
+# A step must bring at least this share of the decrease that its slope promises.
 _SUFFICIENT_DECREASE = 1e-4
 # Smaller probabilities add no curvature worth having, and their squares would be subnormal.
 _NEGLIGIBLE_PROBABILITY = 1e-9
@@ -42,6 +44,18 @@ def full_batch_adam(
         adam_update(network.parameters, moments, gradient / metrics.n, step, learning_rate)
 
 
+def _slope_on_block(block: Block, network: Network) -> list[np.ndarray]:
+    """The tally, and the summed gradient of the last layer."""
+    totals, gradient = np.zeros(3), np.zeros((network.n_classes, network.sizes[-2] + 1))
+    for inputs, labels in block.in_pieces():
+        *_, hidden, logits = inputs, *network.outputs(inputs)
+        errors = np.exp(log_probabilities(logits))
+        errors[np.arange(len(labels)), labels] -= 1
+        totals += tally(logits, labels)
+        gradient += errors.T @ np.column_stack([np.ones(len(labels)), hidden])
+    return [totals, gradient.ravel()]
+
+
 def _curvature_on_block(block: Block, network: Network) -> list[np.ndarray]:
     """The tally, and the summed gradient and Hessian (lower triangle) of the last layer."""
     n_classes, width = network.n_classes, network.sizes[-2] + 1
@@ -64,13 +78,13 @@ def _curvature_on_block(block: Block, network: Network) -> list[np.ndarray]:
 
 
 class Refit(NamedTuple):
-    """A candidate output layer with the value, gradient and Hessian of the objective there."""
+    """A candidate output layer with the value, gradient and Hessian (if any) of the objective."""
 
     network: Network
     coefficients: np.ndarray
     objective: float
     gradient: np.ndarray
-    hessian: np.ndarray
+    hessian: np.ndarray | None
 
 
 def _try_output_layer(
@@ -79,17 +93,34 @@ def _try_output_layer(
     by_unit = coefficients.reshape(network.n_classes, -1)
     last = Layer(by_unit[:, 1:], by_unit[:, 0], LINEAR)
     candidate = Network.from_layers([*network.layers[:-1], last])
-    totals, gradient, triangle = data.add_up(_curvature_on_block, candidate)
-    metrics, size = Metrics.from_tally(totals), len(coefficients)
-    hessian = np.zeros((size, size))
-    hessian[np.tri(size, dtype=bool)] = triangle / metrics.n
-    return Refit(
-        candidate,
-        coefficients,
-        metrics.loss + penalty * float(coefficients @ coefficients),
-        gradient / metrics.n + 2 * penalty * coefficients,
-        hessian + np.tril(hessian, -1).T + 2 * penalty * np.eye(size),
-    )
+    size, hessian = len(coefficients), None
+    if size <= MAX_NEWTON_PARAMETERS:
+        totals, gradient, triangle = data.add_up(_curvature_on_block, candidate)
+        hessian = np.zeros((size, size))
+        hessian[np.tri(size, dtype=bool)] = triangle / totals[0]
+        hessian += np.tril(hessian, -1).T + 2 * penalty * np.eye(size)
+    else:
+        totals, gradient = data.add_up(_slope_on_block, candidate)
+    metrics = Metrics.from_tally(totals)
+    objective = metrics.loss + penalty * float(coefficients @ coefficients)
+    gradient = gradient / metrics.n + 2 * penalty * coefficients
+    return Refit(candidate, coefficients, objective, gradient, hessian)
+
+
+def _direction(at: Refit, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Newton's direction, or that of L-BFGS from recent moves and their changes of the gradient."""
+    if at.hessian is not None:
+        return np.linalg.solve(at.hessian, at.gradient)
+    direction, shares = at.gradient.copy(), []
+    for move, change in reversed(history):
+        shares.append(move @ direction / (move @ change))
+        direction -= shares[-1] * change
+    if history:
+        move, change = history[-1]
+        direction *= move @ change / (change @ change)
+    for (move, change), share in zip(history, reversed(shares)):
+        direction += (share - change @ direction / (move @ change)) * move
+    return direction
 
 
 def refit_output_layer(
@@ -99,12 +130,12 @@ def refit_output_layer(
 
     The problem is convex and small, while a pass over the data is dear, so this is Newton's
     method with step halving: it needs a handful of passes where first-order methods need hundreds.
-    It ends when no partial derivative exceeds ``tolerance``.
+    A layer too wide for a Hessian reaches the same minimum by L-BFGS. It ends when no partial
+    derivative exceeds ``tolerance``.
     """
     last = network.layers[-1]
     start = np.column_stack([last.bias, last.weights]).ravel()
-    if len(start) > MAX_REFIT_PARAMETERS:
-        raise InvalidModelError(f"at most {MAX_REFIT_PARAMETERS} parameters can be refitted")
+    history = deque(maxlen=_REMEMBERED_STEPS)
     best, fraction = _try_output_layer(data, network, start, penalty), 1.0
     if best.objective > np.log(network.n_classes):
         # All zeros do better than this, and saturated logits would show no curvature to follow.
@@ -112,9 +143,10 @@ def refit_output_layer(
     for _ in range(MAX_REFIT_PASSES):
         if np.abs(best.gradient).max() <= tolerance:
             return best
-        step = fraction * np.linalg.solve(best.hessian, best.gradient)
+        step = fraction * _direction(best, history)
         trial = _try_output_layer(data, network, best.coefficients - step, penalty)
         if trial.objective <= best.objective - _SUFFICIENT_DECREASE * (step @ best.gradient):
+            history.append((-step, trial.gradient - best.gradient))
             best, fraction = trial, min(1.0, 2 * fraction)
         else:
             fraction /= 2

@@ -2,7 +2,9 @@
 
 import pytest
 
+from pixelloom import network
 from pixelloom.operators import joins, ordering
+from pixelloom.sources import models
 from tests.support.sql import QUERIES, STATEMENTS, assert_matches_sql
 
 # Streams meet the odd rows in the streaming tests, where they are also stopped and restarted.
@@ -43,6 +45,16 @@ def test_when_nothing_is_small_enough_to_broadcast(spark, odd_dir, monkeypatch,
     assert_matches_sql(spark, odd_dir, name)
 
 
+@pytest.mark.parametrize(
+    "name", ["compare_models", "argmax", "hidden_unit_activity", "predict_requests"]
+)
+def test_when_the_models_do_not_fit_one_broadcast(spark, odd, odd_dir, monkeypatch, name):
+    sizes = [len(model.parameters) for model in odd.image_models().values()]
+    for module in (network, models):
+        monkeypatch.setattr(module, "MAX_PARAMETERS", max(*sizes, sum(sizes) * 2 // 3))
+    assert_matches_sql(spark, odd_dir, name)
+
+
 def test_when_a_folder_is_numbered_in_many_ranges(spark, sample_dir, monkeypatch):
     monkeypatch.setattr(ordering, "WINDOW_BITS", 3)
     assert_matches_sql(spark, sample_dir, "example_at")

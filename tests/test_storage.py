@@ -144,7 +144,7 @@ def test_models_are_measured_before_they_are_loaded(odd, monkeypatch):
     monkeypatch.setattr(models, "MAX_PARAMETERS", 1000)
     assert odd.model("vectors").sizes == (64, 8, 10)
     with pytest.raises(InvalidModelError, match="at most 1000"):
-        odd.image_models()
+        dict(odd.image_models())
 
 
 def test_scratch_space_lies_in_the_checkpoint_folder_and_is_removed(spark):

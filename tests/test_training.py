@@ -146,6 +146,16 @@ def test_the_refit_converges_from_far_away(odd):
     assert np.abs(refit.gradient).max() <= 1e-4
 
 
+def test_a_layer_too_wide_for_a_hessian_is_refitted_too(odd, odd_dir):
+    with training_images(odd.examples) as data:
+        refit = full_batch.refit_output_layer(data, Network.random((784, 512, 10), seed=0))
+    arrays = plain.arrays_of(refit.network)
+    slopes = plain.gradients(arrays, *plain.usable_split(odd_dir, "train")[1:])
+    assert refit.hessian is None
+    for slope, values in zip(slopes[2:], arrays[2:]):
+        assert np.abs(slope + 0.01 * values).max() <= 1e-4
+
+
 def points(spark):
     """Two classes that no straight line separates."""
     xy = np.random.default_rng(0).uniform(-1, 1, (600, 2))
