@@ -25,5 +25,9 @@ class ImageNumberError(PixelloomError):
     """An image number is no integer, or points outside the saved test data."""
 
 
+class StaleOutputError(PixelloomError):
+    """An output that a job would add to was made from another model or other data."""
+
+
 class JobFailedError(PixelloomError):
     """A job ran but could not reach or confirm its result."""

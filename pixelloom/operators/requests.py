@@ -1,27 +1,32 @@
 """Prediction requests in bulk: each names a folder of saved examples, a model and an image.
 
 Both sides are skewed: one folder can hold much of the saved data, and many requests ask for the
-same thing. So folders are numbered range by range, each image is looked at once and where it is
-stored, and the narrow results go back to the requests through a lookup that withstands hot keys.
+same thing. So folders are numbered range by range, each image is scored once by each model that is
+asked about it, and the narrow results go back to the requests through a lookup that withstands hot
+keys.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pixelloom.cluster import materialize, run_together
+from pixelloom.cluster import materialize, run_together, store
 from pixelloom.functions.image_numbers import image_index, is_integer
-from pixelloom.functions.logits import argmax, confidence
 from pixelloom.network import Network
-from pixelloom.operators.joins import is_small, lookup
+from pixelloom.operators.joins import join_sparse, lookup
 from pixelloom.operators.ordering import number_rows
-from pixelloom.operators.scoring import with_logits_of_each
+from pixelloom.operators.scoring import by_model_groups, score_with_named
 from pixelloom.schemas import OK, SAVED_KEY, SCALED_FEATURES
 
 ARGUMENTS = ["data_path", "model_file", "image_number"]
+VERDICTS = (
+    "data_path STRING, image_index BIGINT, model_file STRING, pos BIGINT, label INT,"
+    " prediction INT, confidence DOUBLE"
+)
 _IMAGE = ["data_path", "image_index"]
+_QUESTION = [*_IMAGE, "model_file"]
 
 
 @dataclass(frozen=True)
@@ -33,12 +38,17 @@ class SavedFolders:
     positions: DataFrame
 
     @classmethod
-    def index(cls, saved_examples: DataFrame) -> "SavedFolders":
+    def index(
+        cls,
+        saved_examples: DataFrame,
+        keep: Callable[[DataFrame, str], DataFrame] = lambda rows, name: materialize(rows),
+    ) -> "SavedFolders":
+        """``keep`` stores each of the two tables under its name and reads it back."""
         keys = saved_examples.select(SAVED_KEY)
         sizes, positions = run_together(
             keys.sparkSession,
-            lambda: materialize(keys.groupBy("data_path").agg(F.count("*").alias("folder_size"))),
-            lambda: materialize(number_rows(keys, ["data_path"], "pos", "image_index")),
+            lambda: keep(keys.groupBy("data_path").agg(F.count("*").alias("folder_size")), "sizes"),
+            lambda: keep(number_rows(keys, ["data_path"], "pos", "image_index"), "positions"),
         )
         return cls(saved_examples, sizes, positions)
 
@@ -58,34 +68,21 @@ class SavedFolders:
             .drop("folder_size")
         )
 
-    def needed_by(self, resolved: DataFrame) -> DataFrame:
-        """Saved examples that include all those that the runs point to.
-
-        A few are picked by a broadcast. If there are many, taking every example costs less than
-        shuffling the images in order to pick.
-        """
-        asked = resolved.select(_IMAGE).distinct().join(self.positions, _IMAGE)
-        keys = materialize(asked.select(SAVED_KEY))
-        if is_small(keys):
-            return self.examples.join(F.broadcast(keys), SAVED_KEY, "left_semi")
-        return self.examples
-
-    def facts(self, examples: DataFrame, **values: Column) -> DataFrame:
-        """``pos``, ``label`` and small ``values`` of the examples, by folder and image index."""
-        named = [value.alias(name) for name, value in values.items()]
-        narrow = examples.select(*SAVED_KEY, "label", *named)
-        return materialize(narrow.join(self.positions, SAVED_KEY))
-
-    def verdicts(self, examples: DataFrame, networks: Mapping[str, Network]) -> DataFrame:
-        """The ``facts`` that answer any run: each model's prediction and confidence, in order."""
-        each = F.transform(
-            "models",
-            lambda model: F.struct(
-                argmax(model["logits"]).alias("prediction"),
-                confidence(model["logits"]).alias("confidence"),
-            ),
-        )
-        return self.facts(with_logits_of_each(examples, networks, SCALED_FEATURES), verdicts=each)
+    def fetch(self, wanted: DataFrame) -> DataFrame:
+        """Join the saved example to each row of folder and image index; no other image moves."""
+        located = store(wanted.join(self.positions, _IMAGE), "wanted-images")
+        return join_sparse(self.examples, located, SAVED_KEY, "inner")
+
+    def verdicts(self, asked: DataFrame, networks: Mapping[str, Network]) -> DataFrame:
+        """A row of ``VERDICTS`` for each of the distinct ``questions``, by one forward pass."""
+        images = self.fetch(asked)
+
+        def score_group(group: dict[str, Network]) -> DataFrame:
+            own = images.where(F.col("model_file").isin(list(group)))
+            return score_with_named(own, group, SCALED_FEATURES)
+
+        scored = by_model_groups(networks, score_group)
+        return scored.select(*_QUESTION, "pos", "label", "prediction", "confidence")
 
 
 def distinct_runs(requests: DataFrame, *columns: str) -> DataFrame:
@@ -97,7 +94,9 @@ def fetch_examples(runs: DataFrame, saved_examples: DataFrame, **values: Column)
     """Add ``status``, and for ``ok`` runs the saved row's ``pos``, ``label`` and ``values``."""
     folders = SavedFolders.index(saved_examples)
     resolved = materialize(folders.resolve(runs))
-    facts = folders.facts(folders.needed_by(resolved), **values)
+    named = [value.alias(name) for name, value in values.items()]
+    fetched = folders.fetch(resolved.select(_IMAGE).distinct())
+    facts = materialize(fetched.select(*_IMAGE, "pos", "label", *named))
     return lookup(resolved, facts, _IMAGE, spread_by="run_id")
 
 
@@ -106,29 +105,24 @@ def answer_requests(
 ) -> DataFrame:
     """Add ``status``, and for ``ok`` runs ``pos``, ``label``, ``prediction`` and ``confidence``."""
     folders = SavedFolders.index(saved_examples)
-    resolved = materialize(folders.resolve(runs))
-    verdicts = folders.verdicts(folders.needed_by(resolved), networks)
-    return look_up_answers(resolved, verdicts, list(networks))
+    resolved = materialize(check_models(folders.resolve(runs), list(networks)))
+    return look_up_answers(resolved, materialize(folders.verdicts(questions(resolved), networks)))
 
 
-def look_up_answers(
-    resolved: DataFrame, verdicts: DataFrame, model_files: Sequence[str]
-) -> DataFrame:
-    """Give each run its own model's verdict. Naming no such model outranks any other fault."""
-    place = F.array_position(F.lit(list(model_files)), F.col("model_file")).cast("int") - 1
-    verdict = F.get("verdicts", place)
-    answer = {
-        "pos": F.col("pos"),
-        "label": F.col("label"),
-        "prediction": verdict["prediction"],
-        "confidence": verdict["confidence"],
-    }
-    return (
-        lookup(resolved, verdicts, _IMAGE, spread_by="run_id")
-        .withColumn("status", F.when(place >= 0, F.col("status")).otherwise("no_model"))
-        .withColumns({name: F.when(F.col("status") == OK, part) for name, part in answer.items()})
-        .drop("verdicts")
-    )
+def check_models(resolved: DataFrame, model_files: Sequence[str]) -> DataFrame:
+    """Naming no such model outranks any other fault."""
+    is_known = F.col("model_file").isin(list(model_files))
+    return resolved.withColumn("status", F.when(is_known, F.col("status")).otherwise("no_model"))
+
+
+def questions(resolved: DataFrame) -> DataFrame:
+    """The distinct combinations of image and model that the sound runs ask about."""
+    return resolved.where(F.col("status") == OK).select(_QUESTION).distinct()
+
+
+def look_up_answers(resolved: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Give each sound run the verdict on its question; the others find none."""
+    return lookup(resolved, verdicts, _QUESTION, spread_by="run_id")
 
 
 def experiment_results(answered: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
-from pixelloom.errors import MissingInputError
+from pixelloom.errors import MissingInputError, StaleOutputError
 from pixelloom.sources.folders import exists, hadoop_path, join_path, list_names, make_folder, move
 
 CLEAN = "clean"
@@ -294,6 +294,21 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
+def content_digest(rows: DataFrame) -> str:
+    """Changes with any value of any row, but not with their order. Takes one pass."""
+    count, total = rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()
+    return f"{count} rows hashing to {total}"
+
+
+def pin_origin(spark: SparkSession, output: str, origin: str) -> None:
+    """Note what ``output`` is made from, or fail if it was started from something else."""
+    table = SnapshotTable(spark, join_path(output, "origin"), "origin STRING")
+    if not table.exists():
+        table.commit(small_table(spark, [(origin,)], "origin STRING"))
+    elif table.read().first().origin != origin:
+        raise StaleOutputError(f"{output} was made from other models or data; name a new output")
+
+
 def read_table(spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()) -> DataFrame:
     """Read any job's table, or plain Parquet, with a declared schema. Upserts need their key."""
     if not exists(spark, path):

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelloom.network import Network
+from pixelloom.operators import requests
 from pixelloom.operators.dataset import decode_labels
 from pixelloom.operators.feeds import check_images
-from pixelloom.operators.requests import ARGUMENTS, SavedFolders, look_up_answers
 from pixelloom.operators.scoring import score_checked
 from pixelloom.schemas import DEFAULT_SPEC, IMAGE_FEED, OK, ImageSpec
-from pixelloom.sources.tables import AppendTable
+from pixelloom.sources.tables import AppendTable, SnapshotTable, content_digest, pin_origin
 from pixelloom.streaming.job import StreamJob
 from pixelloom.streaming.messages import first_deliveries
 
@@ -66,33 +66,46 @@ class ImageScoring(StreamJob):
 class RequestAnswering(StreamJob):
     """Appends each run's result to ``answers``, or the reason for none to ``unanswered``.
 
-    Fetching the requested images would mean a scan of the saved data for every batch. Instead all
-    models classify all saved images once, at the start, and a batch only looks its answers up.
+    The index of the saved images and the ``verdicts`` given so far are kept across restarts, so a
+    batch scores only the combinations of image and model that no run has asked about before. A
+    restart with other models, or other saved positions or labels, is refused.
     """
 
     def __init__(
         self,
-        requests: DataFrame,
+        runs: DataFrame,
         saved_examples: DataFrame,
         networks: Mapping[str, Network],
         class_names: DataFrame,
         output: str,
         horizon: timedelta | None = None,
     ):
-        super().__init__(requests.sparkSession, output)
-        self._requests, self._horizon = requests, horizon
-        self._folders = SavedFolders.index(saved_examples)
-        self._verdicts = self._folders.verdicts(saved_examples, networks)
-        self._model_files, self._class_names = list(networks), class_names
+        super().__init__(runs.sparkSession, output)
+        self._runs, self._horizon = runs, horizon
+        self._networks, self._class_names = networks, class_names
+        models = sorted((name, network.digest) for name, network in networks.items())
+        pin_origin(
+            self.spark, output, f"{models} {content_digest(saved_examples.drop('features'))}"
+        )
+        self._folders = requests.SavedFolders.index(saved_examples, self._keep_once)
+        self.verdicts = AppendTable(self.spark, self.path("verdicts"), requests.VERDICTS)
         self.answers = AppendTable(self.spark, self.path("answers"), ANSWERS)
         self.unanswered = AppendTable(self.spark, self.path("unanswered"), UNANSWERED)
 
+    def _keep_once(self, rows: DataFrame, name: str) -> DataFrame:
+        return SnapshotTable(self.spark, self.path(name), rows.schema).commit(rows, 0)
+
     def rows(self) -> DataFrame:
-        runs = self._requests.select("run_id", *ARGUMENTS, "arrived_at")
+        runs = self._runs.select("run_id", *requests.ARGUMENTS, "arrived_at")
         return first_deliveries(runs, "run_id", self._horizon)
 
     def process(self, batch: DataFrame, number: int) -> None:
-        runs = look_up_answers(self._folders.resolve(batch), self._verdicts, self._model_files)
+        resolved = requests.check_models(self._folders.resolve(batch), list(self._networks))
+        asked = requests.questions(resolved)
+        new = asked.join(self.verdicts.read(), asked.columns, "left_anti")
+        if not new.isEmpty():
+            self.verdicts.commit(self._folders.verdicts(new, self._networks), number)
+        runs = requests.look_up_answers(resolved, self.verdicts.read())
         is_ok = F.col("status") == OK
         named = decode_labels(
             runs.where(is_ok), self._class_names, predicted_name="prediction", actual_name="label"

@@ -14,10 +14,11 @@ from pixelloom.errors import (
     MissingInputError,
     NoTrainingDataError,
 )
+from pixelloom.operators import requests
 from pixelloom.operators.metrics import summarize_predictions
 from pixelloom.plans import experiments, maintenance, prediction, preparation, training, workflow
 from pixelloom.plans.backfill import Backfill
-from pixelloom.queries import loading_sql, prediction_sql
+from pixelloom.queries import loading_sql, prediction_sql, shared_sql
 from pixelloom.schemas import EXAMPLE_KEY, EXAMPLES
 from pixelloom.sources.examples import read_examples
 from pixelloom.sources.models import load_model, model_version, save_model
@@ -175,6 +176,21 @@ def test_answering_again_doubles_no_result(spark, odd, tmp_path):
     assert results.select("status").distinct().count() == 5
 
 
+def test_each_image_is_scored_once_by_each_model_that_is_asked_about_it(odd, odd_dir, monkeypatch):
+    score_with_named, passes = requests.score_with_named, []
+
+    def watched(rows, *arguments):
+        passes.extend(rows.select("data_path", "pos", "model_file").collect())
+        return score_with_named(rows, *arguments)
+
+    monkeypatch.setattr(requests, "score_with_named", watched)
+    runs = requests.distinct_runs(odd.run_requests)
+    requests.answer_requests(runs, odd.saved_examples, odd.image_models())
+    sound = f"{shared_sql.RESOLVED_RUNS} WHERE status = 'ok'"
+    asked = run_sql(odd_dir, f"SELECT DISTINCT data_path, pos, model_file FROM {sound}")
+    assert sorted(passes) == sorted(zip(*asked.to_pydict().values()))
+
+
 def test_a_stopped_backfill_repeats_nothing_and_loses_nothing(odd, odd_dir, tmp_path, monkeypatch):
     def backfill(networks):
         return Backfill(odd.saved_examples, networks, tmp_path, files_per_part=2)

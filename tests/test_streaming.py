@@ -8,8 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from pixelloom.errors import StaleOutputError
 from pixelloom.queries import streams, streams_sql
-from pixelloom.schemas import IMAGE_FEED, LABEL_FEED
+from pixelloom.schemas import IMAGE_FEED, LABEL_FEED, RUN_REQUESTS
 from pixelloom.sources.models import load_model
 from pixelloom.sources.tables import small_table
 from pixelloom.streaming import pairing
@@ -20,7 +21,7 @@ from pixelloom.streaming.learning import OnlineTraining
 from pixelloom.streaming.messages import read_feed
 from pixelloom.streaming.monitoring import DailyAccuracy
 from pixelloom.streaming.replay import Replay
-from pixelloom.streaming.scoring import ImageScoring
+from pixelloom.streaming.scoring import ImageScoring, RequestAnswering
 from tests.support import plain
 from tests.support.faults import Stopped, stop_while_writing
 from tests.support.odd_data import START, hours, nested, picture
@@ -150,6 +151,23 @@ def test_order_and_redelivery_do_not_matter(odd, odd_dir, images, labels, tmp_pa
     assert sorted(scoring.quarantine.read().drop("status").collect()) == sorted(unusable.collect())
 
 
+def test_a_restart_answers_known_questions_without_scoring(spark, odd, tmp_path):
+    inbox = Inbox(spark, tmp_path / "requests", RUN_REQUESTS)
+
+    def restart(networks) -> RequestAnswering:
+        inputs = inbox.stream, odd.saved_examples, networks, odd.class_names
+        return RequestAnswering(*inputs, tmp_path / "out")
+
+    for shift in (0, 10**6):
+        inbox.deliver(odd.run_requests.withColumn("run_id", F.col("run_id") + shift))
+        job = restart(odd.image_models())
+        job.catch_up()
+    assert job.verdicts.last_number() == 0
+    assert job.answers.read([0]).count() == job.answers.read([1]).count() > 0
+    with pytest.raises(StaleOutputError):
+        restart(odd.models("deep"))
+
+
 def test_alerts_wait_for_the_label_feed_and_are_not_withdrawn(images, labels, tmp_path):
     job = OverdueLabels(images.stream, labels.stream, tmp_path / "out")
 
