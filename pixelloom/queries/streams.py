@@ -13,7 +13,7 @@ from pixelloom.streaming.ingest import ShardIngest
 from pixelloom.streaming.labels import LatestLabels, OverdueLabels
 from pixelloom.streaming.learning import OnlineTraining
 from pixelloom.streaming.monitoring import DailyAccuracy, DatasetProfile, PredictionMix
-from pixelloom.streaming.pairing import LabelPairing, find_floods
+from pixelloom.streaming.pairing import LabelPairing
 from pixelloom.streaming.replay import Replay
 from pixelloom.streaming.scoring import ImageScoring, RequestAnswering
 
@@ -82,13 +82,8 @@ def stream_latest_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every image and label of one example that came on time and were sent within a day."""
     catalog, replay = Catalog(spark, data_dir), Replay(spark)
-    job = LabelPairing(
-        *_images_and_labels(replay, catalog),
-        scratch_folder(spark, "stream-attach-labels"),
-        replay.punctuality(),
-        image_floods=find_floods(catalog.image_feed),
-        label_floods=find_floods(catalog.label_feed),
-    )
+    output = scratch_folder(spark, "stream-attach-labels")
+    job = LabelPairing(*_images_and_labels(replay, catalog), output)
     replay.play(job)
     return job.pairs.read().withColumn("weighted_sum", pixel_checksum("pixels")).drop("pixels")
 
@@ -120,7 +115,7 @@ def stream_prediction_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog, replay = Catalog(spark, data_dir), Replay(spark)
     images = replay.messages(catalog.image_feed, IMAGE_FEED)
     output = scratch_folder(spark, "stream-prediction-mix")
-    job = PredictionMix(images, catalog.model(SERVING_MODEL), output, replay.punctuality())
+    job = PredictionMix(images, catalog.model(SERVING_MODEL), output)
     replay.play(job)
     return job.windows.read()
 

@@ -1,7 +1,6 @@
 """Reading feeds as streams, and dealing with messages that come twice or late."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from datetime import timedelta
 
 import numpy as np
@@ -9,10 +8,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelloom.functions.times import micros, micros_between
-from pixelloom.schemas import OK
+from pixelloom.functions.times import later_by, micros, micros_between
 from pixelloom.sources.folders import watch_options
 
+MAX_LATENESS = timedelta(hours=48)
+# How far out of ``arrived_at`` order a feed may be for the jobs that rely on that order.
+USUAL_HORIZON = timedelta(hours=24)
+
+# A watermark starts in 1970 and drops what is older, so the clock that it follows is set forward.
+_CLOCK_SHIFT = timedelta(days=2000 * 365)
+
 
 def read_feed(
     spark: SparkSession, folder: str, schema: str, batch_bytes: int | None = None
@@ -56,42 +61,11 @@ def first_deliveries(
     thinned = _thin_repeats(messages, key)
     if horizon is None:
         return thinned.dropDuplicates([key])
-    watched = thinned.withWatermark("arrived_at", _interval(horizon))
-    return watched.dropDuplicates([key, "arrived_at"])
-
-
-@dataclass(frozen=True)
-class Punctuality:
-    """How far a message's ``sent_at`` may lie before and after its ``arrived_at``.
-
-    Feeds come in order of arrival. Within these bounds, a watermark that trails the latest
-    ``sent_at`` by both of them together can never pass a message that is still to come. Messages
-    outside them are set aside by rule, so results do not depend on how a feed is batched.
-    """
-
-    max_lateness: timedelta = timedelta(hours=48)
-    max_clock_lead: timedelta = timedelta(hours=24)
-
-    def _status(self) -> Column:
-        delay = micros_between("sent_at", "arrived_at")
-        return (
-            F.when(delay > micros(self.max_lateness), "late")
-            .when(-delay > micros(self.max_clock_lead), "clock_ahead")
-            .otherwise(OK)
-        )
-
-    def on_time(self, messages: DataFrame) -> DataFrame:
-        return messages.where(self._status() == OK)
-
-    def off_time(self, messages: DataFrame) -> DataFrame:
-        """The other messages, with a ``reason``."""
-        return messages.withColumn("reason", self._status()).where(F.col("reason") != OK)
-
-    def first_deliveries(self, on_time: DataFrame) -> DataFrame:
-        """Each message once, under a watermark on ``sent_at`` that lets later state expire too."""
-        delay = _interval(self.max_lateness + self.max_clock_lead)
-        watched = _thin_repeats(on_time, "message_id").withWatermark("sent_at", delay)
-        return watched.dropDuplicates(["message_id", "sent_at"])
+    clocked = thinned.withColumn("_clock", later_by("arrived_at", _CLOCK_SHIFT))
+    watched = clocked.withWatermark("_clock", _interval(horizon))
+    return watched.dropDuplicates([key, "_clock"]).drop("_clock")
 
 
-DEFAULT_PUNCTUALITY = Punctuality()
+def is_late(max_lateness: timedelta = MAX_LATENESS) -> Column:
+    """Whether a message took too long. That is a rule on its own times, whatever the batching."""
+    return micros_between("sent_at", "arrived_at") > micros(max_lateness)

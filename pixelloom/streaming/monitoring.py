@@ -9,11 +9,11 @@ from pixelloom.functions.times import utc_date
 from pixelloom.network import Network
 from pixelloom.operators.feeds import check_images, message_version, usable_images, usable_labels
 from pixelloom.operators.joins import broadcast_if_small
-from pixelloom.operators.scoring import score
+from pixelloom.operators.scoring import score, score_checked
 from pixelloom.schemas import DEFAULT_SPEC, EXAMPLE_KEY, IMAGE_FEED, OK, RAW_PIXELS, ImageSpec
 from pixelloom.sources.tables import AppendTable, SnapshotTable, UpsertTable
 from pixelloom.streaming.job import StreamJob
-from pixelloom.streaming.messages import DEFAULT_PUNCTUALITY, Punctuality, first_deliveries
+from pixelloom.streaming.messages import MAX_LATENESS, USUAL_HORIZON, first_deliveries, is_late
 
 PROFILE = (
     "split STRING, sent_day DATE, n_messages BIGINT, n_images BIGINT, n_usable BIGINT,"
@@ -70,25 +70,25 @@ class DatasetProfile(StreamJob):
 class PredictionMix(StreamJob):
     """Keeps the predicted classes and their confidence per sliding window in ``windows``.
 
-    A window is written as soon as it has a message and revised until the watermark closes it, so
-    drift shows at once. Messages that are not on time go to ``set_aside``.
+    A window is written as soon as it has a message and revised by later batches, so drift shows at
+    once. The table is all that is remembered of a window, so senders' clocks may say anything. Late
+    messages go to ``set_aside``. The feed comes in order of arrival, give or take ``horizon``.
     """
 
-    output_mode = "update"
-
     def __init__(
         self,
         images: DataFrame,
         network: Network,
         output: str,
-        punctuality: Punctuality = DEFAULT_PUNCTUALITY,
         length: str = "24 hours",
         slide: str = "6 hours",
+        max_lateness: timedelta = MAX_LATENESS,
+        horizon: timedelta | None = USUAL_HORIZON,
         spec: ImageSpec = DEFAULT_SPEC,
     ):
         super().__init__(images.sparkSession, output)
-        self._images, self._network, self._punctuality = images, network, punctuality
-        self._length, self._slide, self._spec = length, slide, spec
+        self._images, self._network, self._horizon = check_images(images, spec), network, horizon
+        self._window, self._is_late = F.window("sent_at", length, slide), is_late(max_lateness)
         self.windows = UpsertTable(
             self.spark, self.path("windows"), WINDOWS, ["window_start", "prediction"]
         )
@@ -97,26 +97,28 @@ class PredictionMix(StreamJob):
         )
 
     def rows(self) -> DataFrame:
-        rules = self._punctuality
-        usable = usable_images(rules.on_time(self._images), self._spec)
-        scored = score(usable, self._network, RAW_PIXELS).select(
-            "message_id", "sent_at", "prediction", "confidence"
-        )
-        windows = (
-            rules.first_deliveries(scored)
-            .groupBy(F.window("sent_at", self._length, self._slide), "prediction")
+        status = F.when(self._is_late, "late").otherwise(F.col("status"))
+        wanted = self._images.withColumn("status", status).where(F.col("status").isin(OK, "late"))
+        scored = score_checked(wanted, self._network).drop("logits", "probability")
+        narrow = scored.withColumn("image", F.when(self._is_late, F.col("image")))
+        return first_deliveries(narrow, horizon=self._horizon)
+
+    def process(self, batch: DataFrame, number: int) -> None:
+        key, count = self.windows.key, F.col("n_images")
+        added = (
+            batch.where(~self._is_late)
+            .groupBy(self._window, "prediction")
             .agg(F.count("*").alias("n_images"), F.avg("confidence").alias("mean_confidence"))
             .withColumn("window_start", F.col("window.start"))
             .drop("window")
         )
-        off_time = first_deliveries(rules.off_time(self._images))
-        return windows.unionByName(off_time, allowMissingColumns=True)
-
-    def process(self, batch: DataFrame, number: int) -> None:
-        is_window = F.col("reason").isNull()
-        self.commit(
-            number, {self.windows: batch.where(is_window), self.set_aside: batch.where(~is_window)}
+        so_far = self.windows.read(before=number, keys=added.select(key)).unionByName(added)
+        mean = F.sum(count * F.col("mean_confidence")) / F.sum(count)
+        windows = so_far.groupBy(key).agg(
+            F.sum(count).alias("n_images"), mean.alias("mean_confidence")
         )
+        late = batch.where(self._is_late).withColumnRenamed("status", "reason")
+        self.commit(number, {self.windows: windows, self.set_aside: late})
 
 
 class DailyAccuracy(StreamJob):

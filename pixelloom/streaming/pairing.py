@@ -1,53 +1,64 @@
 """Joining the stream of images with the stream of labels."""
 
 import math
-from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pixelloom.cluster import materialize
 from pixelloom.functions.times import micros, micros_between
-from pixelloom.operators.feeds import usable_images, usable_labels
-from pixelloom.schemas import DEFAULT_SPEC, EXAMPLE_KEY, IMAGE_FEED, ImageSpec
-from pixelloom.sources.tables import AppendTable
+from pixelloom.operators.feeds import check_images, check_labels
+from pixelloom.operators.joins import KeyFilter, broadcast_if_small
+from pixelloom.schemas import DEFAULT_SPEC, EXAMPLE_KEY, IMAGE_FEED, OK, ImageSpec
+from pixelloom.sources.tables import AppendTable, StateTable, small_table
 from pixelloom.streaming.job import StreamJob
-from pixelloom.streaming.messages import DEFAULT_PUNCTUALITY, Punctuality
+from pixelloom.streaming.messages import MAX_LATENESS, USUAL_HORIZON, first_deliveries, is_late
 
 PAIRS = (
     "image_message_id BIGINT, label_message_id BIGINT, split STRING, pos BIGINT, label INT,"
     " delay_micros BIGINT, pixels ARRAY<SMALLINT>"
 )
-OFF_TIME_MESSAGES = f"feed STRING, {IMAGE_FEED}, label INT, reason STRING"
+LATE_MESSAGES = f"feed STRING, {IMAGE_FEED}, label INT, reason STRING"
 
-# Into how many parts to split the messages of each flooded (split, pos).
-Floods = Mapping[tuple[str, int], int]
+# No task joins more than about this many images, and as many labels, of one example.
+MAX_PART_MESSAGES = 10_000
 
+_HELD = (
+    "feed STRING, message_id BIGINT, split STRING, pos BIGINT, sent_at TIMESTAMP, label INT,"
+    " pixels ARRAY<SMALLINT>"
+)
+_PROGRESS = "batch BIGINT, feed STRING, last_sent BIGINT, last_arrived BIGINT, is_held BOOLEAN"
+_PARTNER = {"image": "label", "label": "image"}
 
-def find_floods(feed: DataFrame, min_messages: int = 10_000, max_parts: int = 256) -> Floods:
-    """The examples with so many of a feed's messages that one state partition should not get all.
-
-    Each holds over ``1 / max_parts`` of the feed, so there are fewer than ``max_parts`` of them.
-    """
-    part_size = max(min_messages, feed.count() / max_parts)
-    flooded = feed.groupBy(EXAMPLE_KEY).count().where(F.col("count") > part_size).collect()
-    return {(split, pos): math.ceil(count / part_size) for split, pos, count in flooded}
 
+def split_floods(messages: DataFrame) -> DataFrame:
+    """Add two salts that divide the pairs of a flooded example into a grid of bounded parts.
 
-def _n_parts(floods: Floods) -> Column:
-    if not floods:
-        return F.lit(1)
-    names = F.lit([f"{split}/{pos}" for split, pos in floods])
-    parts = F.map_from_arrays(names, F.lit(list(floods.values())))
-    return F.coalesce(F.try_element_at(parts, F.concat_ws("/", *EXAMPLE_KEY)), F.lit(1))
+    A message gets one salt for its own feed, and a copy for each salt of the other. An example with
+    few messages has a single part, so nothing of it is copied.
+    """
+    n_parts = {
+        f"{feed}_salt": F.floor(F.count_if(F.col("feed") == feed) / (MAX_PART_MESSAGES + 1)) + 1
+        for feed in _PARTNER
+    }
+    counted = messages.groupBy(EXAMPLE_KEY).agg(*(n.alias(name) for name, n in n_parts.items()))
+    floods = materialize(counted.where(F.greatest(*n_parts) > 1))
+    salted = messages.join(broadcast_if_small(floods), EXAMPLE_KEY, "left").fillna(1, list(n_parts))
+    for feed, name in zip(_PARTNER, n_parts):
+        own = F.array(F.pmod(F.xxhash64("message_id"), F.col(name)))
+        salts = F.when(F.col("feed") == feed, own).otherwise(F.sequence(F.lit(0), F.col(name) - 1))
+        salted = salted.withColumn(name, F.explode(salts))
+    return salted
 
 
 class LabelPairing(StreamJob):
     """Appends to ``pairs`` every image and label of one example that were sent within ``reach``.
 
-    Messages leave the join's state once no partner can come any more. Those that are not on time
-    go to ``set_aside``. A flooded example's messages are salted, and only that example's partners
-    are copied to every salt. The floods must stay the same for the life of a checkpoint.
+    Late messages go to ``set_aside``. The others are written once to ``held``, where later batches
+    find them. A batch is let go once the queue's clock shows that no partner of its messages can
+    come on time any more. A sender's clock may thus be ahead by any amount; that keeps its own
+    batch longer and no other. Feeds come in order of arrival, give or take ``horizon``.
     """
 
     def __init__(
@@ -55,59 +66,79 @@ class LabelPairing(StreamJob):
         images: DataFrame,
         labels: DataFrame,
         output: str,
-        punctuality: Punctuality = DEFAULT_PUNCTUALITY,
-        image_floods: Floods | None = None,
-        label_floods: Floods | None = None,
         reach: timedelta = timedelta(hours=24),
+        max_lateness: timedelta = MAX_LATENESS,
+        horizon: timedelta = USUAL_HORIZON,
         spec: ImageSpec = DEFAULT_SPEC,
     ):
         super().__init__(images.sparkSession, output)
-        self._images, self._labels, self._punctuality = images, labels, punctuality
-        self._floods = {"image": image_floods or {}, "label": label_floods or {}}
-        self._reach, self._spec = reach, spec
+        self._images, self._labels = check_images(images, spec), check_labels(labels, spec)
+        self._reach, self._is_late, self._horizon = reach, is_late(max_lateness), horizon
+        self._patience = micros(reach + max_lateness + horizon)
+        self._progress = StateTable(self.spark, self.path("progress"), _PROGRESS)
+        self.held = AppendTable(self.spark, self.path("held"), _HELD)
         self.pairs = AppendTable(self.spark, self.path("pairs"), PAIRS)
-        self.set_aside = AppendTable(self.spark, self.path("set_aside"), OFF_TIME_MESSAGES)
+        self.set_aside = AppendTable(self.spark, self.path("set_aside"), LATE_MESSAGES)
 
     def rows(self) -> DataFrame:
-        messages = self._images.withColumn("feed", F.lit("images")).unionByName(
-            self._labels.withColumn("feed", F.lit("labels")), allowMissingColumns=True
-        )
-        off_time = self._punctuality.off_time(messages).dropDuplicates(["feed", "message_id"])
-        return self._pairs().unionByName(off_time, allowMissingColumns=True)
+        def once(messages: DataFrame, feed: str) -> DataFrame:
+            wanted = messages.where(self._is_late | (F.col("status") == OK))
+            return first_deliveries(wanted, horizon=self._horizon).withColumn("feed", F.lit(feed))
+
+        images = self._images.withColumn("image", F.when(self._is_late, F.col("image")))
+        labels = once(self._labels, "label")
+        return once(images, "image").unionByName(labels, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, number: int) -> None:
-        paired = F.col("reason").isNull()
-        self.commit(number, {self.pairs: batch.where(paired), self.set_aside: batch.where(~paired)})
-
-    def _join_side(self, usable: DataFrame, own_side: str) -> DataFrame:
-        messages = self._punctuality.first_deliveries(self._punctuality.on_time(usable))
-        for side, floods in self._floods.items():
-            one = F.pmod(F.hash("message_id"), _n_parts(floods))
-            every = F.explode(F.sequence(F.lit(0), _n_parts(floods) - 1))
-            messages = messages.withColumn(f"{side}_salt", one if side == own_side else every)
-        return messages.alias(own_side)
-
-    def _pairs(self) -> DataFrame:
-        images = self._join_side(usable_images(self._images, self._spec), "image")
-        labels = self._join_side(usable_labels(self._labels, self._spec), "label")
-        key = [*EXAMPLE_KEY, "image_salt", "label_salt"]
-        image_sent, label_sent = F.col("image.sent_at"), F.col("label.sent_at")
-        delay = micros_between(image_sent, label_sent)
-        # Spark derives the expiry of state from the interval, but adds its days in the session's
-        # time zone. So the interval has room for a clock change, and microseconds decide.
-        roughly = F.lit(self._reach + timedelta(hours=2))
-        matches = [
-            *(F.col(f"image.{name}") == F.col(f"label.{name}") for name in key),
-            label_sent >= image_sent - roughly,
-            label_sent <= image_sent + roughly,
-            F.abs(delay) <= micros(self._reach),
+        earlier = self._progress.read_before(number).collect()
+        new = batch.where(~self._is_late).select(self.held.schema.names)
+        held = self.held.read(row.batch for row in earlier if row.is_held)
+        self.commit(
+            number,
+            {
+                self.pairs: self._pairs(new, KeyFilter(new.select(EXAMPLE_KEY)).matching(held)),
+                self.held: new,
+                self.set_aside: batch.where(self._is_late).withColumn("reason", F.lit("late")),
+                self._progress: self._progress_after(batch, number, earlier),
+            },
+        )
+        self.held.retire({row.batch for row in earlier if not row.is_held})
+
+    def _progress_after(self, batch: DataFrame, number: int, earlier: list) -> DataFrame:
+        """Per feed, a row for each batch that is held or has just expired, and for its latest."""
+        lasts = [F.max(F.unix_micros(name)) for name in ("sent_at", "arrived_at")]
+        rows = earlier + [
+            (number, *row, True) for row in batch.groupBy("feed").agg(*lasts).collect()
+        ]
+        clocks = dict.fromkeys(_PARTNER, -math.inf)
+        for _, feed, _, arrived, _ in rows:
+            clocks[feed] = max(clocks[feed], arrived)
+        needed = {
+            n for n, feed, sent, *_ in rows if sent + self._patience >= clocks[_PARTNER[feed]]
+        }
+        kept = [
+            (n, feed, sent, arrived, n in needed)
+            for n, feed, sent, arrived, was_held in rows
+            if was_held or arrived == clocks[feed]
         ]
-        return images.join(labels, matches).select(
-            F.col("image.message_id").alias("image_message_id"),
-            F.col("label.message_id").alias("label_message_id"),
-            "image.split",
-            "image.pos",
-            "label.label",
-            delay.alias("delay_micros"),
-            "image.pixels",
+        return small_table(self.spark, kept, _PROGRESS).coalesce(1)
+
+    def _pairs(self, new: DataFrame, held: DataFrame) -> DataFrame:
+        messages = split_floods(
+            new.withColumn("is_new", F.lit(True)).union(held.withColumn("is_new", F.lit(False)))
+        )
+        images, labels = (messages.where(F.col("feed") == feed).alias(feed) for feed in _PARTNER)
+        delay = micros_between("image.sent_at", "label.sent_at")
+        is_new = F.col("image.is_new") | F.col("label.is_new")
+        return (
+            images.join(labels, [*EXAMPLE_KEY, "image_salt", "label_salt"])
+            .where(is_new & (F.abs(delay) <= micros(self._reach)))
+            .select(
+                F.col("image.message_id").alias("image_message_id"),
+                F.col("label.message_id").alias("label_message_id"),
+                *EXAMPLE_KEY,
+                "label.label",
+                delay.alias("delay_micros"),
+                "image.pixels",
+            )
         )

@@ -1,8 +1,8 @@
 """Playing archived feeds to a streaming job, to rebuild its tables or to try out a change."""
 
+import math
 from collections.abc import Callable
 from contextlib import ExitStack
-from datetime import timedelta
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -10,16 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelloom.cluster import run_together, temporary_folder
-from pixelloom.functions.times import micros_between
 from pixelloom.sources.folders import exists, join_path, make_folder, move
 from pixelloom.sources.shard_files import shard_file_name, write_shard_files
 from pixelloom.streaming.job import StreamJob
-from pixelloom.streaming.messages import Punctuality, read_feed
+from pixelloom.streaming.messages import read_feed
 
 # A state partition is worth its fixed cost from the first number of messages on, and should not
 # have to hold more than the second.
 MIN_MESSAGES_PER_PARTITION = 5_000
 MAX_MESSAGES_PER_PARTITION = 5_000_000
+# A delivery is one micro-batch, so a large archive is delivered in more parts than were asked for.
+MAX_MESSAGES_PER_DELIVERY = 50_000_000
 
 _Stage = Callable[[DataFrame, Column, str], None]
 
@@ -62,22 +63,18 @@ class Replay:
         """A folder in which each row of a ``shard_files`` table will appear as a real file."""
         return self._add(archive, _stage_shard_files)
 
-    def punctuality(self) -> Punctuality:
-        """The usual lateness bound, and a clock lead wide enough for every archived message."""
-        leads = self._of_all_feeds(micros_between("arrived_at", "sent_at"))
-        lead = leads.agg(F.max("value")).first()[0] or 0
-        return Punctuality(max_clock_lead=timedelta(microseconds=max(lead, 0)))
-
     def play(self, job: StreamJob) -> None:
         """Deliver everything, letting the job catch up each time; then clear the inboxes away."""
         with self._scratch:
             self._deliver_to(job)
 
     def _deliver_to(self, job: StreamJob) -> None:
-        delivery, n_messages = self._divide_time_line()
+        ends, n_messages = self._divide_time_line(self._n_deliveries)
+        arrival = F.unix_micros("arrived_at")
+        delivery = F.size(F.filter(F.lit(ends).cast("array<bigint>"), lambda end: end < arrival))
         writes = [partial(feed.stage, feed.archive, delivery, feed.staging) for feed in self._feeds]
         run_together(self._spark, *writes)
-        for number in range(self._n_deliveries):
+        for number in range(len(ends) + 1):
             for feed in self._feeds:
                 staged = join_path(feed.staging, f"delivery={number}")
                 if exists(self._spark, staged):
@@ -91,17 +88,19 @@ class Replay:
         self._feeds.append(feed)
         return feed.inbox
 
-    def _of_all_feeds(self, value: Column) -> DataFrame:
-        values = [feed.archive.select(value.alias("value")) for feed in self._feeds]
-        return reduce(DataFrame.union, values)
-
-    def _divide_time_line(self) -> tuple[Column, int]:
-        """Each message's delivery, such that all are about equally large, and the message count."""
-        arrival = F.unix_micros("arrived_at")
-        shares = [(place + 1) / self._n_deliveries for place in range(self._n_deliveries)]
-        arrivals = self._of_all_feeds(arrival)
-        ends, count = arrivals.agg(F.percentile_approx("value", shares), F.count("*")).first()
-        return sum(((arrival > end).cast("int") for end in (ends or [])[:-1]), F.lit(0)), count
+    def _divide_time_line(self, n_parts: int) -> tuple[list[int], int]:
+        """The instants between deliveries of about equal size, and the number of messages."""
+        times = [
+            feed.archive.select(F.unix_micros("arrived_at").alias("at")) for feed in self._feeds
+        ]
+        shares = [(place + 1) / n_parts for place in range(n_parts)]
+        summary = reduce(DataFrame.union, times).agg(
+            F.percentile_approx("at", shares), F.count("*")
+        )
+        ends, count = summary.first()
+        if count > n_parts * MAX_MESSAGES_PER_DELIVERY:
+            return self._divide_time_line(math.ceil(count / MAX_MESSAGES_PER_DELIVERY))
+        return (ends or [])[:-1], count
 
     def _state_partitions(self, n_messages: int) -> int:
         n_cores = self._spark.sparkContext.defaultParallelism

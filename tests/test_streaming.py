@@ -19,7 +19,7 @@ from pixelloom.streaming.job import StreamJob
 from pixelloom.streaming.labels import LatestLabels, OverdueLabels
 from pixelloom.streaming.learning import OnlineTraining
 from pixelloom.streaming.messages import read_feed
-from pixelloom.streaming.monitoring import DailyAccuracy
+from pixelloom.streaming.monitoring import DailyAccuracy, PredictionMix
 from pixelloom.streaming.replay import Replay
 from pixelloom.streaming.scoring import ImageScoring, RequestAnswering
 from tests.support import plain
@@ -191,17 +191,34 @@ def state_rows(job: StreamJob) -> int:
     return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
 
 
-def test_pairing_state_expires_and_off_time_messages_are_set_aside(images, labels, tmp_path):
+def test_pairing_state_expires_although_a_clock_is_years_ahead(images, labels, tmp_path):
     job, sizes = pairing.LabelPairing(images.stream, labels.stream, tmp_path / "out"), []
-    images.deliver([image(90, -49, delay=49), image(90, -49, delay=49), image(91, 25, delay=-25)])
-    for week in range(3):
+    late, ahead, far_ahead = image(90, -49, 49), image(91, 30, -30), image(92, 20_000, -20_000)
+    images.deliver([late, late, ahead, far_ahead])
+    labels.deliver([label(91, 8)])
+    for week in range(4):
         images.deliver([image(week, 168 * week)])
         labels.deliver([label(week, 168 * week + 1)])
         sizes.append(state_rows(job))
-    assert sizes[0] < sizes[1] == sizes[2]
-    assert job.pairs.read().count() == 3
-    set_aside = job.set_aside.read().select("pos", "reason")
-    assert sorted(set_aside.collect()) == [(90, "late"), (91, "clock_ahead")]
+    assert sizes[2] == sizes[3]
+    assert [job.held.has(week) for week in range(4)] == [True, False, True, True]
+    labels.deliver([label(92, 20_001)])
+    job.catch_up()
+    assert sorted(row.pos for row in job.pairs.read().collect()) == [0, 1, 2, 3, 91, 92]
+    assert job.set_aside.read().select("pos", "reason").collect() == [(90, "late")]
+
+
+def test_messages_at_and_before_1970_and_far_ahead_count(odd, images, labels, tmp_path):
+    epoch = -START.timestamp() / 3600
+    pairs = pairing.LabelPairing(images.stream, labels.stream, tmp_path / "pairs")
+    mix = PredictionMix(images.stream, odd.model("current"), tmp_path / "mix")
+    for pos, hour in enumerate([epoch - 7, epoch]):
+        images.deliver([image(pos, hour), image(10 + pos, 50_000, hour - 50_000)])
+        labels.deliver([label(pos, hour)])
+        pairs.catch_up()
+        mix.catch_up()
+    assert pairs.pairs.read().count() == 2
+    assert sum(row.n_images for row in mix.windows.read().select("n_images").collect()) == 16
 
 
 def test_a_horizon_lets_old_ids_be_forgotten(odd, images, tmp_path):
@@ -214,10 +231,17 @@ def test_a_horizon_lets_old_ids_be_forgotten(odd, images, tmp_path):
     assert job.predictions.read().count() == 3
 
 
-def test_flooded_examples_are_found_and_salting_changes_no_pair(spark, odd_dir, monkeypatch):
-    feed = spark.range(90_000).select(F.lit("test"), F.greatest("id", F.lit(29_999)))
-    assert pairing.find_floods(feed.toDF("split", "pos")) == {("test", 29_999): 3}
-    monkeypatch.setattr(streams, "find_floods", partial(pairing.find_floods, min_messages=1))
+def test_a_flood_is_split_by_what_has_arrived(spark):
+    messages = spark.range(90_000).selectExpr(
+        "id AS message_id", "'test' AS split", "greatest(id, 29999) AS pos", "if(id > 0, 'image', 'label') AS feed"
+    )
+    parts = pairing.split_floods(messages).groupBy("pos", "image_salt", "label_salt").count()
+    assert parts.where("pos = 29999").count() == 3
+    assert parts.agg(F.max("count") < 11_000, F.sum("count")).first() == (True, 90_002)
+
+
+def test_splitting_floods_as_they_start_changes_no_pair(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(pairing, "MAX_PART_MESSAGES", 1)
     assert_matches_sql(spark, odd_dir, "stream_attach_labels")
 
 
