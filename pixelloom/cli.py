@@ -4,6 +4,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,7 +46,9 @@ _OPTIONS = {
     "model-file": {"default": "classifier", "help": "name of the model (default: %(default)s)"},
     "image-number": {"help": "index of a test image from 0, or negative from the end"},
     "every": {"help": "keep running with a batch this often, such as '1 minute'"},
-    "batch-bytes": {"type": int, "help": "how much input a micro-batch takes at most"},
+    "batch-bytes": {"type": int, "default": 16 << 30, "help": "most input per micro-batch"},
+    "horizon-hours": {"type": float, "help": "how far out of order feeds are; lets old ids expire"},
+    "flush": {"action": "store_true", "help": "the feeds have ended: alert on all waiting images"},
     "state-partitions": {"type": int, "help": "fixed by a stream's first start"},
     "retrain": {"action": "store_true", "help": "train even if an earlier run finished"},
     "height": {"type": int, "default": DEFAULT_SPEC.height},
@@ -59,7 +62,7 @@ _OPTIONS = {
     "n-shards": {"type": int, "help": "models trained side by side (default: by data size)"},
 }
 _SPEC = "height width classes"
-_ARRIVALS = "shards images labels requests every batch-bytes state-partitions"
+_ARRIVALS = "shards images labels requests every batch-bytes state-partitions horizon-hours flush"
 _TRAINING = (
     f"data-path model-file hidden-units epochs batch-size learning-rate seed n-shards {_SPEC}"
 )
@@ -124,6 +127,12 @@ class Arguments:
     def spec(self) -> ImageSpec:
         return ImageSpec(self.options.height, self.options.width, self.options.classes)
 
+    @property
+    def horizon(self) -> dict[str, timedelta]:
+        """The keyword argument for a stream, unless the job's own default is wanted."""
+        hours = self.options.horizon_hours
+        return {} if hours is None else {"horizon": timedelta(hours=hours)}
+
     @property
     def settings(self) -> TrainingSettings:
         return TrainingSettings(
@@ -190,8 +199,12 @@ def _predict(given: Arguments) -> None:
         prediction.predict_job(given.spark, *asked, given.class_names)
     else:
         prediction.predict_from_catalog(given.catalog, *asked, given.output)
-    for row in read_report(given.spark, given.options.output or asked[0]).take(_SHOWN_ROWS):
+    folder = given.options.output or asked[0]
+    lines = read_report(given.spark, folder).take(_SHOWN_ROWS + 1)
+    for row in lines[:_SHOWN_ROWS]:
         print(row.line)
+    if len(lines) > _SHOWN_ROWS:
+        print(f"These are the first {_SHOWN_ROWS} lines; all are in {folder}/result")
 
 
 def _run(given: Arguments) -> None:
@@ -249,19 +262,22 @@ def _backfill(given: Arguments) -> None:
 
 _STREAMS: dict[str, Callable[[Arguments], StreamJob]] = {
     "ingest": lambda a: ShardIngest(a.spark, a.need("shards"), a.output, a.options.batch_bytes),
-    "score": lambda a: ImageScoring(a.images, a.model, a.class_names, a.output, spec=a.spec),
+    "score": lambda a: ImageScoring(
+        a.images, a.model, a.class_names, a.output, spec=a.spec, **a.horizon
+    ),
     "answer": lambda a: RequestAnswering(
         a.feed("requests", schemas.RUN_REQUESTS),
         a.catalog.saved_examples,
         a.catalog.image_models(a.spec),
         a.class_names,
         a.output,
+        **a.horizon,
     ),
-    "labels": lambda a: LatestLabels(a.labels, a.output, spec=a.spec),
-    "pair": lambda a: LabelPairing(a.images, a.labels, a.output, spec=a.spec),
-    "overdue": lambda a: OverdueLabels(a.images, a.labels, a.output, spec=a.spec),
-    "profile": lambda a: DatasetProfile(a.images, a.output, spec=a.spec),
-    "mix": lambda a: PredictionMix(a.images, a.model, a.output, spec=a.spec),
+    "labels": lambda a: LatestLabels(a.labels, a.output, spec=a.spec, **a.horizon),
+    "pair": lambda a: LabelPairing(a.images, a.labels, a.output, spec=a.spec, **a.horizon),
+    "overdue": lambda a: OverdueLabels(a.images, a.labels, a.output, spec=a.spec, **a.horizon),
+    "profile": lambda a: DatasetProfile(a.images, a.output, spec=a.spec, **a.horizon),
+    "mix": lambda a: PredictionMix(a.images, a.model, a.output, spec=a.spec, **a.horizon),
     "accuracy": lambda a: DailyAccuracy(a.images, a.labels, a.model, a.output, spec=a.spec),
     "learn": lambda a: OnlineTraining(a.images, a.labels, a.model, a.output, "online", spec=a.spec),
 }
@@ -271,6 +287,8 @@ def _stream(given: Arguments) -> None:
     """Run a streaming job from its checkpoint, once or continuously."""
     job = _STREAMS[given.options.name](given)
     job.start(given.options.every, given.options.state_partitions).awaitTermination()
+    if given.options.flush and isinstance(job, OverdueLabels):
+        job.flush()
 
 
 def _query(given: Arguments) -> None:

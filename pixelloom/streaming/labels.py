@@ -58,7 +58,8 @@ class OverdueLabels(StreamJob):
 
     Spark's state knows when each example got its first label and reports that whenever a message
     touches the example. Images without a label sit in ``waiting``. They become overdue when the
-    label feed itself has moved past their due time, so a lagging feed raises no false alert.
+    label feed itself has moved past their due time, so a lagging feed raises no false alert. If
+    labels stop altogether, alerts go out once the image feed is ``grace`` past the due time.
     """
 
     output_mode = "update"
@@ -69,11 +70,12 @@ class OverdueLabels(StreamJob):
         labels: DataFrame,
         output: str,
         patience: timedelta = timedelta(hours=24),
+        grace: timedelta = timedelta(hours=24),
         horizon: timedelta | None = None,
         spec: ImageSpec = DEFAULT_SPEC,
     ):
         super().__init__(images.sparkSession, output)
-        self._images, self._labels = images.drop("image"), labels
+        self._images, self._labels, self._grace = images.drop("image"), labels, grace
         self._patience, self._horizon, self._spec = patience, horizon, spec
         self.alerts = AppendTable(self.spark, self.path("alerts"), ALERTS)
         self.waiting = StateTable(self.spark, self.path("waiting"), ALERTS)
@@ -102,8 +104,9 @@ class OverdueLabels(StreamJob):
         unlabeled = lookup(images, labeled, EXAMPLE_KEY, spread_by="message_id").where(
             F.col("labeled_at").isNull() | (F.col("labeled_at") > F.col("due_at"))
         )
-        label_clock = batch.agg(F.max(F.unix_micros("heard_at"))).first()[0]
-        is_due = F.lit(False) if label_clock is None else F.unix_micros("due_at") < label_clock
+        by_images = later_by("due_at", -self._patience - self._grace)
+        clock = batch.agg(F.max(F.unix_micros(F.greatest("heard_at", by_images)))).first()[0]
+        is_due = F.lit(False) if clock is None else F.unix_micros("due_at") < clock
         self.commit(
             number, {self.alerts: unlabeled.where(is_due), self.waiting: unlabeled.where(~is_due)}
         )

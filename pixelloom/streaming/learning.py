@@ -8,6 +8,7 @@ from pixelloom.errors import NoTrainingDataError
 from pixelloom.network import Network
 from pixelloom.operators.dataset import select_split
 from pixelloom.operators.feeds import VERSION_TYPE, message_version, usable_images, usable_labels
+from pixelloom.operators.joins import join_sparse
 from pixelloom.schemas import DEFAULT_SPEC, TRAIN, ImageSpec
 from pixelloom.sources.models import save_model
 from pixelloom.sources.tables import AppendTable, StateTable
@@ -16,7 +17,8 @@ from pixelloom.training.blocks import Encoding, TrainingSet
 from pixelloom.training.epochs import Learner, Metrics, TrainingSettings, train_together
 from pixelloom.training.state import TrainingLog
 
-WAITING_IMAGES = f"pos BIGINT, version {VERSION_TYPE}, pixels ARRAY<SMALLINT>"
+WAITING_IMAGES = f"pos BIGINT, version {VERSION_TYPE}, batch BIGINT"
+PARKED_IMAGES = f"pos BIGINT, version {VERSION_TYPE}, pixels ARRAY<SMALLINT>"
 # A batch is small and the model is already good, so the steps are gentler than from scratch.
 ONLINE_SETTINGS = TrainingSettings(epochs=2, batch_size=32, learning_rate=0.001)
 
@@ -25,9 +27,10 @@ class OnlineTraining(StreamJob):
     """Learns from each train image as soon as its example has a label.
 
     Spark's state holds each example's latest label and reports it whenever a message touches the
-    example. Images are kept, in ``waiting``, only until then. Each batch's new examples get
-    ``settings.epochs`` passes. The learner is then saved under the batch's number, which is why no
-    batch is learned twice, and published as ``model_file`` under ``output``.
+    example. An image that comes first is written once to ``parked`` and named in ``waiting``. Each
+    batch's new examples get ``settings.epochs`` passes. The learner is then saved under the batch's
+    number, which is why no batch is learned twice, and published as ``model_file`` under
+    ``output``.
     """
 
     output_mode = "update"
@@ -48,6 +51,7 @@ class OnlineTraining(StreamJob):
         self._first, self._model_file = Learner.start_from(start, settings), model_file
         self.log = TrainingLog(self.spark, self.path("batches"))
         self.waiting = StateTable(self.spark, self.path("waiting"), WAITING_IMAGES)
+        self.parked = AppendTable(self.spark, self.path("parked"), PARKED_IMAGES)
         self.learned = AppendTable(self.spark, self.path("learned"), "pos BIGINT, label INT")
 
     def model(self) -> Network:
@@ -66,17 +70,26 @@ class OnlineTraining(StreamJob):
         return images.unionByName(latest_labels, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, number: int) -> None:
+        images = batch.where(F.col("version").isNotNull()).select(self.parked.schema.names)
         examples = (
-            batch.where(F.col("version").isNotNull())
-            .drop("label")
-            .unionByName(self.waiting.read_before(number))
+            images.select("pos", "version", F.lit(number).cast("bigint").alias("batch"))
+            .union(self.waiting.read_before(number))
             .groupBy("pos")
-            .agg(F.max("version").alias("version"), F.max_by("pixels", "version").alias("pixels"))
+            .agg(F.max(F.struct("version", (-F.col("batch")).alias("age"))).alias("latest"))
+            .select("pos", "latest.version", (-F.col("latest.age")).alias("batch"))
             .join(batch.where(F.col("label").isNotNull()).select("pos", "label"), "pos", "left")
             .persist()
         )
-        ready = examples.where(F.col("label").isNotNull())
-        outputs = {self.learned: ready, self.waiting: examples.where(F.col("label").isNull())}
+        is_new, key = F.col("batch") == number, ["pos", "version"]
+        labeled, waiting = examples.where("label IS NOT NULL"), examples.where("label IS NULL")
+        earlier = labeled.where(~is_new).select("batch").distinct().collect()
+        at_hand = images.union(self.parked.read(row.batch for row in earlier))
+        ready = join_sparse(at_hand, labeled, key, "inner")
+        outputs = {
+            self.learned: labeled,
+            self.waiting: waiting,
+            self.parked: images.join(waiting.where(is_new), key, "left_semi"),
+        }
         try:
             run_together(
                 self.spark, lambda: self.commit(number, outputs), lambda: self._learn(ready, number)

@@ -71,7 +71,12 @@ def test_streaming_commands_catch_up_and_stop(run, odd_dir, tmp_path, name):
     feeds = {"images": "image_feed", "labels": "label_feed", "requests": "run_requests"}
     inputs = {option: f"{odd_dir}/{table}.parquet" for option, table in feeds.items()}
     inputs |= {"shards": tmp_path / "shards", "data": odd_dir, "model_file": "current"}
-    run(f"stream {name}", output=tmp_path / "out", state_partitions=2, **inputs)
+    run(
+        f"stream {name} --flush --horizon-hours=1",
+        output=tmp_path / "out",
+        state_partitions=2,
+        **inputs,
+    )
     assert finished_commits(tmp_path / "out")
 
 

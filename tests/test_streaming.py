@@ -132,6 +132,8 @@ def test_an_image_waits_for_its_label_before_it_is_learned(odd, images, labels,
     job.catch_up()
     assert sorted(row.pos for row in job.learned.read().collect()) == [1, 3]
     assert [row.pos for row in job.waiting.read().collect()] == [2]
+    assert sorted(row.pos for row in job.parked.read().collect()) == [1, 2]
+    assert [row.n_train for row in job.log.progress().orderBy("number").collect()] == [0, 2]
 
 
 def test_order_and_redelivery_do_not_matter(odd, odd_dir, images, labels, tmp_path):
@@ -169,7 +171,7 @@ def test_a_restart_answers_known_questions_without_scoring(spark, odd, tmp_path)
 
 
 def test_alerts_wait_for_the_label_feed_and_are_not_withdrawn(images, labels, tmp_path):
-    job = OverdueLabels(images.stream, labels.stream, tmp_path / "out")
+    job = OverdueLabels(images.stream, labels.stream, tmp_path / "out", grace=hours(100))
 
     def alerts() -> list[int]:
         job.catch_up()
@@ -185,6 +187,13 @@ def test_alerts_wait_for_the_label_feed_and_are_not_withdrawn(images, labels, tm
     assert alerts() == [2, 3]
 
 
+def test_alerts_go_out_when_labels_stop_altogether(images, labels, tmp_path):
+    job = OverdueLabels(images.stream, labels.stream, tmp_path / "out")
+    images.deliver([image(1, 0), image(2, 2), image(3, 49)])
+    job.catch_up()
+    assert [row.pos for row in job.alerts.read().collect()] == [1]
+
+
 def state_rows(job: StreamJob) -> int:
     query = job.start()
     query.awaitTermination()
