@@ -1,11 +1,13 @@
 """Scoring all saved test data with all models, in parts that a restart does not repeat."""
 
+import math
 from collections.abc import Mapping
 from itertools import batched, product
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from pixelloom.cluster import materialize
 from pixelloom.errors import InvalidModelError
 from pixelloom.network import Network
 from pixelloom.operators.scoring import score_with_each
@@ -25,7 +27,7 @@ class Backfill:
 
     The first run divides the work into parts, each a range of input files and some models, and
     saves that plan. Part ``n`` is commit ``n`` of the predictions table, so the finished commits
-    are the record of finished work, and what a stopped run left half written is never read.
+    are the record of finished work, and what a stopped run left half written stays hidden.
     """
 
     def __init__(
@@ -62,8 +64,13 @@ class Backfill:
         return parts
 
     def _divide_work(self) -> DataFrame:
-        files = sorted(row[0] for row in self._saved.select(_FILE).distinct().collect())
-        ranges = [(group[0], group[-1]) for group in batched(files, self._files_per_part)]
+        files = materialize(self._saved.select(F.col(_FILE).alias("file")).distinct())
+        n_ranges = max(1, math.ceil(files.count() / self._files_per_part))
+        dealt = files.repartitionByRange(n_ranges, "file").withColumn(
+            "range", F.spark_partition_id()
+        )
+        ends = dealt.groupBy("range").agg(F.min("file"), F.max("file")).drop("range")
+        ranges = sorted(ends.collect())
         parts = product(ranges, batched(self._networks, self._models_per_part))
         rows = [(number, *ends, models) for number, (ends, models) in enumerate(parts)]
         return small_table(self._saved.sparkSession, rows, _PLAN).coalesce(1)

@@ -8,7 +8,7 @@ from pixelloom.operators.ordering import running_offsets
 from pixelloom.operators.shards import decode_shards, inspect_files, loadable_shards, pair_files
 from pixelloom.schemas import OK
 from pixelloom.sources.folders import join_path
-from pixelloom.sources.shard_files import ShardFolder
+from pixelloom.sources.shard_files import empty_shard_files, read_shard_files
 from pixelloom.sources.tables import save_table
 
 
@@ -32,9 +32,8 @@ def ingest_images(spark: SparkSession, input_folder: str, output: str) -> DataFr
     It comes from the counts in the headers, so the images themselves are never sorted. The files
     of rejected shards are listed with their reasons in ``output/quarantined_files``.
     """
-    folder = ShardFolder(spark, input_folder)
-    files = folder.files()
-    checked = materialize(pair_files(inspect_files(files.union(folder.empty_files()))))
+    files, empty = read_shard_files(spark, input_folder), empty_shard_files(spark, input_folder)
+    checked = materialize(pair_files(inspect_files(files.union(empty))))
     shards = running_offsets(
         loadable_shards(checked), ["split"], "shard", F.col("declared_count"), "first_pos"
     )

@@ -7,18 +7,20 @@ underscore. Without that stamp, a file's modification time counts as its arrival
 import posixpath
 import uuid
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+import pyarrow.compute as pc
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelloom.errors import MissingInputError
-from pixelloom.schemas import SHARD_FILES
 from pixelloom.sources.folders import exists, make_folder, small_files_session, watch_options
-from pixelloom.sources.tables import small_table
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+# Paths that Spark does not read either.
+_HIDDEN = r"(^|/)[._]|\._COPYING_$"
 _STAMP = r"^(-?\d+)_"
 _NAME = r"^([a-z]+)-(-?\d+)-(images|labels)\.idx(?:\.gz)?$"
 # Unsharded IDX data sets are customarily published as four files, where "t10k" is the test split.
@@ -42,29 +44,50 @@ def _describe(files: DataFrame, stored_name: str = "_metadata.file_name") -> Dat
     )
 
 
-class ShardFolder:
-    """The files that lie below a folder right now, as rows of the ``shard_files`` table."""
+def read_shard_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files with content below a folder, as rows of the ``shard_files`` table."""
+    if not exists(spark, folder):
+        raise MissingInputError(f"there is no folder {folder}")
+    reader = small_files_session(spark).read.format("binaryFile")
+    return _describe(reader.option("recursiveFileLookup", True).load(str(folder)))
 
-    def __init__(self, spark: SparkSession, folder: str):
-        if not exists(spark, folder):
-            raise MissingInputError(f"there is no folder {folder}")
-        self._spark = spark
-        reader = small_files_session(spark).read.format("binaryFile")
-        self._files = reader.option("recursiveFileLookup", True).load(str(folder))
 
-    def files(self) -> DataFrame:
-        """The files that have content. Spark's file sources leave out all others unannounced."""
-        return _describe(self._files)
+def _arrow_uri(spark: SparkSession, folder: str) -> str:
+    return make_folder(spark, folder).replace("s3a://", "s3://", 1)
 
-    def empty_files(self) -> DataFrame:
-        """The files without a single byte, with null content: listed by Spark, but not read."""
-        spark, listed = self._spark, self._files.inputFiles()
-        if len(listed) == self._files.count():
-            return small_table(spark, [], SHARD_FILES)
-        names = [(posixpath.basename(uri), None, None) for uri in listed]
-        every = small_table(spark, names, "name STRING, content BINARY, modificationTime TIMESTAMP")
-        read = self._files.select(F.col("_metadata.file_name").alias("name"))
-        return _describe(every.join(read, "name", "left_anti"), "name")
+
+def empty_shard_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files without a single byte, which Spark's file sources leave out, with null content.
+
+    Executors list the folder and then its subfolders side by side, and hand on only empty files.
+    """
+    uri = _arrow_uri(spark, folder)
+
+    def search(recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(uri)
+        for batch in batches:
+            yield batch.filter(pc.invert(batch["is_folder"]))
+            for below in batch["path"].filter(batch["is_folder"]).to_pylist():
+                selector = FileSelector(posixpath.join(root, below), recursive=recursive)
+                found = [
+                    {"path": posixpath.relpath(entry.path, root), "is_folder": not entry.is_file}
+                    for entry in file_system.get_file_info(selector)
+                    if not entry.size
+                ]
+                yield pa.RecordBatch.from_pylist(found, batch.schema)
+
+    entries = spark.range(0, 1, 1, 1).selectExpr("'' AS path", "true AS is_folder")
+    schema, n_tasks = "path STRING, is_folder BOOLEAN", spark.sparkContext.defaultParallelism
+    top = entries.mapInArrow(partial(search, False), schema).repartition(n_tasks)
+    empty = top.mapInArrow(partial(search, True), schema).where(
+        ~F.col("is_folder") & ~F.col("path").rlike(_HIDDEN)
+    )
+    named = empty.selectExpr(
+        "substring_index(path, '/', -1) AS name",
+        "CAST(NULL AS BINARY) AS content",
+        "CAST(NULL AS TIMESTAMP) AS modificationTime",
+    )
+    return _describe(named, "name")
 
 
 def stream_shard_files(
@@ -95,7 +118,7 @@ def write_shard_files(files: DataFrame, folder: str, name: Column | None = None)
     Each file gets its name only once it is complete, so retried tasks and readers never meet half
     a file.
     """
-    uri = make_folder(files.sparkSession, folder).replace("s3a://", "s3://", 1)
+    uri = _arrow_uri(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)

@@ -12,7 +12,7 @@ from pixelloom.operators.shards import (
     pair_files,
 )
 from pixelloom.schemas import OK, SHARD_FILES
-from pixelloom.sources.shard_files import ShardFolder, stream_shard_files
+from pixelloom.sources.shard_files import empty_shard_files, stream_shard_files
 from pixelloom.sources.tables import AppendTable, StateTable
 from pixelloom.streaming.job import StreamJob
 
@@ -59,7 +59,7 @@ class ShardIngest(StreamJob):
 
     def _new_empty_files(self, number: int) -> DataFrame:
         """The stream skips empty files. Noting them gives a repeated batch the same ones again."""
-        noted = self.empty_files.commit(ShardFolder(self.spark, self._folder).empty_files(), number)
+        noted = self.empty_files.commit(empty_shard_files(self.spark, self._folder), number)
         return noted.join(self.empty_files.read_before(number), "file_name", "left_anti")
 
     def _settle(self, batch: DataFrame, known: DataFrame, number: int) -> None:
