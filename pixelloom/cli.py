@@ -149,7 +149,9 @@ def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=80)
 
 
-def _print_summary(summary: training.Summary) -> None:
+def _print_summary(given: Arguments, summary: training.Summary) -> None:
+    for row in sorted(training.read_learning_curve(given.spark, *given.model_location).collect()):
+        print(f"Epoch {row.epoch}: loss {row.loss:.4f}, accuracy {row.accuracy:.4f}")
     print(f"Trained on {summary.n_train} examples and tested on {summary.n_test}")
     print(f"Test loss: {summary.test_loss}")
     print(f"Test accuracy: {summary.test_accuracy}")
@@ -183,7 +185,7 @@ def _train(given: Arguments) -> None:
         result = training.train_job(given.examples, *how)
     else:
         result = training.train_from_shard_files(given.spark, given.options.shards, *how)
-    _print_summary(result.summary)
+    _print_summary(given, result.summary)
 
 
 def _resume(given: Arguments) -> None:
@@ -218,7 +220,7 @@ def _run(given: Arguments) -> None:
         given.spec,
         given.options.retrain,
     )
-    _print_summary(result.summary)
+    _print_summary(given, result.summary)
     print(result.line)
 
 

@@ -11,7 +11,7 @@ from pixelloom.operators.repeats import without_repeats
 from pixelloom.operators.scoring import score
 from pixelloom.schemas import DEFAULT_SPEC, EXAMPLE_KEY, EXAMPLES, OK, RAW_PIXELS, ImageSpec
 from pixelloom.sources.folders import join_path
-from pixelloom.sources.tables import AppendTable, SnapshotTable, UpsertTable, save_table
+from pixelloom.sources.tables import AppendTable, SnapshotTable, UpsertTable, pin_origin, save_table
 
 LABEL_CHANGES = (
     "split STRING, pos BIGINT, old_label INT, new_label INT, old_name STRING, new_name STRING,"
@@ -101,9 +101,10 @@ def refresh_predictions(
     """Keep ``output/predictions`` current and return it.
 
     The first run scores the stored examples. After that only fed images that are newer than what
-    their example was scored on go through the model, and only their rows are written. So a new
-    model needs a new ``output``.
+    their example was scored on go through the model, and only their rows are written. So another
+    model needs a new ``output``, and is refused for this one.
     """
+    pin_origin(examples.sparkSession, output, f"{spec} {network.digest}")
     table = UpsertTable(
         examples.sparkSession, join_path(output, "predictions"), PREDICTIONS, EXAMPLE_KEY
     )

@@ -31,7 +31,11 @@ from pixelloom.training.epochs import (
 )
 from pixelloom.training.state import TrainingLog
 
-_SUMMARY = "n_train BIGINT, n_test BIGINT, test_loss DOUBLE, test_accuracy DOUBLE, settings STRING"
+_SUMMARY = (
+    "n_train BIGINT, n_test BIGINT, test_loss DOUBLE, test_accuracy DOUBLE, settings STRING,"
+    " origin STRING"
+)
+_EPOCHS = "epoch INT, n_train BIGINT, loss DOUBLE, accuracy DOUBLE, n_shards INT"
 _CURVE = "n_updates INT, split STRING, loss DOUBLE, accuracy DOUBLE"
 
 
@@ -43,6 +47,8 @@ class Summary(NamedTuple):
     test_loss: float | None
     test_accuracy: float | None
     settings: str
+    # What the caller said that the examples were, if anything.
+    origin: str | None
 
 
 class TrainingResult(NamedTuple):
@@ -64,6 +70,16 @@ def read_summary(spark: SparkSession, data_path: str, model_file: str) -> Summar
     return Summary(*table.read().first())
 
 
+def _curves(spark: SparkSession, data_path: str, model_file: str) -> SnapshotTable:
+    path = join_path(model_folder(data_path, model_file), "learning_curve")
+    return SnapshotTable(spark, path, _EPOCHS)
+
+
+def read_learning_curve(spark: SparkSession, data_path: str, model_file: str) -> DataFrame:
+    """Loss and accuracy in each epoch of a saved model, and how many shards were averaged."""
+    return _curves(spark, data_path, model_file).read()
+
+
 def fit_classifier(
     examples: DataFrame,
     data_path: str,
@@ -74,11 +90,19 @@ def fit_classifier(
 ) -> tuple[Network, list[Metrics]]:
     """Train on the usable train examples and save the model; gives it and its metrics by epoch.
 
-    With ``start``, training continues from that network's weights instead of random ones.
+    The learning curve is saved beside the model. With ``start``, training continues from that
+    network's weights instead of random ones.
     """
     with training_images(examples, spec, settings.n_shards) as data:
         network, history = fit(data, settings, start)
-    save_model(examples.sparkSession, network, data_path, model_file)
+    spark = examples.sparkSession
+    epochs = [(n, *metrics, data.layout.n_shards) for n, metrics in enumerate(history, start=1)]
+    curve = small_table(spark, epochs, _EPOCHS).coalesce(1)
+    run_together(
+        spark,
+        lambda: save_model(spark, network, data_path, model_file),
+        lambda: _curves(spark, data_path, model_file).commit(curve),
+    )
     return network, history
 
 
@@ -88,6 +112,7 @@ def train_job(
     model_file: str,
     settings: TrainingSettings = DEFAULT_SETTINGS,
     spec: ImageSpec = DEFAULT_SPEC,
+    origin: str | None = None,
 ) -> TrainingResult:
     """Train, evaluate on the test split, and save all that prediction needs under ``data_path``.
 
@@ -106,7 +131,8 @@ def train_job(
         join_path(model_folder(data_path, model_file), "test_predictions"),
     )
     test = evaluate(predictions).first()
-    summary = Summary(history[-1].n, test.n_examples, test.loss, test.accuracy, repr(settings))
+    figures = history[-1].n, test.n_examples, test.loss, test.accuracy
+    summary = Summary(*figures, repr(settings), origin)
     _summaries(spark, data_path, model_file).commit(
         small_table(spark, [summary], _SUMMARY), model_version(spark, data_path, model_file)
     )

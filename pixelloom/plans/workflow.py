@@ -4,11 +4,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from pixelloom.errors import MissingInputError
 from pixelloom.functions.image_numbers import parse_image_number
+from pixelloom.operators.dataset import usable_examples
 from pixelloom.plans.prediction import predict_job
 from pixelloom.plans.training import Summary, read_summary, train_job
-from pixelloom.schemas import DEFAULT_SPEC, ImageSpec
+from pixelloom.schemas import DEFAULT_SPEC, EXAMPLE_KEY, TEST, ImageSpec
 from pixelloom.sources.reports import read_report
+from pixelloom.sources.tables import content_digest
 from pixelloom.training.epochs import DEFAULT_SETTINGS, TrainingSettings
 
 
@@ -33,12 +36,16 @@ def train_and_report(
     """Train and save, reload and classify one test image, then read the result line back.
 
     The steps share nothing but the files under ``data_path``, and one that fails stops the rest.
-    Training that has already finished with the same settings is not repeated unless ``retrain``
-    is set, so the workflow can simply be started again after a failure or for another image.
+    Training that has already finished on the same examples with the same settings is not repeated
+    unless ``retrain`` is set, so the workflow can simply be started again after a failure or for
+    another image. Otherwise the model, test data, learning curve and result are all replaced.
     """
     spark, number = examples.sparkSession, parse_image_number(image_number)
     summary = None if retrain else read_summary(spark, data_path, model_file)
-    if summary is None or summary.settings != repr(settings):
-        summary = train_job(examples, data_path, model_file, settings, spec).summary
+    origin = f"{spec} {content_digest(examples.select(*EXAMPLE_KEY, 'shape', 'pixels', 'label'))}"
+    if summary is None or (summary.settings, summary.origin) != (repr(settings), origin):
+        if usable_examples(examples, TEST, spec).isEmpty():
+            raise MissingInputError("there is no usable example in the test split")
+        summary = train_job(examples, data_path, model_file, settings, spec, origin).summary
     report = predict_job(spark, data_path, model_file, number, class_names)
     return WorkflowResult(summary, report, read_report(spark, data_path).first().line)

@@ -35,7 +35,7 @@ def test_from_shard_files_to_a_prediction_with_another_image_size(run, tmp_path)
     assert "|train|  120|" in run("ingest", shards=shards, output=tmp_path / "data")
     examples = tmp_path / "data" / "examples"
     printed = run("run", examples=examples, data_path=data_path, image_number=0, **how)
-    assert "Test accuracy: 1.0" in printed
+    assert "Epoch 2: loss 0." in printed and "Test accuracy: 1.0" in printed
     assert re.search(r"\n Prediction: Pullover \| Confidence: \d+% \| Actual: Pullover\n", printed)
     assert "Actual: Trouser" in run("predict", data_path=data_path, image_number=-1)
     assert "Test accuracy: 1.0" in run("train", shards=shards, data_path=data_path, **how)

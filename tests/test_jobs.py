@@ -3,6 +3,7 @@
 from collections import Counter
 from dataclasses import replace
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pixelloom.errors import (
     JobFailedError,
     MissingInputError,
     NoTrainingDataError,
+    StaleOutputError,
 )
 from pixelloom.operators import requests
 from pixelloom.operators.metrics import summarize_predictions
@@ -73,6 +75,27 @@ def test_the_workflow_trains_only_when_it_has_to(spark, odd, tmp_path):
     assert model_version(spark, tmp_path, "m") == 2
 
 
+def test_changed_examples_replace_everything_that_was_published(spark, odd, tmp_path):
+    def run(examples):
+        return workflow.train_and_report(examples, odd.class_names, tmp_path, "m", 0, QUICK)
+
+    (tmp_path / "notes.txt").write_text("unrelated")
+    run(odd.examples)
+    with pytest.raises(MissingInputError, match="test split"):
+        run(odd.examples.where("split = 'train'"))
+    result = run(odd.examples.withColumn("label", F.lit(3)))
+    assert model_version(spark, tmp_path, "m") == 1
+    [test_data, curve] = (
+        duckdb.read_parquet(f"{tmp_path}/{name}/**/*.parquet").df()
+        for name in ("test_data", "models/m/learning_curve")
+    )
+    assert test_data.label.tolist() == [3] * result.summary.n_test
+    assert curve[["epoch", "n_train"]].to_numpy().tolist() == [[1, result.summary.n_train]]
+    texts = (file.read_text("utf-8") for file in (tmp_path / "result").rglob("*.txt"))
+    assert "".join(texts) == f"{result.line}\n"
+    assert (tmp_path / "notes.txt").read_text() == "unrelated"
+
+
 def test_failed_training_leaves_the_earlier_run_in_place(spark, odd, tmp_path):
     summary, predictions = training.train_job(odd.examples, tmp_path, "m", QUICK)
     skipped = read_table(spark, tmp_path / "quarantined_examples", "status STRING")
@@ -253,14 +276,15 @@ def test_corrections_change_only_labels_and_only_once(odd, odd_dir, tmp_path, mo
 
 def test_a_refresh_scores_only_what_is_new(odd, tmp_path):
     early = odd.image_feed.where("sent_at < TIMESTAMP '2025-03-10'")
-    first = maintenance.refresh_predictions(odd.examples, early, odd.model("current"), tmp_path)
-    # This model gives class 4 to everything, so it marks the rows that are scored from now on.
-    marker = odd.model("collapsed")
-    second = maintenance.refresh_predictions(odd.examples, odd.image_feed, marker, tmp_path)
+    model = odd.model("current")
+    first = maintenance.refresh_predictions(odd.examples, early, model, tmp_path)
+    with pytest.raises(StaleOutputError):
+        maintenance.refresh_predictions(odd.examples, odd.image_feed, odd.model("deep"), tmp_path)
+    second = maintenance.refresh_predictions(odd.examples, odd.image_feed, model, tmp_path)
     written = finished_commits(tmp_path)
-    maintenance.refresh_predictions(odd.examples, odd.image_feed, marker, tmp_path)
+    maintenance.refresh_predictions(odd.examples, odd.image_feed, model, tmp_path)
     assert finished_commits(tmp_path) == written
     known = {(row.split, row.pos, row.image_version): row for row in first.collect()}
     fresh = set(second.collect()) - set(known.values())
-    assert {row.prediction for row in fresh} == {4}
+    assert fresh and fresh == set(odd.spark.read.parquet(str(written[-1])).collect())
     assert not any((row.split, row.pos, row.image_version) in known for row in fresh)
