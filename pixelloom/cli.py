@@ -26,7 +26,12 @@ from pixelloom.streaming.job import StreamJob
 from pixelloom.streaming.labels import LatestLabels, OverdueLabels
 from pixelloom.streaming.learning import OnlineTraining
 from pixelloom.streaming.messages import read_feed
-from pixelloom.streaming.monitoring import DailyAccuracy, DatasetProfile, PredictionMix
+from pixelloom.streaming.monitoring import (
+    ConfusionCounts,
+    DailyAccuracy,
+    DatasetProfile,
+    PredictionMix,
+)
 from pixelloom.streaming.pairing import LabelPairing
 from pixelloom.streaming.scoring import ImageScoring, RequestAnswering
 from pixelloom.training.epochs import DEFAULT_SETTINGS, TrainingSettings
@@ -281,6 +286,9 @@ _STREAMS: dict[str, Callable[[Arguments], StreamJob]] = {
     "profile": lambda a: DatasetProfile(a.images, a.output, spec=a.spec, **a.horizon),
     "mix": lambda a: PredictionMix(a.images, a.model, a.output, spec=a.spec, **a.horizon),
     "accuracy": lambda a: DailyAccuracy(a.images, a.labels, a.model, a.output, spec=a.spec),
+    "confusion": lambda a: ConfusionCounts(
+        a.images, a.labels, a.model, a.class_names, a.output, a.spec
+    ),
     "learn": lambda a: OnlineTraining(a.images, a.labels, a.model, a.output, "online", spec=a.spec),
 }
 

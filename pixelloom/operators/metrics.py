@@ -57,7 +57,7 @@ def expected_class_sizes(scored: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def confusion_matrix(scored: DataFrame, n_classes: int) -> DataFrame:
+def confusion_matrix(scored: DataFrame, n_classes: int, weight: Column | int = 1) -> DataFrame:
     """Every pair of label and prediction, empty ones too, with its share of the label."""
     classes = F.sequence(F.lit(0), F.lit(n_classes - 1))
     empty_cells = scored.sparkSession.range(n_classes).select(
@@ -66,7 +66,7 @@ def confusion_matrix(scored: DataFrame, n_classes: int) -> DataFrame:
         F.lit(0).alias("n"),
     )
     cells = (
-        scored.select("label", "prediction", F.lit(1).alias("n"))
+        scored.select("label", "prediction", F.lit(weight).alias("n"))
         .unionByName(empty_cells)
         .groupBy("label", "prediction")
         .agg(F.sum("n").alias("n_examples"))

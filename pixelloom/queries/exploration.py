@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pixelloom.cluster import scratch_folder
 from pixelloom.functions.matrices import pixel_checksum, pixel_sum
-from pixelloom.operators import dataset, estimates, feeds, profile
+from pixelloom.operators import dataset, drift, estimates, feeds, profile
 from pixelloom.plans import preparation
 from pixelloom.schemas import EXAMPLE_KEY, TEST, TRAIN
 from pixelloom.sources.catalog import Catalog
@@ -130,3 +130,9 @@ def pixel_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of different examples and stations in the image feed, by day and so far."""
     return estimates.approx_feed_counts(Catalog(spark, data_dir).image_feed)
+
+
+def input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's fed images lie from the train images, to tell when to train again."""
+    catalog = Catalog(spark, data_dir)
+    return drift.input_drift(catalog.examples, catalog.image_feed)

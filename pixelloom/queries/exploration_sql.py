@@ -7,6 +7,7 @@ from pixelloom.queries.shared_sql import (
     USABLE_IMAGES,
     USABLE_TRAIN,
     checksum,
+    utc,
 )
 
 _SIZED = f"""(
@@ -126,3 +127,35 @@ FROM (
 )
 WHERE pixel IS NOT NULL
 """
+
+INPUT_DRIFT = f"""
+WITH fed AS (
+    SELECT {utc("sent_at")}::DATE AS sent_day, unnest(pixels) AS gray,
+           generate_subscripts(pixels, 1) AS place
+    FROM {FED_IMAGES}
+),
+train AS (
+    SELECT unnest(pixels) AS gray, generate_subscripts(pixels, 1) AS place FROM {USABLE_TRAIN}
+),
+days AS (
+    SELECT sent_day, count(*) AS n_fed, (SELECT count(*) FROM train) AS n_train
+    FROM fed GROUP BY sent_day
+),
+overlap AS (
+    SELECT sent_day, sum(least(f.n / n_fed, t.n / n_train)) AS shared
+    FROM (SELECT sent_day, gray, count(*) AS n FROM fed GROUP BY ALL) f
+    JOIN (SELECT gray, count(*) AS n FROM train GROUP BY ALL) t USING (gray)
+    JOIN days USING (sent_day)
+    GROUP BY sent_day
+),
+means AS (
+    SELECT sent_day, sqrt(sum(pow((f.mean - t.mean) / 255, 2))) AS distance
+    FROM (SELECT sent_day, place, avg(gray) AS mean FROM fed GROUP BY ALL) f
+    JOIN (SELECT place, avg(gray) AS mean FROM train GROUP BY ALL) t USING (place)
+    GROUP BY sent_day
+)
+SELECT sent_day, n_fed // 784 AS n_images, n_train // 784 AS n_baseline,
+       if(n_train > 0, 1 - coalesce(shared, 0), NULL) AS gray_distance,
+       distance AS mean_image_distance
+FROM days LEFT JOIN overlap USING (sent_day) LEFT JOIN means USING (sent_day)
+"""

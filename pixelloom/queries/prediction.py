@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pixelloom.cluster import scratch_folder
 from pixelloom.functions.matrices import vector_checksum
-from pixelloom.operators import requests, scoring
+from pixelloom.operators import occlusion, requests, scoring
 from pixelloom.operators.dataset import decode_labels, usable_examples
 from pixelloom.operators.metrics import summarize_predictions
 from pixelloom.plans import maintenance, prediction
@@ -105,6 +105,13 @@ def ensemble_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*SAVED_KEY, "label", "prediction", "confidence", "n_agreeing")
 
 
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the serving model's verdict on every saved image changes as each patch is blanked."""
+    catalog = Catalog(spark, data_dir)
+    images = catalog.saved_examples.drop("label")
+    return occlusion.explain_predictions(images, catalog.model(SERVING_MODEL))
+
+
 def refresh_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored images' predictions after the feed's new and retaken images were upserted."""
     catalog, output = Catalog(spark, data_dir), scratch_folder(spark, "refresh-predictions")

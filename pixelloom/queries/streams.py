@@ -12,7 +12,12 @@ from pixelloom.sources.catalog import Catalog
 from pixelloom.streaming.ingest import ShardIngest
 from pixelloom.streaming.labels import LatestLabels, OverdueLabels
 from pixelloom.streaming.learning import OnlineTraining
-from pixelloom.streaming.monitoring import DailyAccuracy, DatasetProfile, PredictionMix
+from pixelloom.streaming.monitoring import (
+    ConfusionCounts,
+    DailyAccuracy,
+    DatasetProfile,
+    PredictionMix,
+)
 from pixelloom.streaming.pairing import LabelPairing
 from pixelloom.streaming.replay import Replay
 from pixelloom.streaming.scoring import ImageScoring, RequestAnswering
@@ -129,6 +134,19 @@ def stream_daily_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.days.read_before()
 
 
+def stream_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which classes the serving model takes for which among the fed images, after all labels."""
+    catalog, replay = Catalog(spark, data_dir), Replay(spark)
+    job = ConfusionCounts(
+        *_images_and_labels(replay, catalog),
+        catalog.model(SERVING_MODEL),
+        catalog.class_names,
+        scratch_folder(spark, "stream-confusion-matrix"),
+    )
+    replay.play(job)
+    return job.current()
+
+
 def stream_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved image's loss under ``previous`` and after that model learned from the feeds."""
     catalog, replay = Catalog(spark, data_dir), Replay(spark)

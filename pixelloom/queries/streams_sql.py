@@ -79,3 +79,15 @@ SELECT {utc("scored.sent_at")}::DATE AS sent_day, count(*) AS n_images, count(l.
 FROM scored LEFT JOIN {latest(FED_LABELS)} l USING (split, pos)
 GROUP BY sent_day
 """
+
+STREAM_CONFUSION_MATRIX = f"""{score_pixels(latest(_UNLABELED_IMAGES))}
+SELECT *, n_examples / nullif(sum(n_examples) OVER (PARTITION BY label), 0) AS share_of_label
+FROM (
+    SELECT a.label, p.label AS prediction, a.class_name AS actual_name,
+           p.class_name AS predicted_name, count(o.label) AS n_examples
+    FROM class_names a CROSS JOIN class_names p LEFT JOIN (
+        SELECT l.label, prediction FROM scored JOIN {latest(FED_LABELS)} l USING (split, pos)
+    ) o ON o.label = a.label AND o.prediction = p.label
+    GROUP BY a.label, p.label, a.class_name, p.class_name
+)
+"""

@@ -5,16 +5,19 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelloom.cluster import run_together, scratch_folder
+from pixelloom.cluster import materialize, run_together, scratch_folder
+from pixelloom.operators import feeds, merging, metrics
 from pixelloom.operators.dataset import distinct_examples, usable_examples
-from pixelloom.operators.scoring import score_before_and_after
+from pixelloom.operators.scoring import score, score_before_and_after, with_loss
 from pixelloom.plans import experiments, training, workflow
-from pixelloom.schemas import EXAMPLE_KEY, RAW_PIXELS
+from pixelloom.schemas import EXAMPLE_KEY, RAW_PIXELS, SCALED_FEATURES
 from pixelloom.sources.catalog import Catalog
+from pixelloom.sources.examples import read_examples
 from pixelloom.sources.folders import join_path
-from pixelloom.sources.models import parameter_rows, units_table
+from pixelloom.sources.models import load_model, parameter_rows, units_table
+from pixelloom.sources.reports import read_report
 from pixelloom.sources.shard_files import write_shard_files
-from pixelloom.sources.tables import save_table, small_table
+from pixelloom.sources.tables import save_table
 from pixelloom.training.epochs import TrainingSettings
 from pixelloom.training.estimator import DenseClassifier
 
@@ -55,12 +58,32 @@ def train_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_summary(shown, summary, "n_train", "n_test", "test_accuracy")
 
 
+def publish_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a run's folder holds once the label corrections have made the workflow run again."""
+    catalog, data_path = Catalog(spark, data_dir), scratch_folder(spark, "publish-run")
+    changes = merging.label_changes(catalog.examples, feeds.latest_labels(catalog.label_feed))
+    corrected = merging.apply_label_changes(catalog.examples, materialize(changes))
+    for examples in (catalog.examples, corrected):
+        workflow.train_and_report(examples, catalog.class_names, data_path, MODEL_FILE, 0)
+    network, test = load_model(spark, data_path, MODEL_FILE), read_examples(spark, data_path)
+    results = metrics.evaluate(with_loss(score(test, network, SCALED_FEATURES))).first()
+    curve = training.read_learning_curve(spark, data_path, MODEL_FILE).drop("n_shards")
+    return curve.withColumns(
+        {
+            "n_parameters": F.lit(len(network.parameters)).cast("bigint"),
+            "n_test": F.lit(results.n_examples).cast("bigint"),
+            "label_sum": test.agg(F.sum("label")).scalar(),
+            "n_result_lines": read_report(spark, data_path).agg(F.count("*")).scalar(),
+            "test_accuracy": F.lit(results.accuracy),
+        }
+    )
+
+
 def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classifier's loss and accuracy on the train split in each epoch."""
     examples, data_path = Catalog(spark, data_dir).examples, scratch_folder(spark, "fit-classifier")
-    _, history = training.fit_classifier(examples, data_path, MODEL_FILE)
-    rows = [(epoch, *metrics) for epoch, metrics in enumerate(history, start=1)]
-    return small_table(spark, rows, "epoch INT, n_train BIGINT, loss DOUBLE, accuracy DOUBLE")
+    training.fit_classifier(examples, data_path, MODEL_FILE)
+    return training.read_learning_curve(spark, data_path, MODEL_FILE).drop("n_shards")
 
 
 def export_trained_weights(spark: SparkSession, data_dir: str) -> DataFrame:

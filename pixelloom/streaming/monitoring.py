@@ -1,14 +1,17 @@
 """Watching the image feed and the model's behavior on it."""
 
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelloom.functions.times import utc_date
 from pixelloom.network import Network
+from pixelloom.operators.dataset import decode_labels
 from pixelloom.operators.feeds import check_images, message_version, usable_images, usable_labels
 from pixelloom.operators.joins import broadcast_if_small
+from pixelloom.operators.metrics import confusion_matrix
 from pixelloom.operators.scoring import score, score_checked
 from pixelloom.schemas import DEFAULT_SPEC, EXAMPLE_KEY, IMAGE_FEED, OK, RAW_PIXELS, ImageSpec
 from pixelloom.sources.tables import AppendTable, SnapshotTable, UpsertTable
@@ -22,6 +25,10 @@ PROFILE = (
 WINDOWS = "window_start TIMESTAMP, prediction INT, n_images BIGINT, mean_confidence DOUBLE"
 OUTCOMES = "split STRING, pos BIGINT, sent_day DATE, prediction INT, label INT"
 DAYS = "sent_day DATE, n_images BIGINT, n_labeled BIGINT, n_correct BIGINT, accuracy DOUBLE"
+MATRIX = (
+    "label INT, prediction INT, actual_name STRING, predicted_name STRING, n_examples BIGINT,"
+    " share_of_label DOUBLE"
+)
 
 
 class DatasetProfile(StreamJob):
@@ -121,11 +128,11 @@ class PredictionMix(StreamJob):
         self.commit(number, {self.windows: windows, self.set_aside: late})
 
 
-class DailyAccuracy(StreamJob):
-    """Keeps the model's accuracy per day in ``days``, revising earlier days as labels come in.
+class _OutcomeCounts(StreamJob):
+    """Keeps counts over the fed examples, revising them as new images and labels come in.
 
     Each example counts with its latest image and its latest label. ``outcomes`` remembers how it
-    was last counted; a batch takes that back and counts the example anew, so the days are never
+    was last counted; a batch takes that back and counts the example anew, so nothing is ever
     recomputed from the whole history. Repeats change no maximum and need no state of their own.
     """
 
@@ -143,7 +150,6 @@ class DailyAccuracy(StreamJob):
         self._scored = score(usable_images(images, spec), network, RAW_PIXELS)
         self._labels = usable_labels(labels, spec)
         self.outcomes = UpsertTable(self.spark, self.path("outcomes"), OUTCOMES, EXAMPLE_KEY)
-        self.days = SnapshotTable(self.spark, self.path("days"), DAYS)
 
     def rows(self) -> DataFrame:
         version = message_version().alias("version")
@@ -161,15 +167,32 @@ class DailyAccuracy(StreamJob):
             "label.label",
         )
 
-    def process(self, batch: DataFrame, number: int) -> None:
+    def changes(self, batch: DataFrame, number: int) -> DataFrame:
+        """The batch's outcomes with ``weight`` 1, and those that they supersede with -1."""
         touched = broadcast_if_small(batch.select(EXAMPLE_KEY))
-        withdrawn = self.outcomes.read(before=number, keys=touched)
+        withdrawn = self.outcomes.read(before=number, keys=touched).withColumn("weight", F.lit(-1))
+        return batch.withColumn("weight", F.lit(1)).unionByName(withdrawn)
+
+
+class DailyAccuracy(_OutcomeCounts):
+    """Keeps the model's accuracy per day in ``days``, revising earlier days as labels come in."""
+
+    @cached_property
+    def days(self) -> SnapshotTable:
+        return SnapshotTable(self.spark, self.path("days"), DAYS)
+
+    def process(self, batch: DataFrame, number: int) -> None:
+        changes = self.changes(batch, number).selectExpr(
+            "sent_day",
+            "weight AS n_images",
+            "if(label IS NULL, 0, weight) AS n_labeled",
+            "if(label = prediction, weight, 0) AS n_correct",
+        )
         counts = ["n_images", "n_labeled", "n_correct"]
         days = (
             self.days.read_before(number)
             .select("sent_day", *counts)
-            .union(self._counted(batch, 1))
-            .union(self._counted(withdrawn, -1))
+            .union(changes)
             .groupBy("sent_day")
             .agg(*(F.sum(name).alias(name) for name in counts))
             .where(F.col("n_images") > 0)
@@ -177,11 +200,35 @@ class DailyAccuracy(StreamJob):
         )
         self.commit(number, {self.outcomes: batch, self.days: days})
 
-    @staticmethod
-    def _counted(outcomes: DataFrame, weight: int) -> DataFrame:
-        return outcomes.select(
-            "sent_day",
-            F.lit(weight),
-            F.when(F.col("label").isNotNull(), weight).otherwise(0),
-            F.when(F.col("label") == F.col("prediction"), weight).otherwise(0),
-        )
+
+class ConfusionCounts(_OutcomeCounts):
+    """Keeps the confusion matrix of the labeled examples in ``matrix``, with its empty cells."""
+
+    def __init__(
+        self,
+        images: DataFrame,
+        labels: DataFrame,
+        network: Network,
+        class_names: DataFrame,
+        output: str,
+        spec: ImageSpec = DEFAULT_SPEC,
+    ):
+        super().__init__(images, labels, network, output, spec)
+        self._class_names, self._n_classes = class_names, spec.n_classes
+        self.matrix = SnapshotTable(self.spark, self.path("matrix"), MATRIX)
+
+    def process(self, batch: DataFrame, number: int) -> None:
+        changes = self.changes(batch, number).dropna(subset="label")
+        before = self.matrix.read_before(number).select("label", "prediction", "n_examples")
+        counts = before.union(changes.select("label", "prediction", "weight"))
+        self.commit(number, {self.outcomes: batch, self.matrix: self._cells(counts)})
+
+    def current(self) -> DataFrame:
+        """The matrix, which is all zeros before the first batch."""
+        saved = self.matrix.read_before()
+        return saved if self.matrix.exists() else self._cells(saved)
+
+    def _cells(self, counts: DataFrame) -> DataFrame:
+        cells = confusion_matrix(counts, self._n_classes, weight=F.col("n_examples"))
+        names = {"actual_name": "label", "predicted_name": "prediction"}
+        return decode_labels(cells, self._class_names, **names).select(self.matrix.schema.names)

@@ -63,7 +63,7 @@ def test_batch_commands_write_and_show_a_result(run, odd_dir, tmp_path, words):
 
 
 @pytest.mark.parametrize(
-    "name", "ingest score answer labels pair overdue profile mix accuracy learn".split()
+    "name", "ingest score answer labels pair overdue profile mix accuracy confusion learn".split()
 )
 def test_streaming_commands_catch_up_and_stop(run, odd_dir, tmp_path, name):
     (tmp_path / "shards").mkdir()

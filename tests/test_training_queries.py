@@ -64,6 +64,27 @@ def test_train_and_report(spark, sample_dir, sample, train, test):
     assert row.test_accuracy > GOOD_ACCURACY
 
 
+def test_publish_run_describes_the_run_on_corrected_labels(spark, sample_dir):
+    labels = shared_sql.latest(shared_sql.FED_LABELS)
+    [test_split, train_split] = run_sql(
+        sample_dir,
+        f"""SELECT count(*) AS n, sum(coalesce(l.label, e.label))::BIGINT AS total
+        FROM {shared_sql.USABLE_IMAGES} e LEFT JOIN {labels} l USING (split, pos)
+        WHERE coalesce(l.label, e.label) BETWEEN 0 AND 9 GROUP BY split ORDER BY split""",
+    ).to_pylist()
+    epochs = sorted(training.publish_run(spark, sample_dir).collect())
+    assert [row[:2] for row in epochs] == [(epoch, train_split["n"]) for epoch in range(1, 11)]
+    assert {row[4:8] for row in epochs} == {(101_770, *test_split.values(), 1)}
+    assert epochs[-1].loss < epochs[0].loss and epochs[0].test_accuracy > GOOD_ACCURACY
+
+
+def test_ten_times_the_data_gives_better_models(spark, large_sample_dir):
+    trained = training.train_job(spark, large_sample_dir).first()
+    assert trained.n_train >= 10_000 and trained.test_accuracy >= 0.8
+    streamed = streams.stream_training(spark, large_sample_dir).toPandas()
+    assert streamed.n_learned[0] >= 1500 and streamed.loss.mean() < streamed.loss_before.mean()
+
+
 def test_fit_classifier(spark, sample_dir, train):
     epochs = sorted(training.fit_classifier(spark, sample_dir).collect())
     assert [row[:2] for row in epochs] == [(epoch, len(train[0])) for epoch in range(1, 11)]
