@@ -6,7 +6,6 @@ from datetime import timedelta
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pixelloom.functions.times import later_by, micros, micros_between
 from pixelloom.sources.folders import watch_options

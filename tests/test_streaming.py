@@ -242,7 +242,10 @@ def test_a_horizon_lets_old_ids_be_forgotten(odd, images, tmp_path):
 
 def test_a_flood_is_split_by_what_has_arrived(spark):
     messages = spark.range(90_000).selectExpr(
-        "id AS message_id", "'test' AS split", "greatest(id, 29999) AS pos", "if(id > 0, 'image', 'label') AS feed"
+        "id AS message_id",
+        "'test' AS split",
+        "greatest(id, 29999) AS pos",
+        "if(id > 0, 'image', 'label') AS feed",
     )
     parts = pairing.split_floods(messages).groupBy("pos", "image_salt", "label_salt").count()
     assert parts.where("pos = 29999").count() == 3
