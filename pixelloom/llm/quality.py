@@ -5,7 +5,7 @@ looks like the trusted documents, and the rest:
 
 1. A first classifier tells trusted documents from the corpus. Where it scores high, the corpus is
    all good, so the ratio of the two shares there estimates the share of good text, the class prior
-   (best-bin estimation; Garg et al., 2021). The shares are counted over all documents.
+   (best-bin estimation; Garg et al., 2021). The shares are counted over all distinct texts.
 2. The final classifier minimises the non-negative unbiased risk (Kiryo et al., 2017):
    ``prior * loss(trusted as good) + max(0, loss(corpus as bad) - prior * loss(trusted as bad))``.
 """
@@ -31,6 +31,9 @@ _STEPS = 300
 _LEARNING_RATE = 0.05
 _WEIGHT_DECAY = 1e-3
 _MIN_SPREAD = 0.01
+# Deviations up to this many spreads count for nothing. Otherwise a family of ordinary documents of
+# which none happens to be trusted could be told apart, and would be learned as bad.
+_TOLERANCE = 2.0
 
 
 class QualityModel(NamedTuple):
@@ -44,7 +47,7 @@ class QualityModel(NamedTuple):
     def inputs(self, features: np.ndarray) -> np.ndarray:
         """What the weights apply to: damped deviations upwards, downwards, and a constant."""
         deviations = (features - self.centre) / self.spread
-        both = np.log1p(np.maximum(np.hstack([deviations, -deviations]), 0))
+        both = np.log1p(np.maximum(np.hstack([deviations, -deviations]) - _TOLERANCE, 0))
         return np.hstack([both, np.ones((len(features), 1))])
 
     def score(self, features: Column) -> Column:
@@ -53,7 +56,8 @@ class QualityModel(NamedTuple):
         up, down = self.weights[:-1].reshape(2, N_FEATURES).tolist()
         for i in range(N_FEATURES):
             deviation = (features[i] - float(self.centre[i])) / float(self.spread[i])
-            logit += F.when(deviation > 0, up[i]).otherwise(down[i]) * F.log1p(F.abs(deviation))
+            excess = F.greatest(F.abs(deviation) - _TOLERANCE, F.lit(0.0))
+            logit += F.when(deviation > 0, up[i]).otherwise(down[i]) * F.log1p(excess)
         return 1 / (1 + F.exp(-logit))
 
 
@@ -137,7 +141,7 @@ def _measured(documents: DataFrame, trusted_ids: DataFrame) -> DataFrame:
 
 def _sample(rows: DataFrame, n_rows: int, max_rows: int) -> np.ndarray:
     """The features of at most ``max_rows`` rows, drawn by hash whatever the partitioning."""
-    drawn = rows.withColumn("draw", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(1 << 40)))
+    drawn = rows.withColumn("draw", F.pmod("text_hash", F.lit(1 << 40)))
     likely = drawn.where(F.col("draw") < (1.1 * max_rows + 100) / n_rows * (1 << 40))
     features = likely.orderBy("draw").limit(max_rows).select("features").toArrow()["features"]
     return features.combine_chunks().flatten().to_numpy().reshape(-1, N_FEATURES).astype(float)
@@ -152,7 +156,9 @@ def _score_histograms(rows: DataFrame, model: QualityModel) -> np.ndarray:
     return histograms
 
 
-def _fit(rows: DataFrame, max_training_rows: int) -> QualityModel:
+def _fit(measured: DataFrame, max_training_rows: int) -> QualityModel:
+    once = [F.first("features").alias("features"), F.max("trusted").alias("trusted")]
+    rows = store(measured.groupBy("text_hash").agg(*once), "distinct-features")
     n_trusted, n_rows = rows.agg(F.count_if("trusted"), F.count("*")).first()
     if not n_trusted:
         return UNDECIDED
@@ -177,9 +183,10 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from the documents whose ``doc_id`` is in ``trusted_ids``, with all as unlabelled text.
 
-    The weights are fitted on at most ``max_training_rows`` trusted and as many unlabelled rows; the
-    prior is estimated from all rows. A null id is never trusted, and repeated rows count as often
-    as they occur. Without a trusted document the model is ``UNDECIDED`` and scores everything 0.5.
+    The weights are fitted on at most ``max_training_rows`` trusted and as many unlabelled texts;
+    the prior is estimated from all texts. Equal texts count once, as trusted if any copy is. A null
+    id is never trusted. Without a trusted text the model is ``UNDECIDED`` and scores everything
+    0.5.
     """
     return _fit(_measured(documents, trusted_ids), max_training_rows)
 

@@ -30,6 +30,13 @@ def test_junk_and_its_share_are_found_without_one_bad_example(spark):
     assert sorted(row.doc_id for row in kept.collect()) == list(range(600))
 
 
+def test_a_large_family_of_good_text_stays_although_none_of_it_is_trusted(spark):
+    family = [(1000 + n, f"{prose(5000, 150)} {prose(n // 2, 2)}") for n in range(200)]
+    corpus = documents(spark, mixed_corpus(300, 60) + family)
+    kept = quality.score_quality(corpus, ids(spark, range(0, 300, 2))).where("score >= 0.3")
+    assert sorted(row.doc_id for row in kept.collect()) == [*range(300), *range(1000, 1200)]
+
+
 def test_the_risk_on_bad_text_never_counts_below_zero():
     draw = np.random.default_rng(0)
     trusted, unlabelled = draw.normal(2, 1, (50, 3)), draw.normal(0, 1, (80, 3))
