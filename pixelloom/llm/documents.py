@@ -8,8 +8,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pixelloom.operators.dataset import computed_once
+from pixelloom.operators.joins import KeyFilter
+
 SLICE_BYTES = 1 << 20
 
+_KEY = ["doc_id", "text_hash"]
+
 
 def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
@@ -53,23 +58,35 @@ def as_strings(texts: pa.Array) -> list[str]:
     return [text.decode(errors="replace") for text in as_bytes(texts)]
 
 
-def _matching(documents: DataFrame, named: DataFrame, how: str) -> DataFrame:
-    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").cast("bigint"), text_hash())
-    names = named.select(F.col("doc_id").alias("named_id"), F.col("text_hash").alias("named_hash"))
-    same_id = F.col("doc_id").eqNullSafe(F.col("named_id"))
-    return rows.join(names, same_id & (F.col("text_hash") == F.col("named_hash")), how)
+def _keyed(documents: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text_hash``, then all columns under their numbers so that none can clash."""
+    numbered = [f"column_{number}" for number in range(len(documents.columns))]
+    rows = documents.select(F.col("doc_id").cast("bigint"), text_hash(), "*")
+    return computed_once(rows.toDF(*_KEY, *numbered), "text_hash", F.col("text_hash"))
 
 
-def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents, with all their columns, but for those named by ``doc_id, text_hash``."""
-    return _matching(documents, dropped, "left_anti").select("row.*")
+def _join(rows: DataFrame, named: DataFrame, how: str) -> DataFrame:
+    names = named.select(F.col("doc_id").alias("named_id"), F.col("text_hash").alias("named_hash"))
+    return rows.join(names, F.expr("doc_id <=> named_id AND text_hash = named_hash"), how)
 
 
-def one_of_each_group(documents: DataFrame, members: DataFrame) -> DataFrame:
-    """The documents that are in no group, and one row for each member that is ``kept``.
+def without(
+    documents: DataFrame, dropped: DataFrame, but_once: DataFrame | None = None
+) -> DataFrame:
+    """The documents, with all their columns, but for those named by ``doc_id, text_hash``.
 
-    ``members`` names only documents in groups of two or more, so it is a fraction of the corpus.
+    Of the dropped documents that ``but_once`` names, one row each stays. A Bloom filter lets nearly
+    all documents that are not named pass without a shuffle.
     """
-    winners = _matching(documents, members.where("kept"), "left_semi")
-    once = winners.dropDuplicates(["doc_id", "text_hash"]).select("row.*")
-    return without(documents, members).union(once)
+    rows, sieve = _keyed(documents), KeyFilter(dropped.select("text_hash"))
+    concerned = sieve.matching(rows)
+    kept = sieve.others(rows).union(_join(concerned, dropped, "left_anti"))
+    if but_once is not None:
+        winners = _join(concerned, but_once, "left_semi")
+        kept = kept.unionByName(winners.dropDuplicates(_KEY))
+    return kept.drop(*_KEY).toDF(*documents.columns)
+
+
+def one_of_each_group(documents: DataFrame, members: DataFrame) -> DataFrame:
+    """The documents that are in no group, and one row for each member that is ``kept``."""
+    return without(documents, members, but_once=members.where("kept"))

@@ -22,6 +22,8 @@ from pixelloom.cluster import remove_at_exit, scratch_folder, store
 from pixelloom.llm.documents import ids_and_texts, one_of_each_group, text_hash
 from pixelloom.llm.groups import salted, with_group_totals
 from pixelloom.llm.perfect_hash import PerfectHash, digest_rows
+from pixelloom.operators.dataset import computed_once
+from pixelloom.operators.joins import KeyFilter
 
 BUCKET_DIGESTS = 4096
 
@@ -142,15 +144,19 @@ def _answers(documents: DataFrame, history: History | None) -> DataFrame:
 
 
 def _compare_bytes(documents: DataFrame, answers: DataFrame, history: History | None) -> DataFrame:
-    """Settle the documents behind some answers by their texts."""
-    part = ["digest", "salt"]
-    texts = salted(_digested(documents), "doc_id").join(answers.select(part), part, "left_semi")
+    """Settle the documents behind some answers by their texts; few other texts are shuffled."""
+    part, sieve = ["digest", "salt"], KeyFilter(answers.select("digest"))
+
+    def concerned(table: DataFrame) -> DataFrame:
+        return sieve.matching(computed_once(_digested(table), "digest", F.col("digest")))
+
+    texts = salted(concerned(documents), "doc_id").join(answers.select(part), part, "left_semi")
     texts = store(texts, "possible-copies")
     hits = answers.where("found").select(*part, "winner")
     located = hits.select(F.col("digest").alias("wanted"), "winner").distinct()
     is_winner = (F.col("digest") == F.col("wanted")) & F.col("doc_id").eqNullSafe(F.col("winner"))
     originals = (
-        (texts if history is None else _digested(history.documents))
+        (texts if history is None else concerned(history.documents))
         .join(located, is_winner, "left_semi")
         .groupBy("digest")
         .agg(F.max("text").alias("original"))

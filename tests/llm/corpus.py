@@ -10,7 +10,7 @@ from pixelloom.sources.tables import small_table
 # Names that the operators use for columns of their own.
 CLASHING = """row text_hash salt digest features score trusted kept found fingerprint root cell
 place version shard slot size spans ids part start n similarity item_id named_id
-_range a.b""".split()
+_range _word _bits column_0 a.b""".split()
 
 _SYLLABLES = "ka lo mi ren ton es ul da é ber vin o sha gru pe ñ il ost".split()
 
