@@ -17,9 +17,21 @@ from pixelloom.llm.quality import drop_low_quality, fit_quality_model
 from pixelloom.llm.queries import WORD_TOKENIZER, table, token_digests, trusted_ids
 from pixelloom.llm.simhash_dedup import drop_near_duplicates
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 4 MB at a time, unless the session names a size of its own.
+
+    Executors keep the buffers of their largest batch for all later stages.
+    """
+    if _BATCH_BYTES not in spark.conf.getAll:
+        spark.conf.set(_BATCH_BYTES, 4 << 20)
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects. Equal texts fare alike; with nothing trusted, all stay."""
+    _use_small_batches(spark)
     return drop_low_quality(docs, fit_quality_model(docs, trusted_ids(spark, sf_dir)))
 
 
@@ -30,16 +42,19 @@ def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies: that with the smallest id, null coming last."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=4, max_bits=4)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that holds a benchmark item, whatever its id; with no items, all stay."""
+    _use_small_batches(spark)
     return drop_contaminated(docs, table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's token ids, and digests of them and of the text that they decode to."""
+    _use_small_batches(spark)
     encoded = encode_and_decode(docs, read_tokenizer(WORD_TOKENIZER))
     return encoded.select("doc_id", "n_tokens", *token_digests(), "id_bytes")
 
