@@ -215,7 +215,7 @@ def _predict(given: Arguments) -> None:
 
 
 def _run(given: Arguments) -> None:
-    """Train unless that is done, classify one test image and print the result."""
+    """Train unless that was done on the same data, classify one test image and print the result."""
     result = workflow.train_and_report(
         given.examples,
         given.class_names,
