@@ -5,9 +5,10 @@ fingerprints are looked up in a multi-index table (Norouzi et al., 2012): of m b
 fingerprint within radius r is within ``r // m`` bits in at least one, so none is missed. Candidates
 are then verified by the exact weighted Jaccard similarity of their shingles.
 
-A shingle weighs less the more items contain it, so a prompt template proves little. A window can be
-no more similar to an item than the share of its weight that the benchmark knows at all. Windows
-that would fail verification by this bound are not fingerprinted, which changes no result.
+A shingle weighs less the more distinct items of the whole benchmark contain it, so a prompt
+template proves little. A window can be no more similar to an item than the share of its weight that
+the items know at all. Windows that would fail verification by this bound are not fingerprinted,
+which changes no result.
 """
 
 import re
@@ -17,13 +18,14 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelloom.cluster import Shared, store
+from pixelloom.cluster import MAX_SHARED_BYTES, Shared, store
 from pixelloom.errors import InvalidSettingError
 from pixelloom.llm.documents import (
     as_strings,
@@ -37,8 +39,11 @@ from pixelloom.llm.hashing import Words, from_bits, hash_bits, ranges
 
 # A larger benchmark is indexed and broadcast in parts of about this much text, one pass for each.
 BENCHMARK_PART_BYTES = 16 << 20
+# The weights of shingles that items have in common go with every part, at nine bytes each.
+MAX_COMMON_SHINGLES = MAX_SHARED_BYTES // 2 // 9
 
 _WORD = re.compile(r"\w+")
+_FULL_WEIGHT = 16
 _STARTS_AT_ONCE = 1 << 13
 _CANDIDATES_AT_ONCE = 1 << 20
 _OVERLAPS = (
@@ -79,13 +84,19 @@ def _shingles(texts: Iterable[str], length: int) -> tuple[np.ndarray, np.ndarray
     return words.run_hashes(starts, starts + length), bounds
 
 
+def _item_counts(shingles: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles, and how many of the texts contain each."""
+    once = map(np.unique, np.split(shingles, bounds[1:-1]))
+    return np.unique(np.concatenate([*once]), return_counts=True)
+
+
 def _votes(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return (2 * hash_bits(shingles).astype(np.int32) - 1) * weights[:, np.newaxis]
 
 
 def _sums_before(values: np.ndarray) -> np.ndarray:
     sums = np.zeros((len(values) + 1, *values.shape[1:]), np.int32)
-    np.cumsum(values, axis=0, out=sums[1:])
+    np.cumsum(values, axis=0, dtype=np.int32, out=sums[1:])
     return sums
 
 
@@ -117,17 +128,53 @@ class HammingIndex:
         return pairs
 
 
+class CommonShingles(NamedTuple):
+    """The shingles that several items contain. Weights are whole numbers, so sums are exact."""
+
+    shingles: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def from_counts(cls, shingles: np.ndarray, n_items: np.ndarray) -> "CommonShingles":
+        weights = np.ceil(_FULL_WEIGHT / np.log2(1 + n_items[n_items > 1]))
+        return cls(shingles[n_items > 1].view(np.uint64), weights.astype(np.int8))
+
+    @classmethod
+    def count(cls, items: DataFrame, length: int) -> "CommonShingles":
+        """Count over all distinct texts in Spark, and fetch the result if it can be broadcast."""
+
+        def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in in_slices(batches):
+                found, n_items = _item_counts(*_shingles(as_strings(batch["text"]), length))
+                yield pa.record_batch({"shingle": found.view(np.int64), "n": n_items})
+
+        each = items.select("text").distinct().mapInArrow(shingle, "shingle BIGINT, n BIGINT")
+        common = each.groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 1")
+        counts = common.limit(MAX_COMMON_SHINGLES + 1).toArrow()
+        if len(counts) > MAX_COMMON_SHINGLES:
+            raise InvalidSettingError(
+                f"items have over {MAX_COMMON_SHINGLES} shingles in common; search for each"
+                " benchmark on its own"
+            )
+        return cls.from_counts(counts["shingle"].to_numpy(), counts["n"].to_numpy())
+
+
 class BenchmarkIndex:
-    """The items' shingles with their weights, and a Hamming index for each length of item."""
+    """The items' shingles with their weights, and a Hamming index for each length of item.
 
-    def __init__(self, texts: list[str], matching: Matching):
+    ``common`` gives the weights in the whole benchmark, if ``texts`` are only a part of it.
+    """
+
+    def __init__(self, texts: list[str], matching: Matching, common: CommonShingles | None = None):
         self._matching = matching
         self._shingles, self._bounds = _shingles(texts, matching.shingle_words)
         items = np.split(self._shingles, self._bounds[1:-1])
-        known, n_items = np.unique(np.concatenate([*map(np.unique, items)]), return_counts=True)
+        common = common or CommonShingles.from_counts(*_item_counts(self._shingles, self._bounds))
+        known = np.union1d(self._shingles, common.shingles)
+        # The last place stands for every shingle that no item has.
         self._known = np.append(known, np.uint64(2**64 - 1))
-        # Whole numbers, so that sums are exact. The last is that of a shingle in one item or none.
-        self._weights = np.ceil(16 / np.log2(1 + np.append(n_items, 1))).astype(np.int32)
+        self._weights = np.full(len(self._known), _FULL_WEIGHT, np.int8)
+        self._weights[np.searchsorted(known, common.shingles)] = common.weights
         self._may_know = np.zeros(1 << max(16, len(known).bit_length() + 3), bool)
         self._may_know[self._slots(known)] = True
         prints = np.array([self.fingerprint(item) for item in items], np.uint64)
@@ -201,8 +248,10 @@ class BenchmarkIndex:
         return [(*pair, *window) for pair, window in best.items()]
 
 
-def _search(texts: DataFrame, items: pa.Table, matching: Matching) -> DataFrame:
-    index = BenchmarkIndex(as_strings(items["text"]), matching)
+def _search(
+    texts: DataFrame, items: pa.Table, matching: Matching, common: CommonShingles
+) -> DataFrame:
+    index = BenchmarkIndex(as_strings(items["text"]), matching, common)
     shared = Shared(texts.sparkSession, (index, items["item_id"].combine_chunks()))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,18 +278,21 @@ def find_benchmark_overlaps(
     """For each document and each item of ``item_id, text`` in it, the first most similar window.
 
     Gives ``doc_id, text_hash, item_id, start_word, end_word, similarity``. Case and punctuation do
-    not matter. A document shorter than an item is compared whole. No text is shuffled.
+    not matter. A document shorter than an item is compared whole. No document is shuffled, and
+    ``part_bytes`` affects the work, not the result.
 
     Texts and items that are null or shorter than a shingle match nothing. Null ids are carried
-    along, and repeated documents or items give repeated results. Other columns are ignored; no
-    documents or no items give no rows.
+    along. Repeated documents give repeated results; repeated items count once. Other columns are
+    ignored; no documents or no items give no rows.
     """
     texts = ids_and_texts(documents).select("doc_id", text_hash(), "text")
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text"))
+    items = store(items.distinct(), "benchmark-items")
+    common = CommonShingles.count(items, matching.shingle_words)
     n_parts = (items.agg(F.sum(F.octet_length("text") + 128)).first()[0] or 0) // part_bytes + 1
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
-    found = [_search(texts, items.where(part == n).toArrow(), matching) for n in range(n_parts)]
-    return reduce(DataFrame.union, found)
+    parts = (items.where(part == number).toArrow() for number in range(n_parts))
+    return reduce(DataFrame.union, [_search(texts, some, matching, common) for some in parts])
 
 
 def contamination(

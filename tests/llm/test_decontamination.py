@@ -91,10 +91,18 @@ def test_the_blocks_find_every_fingerprint_within_the_radius(max_bits, n_blocks)
 def test_a_benchmark_in_several_parts(spark):
     rows = [(n, f"{prose(n, 7)} {item} more") for n, item in enumerate(ITEMS)]
     items = benchmark(spark, list(enumerate(ITEMS)))
-    found = find_benchmark_overlaps(
-        documents(spark, rows), items, part_bytes=1500
-    ).drop("text_hash")
-    assert bag(found) == [(n, n, 7, 7 + len(item.split()), 1.0) for n, item in enumerate(ITEMS)]
+    found = find_benchmark_overlaps(documents(spark, rows), items, part_bytes=1500)
+    expected = [(n, n, 7, 7 + len(item.split()), 1.0) for n, item in enumerate(ITEMS)]
+    assert bag(found.drop("text_hash")) == expected
+
+
+def test_neither_parts_nor_repeated_items_change_a_similarity(spark):
+    texts = [f"{item.rpartition(' ')[0]} changed" for item in ITEMS]
+    expected = plain_overlaps(texts, BenchmarkIndex(ITEMS, Matching()), Matching())
+    items = benchmark(spark, [*enumerate(ITEMS)] + [(3, ITEMS[3])] * 8)
+    found = find_benchmark_overlaps(documents(spark, [*enumerate(texts)]), items, part_bytes=1500)
+    assert bag(found.drop("text_hash")) == expected
+    assert len(expected) > 5 and all(similarity < 1 for *_, similarity in expected)
 
 
 def test_odd_rows(spark):
