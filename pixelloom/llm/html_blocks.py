@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -33,14 +34,24 @@ _BOILERPLATE_NAMES = frozenset(
     breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
     disclaimer discussion disqus foot footer form gdpr header login masthead menu modal nav navbar
     navigation newsletter notice overlay pager pagination popup promo recommended related replies
-    reply search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar
-    widget""".split()
+    reply search share sharing side sidebar signup social sponsor sponsored subscribe teaser
+    teasers toolbar topbar widget""".split()
 )
 _ARTICLE_NAMES = frozenset("article entry post story".split())
 _WRAPPER_NAMES = frozenset("content main".split())
 
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_LAYOUT_SWITCH = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
+# What is often run together with the name of a part, as in "sitefooter" and "commentlist".
+_AFFIX = re.compile(
+    r"^(?:bottom|left|main|page|right|site|sub|top|user)(?=...)"
+    r"|(?<=..)(?:area|bar|block|body|box|container|list|section|slot|text|wrap|wrapper)$"
+)
+# Classes that mention a part without being it: options, and wrappers around several parts.
+_LAYOUT_SWITCH = re.compile(
+    r"\b(?:has|with|no|tag|category|format)[-_]\S*"
+    r"|\b(?:ads?|comments?|share|sidebar)[-_](?:open|closed|enabled|disabled|free)\b"
+    r"|\b(?:content[-_]sidebar|sidebar[-_]content)[-_]wrap\S*"
+)
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_NUMBER = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -53,8 +64,8 @@ class Element(NamedTuple):
     # The numbers of the nearest block element, of its parent and of its grandparent.
     lineage: tuple[int, int, int]
     region: int
-    # The region around the outermost boilerplate element, and that element's tag.
-    outside: tuple[int, str]
+    # The region around the outermost boilerplate element, and the names that made it boilerplate.
+    outside: tuple[int, frozenset[str]]
     in_heading: bool
     in_link: bool
     unread: bool
@@ -68,13 +79,23 @@ class Block(NamedTuple):
     element: Element
 
 
-def _named_region(tag: str, attributes: dict[str, str | None]) -> int:
-    if tag in ("html", "body"):
-        return UNMARKED
+@lru_cache(maxsize=1024)
+def _name_words(value: str) -> frozenset[str]:
+    words = [word.lower() for word in _NAME_WORD.findall(_LAYOUT_SWITCH.sub("", value))]
+    return frozenset([*words, *(_AFFIX.sub("", word) for word in words)])
+
+
+def _names(tag: str, attributes: dict[str, str | None]) -> set[str]:
     names = {tag}
+    if tag in ("html", "body"):
+        return names
     for attribute in ("class", "role") if tag in HEADINGS else ("class", "role", "id", "itemprop"):
         if value := attributes.get(attribute):
-            names.update(map(str.lower, _NAME_WORD.findall(_LAYOUT_SWITCH.sub("", value))))
+            names |= _name_words(value)
+    return names
+
+
+def _named_region(tag: str, names: set[str]) -> int:
     if tag != "main" and not names.isdisjoint(_BOILERPLATE_NAMES):
         return BOILERPLATE
     if not names.isdisjoint(_ARTICLE_NAMES):
@@ -89,9 +110,9 @@ def _region(tag: str, named: int, parent: Element) -> int:
     if parent.region != BOILERPLATE:
         return max(named, parent.region)
     around, opened_by = parent.outside
-    if tag == "main" or opened_by == "form" and named != UNMARKED:
+    if tag == "main" or opened_by == {"form"} and named != UNMARKED:
         return named
-    is_headline = tag in HEADINGS and opened_by == "header" and around != UNMARKED
+    is_headline = tag in HEADINGS and opened_by == {"header"} and around != UNMARKED
     return around if is_headline else BOILERPLATE
 
 
@@ -99,7 +120,8 @@ class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._open = [Element("", True, (0, 0, 0), UNMARKED, (UNMARKED, ""), False, False, False)]
+        outside = (UNMARKED, frozenset())
+        self._open = [Element("", True, (0, 0, 0), UNMARKED, outside, False, False, False)]
         self._n_open: Counter[str] = Counter()
         self._n_elements = self._n_linked = 0
         self._parts: list[str] = []
@@ -114,7 +136,8 @@ class _BlockReader(HTMLParser):
         if tag in _EMPTY_TAGS:
             return
         attributes, parent = dict(attrs), self._open[-1]
-        named = _named_region(tag, attributes)
+        names = _names(tag, attributes)
+        named, outside = _named_region(tag, names), (parent.region, _BOILERPLATE_NAMES & names)
         # An inline advert or menu is a block of its own, unless it lies in a sentence or in code.
         in_text = self._parts or self._n_open["pre"] or self._n_open["code"]
         is_block = tag in _BLOCK_TAGS or (named == BOILERPLATE and not in_text)
@@ -127,7 +150,7 @@ class _BlockReader(HTMLParser):
                 is_block,
                 (self._n_elements, *parent.lineage[:2]) if is_block else parent.lineage,
                 _region(tag, named, parent) if is_block else parent.region,
-                parent.outside if parent.region == BOILERPLATE else (parent.region, tag),
+                parent.outside if parent.region == BOILERPLATE else outside,
                 parent.in_heading or tag in HEADINGS,
                 parent.in_link or tag == "a" and "href" in attributes,
                 parent.unread or tag in _UNREAD_TAGS or bool(hidden),

@@ -61,6 +61,13 @@ def _densest_container(blocks: list[Block]) -> range:
     return range(inside[0] - has_headline, inside[-1] + 1)
 
 
+def _detached_headline(blocks: list[Block], named: int) -> int | None:
+    """The heading that comes right before a named article, if that starts without one."""
+    first = next(i for i, block in enumerate(blocks) if block.element.region == named)
+    is_detached = first and blocks[first - 1].element.in_heading
+    return first - 1 if is_detached and not blocks[first].element.in_heading else None
+
+
 class BlockClassifier(NamedTuple):
     """The log-odds of content for each shape of block."""
 
@@ -75,9 +82,12 @@ class BlockClassifier(NamedTuple):
     def log_odds(self, blocks: list[Block]) -> Iterator[float]:
         named = max(UNMARKED, *(block.element.region for block in blocks))
         densest = _densest_container(blocks) if named == UNMARKED else None
+        headline = None if named == UNMARKED else _detached_headline(blocks, named)
         for number, block in enumerate(blocks):
             if block.element.region == BOILERPLATE:
                 place = _NAMED_BOILERPLATE
+            elif number == headline:
+                place = _NAMED_CONTENT
             elif densest is None:
                 place = _NAMED_CONTENT if block.element.region == named else _BESIDE_NAMED
             else:
@@ -150,8 +160,8 @@ def extract_main_text(
             yield batch.drop_columns("html").append_column("text", texts)
 
     rows = pages.select(
-        F.col("page_id").cast("bigint"), F.col("url").cast("string"), whole_text("html").alias(
-            "html"
-        )
+        F.col("page_id").cast("bigint"),
+        F.col("url").cast("string"),
+        whole_text("html").alias("html"),
     )
     return rows.mapInArrow(extract, "page_id BIGINT, url STRING, text STRING")

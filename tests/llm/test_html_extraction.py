@@ -39,6 +39,20 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td><h1>Title</h1>{BODY}<tr><td>All rights reserved</table>",
     "one form": f"""<form><div id="menu">{LINKS}</div>
         <div id="content"><h1>Title</h1>{BODY}</div></form>""",
+    "wrapper named after its parts": f"""<div class="content-sidebar-wrap">
+        <article><h1>Title</h1>{BODY}</article><div class="sidebar"><p>{OTHER}</p></div></div>""",
+    "switches on the article": f"""<article class="post comments-open format-aside">
+        <h1>Title</h1>{BODY}</article><article class="comment"><p>{OTHER}</p></article>""",
+    "headline in a named header": f"""<div class="header"><h1>Site</h1></div><article>
+        <div class="entry-header"><h1>Title</h1></div>{BODY}
+        <div class="comments-header"><h2>Three replies</h2></div></article>""",
+    "headline above the body": f"""<nav>{LINKS}</nav><main><h1>Title</h1>
+        <div class="article-body">{BODY}</div></main>""",
+    "teasers": f"""<article><h1>Title</h1>{BODY}</article>
+        <section><article class="teaser"><h3>Next</h3><p>{OTHER}</p></article></section>""",
+    "names run together": f"""<div id="mainmenu"><p>{OTHER}</p></div><div id="maincontent">
+        <h1>Title</h1>{BODY}<div class="commentlist"><p>{OTHER}</p></div>
+        <div class="adbox">{OTHER}</div></div><div id="sitefooter"><p>{OTHER}</p></div>""",
 }
 SCRAPS = "<|</|>|<!|[|--|&|#|;|p|a|tr|div|script|hidden|9| |<li>|<p>|</p>|<td>|<a class=ad>"
 
