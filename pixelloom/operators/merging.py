@@ -29,7 +29,7 @@ def start_tracking(examples: DataFrame) -> DataFrame:
     )
 
 
-def _plan_changes(tracked: DataFrame, images: DataFrame, labels: DataFrame) -> DataFrame:
+def plan_changes(tracked: DataFrame, images: DataFrame, labels: DataFrame) -> DataFrame:
     """Decide from keys and versions alone which examples change, and how."""
     held = tracked.select(*EXAMPLE_KEY, "label", "image_change", "image_version", "label_version")
     offers = images.select(*EXAMPLE_KEY, F.col("image_version").alias("offered_image")).join(
@@ -58,17 +58,13 @@ def _plan_changes(tracked: DataFrame, images: DataFrame, labels: DataFrame) -> D
 
 
 def merge_feeds(
-    tracked: DataFrame, images: DataFrame, labels: DataFrame, spec: ImageSpec = DEFAULT_SPEC
-) -> DataFrame | None:
-    """Tracked examples after each one's latest image and label; None if nothing would change.
+    tracked: DataFrame, images: DataFrame, changes: DataFrame, spec: ImageSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """Tracked examples after the changes that ``plan_changes`` chose for them.
 
     An image replaces or inserts its example. A label alone inserts nothing. Stored images that
     do not change pass through without a shuffle.
     """
-    images = materialize(images)
-    changes = materialize(_plan_changes(tracked, images, labels))
-    if changes.isEmpty():
-        return None
     staying = (
         join_sparse(tracked, changes, EXAMPLE_KEY, "left")
         .where(F.col("new_change").isNull())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelloom.cluster import materialize, run_together
+from pixelloom.cluster import materialize, run_together, store
 from pixelloom.network import Network
 from pixelloom.operators import feeds, merging
 from pixelloom.operators.dataset import decode_labels, distinct_examples, scorable_examples
@@ -11,7 +11,7 @@ from pixelloom.operators.repeats import without_repeats
 from pixelloom.operators.scoring import score
 from pixelloom.schemas import DEFAULT_SPEC, EXAMPLE_KEY, EXAMPLES, OK, RAW_PIXELS, ImageSpec
 from pixelloom.sources.folders import join_path
-from pixelloom.sources.tables import AppendTable, SnapshotTable, UpsertTable, pin_origin, save_table
+from pixelloom.sources.tables import AppendTable, RangedTable, UpsertTable, pin_origin, save_table
 
 LABEL_CHANGES = (
     "split STRING, pos BIGINT, old_label INT, new_label INT, old_name STRING, new_name STRING,"
@@ -37,18 +37,24 @@ def upsert_examples(
 ) -> DataFrame:
     """Merge fed images and labels into ``output/examples`` and return that table.
 
-    The first run loads ``examples`` into it. The merged table is a new commit, so readers see the
-    earlier one until it is complete. Unusable messages are set aside with their ``status``.
+    The first run loads ``examples`` into it. A merge rewrites only the ranges of positions that it
+    changes, and readers see the earlier table until all are written. Unusable messages are set
+    aside with their ``status``.
     """
     spark = examples.sparkSession
-    table = SnapshotTable(spark, join_path(output, "examples"), merging.TRACKED_EXAMPLES, ["split"])
-    images, labels = feeds.latest_images(image_feed, spec), feeds.latest_labels(label_feed, spec)
+    table = RangedTable(spark, join_path(output, "examples"), merging.TRACKED_EXAMPLES)
+    table.settle()
 
     def merge() -> DataFrame:
         if not table.exists():
             table.commit(merging.start_tracking(examples))
-        merged = merging.merge_feeds(table.read(), images, labels, spec)
-        return table.read() if merged is None else table.commit(merged)
+        images = store(feeds.latest_images(image_feed, spec), "latest-images")
+        labels = feeds.latest_labels(label_feed, spec)
+        changes = materialize(merging.plan_changes(table.read(), images, labels))
+        if not changes.isEmpty():
+            touched = table.read(around=changes)
+            table.replace_ranges(merging.merge_feeds(touched, images, changes, spec))
+        return table.read()
 
     current, *_ = run_together(
         spark,
@@ -70,17 +76,23 @@ def apply_label_corrections(
 
     The changes are logged first and applied from the log under the same commit number. A run
     that stopped in between is completed before anything new is looked at. ``label_feed`` is the
-    whole feed so far, since its latest message about an example decides.
+    whole feed so far, since its latest message about an example decides. Only the ranges of
+    positions that hold a changed label are rewritten.
     """
     spark = examples.sparkSession
-    table = SnapshotTable(spark, join_path(output, "examples"), EXAMPLES, ["split"])
+    table = RangedTable(spark, join_path(output, "examples"), EXAMPLES)
     log = AppendTable(spark, join_path(output, "label_changes"), LABEL_CHANGES)
 
     def apply_logged() -> None:
-        number = table.next_number()
-        if log.has(number):
-            before = table.read() if number else without_repeats(examples, EXAMPLE_KEY)
-            table.commit(merging.apply_label_changes(before, log.read([number])), number)
+        table.settle()
+        if not log.has(number := table.next_number()):
+            return
+        logged = log.read([number])
+        if number:
+            table.replace_ranges(merging.apply_label_changes(table.read(around=logged), logged))
+        else:
+            once = without_repeats(examples, EXAMPLE_KEY)
+            table.commit(merging.apply_label_changes(once, logged))
 
     apply_logged()
     current = table.read() if table.exists() else examples

@@ -29,8 +29,9 @@ CLEAN = "clean"
 QUARANTINE = "quarantine"
 
 _ARCHIVE = "_superseded"
-# A hidden folder in each commit; its one empty file is named after the number and the writer.
+# A hidden folder in each commit, with an empty file per write, named after number and writer.
 _STAMP = "_commit"
+_PATCHES = "_patches"
 _THIS_RUN = uuid.uuid4().hex
 
 
@@ -78,6 +79,10 @@ class Table:
 
     def commit(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Write ``rows`` as the next or the given commit, unless it is there, and read it back."""
+        return self._load([self.write(rows, number)])
+
+    def write(self, rows: DataFrame, number: int | None = None) -> str:
+        """The same without listing the files; gives the commit's folder."""
         number = self.next_number() if number is None else number
         if not self.has(number):
             staged = join_path(self.path, f"_unfinished-{uuid.uuid4().hex}")
@@ -87,11 +92,14 @@ class Table:
                 .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
                 .save(staged, partitionBy=self._partition_by or None, **self._write_options)
             )
-            stamp = join_path(staged, _STAMP, f"{number}-{_THIS_RUN}")
-            file_system, path = hadoop_path(self.spark, stamp)
-            file_system.createNewFile(path)
+            self._stamp(staged, number)
             self._publish(staged, number)
-        return self._load([self._folder(number)])
+        return self._folder(number)
+
+    def _stamp(self, folder: str, number: int) -> None:
+        stamp = join_path(folder, _STAMP, f"{number}-{_THIS_RUN}")
+        file_system, path = hadoop_path(self.spark, stamp)
+        file_system.createNewFile(path)
 
     def _folder(self, number: int) -> str:
         return join_path(self.path, f"{self.unit}={number:010d}")
@@ -101,13 +109,14 @@ class Table:
         self._retire(self._folder(number))
         move(self.spark, staged, self._folder(number))
 
-    def _retire(self, folder: str) -> None:
-        """Take a commit, if it is there, out of sight. Only what this run wrote is deleted."""
+    def _retire(self, commit: str, *inside: str) -> None:
+        """Take a commit, or a folder in it, out of sight. Only what this run wrote is deleted."""
+        folder = join_path(commit, *inside)
         file_system, path = hadoop_path(self.spark, folder)
         if not file_system.exists(path):
             return
-        stamps = list_names(self.spark, join_path(folder, _STAMP))
-        if any(stamp.endswith(_THIS_RUN) for stamp in stamps):
+        stamps = list_names(self.spark, join_path(commit, _STAMP))
+        if stamps and all(stamp.endswith(_THIS_RUN) for stamp in stamps):
             file_system.delete(path, True)
         else:
             make_folder(self.spark, join_path(self.path, _ARCHIVE))
@@ -142,10 +151,13 @@ class _ReplacingTable(Table):
     """Each commit replaces the content as a whole."""
 
     def read(self) -> DataFrame:
+        return self._load([self.newest_folder()])
+
+    def newest_folder(self) -> str:
         newest = next(self._finished(), None)
         if newest is None:
             raise MissingInputError(f"nothing has been saved completely at {self.path}")
-        return self._load([newest[1]])
+        return newest[1]
 
     def read_before(self, number: int | None = None) -> DataFrame:
         """What the given or the next commit starts from; empty if it is the first."""
@@ -174,7 +186,7 @@ class SnapshotTable(_ReplacingTable):
     def _number_in(self, folder: str) -> int | None:
         stamps = list_names(self.spark, join_path(folder, _STAMP))
         is_finished = stamps and exists(self.spark, join_path(folder, "_SUCCESS"))
-        return int(stamps[0].partition("-")[0]) if is_finished else None
+        return max(int(stamp.partition("-")[0]) for stamp in stamps) if is_finished else None
 
     def _finished(self, before: int | None = None) -> Iterator[tuple[int, str]]:
         for folder in (self._folder(), self._outgoing):
@@ -192,6 +204,76 @@ class SnapshotTable(_ReplacingTable):
         self._retire(outgoing)
 
 
+class RangedTable(SnapshotTable):
+    """Examples in one folder per split and range of ``pos``; a change rewrites only its range.
+
+    Rewritten ranges are committed together as a hidden patch and then moved into place. After a
+    stop among those moves, ``read`` gives the new content, and ``settle`` finishes them.
+    """
+
+    range_bits = 20
+    # Range numbers wrap around, so that far-flung positions cannot make ever more folders.
+    max_ranges = 4096
+    _range: ClassVar[list[str]] = ["split", "pos_range"]
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        declared = StructType.fromDDL(schema)
+        folders = StructType.fromDDL("split STRING, pos_range BIGINT")
+        added = [field for field in folders if field.name not in declared.names]
+        stored = StructType([*declared, *added])
+        super().__init__(spark, path, stored, self._range)
+        self._declared = declared.names
+        self._patches = AppendTable(spark, join_path(path, _PATCHES), stored, self._range)
+
+    def _with_range(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(
+            "pos_range", F.pmod(F.shiftright("pos", self.range_bits), self.max_ranges)
+        )
+
+    def commit(self, rows: DataFrame, number: int | None = None) -> DataFrame:
+        """Load the table as a whole, with one shuffle that gathers each range in few files."""
+        self.settle()
+        self.write(self._with_range(rows).hint("rebalance", *self._range), number)
+        return self.read()
+
+    def _stored(self) -> DataFrame:
+        rows = super().read()
+        if not self._patches.exists():
+            return rows
+        waiting = self._patches.read()
+        replaced = F.broadcast(waiting.select(self._range).distinct())
+        return rows.join(replaced, self._range, "left_anti").unionByName(waiting)
+
+    def read(self, around: DataFrame | None = None) -> DataFrame:
+        """All rows, or those of the ranges in which the keys of ``around`` lie."""
+        rows = self._stored()
+        if around is not None:
+            name = F.concat_ws("/", *self._range)
+            touched = self._with_range(around).select(name).distinct().collect()
+            rows = rows.where(name.isin([one for [one] in touched]))
+        return _select(rows, self._declared)
+
+    def replace_ranges(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the ranges in which they lie."""
+        self._patches.write(self._with_range(rows), self.next_number())
+        self.settle()
+
+    def settle(self) -> None:
+        """Move a committed patch into place. A writer calls this before it reads."""
+        for number, patch in self._patches._finished():
+            current = self._folder()
+            for split in self._subfolders(patch):
+                make_folder(self.spark, join_path(current, split))
+                for name in self._subfolders(join_path(patch, split)):
+                    self._retire(current, split, name)
+                    move(self.spark, join_path(patch, split, name), join_path(current, split, name))
+            self._stamp(current, number)
+            self._patches.retire([number])
+
+    def _subfolders(self, folder: str) -> list[str]:
+        return [name for name in list_names(self.spark, folder) if "=" in name]
+
+
 class StateTable(_ReplacingTable):
     """What a stream carries from batch to batch. The last commit but one stays, for a restart."""
 
@@ -314,6 +396,8 @@ def read_table(spark: SparkSession, path: str, schema: str, key: Sequence[str] =
     if not exists(spark, path):
         raise MissingInputError(f"no table at {path}")
     names = list_names(spark, path)
+    if _PATCHES in names:
+        return RangedTable(spark, path, schema).read()
     units = {name.partition("=")[0] for name in names if "=" in name}
     if not units and _ARCHIVE in names:
         units = {SnapshotTable.unit}
