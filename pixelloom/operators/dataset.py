@@ -85,10 +85,10 @@ def attach_labels(images: DataFrame, labels: DataFrame, strict: bool = False) ->
     """Pair two tables that each hold at most one row per split and position.
 
     ``status`` is ``paired``, ``no_label`` or ``no_image``. With ``strict``, an unmatched row
-    fails the query instead.
+    fails the query instead. The narrow labels are hashed, so that no image is sorted.
     """
     both = images.withColumn("_image", F.lit(True)).join(
-        labels.withColumn("_label", F.lit(True)), EXAMPLE_KEY, "full"
+        labels.withColumn("_label", F.lit(True)).hint("shuffle_hash"), EXAMPLE_KEY, "full"
     )
     fault = F.when(F.col("_label").isNull(), "no_label").when(F.col("_image").isNull(), "no_image")
     if strict:

@@ -12,7 +12,7 @@ from pixelloom.functions.images import (
     nesting_status,
 )
 from pixelloom.operators.dataset import computed_once
-from pixelloom.operators.repeats import without_repeats
+from pixelloom.operators.repeats import repeated_keys, without_repeats
 from pixelloom.schemas import DEFAULT_SPEC, EXAMPLE_KEY, OK, ImageSpec
 
 VERSION_TYPE = "STRUCT<sent_at: TIMESTAMP, message_id: BIGINT>"
@@ -58,8 +58,15 @@ def _latest(messages: DataFrame, version: str, *values: str) -> DataFrame:
 
 
 def latest_images(image_feed: DataFrame, spec: ImageSpec = DEFAULT_SPEC) -> DataFrame:
-    """Each example's latest usable image: ``image_version``, ``pixels`` and ``source_id``."""
-    return _latest(usable_images(image_feed, spec), "image_version", "pixels", "source_id")
+    """Each example's latest usable image: ``image_version``, ``pixels`` and ``source_id``.
+
+    Only images that may have a rival are sorted and compared; the others stay where they are read.
+    """
+    rivals = repeated_keys(image_feed, EXAMPLE_KEY)
+    contested = usable_images(rivals.matching(image_feed), spec)
+    winners = _latest(contested, "image_version", "pixels", "source_id")
+    alone = usable_images(rivals.others(image_feed), spec)
+    return winners.union(alone.withColumn("image_version", message_version())[winners.columns])
 
 
 def latest_labels(label_feed: DataFrame, spec: ImageSpec = DEFAULT_SPEC) -> DataFrame:

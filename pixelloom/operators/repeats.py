@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from pixelloom.operators.joins import KeyFilter
 
 
+def repeated_keys(rows: DataFrame, key: Sequence[str]) -> KeyFilter:
+    """A filter for the keys that several rows have, found by a pass over the keys alone."""
+    return KeyFilter(rows.groupBy(*key).count().where("count > 1").select(*key))
+
+
 def count_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key, with ``n_copies`` telling how many equal rows there were.
 
@@ -15,7 +20,7 @@ def count_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     grouped, which collapses copies within each task first; all others stay where they are read.
     """
     key, n_copies = list(key), F.count("*").alias("n_copies")
-    repeated = KeyFilter(rows.groupBy(key).agg(n_copies).where("n_copies > 1").select(key))
+    repeated = repeated_keys(rows, key)
     values = [F.first(name).alias(name) for name in rows.columns if name not in key]
     grouped = repeated.matching(rows).groupBy(key).agg(*values, n_copies)
     single = repeated.others(rows).withColumn("n_copies", F.lit(1).cast("bigint"))
