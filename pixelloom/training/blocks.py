@@ -4,13 +4,14 @@ Examples are shuffled once, by a hash of their key, into a grid of blocks: *shar
 by side, and *legs* that follow one another within an epoch. A block is one row of a Parquet table
 in shared storage and has a bounded size. So later passes need neither a shuffle of examples nor a
 cache that an executor could take with it, and the same examples give the same blocks however they
-were partitioned.
+were partitioned. Legs are opened one at a time, so the files of all are never listed together.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -24,7 +25,7 @@ from pixelloom.errors import InvalidSettingError, NoTrainingDataError
 from pixelloom.functions.matrices import pieces, scaled, to_arrays, to_matrix
 from pixelloom.operators.dataset import select_split, usable_examples
 from pixelloom.schemas import DEFAULT_SPEC, MAX_PIXEL, RAW_PIXELS, TRAIN, ImageSpec, ModelInput
-from pixelloom.sources.folders import join_path
+from pixelloom.sources.folders import join_path, list_names
 from pixelloom.sources.tables import SnapshotTable, small_table
 
 MAX_BLOCK_ROWS = 32_768
@@ -122,11 +123,29 @@ class Encoding(NamedTuple):
                 )
 
 
+class StoredLegs:
+    """The folders of a table of blocks. Only the leg that was opened last is remembered."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self._folder = spark, folder
+        names = (name.partition("=") for name in list_names(spark, folder))
+        self.numbers = sorted(int(number) for column, _, number in names if column == "leg")
+        self.open = lru_cache(maxsize=1)(self._open)
+
+    def _open(self, leg: int) -> DataFrame:
+        reader = self.spark.read.schema(_BLOCKS).option("basePath", self._folder)
+        return reader.parquet(join_path(self._folder, f"leg={leg}"))
+
+    def count_examples(self) -> int:
+        size = F.sum(F.array_size("labels"))
+        return sum(self.open(leg).agg(size).first()[0] for leg in self.numbers)
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Stored blocks, and the way to compute a sum over them."""
 
-    blocks: DataFrame
+    legs: StoredLegs
     layout: Layout
     encoding: Encoding
     n_rows: int
@@ -163,8 +182,9 @@ class TrainingSet:
             .groupBy("shard", "leg")
             .applyInArrow(_pack_block, _BLOCKS)
         )
-        stored = _block_table(rows.sparkSession, folder).commit(blocks)
-        n_rows = stored.agg(F.sum(F.array_size("labels"))).first()[0]
+        spark = rows.sparkSession
+        stored = StoredLegs(spark, _block_table(spark, folder).write(blocks))
+        n_rows = stored.count_examples()
         if not n_rows:
             raise NoTrainingDataError("there is no usable example to train on")
         return cls(stored, layout, encoding, n_rows)
@@ -180,27 +200,33 @@ class TrainingSet:
         Executors add the vectors in a tree until few are left. The tree is fixed by the block
         numbers, so the sums do not depend on the number of executors or on retries.
         """
-        shared, encoding = Shared(self.blocks.sparkSession, parameters), self.encoding
+        shared, totals = Shared(self.legs.spark, parameters), {}
+        try:
+            for number in self.legs.numbers:
+                if leg in (None, number):
+                    for slot, vector in enumerate(self._add_up_leg(compute, shared, number)):
+                        totals[slot] = totals.get(slot, 0) + vector
+        finally:
+            shared.release()
+        return list(totals.values())
+
+    def _add_up_leg(self, compute: Callable, shared: Shared, leg: int) -> list[np.ndarray]:
+        encoding = self.encoding
 
         def compute_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in encoding.unpack_blocks(batches):
                 for slot, vector in enumerate(compute(block, shared.get())):
                     yield _partial(slot, block.number, vector)
 
-        n_shards, n_legs = self.layout
-        blocks = self.blocks if leg is None else self.blocks.where(f"leg = {leg}")
-        numbered = blocks.selectExpr(f"leg * {n_shards}L + shard", "keys", "labels", "inputs")
+        blocks, n_partials = self.legs.open(leg), self.layout.n_shards
+        numbered = blocks.selectExpr(f"leg * {n_partials}L + shard", "keys", "labels", "inputs")
         partials = numbered.mapInArrow(compute_blocks, _PARTIALS)
-        n_partials = n_shards * (n_legs if leg is None else 1)
         fan_in = max(2, min(MAX_FAN_IN, MAX_FAN_IN_BYTES // shared.n_bytes))
         while n_partials > fan_in:
             branches = partials.withColumn("branch", F.floor(F.col("origin") / fan_in))
             partials = branches.groupBy("slot", "branch").applyInArrow(_add_branch, _PARTIALS)
             n_partials = math.ceil(n_partials / fan_in)
-        try:
-            rest = partials.toArrow()
-        finally:
-            shared.release()
+        rest = partials.toArrow()
         return [_add(rest, slot) for slot in range(pc.count_distinct(rest["slot"]).as_py())]
 
 
@@ -273,7 +299,8 @@ def kept_training_images(
     if saved.spec != repr(spec):
         raise InvalidSettingError(f"the examples in {folder} were laid out for {saved.spec}")
     layout, encoding = Layout(saved.n_shards, saved.n_legs), Encoding.of_images(spec)
-    return TrainingSet(_block_table(spark, blocks).read(), layout, encoding, saved.n_rows)
+    legs = StoredLegs(spark, _block_table(spark, blocks).newest_folder())
+    return TrainingSet(legs, layout, encoding, saved.n_rows)
 
 
 @contextmanager
