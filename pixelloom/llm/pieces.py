@@ -6,15 +6,18 @@ ids are put together again by Arrow.
 """
 
 import os
+import re
 from collections.abc import Callable
 from functools import cached_property
-from itertools import batched, product
+from itertools import batched, compress, product
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 from xxhash import xxh32_intdigest
 
 from pixelloom.errors import MissingInputError
@@ -29,6 +32,9 @@ MAX_REMEMBERED_BYTES = 48
 # The library is called for many pieces at once, which an added token keeps apart.
 _PIECES_PER_CALL = 256
 _SEPARATOR = "\uffff"
+# Latin letters, which a byte-level tokenizer never splits, and a byte that it hardly ever merges.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+_LONE_BYTE = "\x00"
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -78,6 +84,25 @@ def _safe_cuts(tokenizer: Tokenizer) -> np.ndarray:
     return cuts
 
 
+def _without_splitting(tokenizer: Tokenizer) -> Tokenizer | None:
+    """A byte-level tokenizer that does not search for words, or None if that could change an id.
+
+    Plain words that are joined by a byte which no merge involves get the ids that they get alone.
+    """
+    model, splitter = tokenizer.model, tokenizer.pre_tokenizer
+    if tokenizer.normalizer or not isinstance(model, BPE) or not isinstance(splitter, ByteLevel):
+        return None
+    marks_words = model.continuing_subword_prefix or model.end_of_word_suffix or model.ignore_merges
+    if marks_words or model.dropout or splitter.add_prefix_space:
+        return None
+    if any(_PLAIN_WORD.match(one.content) for one in tokenizer.get_added_tokens_decoder().values()):
+        return None
+    direct = Tokenizer(model)
+    direct.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+    [symbol] = pre_tokenizer(direct)(_LONE_BYTE)
+    return direct if [one for one in direct.get_vocab() if symbol in one] == [symbol] else None
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings or binary values, and the bounds of each value within them."""
     values = values.cast(pa.large_binary())
@@ -93,6 +118,16 @@ def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
+def _encode_joined(tokenizer: Tokenizer, separator: str, pieces: list[str]) -> pa.Array:
+    """The bytes of each piece's ids. No piece holds ``separator``, which is a token of its own."""
+    calls = ([separator.join([*some, ""])] for some in batched(pieces, _PIECES_PER_CALL))
+    found = (tokenizer.encode_batch_fast(one, add_special_tokens=False) for one in calls)
+    ids = np.concatenate([np.empty(0, ID_TYPE), *(np.array(one.ids, ID_TYPE) for [one] in found)])
+    [end_id] = tokenizer.encode(separator, add_special_tokens=False).ids
+    ends = np.flatnonzero(ids == end_id) - np.arange(len(pieces))
+    return binary_array(ids[ids != end_id], np.append(0, ends))
+
+
 class _GrowingArray:
     """Binary values in buffers of a fixed size. The first value is empty."""
 
@@ -164,17 +199,25 @@ class PieceEncoder:
         tokenizer.add_special_tokens([_SEPARATOR])
         return tokenizer
 
+    @cached_property
+    def _direct(self) -> Tokenizer | None:
+        return _without_splitting(self.tokenizer)
+
     def encode_pieces(self, pieces: list[str]) -> pa.Array:
         """The bytes of each piece's ids."""
+        if self._direct is None:
+            return self._split_and_encode(pieces)
+        is_word = np.fromiter(map(bool, map(_PLAIN_WORD.fullmatch, pieces)), bool, len(pieces))
+        words = _encode_joined(self._direct, _LONE_BYTE, [*compress(pieces, is_word)])
+        others = self._split_and_encode([*compress(pieces, ~is_word)])
+        order = np.where(is_word, np.cumsum(is_word), len(words) + np.cumsum(~is_word)) - 1
+        return pa.concat_arrays([words, others]).take(order)
+
+    def _split_and_encode(self, pieces: list[str]) -> pa.Array:
         if not pieces or _SEPARATOR in "".join(pieces):
             each = (self.tokenizer.encode(piece, add_special_tokens=False).ids for piece in pieces)
             return pa.array([np.array(ids, ID_TYPE).tobytes() for ids in each], pa.binary())
-        calls = ([_SEPARATOR.join([*some, ""])] for some in batched(pieces, _PIECES_PER_CALL))
-        found = (self._separating.encode_batch_fast(one, add_special_tokens=False) for one in calls)
-        ids = np.concatenate([np.array(encoding.ids, ID_TYPE) for [encoding] in found])
-        is_end = ids == self._separating.token_to_id(_SEPARATOR)
-        ends = np.flatnonzero(is_end) - np.arange(len(pieces))
-        return binary_array(ids[~is_end], np.append(0, ends))
+        return _encode_joined(self._separating, _SEPARATOR, pieces)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts that are not null, and the bounds of each text within them."""
