@@ -12,12 +12,17 @@ import math
 import struct
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from pixelloom.cluster import temporary_folder
 from pixelloom.functions.matrices import to_arrays
 from pixelloom.schemas import OK
 
@@ -29,19 +34,28 @@ SHARD_KEY = ["split", "shard"]
 MAGIC_NUMBER = {IMAGES: 2051, LABELS: 2049}
 HEADER_BYTES = {IMAGES: 16, LABELS: 8}
 
+_FILE = "file_name STRING, split STRING, shard BIGINT, kind STRING, arrived_at TIMESTAMP"
+_FILE_COLUMNS = ["file_name", *SHARD_KEY, "kind", "arrived_at"]
+_PIECE = "STRUCT<first: BIGINT, n: BIGINT, data: BINARY>"
 INSPECTED_FILES = (
-    "file_name STRING, split STRING, shard BIGINT, kind STRING, arrived_at TIMESTAMP,"
-    " fault STRING, n_bytes BIGINT, declared_count BIGINT, height BIGINT, width BIGINT"
+    f"{_FILE}, fault STRING, n_bytes BIGINT, declared_count BIGINT, height BIGINT, width BIGINT"
+)
+UNPACKED_FILES = (
+    f"{_FILE}, head BINARY, n_bytes BIGINT, piece BIGINT, {IMAGES} {_PIECE}, {LABELS} {_PIECE}"
 )
 
 # Files are cut into pieces of at most this many items and, if the images allow, this many bytes.
 PIECE_ITEMS = 1024
 PIECE_BYTES = 4 << 20
 
-_DAMAGE = (OSError, EOFError, zlib.error, struct.error)
-_PIECES = pa.schema(
-    {"split": "string", "shard": "int64", "first": "int64", "n": "int64", "data": "binary"}
-)
+_DAMAGE = (OSError, EOFError, zlib.error)
+# By default Parquet looks at a row group's size too seldom for rows of several megabytes.
+_PIECE_STORAGE = {
+    "parquet.block.size": 8 * PIECE_BYTES,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 4,
+    "parquet.enable.dictionary": False,
+}
 
 
 def _is_compressed() -> Column:
@@ -52,16 +66,67 @@ def _by_kind(values: dict[str, int]) -> Column:
     return F.when(F.col("kind") == IMAGES, values[IMAGES]).otherwise(values[LABELS])
 
 
-def _measure_gzip(content: bytes | None) -> dict | None:
-    """Inflated length and first bytes, or None unless the content is complete gzip data."""
-    if not content:
-        return None
+def _cut(stream: BinaryIO, kind: str, header: bytes) -> Iterator[dict]:
+    """The pieces that follow a header in ``stream``, as far as they are whole."""
+    magic, count, *shape = struct.unpack(f">{len(header) // 4}I", header)
+    item_bytes = math.prod(shape)
+    if magic != MAGIC_NUMBER[kind] or not 0 < item_bytes < 1 << 31:
+        return
+    step = PIECE_ITEMS
+    while step > 1 and step * item_bytes > PIECE_BYTES:
+        step //= 2
+    for first in range(0, count, step):
+        n_items = min(step, count - first)
+        data = stream.read(n_items * item_bytes)
+        if len(data) < n_items * item_bytes:
+            return
+        yield {"piece": first // PIECE_ITEMS, kind: {"first": first, "n": n_items, "data": data}}
+
+
+def _unpack(content: bytes | None, compressed: bool, kind: str | None = None) -> Iterator[dict]:
+    """One pass over a file: its pieces if it has a ``kind``, and last its header and length.
+
+    Header and length are missing if the content is null or not complete gzip data.
+    """
+    if content is None or (compressed and not content):
+        yield {}
+        return
+    stream = gzip.GzipFile(fileobj=io.BytesIO(content)) if compressed else io.BytesIO(content)
     try:
-        stream = gzip.GzipFile(fileobj=io.BytesIO(content))
-        head = stream.read(HEADER_BYTES[IMAGES])
-        return {"head": head, "n_bytes": stream.seek(0, io.SEEK_END)}
+        head = stream.read(HEADER_BYTES[kind or IMAGES])
+        if len(head) == HEADER_BYTES.get(kind):
+            yield from _cut(stream, kind, head)
+        yield {"head": head, "n_bytes": stream.seek(0, io.SEEK_END)}
     except _DAMAGE:
-        return None
+        yield {}
+
+
+@contextmanager
+def unpacked_files(files: DataFrame) -> Iterator[DataFrame]:
+    """Read and inflate each file once, into a scratch table that lasts as long as the block.
+
+    A file gives one row per numbered ``piece``, and one without a number for its header and length.
+    Those, the labels and the images lie in different columns, so each is read without the others.
+    """
+    columns = StructType.fromDDL(UNPACKED_FILES)
+    schema = to_arrow_schema(columns)
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, n_bytes = [], 0
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            for part in _unpack(file.pop("content"), file.pop("compressed"), file["kind"]):
+                rows.append(file | part)
+                n_bytes += len(part[file["kind"]]["data"]) if "piece" in part else 0
+                if n_bytes >= PIECE_BYTES or len(rows) >= PIECE_ITEMS:
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows, n_bytes = [], 0
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+    spark = files.sparkSession
+    contents = files.select(*_FILE_COLUMNS, "content", _is_compressed().alias("compressed"))
+    with temporary_folder(spark, "unpacked-files") as folder:
+        contents.mapInArrow(unpack, columns).write.options(**_PIECE_STORAGE).parquet(folder)
+        yield spark.read.schema(columns).parquet(folder)
 
 
 def inspect_files(files: DataFrame) -> DataFrame:
@@ -72,21 +137,29 @@ def inspect_files(files: DataFrame) -> DataFrame:
 
     @F.arrow_udf("head BINARY, n_bytes BIGINT")
     def measure(contents: pa.Array) -> pa.Array:
-        measured = [_measure_gzip(content.as_py()) for content in contents]
+        measured = [next(_unpack(content.as_py(), compressed=True)) for content in contents]
         return pa.array(measured, pa.struct({"head": "binary", "n_bytes": "int64"}))
 
-    def header_number(place: int) -> Column:
-        return F.conv(F.hex(F.substring("head", 4 * place + 1, 4)), 16, 10).try_cast("bigint")
-
     def measured(field: str, when_plain: Column) -> Column:
         return F.when(_is_compressed(), F.col("gzip")[field]).otherwise(when_plain).alias(field)
 
-    described = ["file_name", *SHARD_KEY, "kind", "arrived_at"]
     heads = files.withColumn("gzip", measure(F.when(_is_compressed(), F.col("content")))).select(
-        *described,
+        *_FILE_COLUMNS,
         measured("head", F.substring("content", 1, HEADER_BYTES[IMAGES])),
         measured("n_bytes", F.length("content")),
     )
+    return _read_headers(heads)
+
+
+def inspect_unpacked(unpacked: DataFrame) -> DataFrame:
+    """What ``inspect_files`` gives, for files that are unpacked already."""
+    return _read_headers(unpacked.where(F.col("piece").isNull()))
+
+
+def _read_headers(heads: DataFrame) -> DataFrame:
+    def header_number(place: int) -> Column:
+        return F.conv(F.hex(F.substring("head", 4 * place + 1, 4)), 16, 10).try_cast("bigint")
+
     is_images, n_bytes = F.col("kind") == IMAGES, F.col("n_bytes")
     has_header = (n_bytes >= _by_kind(HEADER_BYTES)) & (header_number(0) == _by_kind(MAGIC_NUMBER))
     headers = heads.withColumns(
@@ -107,7 +180,7 @@ def inspect_files(files: DataFrame) -> DataFrame:
         .when(count * height * width != n_bytes - _by_kind(HEADER_BYTES), "bad_length")
     )
     return headers.select(
-        *described, fault.alias("fault"), "n_bytes", "declared_count", "height", "width"
+        *_FILE_COLUMNS, fault.alias("fault"), "n_bytes", "declared_count", "height", "width"
     )
 
 
@@ -146,50 +219,8 @@ def loadable_shards(paired: DataFrame) -> DataFrame:
     )
 
 
-def _cut(content: bytes, kind: str, compressed: bool) -> Iterator[tuple[int, int, bytes]]:
-    """First item, item count and bytes of each piece, as far as the file can be read."""
-    stream = gzip.GzipFile(fileobj=io.BytesIO(content)) if compressed else io.BytesIO(content)
-    try:
-        length = HEADER_BYTES[kind]
-        magic, count, *shape = struct.unpack(f">{length // 4}I", stream.read(length))
-        item_bytes = math.prod(shape)
-        if magic != MAGIC_NUMBER[kind] or not 0 < item_bytes < 1 << 31:
-            return
-        step = PIECE_ITEMS
-        while step > 1 and step * item_bytes > PIECE_BYTES:
-            step //= 2
-        for first in range(0, count, step):
-            n_items = min(step, count - first)
-            data = stream.read(n_items * item_bytes)
-            if len(data) < n_items * item_bytes:
-                return
-            yield first, n_items, data
-    except _DAMAGE:
-        return
-
-
-def _pieces(files: DataFrame, kind: str) -> DataFrame:
-    def cut_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, n_bytes = [], 0
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            for piece in _cut(file["content"] or b"", kind, file["compressed"]):
-                rows.append(dict(zip(_PIECES.names, (file["split"], file["shard"], *piece))))
-                n_bytes += len(piece[-1])
-                if n_bytes >= PIECE_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, _PIECES)
-                    rows, n_bytes = [], 0
-        yield pa.RecordBatch.from_pylist(rows, _PIECES)
-
-    return (
-        files.where(F.col("kind") == kind)
-        .select(*SHARD_KEY, "content", _is_compressed().alias("compressed"))
-        .mapInArrow(cut_files, "split STRING, shard BIGINT, first BIGINT, n BIGINT, data BINARY")
-        .select(
-            *SHARD_KEY,
-            F.floor(F.col("first") / PIECE_ITEMS).alias("piece"),
-            F.struct("first", "n", "data").alias(kind),
-        )
-    )
+def _pieces(unpacked: DataFrame, kind: str) -> DataFrame:
+    return unpacked.where(F.col(kind).isNotNull()).select(*SHARD_KEY, "piece", kind)
 
 
 def _joined_bytes(column: pa.Array) -> np.ndarray:
@@ -216,7 +247,7 @@ def _expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def decode_shards(files: DataFrame, shards: DataFrame, *carried: str) -> DataFrame:
+def decode_shards(unpacked: DataFrame, shards: DataFrame, *carried: str) -> DataFrame:
     """One row per image of the given loadable shards, with its ``item_index`` and label.
 
     Images and labels meet piece by piece, still as bytes, so the shuffle that pairs them also
@@ -226,9 +257,9 @@ def decode_shards(files: DataFrame, shards: DataFrame, *carried: str) -> DataFra
     start = (first - F.col(f"{LABELS}.first") + 1).cast("int")
     # Images without pixels yield no pieces, hence the outer join from the labels.
     paired = (
-        _pieces(files, LABELS)
+        _pieces(unpacked, LABELS)
         .join(shards, SHARD_KEY)
-        .join(_pieces(files, IMAGES).hint("merge"), [*SHARD_KEY, "piece"], "left")
+        .join(_pieces(unpacked, IMAGES).hint("merge"), [*SHARD_KEY, "piece"], "left")
         .select(
             F.struct(*SHARD_KEY, *carried).alias("origin"),
             "height",

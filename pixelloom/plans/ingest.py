@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from pixelloom.cluster import materialize, run_together
 from pixelloom.operators.ordering import running_offsets
-from pixelloom.operators.shards import decode_shards, inspect_files, loadable_shards, pair_files
+from pixelloom.operators.shards import (
+    decode_shards,
+    inspect_files,
+    inspect_unpacked,
+    loadable_shards,
+    pair_files,
+    unpacked_files,
+)
 from pixelloom.schemas import OK
 from pixelloom.sources.folders import join_path
 from pixelloom.sources.shard_files import empty_shard_files, read_shard_files
@@ -18,6 +25,21 @@ def _quarantine(checked: DataFrame, output: str) -> DataFrame:
     return save_table(reasons, join_path(output, "quarantined_files"))
 
 
+def _numbered_examples(unpacked: DataFrame, checked: DataFrame) -> DataFrame:
+    shards = running_offsets(
+        loadable_shards(checked), ["split"], "shard", F.col("declared_count"), "first_pos"
+    )
+    return decode_shards(unpacked, shards, "first_pos").select(
+        "split",
+        (F.col("first_pos") + F.col("item_index")).alias("pos"),
+        "shape",
+        "pixels",
+        "label",
+        "shard",
+        "item_index",
+    )
+
+
 def validate_shard_files(files: DataFrame, output: str) -> DataFrame:
     """Give every file a ``status`` and list the faulty ones in ``output/quarantined_files``."""
     checked = materialize(pair_files(inspect_files(files)))
@@ -29,26 +51,17 @@ def ingest_images(spark: SparkSession, input_folder: str, output: str) -> DataFr
     """Load all sound shards into ``output/examples``, divided by split, and return that table.
 
     ``pos`` numbers a split's images from 0 without gaps, by shard and then by place in the file.
-    It comes from the counts in the headers, so the images themselves are never sorted. The files
-    of rejected shards are listed with their reasons in ``output/quarantined_files``.
+    It comes from the counts in the headers, so the images themselves are never sorted. Each file is
+    read once. Those of rejected shards are listed with their reasons in
+    ``output/quarantined_files``.
     """
-    files, empty = read_shard_files(spark, input_folder), empty_shard_files(spark, input_folder)
-    checked = materialize(pair_files(inspect_files(files.union(empty))))
-    shards = running_offsets(
-        loadable_shards(checked), ["split"], "shard", F.col("declared_count"), "first_pos"
-    )
-    examples = decode_shards(files, shards, "first_pos").select(
-        "split",
-        (F.col("first_pos") + F.col("item_index")).alias("pos"),
-        "shape",
-        "pixels",
-        "label",
-        "shard",
-        "item_index",
-    )
-    saved, _ = run_together(
-        spark,
-        lambda: save_table(examples, join_path(output, "examples"), ["split"]),
-        lambda: _quarantine(checked, output),
-    )
+    files = read_shard_files(spark, input_folder).union(empty_shard_files(spark, input_folder))
+    with unpacked_files(files) as unpacked:
+        checked = materialize(pair_files(inspect_unpacked(unpacked)))
+        examples = _numbered_examples(unpacked, checked)
+        saved, _ = run_together(
+            spark,
+            lambda: save_table(examples, join_path(output, "examples"), ["split"]),
+            lambda: _quarantine(checked, output),
+        )
     return saved

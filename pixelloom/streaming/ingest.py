@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from pixelloom.operators.joins import broadcast_if_small
 from pixelloom.operators.shards import (
     INSPECTED_FILES,
+    UNPACKED_FILES,
     decode_shards,
-    inspect_files,
+    inspect_unpacked,
     loadable_shards,
     pair_files,
+    unpacked_files,
 )
 from pixelloom.schemas import OK, SHARD_FILES
 from pixelloom.sources.shard_files import empty_shard_files, stream_shard_files
@@ -26,7 +28,7 @@ class ShardIngest(StreamJob):
     """Appends a shard's images to ``examples`` once both its files are there and sound.
 
     A file that comes alone waits for as long as it takes: its header goes on the ``waiting`` list
-    and its bytes are written once to ``parked``, to be read again only when a partner arrives.
+    and its pieces are written once to ``parked``, to be read again only when a partner arrives.
     Damaged files, and sound ones whose partner fails them, are named in ``quarantine``.
     """
 
@@ -42,32 +44,32 @@ class ShardIngest(StreamJob):
         self.waiting = StateTable(
             self.spark, self.path("waiting"), f"{INSPECTED_FILES}, batch BIGINT"
         )
-        self.parked = AppendTable(self.spark, self.path("parked"), SHARD_FILES)
+        self.parked = AppendTable(self.spark, self.path("parked_pieces"), UNPACKED_FILES)
         self.empty_files = StateTable(self.spark, self.path("empty_files"), SHARD_FILES)
 
     def rows(self) -> DataFrame:
         return stream_shard_files(self.spark, self._folder, self._batch_bytes)
 
     def process(self, batch: DataFrame, number: int) -> None:
-        files = batch.unionByName(self._new_empty_files(number))
-        arrived = inspect_files(files).withColumn("batch", F.lit(number).cast("bigint"))
-        known = pair_files(arrived.unionByName(self.waiting.read_before(number))).persist()
-        try:
-            self._settle(batch, known, number)
-        finally:
-            known.unpersist()
+        with unpacked_files(batch.unionByName(self._new_empty_files(number))) as unpacked:
+            arrived = inspect_unpacked(unpacked).withColumn("batch", F.lit(number).cast("bigint"))
+            known = pair_files(arrived.unionByName(self.waiting.read_before(number))).persist()
+            try:
+                self._settle(unpacked, known, number)
+            finally:
+                known.unpersist()
 
     def _new_empty_files(self, number: int) -> DataFrame:
         """The stream skips empty files. Noting them gives a repeated batch the same ones again."""
         noted = self.empty_files.commit(empty_shard_files(self.spark, self._folder), number)
         return noted.join(self.empty_files.read_before(number), "file_name", "left_anti")
 
-    def _settle(self, batch: DataFrame, known: DataFrame, number: int) -> None:
+    def _settle(self, unpacked: DataFrame, known: DataFrame, number: int) -> None:
         is_new, is_sound = F.col("batch") == number, F.col("fault").isNull()
         has_partner, is_ok = F.col("has_partner"), F.col("status") == OK
         earlier_batches = known.where(is_ok & ~is_new).select("batch").distinct().collect()
         parked = self.parked.read(row.batch for row in earlier_batches)
-        examples = decode_shards(parked.unionByName(batch), loadable_shards(known), "ready_at")
+        examples = decode_shards(parked.unionByName(unpacked), loadable_shards(known), "ready_at")
         rejected = known.where(F.when(is_sound, has_partner & ~is_ok).otherwise(is_new))
         alone = known.where(is_new & is_sound & ~has_partner).select("file_name")
         self.commit(
@@ -75,7 +77,7 @@ class ShardIngest(StreamJob):
             {
                 self.examples: examples,
                 self.quarantine: rejected.withColumnRenamed("status", "reason"),
-                self.parked: batch.join(broadcast_if_small(alone), "file_name", "left_semi"),
+                self.parked: unpacked.join(broadcast_if_small(alone), "file_name", "left_semi"),
                 self.waiting: known.where(~has_partner & F.col("shard").isNotNull()),
             },
         )

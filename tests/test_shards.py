@@ -1,5 +1,7 @@
 """Shard files, checked against a plain decoder."""
 
+import gzip
+
 import numpy as np
 import pytest
 
@@ -8,6 +10,7 @@ from pixelloom.operators import shards
 from pixelloom.plans import ingest
 from pixelloom.queries import loading, streams
 from pixelloom.sources.tables import read_table
+from pixelloom.streaming.ingest import ShardIngest
 from tests.support import plain
 from tests.support.odd_data import images_file, labels_file
 
@@ -24,6 +27,19 @@ def deliver(folder, files: dict[str, bytes]):
     return folder
 
 
+@pytest.fixture
+def inflations(spark, monkeypatch):
+    """Counts how often tasks start to read gzip data."""
+    counter, unpack = spark.sparkContext.accumulator(0), shards._unpack
+
+    def counted(content, compressed, kind=None):
+        counter.add(int(bool(content) and compressed))
+        return unpack(content, compressed, kind)
+
+    monkeypatch.setattr(shards, "_unpack", counted)
+    return counter
+
+
 def test_every_file_gets_its_status(spark, data_dir):
     expected = [file | {"declared_count": file["count"]} for file in plain.checked_files(data_dir)]
     plain.assert_has_rows(loading.validate_shard_files(spark, data_dir), expected)
@@ -74,6 +90,38 @@ def test_rejected_files_are_named_and_a_rerun_replaces_the_table(spark, tmp_path
     assert dict(listed.collect()) == {name: reason for name, (reason, _) in reasons.items()}
 
 
+def test_each_gzip_file_is_inflated_once(spark, tmp_path, inflations):
+    files = {
+        "test-1-images.idx.gz": gzip.compress(images_file([[1, 2]], 1, 2)),
+        "test-1-labels.idx.gz": gzip.compress(labels_file([7])),
+    }
+    examples = ingest.ingest_images(spark, deliver(tmp_path / "in", files), tmp_path / "out")
+    assert examples.select("pixels", "label").collect() == [([1, 2], 7)]
+    assert inflations.value == 2
+
+
+def test_a_file_that_waits_for_its_partner_is_not_inflated_again(spark, tmp_path, inflations):
+    images = gzip.compress(images_file([[1, 2]], 1, 2))
+    inbox = deliver(tmp_path / "in", {"test-1-images.idx.gz": images})
+    job = ShardIngest(spark, inbox, tmp_path / "out")
+    job.catch_up()
+    (inbox / "test-1-labels.idx").write_bytes(labels_file([7]))
+    job.catch_up()
+    assert job.examples.read().select("pixels", "label").collect() == [([1, 2], 7)]
+    assert inflations.value == 1
+
+
+def test_damage_found_after_the_last_piece_rejects_the_whole_shard(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(shards, "PIECE_ITEMS", 2)
+    sound, labels = gzip.compress(images_file([[9]] * 5, 1, 1)), labels_file([0, 1, 2, 3, 4])
+    # Corrupted for the test: the checksum at the end of the gzip data is zeroed.
+    damaged = sound[:-8] + bytes(4) + sound[-4:]
+    files = {"test-1-images.idx.gz": damaged, "test-1-labels.idx": labels}
+    files |= {"test-2-images.idx.gz": sound, "test-2-labels.idx": labels}
+    examples = ingest.ingest_images(spark, deliver(tmp_path / "in", files), tmp_path / "out")
+    assert sorted(examples.select("pos", "shard").collect()) == [(pos, 2) for pos in range(5)]
+
+
 def test_a_missing_folder_is_reported(spark, tmp_path):
     with pytest.raises(MissingInputError, match="no folder"):
         ingest.ingest_images(spark, tmp_path / "absent", tmp_path / "out")
