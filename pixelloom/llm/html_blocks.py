@@ -2,7 +2,6 @@
 
 import re
 from collections import Counter
-from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -55,6 +54,10 @@ _LAYOUT_SWITCH = re.compile(
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_NUMBER = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
+# A plain dict travels with a task, where functools' caches make executors import this package.
+_recent_names: dict[str, frozenset[str]] = {}
+_MAX_RECENT_NAMES = 1024
+
 
 class Element(NamedTuple):
     """An open element, with what it inherits from those around it."""
@@ -79,10 +82,13 @@ class Block(NamedTuple):
     element: Element
 
 
-@lru_cache(maxsize=1024)
 def _name_words(value: str) -> frozenset[str]:
-    words = [word.lower() for word in _NAME_WORD.findall(_LAYOUT_SWITCH.sub("", value))]
-    return frozenset([*words, *(_AFFIX.sub("", word) for word in words)])
+    if (found := _recent_names.get(value)) is None:
+        words = [word.lower() for word in _NAME_WORD.findall(_LAYOUT_SWITCH.sub("", value))]
+        if len(_recent_names) >= _MAX_RECENT_NAMES:
+            _recent_names.clear()
+        found = _recent_names[value] = frozenset(words + [_AFFIX.sub("", word) for word in words])
+    return found
 
 
 def _names(tag: str, attributes: dict[str, str | None]) -> set[str]:
