@@ -17,12 +17,17 @@ from pixelloom.llm.documents import ids_and_texts
 
 
 class Rule(NamedTuple):
-    """A Java pattern for a known form of secret. Its ``group`` is the secret and ends the match."""
+    """A Java pattern for a known form of secret. Its ``group`` is the secret and ends the match.
+
+    The secret must have ``min_length`` characters. It is also the span, unless ``whole_match``
+    asks for all that the pattern matched, such as the name that the secret is assigned to.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 class CharacterClass(NamedTuple):
@@ -59,6 +64,7 @@ ALLOW_LIST = (
     "(?i)example|placeholder|changeme|abcdefgh|01234567",
 )
 
+_MATCHES = "ARRAY<STRUCT<whole: STRING, value: STRING, `end`: INT>>"
 _SUM_BLOCK = 256
 # Sums of count * log2(count) are kept in these integer units, so sliding never lets them drift.
 _UNITS_PER_BIT = 1 << 32
@@ -94,16 +100,13 @@ def _running_sums(values: Column) -> Column:
 
 
 def _matches(text: Column, pattern: str, group: int = 0) -> Column:
-    """The ``value`` and ``end`` of all leftmost matches that do not overlap."""
+    """All leftmost matches that do not overlap: the ``whole``, its group's ``value``, ``end``."""
 
     def locate(found: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(found))
         steps = F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match))
-        located = F.zip_with(
-            F.regexp_extract_all(text, F.lit(pattern), group) if group else found,
-            _running_sums(steps),
-            lambda value, end: F.struct(value.alias("value"), end.alias("end")),
-        )
+        values = F.regexp_extract_all(text, F.lit(pattern), group) if group else found
+        located = F.arrays_zip(found, values, _running_sums(steps)).cast(_MATCHES)
         return F.when(F.size(found) > 0, located).otherwise(F.array())
 
     return _let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
@@ -155,9 +158,9 @@ def secret_spans(
     kinds = [source.kind for source in (*rules, *classes)]
     allowed = "|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)"
 
-    def span(match: Column, kind: str, entropy: Column) -> Column:
+    def span(match: Column, kind: str, entropy: Column, part: str = "value") -> Column:
         return F.struct(
-            (match["end"] - F.length(match["value"])).alias("start"),
+            (match["end"] - F.length(match[part])).alias("start"),
             F.lit(kinds.index(kind)).alias("kind"),
             match["end"].alias("end"),
             entropy.cast("double").alias("entropy"),
@@ -166,7 +169,8 @@ def secret_spans(
     def by_rule(rule: Rule) -> Column:
         matches = _matches(text, rule.pattern, rule.group)
         long = F.filter(matches, lambda match: F.length(match["value"]) >= rule.min_length)
-        return F.transform(long, lambda match: span(match, rule.kind, F.lit(None)))
+        part = "whole" if rule.whole_match else "value"
+        return F.transform(long, lambda match: span(match, rule.kind, F.lit(None), part))
 
     def by_entropy(characters: CharacterClass) -> Column:
         runs = _matches(text, f"[{re.escape(characters.alphabet)}]{{{characters.window},}}")

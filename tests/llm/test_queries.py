@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from pixelloom.llm import queries, queries_sql
 from pixelloom.llm.pieces import read_tokenizer
-from tests.llm.corpus import bag
+from tests.llm.corpus import bag, documents
 from tests.llm.test_secret_scan import plain_spans
 from tests.llm.test_simhash_dedup import plain_groups
 
@@ -42,7 +42,7 @@ def test_queries_equal_their_sql(spark, sample_dir, database, name):
 def test_secrets(spark, sample_dir, rows):
     found = {row.doc_id: row for row in queries.secrets(spark, sample_dir).collect()}
     for doc_id, text in rows:
-        by_rule = [span for span in plain_spans(text) if span[3] is None]
+        by_rule = [span for span in plain_spans(text, group=0) if span[3] is None]
         listed = [f"{kind}:{start}:{end}" for kind, start, end, _ in by_rule]
         counts = [sum(span[0] == kind for span in by_rule) for kind in ("assign", "access", "hex")]
         assert found[doc_id][1:5] == (*counts, sha256(",".join(listed)))
@@ -50,6 +50,17 @@ def test_secrets(spark, sample_dir, rows):
     assert any("entropy" in row.spans for row in found.values())
 
 
+def test_an_assignment_spans_its_name_and_is_judged_by_its_value(spark, tmp_path):
+    # These credentials are made up for the test.
+    texts = ["😀 Token = 'abcdef'", "password=short", "secret=" + "a" * 24, None]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(1, 0, "assign:2:17"), (0, 0, ""), (1, 1, "assign:0:31,hex:7:31"), (0, 0, "")]
+    assert bag(queries.secrets(spark, str(tmp_path))) == [
+        (doc_id, n_assign, 0, n_hex, sha256(spans), spans)
+        for doc_id, (n_assign, n_hex, spans) in enumerate(expected)
+    ]
+
+
 def test_near_duplicates(spark, sample_dir, rows):
     expected = [(doc_id, f"{own:016x}", first) for doc_id, own, first, _ in plain_groups(rows)]
     assert bag(queries.near_duplicates(spark, sample_dir)) == bag(expected)

@@ -21,9 +21,9 @@ def entropy(window: str) -> float:
     return -sum(n / len(window) * math.log2(n / len(window)) for n in Counter(window).values())
 
 
-def plain_spans(text: str) -> list[tuple]:
+def plain_spans(text: str, group: int = 2) -> list[tuple]:
     """Without an allow list, and counting every window from scratch."""
-    spans = [("assign", *m.span(2), None) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= 6]
+    spans = [("assign", *m.span(group), None) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= 6]
     for kind, pattern, least in (("access", "AKIA[A-Z0-9]+", 20), ("hex", "[0-9a-f]+", 24)):
         spans += [(kind, *m.span(), None) for m in re.finditer(pattern, text) if len(m[0]) >= least]
     for kind, alphabet, window, min_bits in CHARACTER_CLASSES:
