@@ -16,6 +16,9 @@ from pixelloom.sources.folders import hadoop_path, join_path
 
 MAX_SHARED_BYTES = 256 << 20
 MAX_CONCURRENT_ACTIONS = 16
+SMALL_BATCH_BYTES = 4 << 20
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -72,6 +75,23 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have the block's actions hand rows to Python a few MB at a time, or a larger row alone.
+
+    A worker holds several batches at once and keeps that memory for all later stages, so with wide
+    rows it would grow with its tasks. A session that names a size of its own keeps it.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is not None:
+        yield
+        return
+    spark.conf.set(_BATCH_BYTES, SMALL_BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_BATCH_BYTES)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

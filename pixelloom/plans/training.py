@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelloom.cluster import run_together
+from pixelloom.cluster import run_together, small_batches
 from pixelloom.network import MAX_PARAMETERS, Network
 from pixelloom.operators.dataset import select_split, usable_examples
 from pixelloom.operators.metrics import evaluate, evaluate_each
@@ -126,10 +126,11 @@ def train_job(
         lambda: quarantine_examples(examples, data_path, spec),
     )
     scored = with_loss(score(save_test_data(examples, data_path, spec), network, SCALED_FEATURES))
-    predictions = save_table(
-        scored.select("pos", "label", "prediction", "confidence", "loss"),
-        join_path(model_folder(data_path, model_file), "test_predictions"),
-    )
+    with small_batches(spark):
+        predictions = save_table(
+            scored.select("pos", "label", "prediction", "confidence", "loss"),
+            join_path(model_folder(data_path, model_file), "test_predictions"),
+        )
     test = evaluate(predictions).first()
     figures = history[-1].n, test.n_examples, test.loss, test.accuracy
     summary = Summary(*figures, repr(settings), origin)

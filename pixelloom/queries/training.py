@@ -5,7 +5,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelloom.cluster import materialize, run_together, scratch_folder
+from pixelloom.cluster import materialize, run_together, scratch_folder, small_batches
 from pixelloom.operators import feeds, merging, metrics
 from pixelloom.operators.dataset import distinct_examples, usable_examples
 from pixelloom.operators.scoring import score, score_before_and_after, with_loss
@@ -66,7 +66,8 @@ def publish_run(spark: SparkSession, data_dir: str) -> DataFrame:
     for examples in (catalog.examples, corrected):
         workflow.train_and_report(examples, catalog.class_names, data_path, MODEL_FILE, 0)
     network, test = load_model(spark, data_path, MODEL_FILE), read_examples(spark, data_path)
-    results = metrics.evaluate(with_loss(score(test, network, SCALED_FEATURES))).first()
+    with small_batches(spark):
+        results = metrics.evaluate(with_loss(score(test, network, SCALED_FEATURES))).first()
     curve = training.read_learning_curve(spark, data_path, MODEL_FILE).drop("n_shards")
     return curve.withColumns(
         {

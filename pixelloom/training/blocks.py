@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelloom.cluster import Shared, temporary_folder
+from pixelloom.cluster import Shared, small_batches, temporary_folder
 from pixelloom.errors import InvalidSettingError, NoTrainingDataError
 from pixelloom.functions.matrices import pieces, scaled, to_arrays, to_matrix
 from pixelloom.operators.dataset import select_split, usable_examples
@@ -183,7 +183,8 @@ class TrainingSet:
             .applyInArrow(_pack_block, _BLOCKS)
         )
         spark = rows.sparkSession
-        stored = StoredLegs(spark, _block_table(spark, folder).write(blocks))
+        with small_batches(spark):
+            stored = StoredLegs(spark, _block_table(spark, folder).write(blocks))
         n_rows = stored.count_examples()
         if not n_rows:
             raise NoTrainingDataError("there is no usable example to train on")
@@ -226,7 +227,8 @@ class TrainingSet:
             branches = partials.withColumn("branch", F.floor(F.col("origin") / fan_in))
             partials = branches.groupBy("slot", "branch").applyInArrow(_add_branch, _PARTIALS)
             n_partials = math.ceil(n_partials / fan_in)
-        rest = partials.toArrow()
+        with small_batches(self.legs.spark):
+            rest = partials.toArrow()
         return [_add(rest, slot) for slot in range(pc.count_distinct(rest["slot"]).as_py())]
 
 
@@ -234,14 +236,25 @@ def _block_table(spark: SparkSession, folder: str) -> SnapshotTable:
     return SnapshotTable(spark, folder, _BLOCKS, partition_by=["leg"], maxRecordsPerFile=1)
 
 
+def _joined(values: pa.ChunkedArray, order: np.ndarray) -> pa.Array:
+    """Equally long byte strings as one, in the given order. Each goes straight to its place."""
+    places, width = np.argsort(order), len(values[0].as_buffer())
+    joined = np.empty((len(values), width), np.uint8)
+    for piece in pieces(len(values), width):
+        some = b"".join(values[piece].to_numpy())
+        joined[places[piece]] = np.frombuffer(some, np.uint8).reshape(-1, width)
+    ends = np.array([0, joined.size], np.int32)
+    return pa.Array.from_buffers(pa.binary(), 1, [None, pa.py_buffer(ends), pa.py_buffer(joined)])
+
+
 def _pack_block(rows: pa.Table) -> pa.Table:
-    rows = rows.sort_by("key")
+    order = np.argsort(rows["key"].to_numpy())
     return pa.table(
         {
             "shard": rows["shard"][:1],
-            "keys": to_arrays(rows["key"].to_numpy()[np.newaxis]),
-            "labels": to_arrays(rows["label"].to_numpy()[np.newaxis]),
-            "inputs": [b"".join(rows["inputs"].to_numpy())],
+            "keys": to_arrays(rows["key"].to_numpy()[np.newaxis, order]),
+            "labels": to_arrays(rows["label"].to_numpy()[np.newaxis, order]),
+            "inputs": _joined(rows["inputs"], order),
             "leg": rows["leg"][:1],
         }
     )
