@@ -33,6 +33,8 @@ MAX_BLOCK_BYTES = 32 << 20
 # No task adds up more partial results than this, nor more than about this many bytes of them.
 MAX_FAN_IN = 32
 MAX_FAN_IN_BYTES = 64 << 20
+# Partial results of about this size are collected as they are, which saves small jobs a stage.
+MAX_COLLECTED_BYTES = 5 << 20
 
 _ROWS = "key BIGINT, label INT, inputs BINARY"
 _BLOCKS = "shard INT, keys ARRAY<BIGINT>, labels ARRAY<INT>, inputs BINARY, leg INT"
@@ -198,8 +200,9 @@ class TrainingSet:
     ) -> list[np.ndarray]:
         """Run ``compute(block, parameters)`` on one leg's blocks, or on all, and sum its vectors.
 
-        Executors add the vectors in a tree until few are left. The tree is fixed by the block
-        numbers, so the sums do not depend on the number of executors or on retries.
+        Executors add the vectors in a tree, so what is collected for a leg does not grow with its
+        shards. The tree is fixed by the block numbers, so the sums do not depend on the number of
+        executors or on retries.
         """
         shared, totals = Shared(self.legs.spark, parameters), {}
         try:
@@ -227,6 +230,9 @@ class TrainingSet:
             branches = partials.withColumn("branch", F.floor(F.col("origin") / fan_in))
             partials = branches.groupBy("slot", "branch").applyInArrow(_add_branch, _PARTIALS)
             n_partials = math.ceil(n_partials / fan_in)
+        # A total in doubles is as large as two partial results in single precision.
+        if n_partials > max(2, MAX_COLLECTED_BYTES // shared.n_bytes):
+            partials = partials.groupBy("slot").applyInArrow(_add_root, _PARTIALS)
         with small_batches(self.legs.spark):
             rest = partials.toArrow()
         return [_add(rest, slot) for slot in range(pc.count_distinct(rest["slot"]).as_py())]
@@ -289,6 +295,12 @@ def _add_branch(partials: pa.Table) -> pa.Table:
     return pa.Table.from_batches([_partial(slot, branch, _add(partials, slot).astype(dtype))])
 
 
+def _add_root(partials: pa.Table) -> pa.Table:
+    """Unlike a branch, the total is not rounded, so it is the same wherever it is added up."""
+    slot = partials["slot"][0].as_py()
+    return pa.Table.from_batches([_partial(slot, 0, _add(partials, slot))])
+
+
 def write_training_images(
     examples: DataFrame, folder: str, spec: ImageSpec = DEFAULT_SPEC, n_shards: int | None = None
 ) -> TrainingSet:

@@ -10,7 +10,7 @@ from pixelloom import cluster
 from pixelloom.functions import matrices
 from pixelloom.plans.training import train_job
 from pixelloom.training import blocks
-from pixelloom.training.epochs import TrainingSettings
+from pixelloom.training.epochs import TrainingSettings, random_learner, train_epoch
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -75,3 +75,29 @@ def test_a_block_is_packed_in_key_order_with_one_copy():
     assert block["labels"] == [key % 10 for key in range(5000)]
     assert block["inputs"] == images.tobytes()
     assert peak < 1.5 * images.nbytes
+
+
+@pytest.fixture
+def collected(spark, monkeypatch) -> list[int]:
+    """The size in bytes of each table that is collected from now on."""
+    sizes, frame = [], type(spark.range(0))
+    to_arrow = frame.toArrow
+
+    def measured(rows):
+        table = to_arrow(rows)
+        sizes.append(table.nbytes)
+        return table
+
+    monkeypatch.setattr(frame, "toArrow", measured)
+    return sizes
+
+
+def test_many_shards_send_back_one_total_with_the_same_bits(spark, collected, monkeypatch):
+    with blocks.training_images(gray_examples(spark, 200), n_shards=8) as data:
+        start = random_learner(data, TrainingSettings())
+        [trained], metrics = train_epoch(data, [start], 1)
+        assert 0 < sum(collected) < 2.1 * start.state.nbytes
+        monkeypatch.setattr(blocks, "MAX_COLLECTED_BYTES", 1 << 30)
+        [expected], expected_metrics = train_epoch(data, [start], 1)
+    assert np.array_equal(trained.state, expected.state)
+    assert metrics == expected_metrics
