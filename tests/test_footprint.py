@@ -8,6 +8,7 @@ import pytest
 
 from pixelloom import cluster
 from pixelloom.functions import matrices
+from pixelloom.plans.experiments import cross_validate
 from pixelloom.plans.training import train_job
 from pixelloom.training import blocks
 from pixelloom.training.epochs import TrainingSettings, random_learner, train_epoch
@@ -101,3 +102,11 @@ def test_many_shards_send_back_one_total_with_the_same_bits(spark, collected, mo
         [expected], expected_metrics = train_epoch(data, [start], 1)
     assert np.array_equal(trained.state, expected.state)
     assert metrics == expected_metrics
+
+
+@pytest.mark.parametrize("n_shards", [4, 32])
+def test_cross_validation_collects_one_total_per_fold(spark, collected, n_shards):
+    settings = TrainingSettings(epochs=1, n_shards=n_shards)
+    assert cross_validate(gray_examples(spark, 300), settings=settings).count() == 300
+    state_in_doubles = 3 * 101_770 * 8
+    assert sum(collected) == pytest.approx(5 * state_in_doubles, rel=0.01)
